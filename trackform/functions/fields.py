@@ -79,4 +79,5 @@ def race_number(race_name: Column) -> Column:
 
 def race_grade(race_name: Column) -> Column:
     """The race's grade, from ``(Grade : A5)``, with its case kept."""
-    return trim(first_match(race_name, rf"\(Grade{SPACE}*+:([^)]++)\)"))
+    grade = rf"\(Grade{SPACE}*+:(?!\)){SPACE}*+((?:{SPACE}*+[^){SPACE}]++)*+){SPACE}*+\)"
+    return F.get(F.regexp_extract_all(race_name, F.lit(grade), 1), 0)

@@ -16,7 +16,9 @@ _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 def trim(text: Column) -> Column:
     """``text`` without outer white space; Spark's own trim leaves tabs and no-break spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming by a set of characters is slow, and most text has plain ASCII at both ends.
+    is_plain = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(is_plain, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def has_content(text: Column) -> Column:
@@ -26,12 +28,19 @@ def has_content(text: Column) -> Column:
 
 def first_match(text: Column, pattern: str) -> Column:
     """The first group of the leftmost match of ``pattern``, null without a match."""
-    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+
+
+def leading_match(text: Column, pattern: str, followed_by: str = "") -> Column:
+    """What matches ``pattern`` at the start of the trimmed ``text``, else null."""
+    # Unlike NULLIF, taking the first of all matches evaluates the pattern once inside a filter.
+    anchored = rf"\A{SPACE}*+({pattern}){followed_by}"
+    return F.get(F.regexp_extract_all(text, F.lit(anchored), 1), 0)
 
 
 def whole_match(text: Column, pattern: str) -> Column:
     """The trimmed ``text`` if all of it matches ``pattern``, else null."""
-    return first_match(text, rf"\A{SPACE}*+({pattern}){SPACE}*+\z")
+    return leading_match(text, pattern, rf"{SPACE}*+\z")
 
 
 def finite(value: Column) -> Column:
@@ -42,9 +51,12 @@ def finite(value: Column) -> Column:
 
 def number(text: Column) -> Column:
     """``text`` as a finite decimal number with optional sign and exponent."""
-    return finite(whole_match(text, _DECIMAL))
+    # The cast is just as strict on text that starts with 1-9 and ends in a digit or period. That
+    # is nearly every value, and skipping the pattern for them halves the cost.
+    is_plain = (text >= "1") & (text < ":") & F.substring(text, -1, 1).between(".", "9")
+    return finite(F.when(is_plain, text).otherwise(whole_match(text, _DECIMAL)).try_cast("double"))
 
 
 def leading_number(text: Column) -> Column:
     """The first white-space-separated token of ``text`` as a number."""
-    return finite(first_match(text, rf"\A{SPACE}*+({_DECIMAL})(?:{SPACE}|\z)"))
+    return finite(leading_match(text, _DECIMAL, rf"(?:{SPACE}|\z)"))

@@ -53,17 +53,26 @@ CARD_COLUMNS = (
 )
 
 
-def _apply(rows: DataFrame, cleaners: dict[str, Cleaner], names: Iterable[str]) -> DataFrame:
+def _columns(
+    rows: DataFrame, cleaners: dict[str, Cleaner], names: Iterable[str]
+) -> dict[str, Column]:
     chosen = {name: cleaners[name] for name in names}
     require_columns(rows, (source for source, _ in chosen.values()), "the rows to clean")
-    return rows.withColumns({name: parse(F.col(raw)) for name, (raw, parse) in chosen.items()})
+    return {name: parse(F.col(source)) for name, (source, parse) in chosen.items()}
+
+
+def cleaned_columns(
+    results: DataFrame, names: Iterable[str] = CLEANED, *, legacy: bool = False
+) -> dict[str, Column]:
+    """The expression of each named cleaned column, having checked that its source is there."""
+    return _columns(results, LEGACY_CLEANERS if legacy else CLEANERS, names)
 
 
 def clean(results: DataFrame, names: Iterable[str] = CLEANED, *, legacy: bool = False) -> DataFrame:
     """Append the named cleaned columns to raw results."""
-    return _apply(results, LEGACY_CLEANERS if legacy else CLEANERS, names)
+    return results.withColumns(cleaned_columns(results, names, legacy=legacy))
 
 
 def clean_cards(cards: DataFrame) -> DataFrame:
     """Append the cleaned columns that are known before a race is run."""
-    return _apply(cards, CARD_CLEANERS, CARD_COLUMNS)
+    return cards.withColumns(_columns(cards, CARD_CLEANERS, CARD_COLUMNS))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackform.functions.fields import YEAR
-from trackform.functions.text import SPACE, first_match
+from trackform.functions.text import SPACE, leading_match
 
 _SHAPES = {
     "d": "[0-9]{1,2}",
@@ -33,7 +33,7 @@ class Layout(NamedTuple):
         return cls("".join(parts), "".join(_SHAPES.get(part, part) for part in parts))
 
     def parse(self, text: Column) -> Column:
-        day = first_match(text, rf"\A{SPACE}*+({self.shape}){_TIME_OF_DAY}{SPACE}*+\z")
+        day = leading_match(text, self.shape, rf"{_TIME_OF_DAY}{SPACE}*+\z")
         return F.try_to_date(day, self.pattern)
 
 

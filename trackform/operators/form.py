@@ -50,13 +50,11 @@ def add_form(
     rows: DataFrame,
     features: Iterable[Feature],
     career: Timeline = CAREER,
-    *,
-    counted: Column | None = None,
-    sort: bool = False,
+    **scan_options,
 ) -> DataFrame:
-    """Append ``features`` to cleaned rows; for the keywords see :meth:`Timeline.scan`."""
+    """Append ``features`` to cleaned rows; for the options see :meth:`Timeline.scan`."""
     form = Feature.combine(features)
-    return form.finish(career.scan(rows, form.measures, form.follow_up, counted=counted, sort=sort))
+    return form.finish(career.scan(rows, form.measures, form.follow_up, **scan_options))
 
 
 def grouped_name(name: str, by: str | None) -> str:

@@ -4,16 +4,16 @@ import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackform.errors import require_columns
 from trackform.operators import form, legacy_form
-from trackform.operators.cleaning import clean, clean_cards
+from trackform.operators.cleaning import clean_cards, cleaned_columns
 from trackform.operators.preference import add_preferred_distance
 from trackform.operators.skew import prune_to_keys
 from trackform.operators.timeline import Timeline
-from trackform.schemas import CLEANED, DOG, FEATURES, FORM
+from trackform.schemas import CLEANED, DOG, FEATURES, FORM, column
 from trackform.settings import ProcessSettings, Switch
 
 log = logging.getLogger(__name__)
@@ -21,8 +21,12 @@ log = logging.getLogger(__name__)
 _DEFAULTS = ProcessSettings()
 
 
+def _cleaning(results: DataFrame, settings: ProcessSettings) -> dict[str, Column]:
+    return cleaned_columns(results, settings.cleaned, legacy=settings.legacy_arithmetic)
+
+
 def _clean(results: DataFrame, settings: ProcessSettings) -> DataFrame:
-    cleaned = clean(results.drop(*FORM), settings.cleaned, legacy=settings.legacy_arithmetic)
+    cleaned = results.drop(*FORM).withColumns(_cleaning(results, settings))
     if settings.timed_only:
         require_columns(cleaned, ["clean_est_time"], "the cleaned results")
         return cleaned.where(F.col("clean_est_time").isNotNull())
@@ -77,7 +81,7 @@ def _features(cleaned: DataFrame, settings: ProcessSettings) -> list:
 
 def _in_standard_order(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
     leading = [*inputs, *(name for name in FORM if name in rows.columns)]
-    return rows.select(*(f"`{name}`" for name in dict.fromkeys([*leading, *rows.columns])))
+    return rows.select(*map(column, dict.fromkeys([*leading, *rows.columns])))
 
 
 def process_results(
@@ -102,7 +106,16 @@ def process_results(
             rows, min_races=settings.min_races, row_key=row_key, legacy=settings.legacy_arithmetic
         )
     kind = legacy_form if settings.legacy_arithmetic else form
-    return _in_standard_order(kind.add_form(rows, features, career, sort=sort), cleaned.columns)
+    # The raw text is shuffled anyway, so it is cheaper to clean it on the far side.
+    history = kind.add_form(
+        rows,
+        features,
+        career,
+        derived=_cleaning(results, settings),
+        passengers=[name for name in results.columns if name not in (DOG, *row_key, *CLEANED)],
+        sort=sort,
+    )
+    return _in_standard_order(history, cleaned.columns)
 
 
 def prepare_cards(

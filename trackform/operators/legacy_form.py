@@ -49,6 +49,7 @@ def add_form(
     career: Timeline = CAREER,
     *,
     sort: bool = False,
+    **scan_options,
 ) -> DataFrame:
     """Append ``features`` to cleaned rows: one shuffle by dog and one by range of the table."""
     features = list(features)
@@ -57,7 +58,7 @@ def add_form(
     upward = Feature.combine(feature.upward for feature in features)
     table = Timeline(None, (career.key, *career.order))
 
-    rows = stage(career.scan(rows, per_dog.measures, per_dog.follow_up), "lagged")
+    rows = stage(career.scan(rows, per_dog.measures, per_dog.follow_up, **scan_options), "lagged")
     firsts = _first_values(rows, table, [name for f in features for name in f.first_values])
     rows = table.scan(rows, downward.measures, downward.follow_up, sort=sort)
     if upward.measures:

@@ -78,22 +78,21 @@ def sort_position(columns: Sequence[str]) -> Column:
 class Slices:
     """A division of ordered groups into consecutive runs of bounded size.
 
-    ``number`` never falls along a group's order. ``is_split`` marks the rows of divided groups and
-    is ``None`` when no group needed dividing.
+    ``number`` never falls along a group's order. ``is_split`` marks the rows of divided groups.
     """
 
     number: Column
-    is_split: Column | None
+    is_split: Column
 
 
-def slice_groups(rows: DataFrame, key: str | None, order: Sequence[str]) -> Slices:
-    """Cut the heavy groups of ``key`` along ``order``; without a key, cut the whole table."""
+def slice_groups(rows: DataFrame, key: str | None, order: Sequence[str]) -> Slices | None:
+    """Cut the heavy groups of ``key``, if any, along ``order``; without a key, the whole table."""
     if key is None:
         slice_rows = rows.count() / _max_slices(rows.sparkSession)
         return Slices(_range_number(rows, sort_position(order), slice_rows), F.lit(True))
     heavy = heavy_keys(rows, F.col(key))
     if not heavy.rows:
-        return Slices(F.lit(0), None)
+        return None
     is_heavy = heavy.include(F.col(key))
     number = _range_number(rows.where(is_heavy), sort_position([key, *order]), heavy.slice_rows)
     return Slices(F.when(is_heavy, number).otherwise(0), is_heavy)

@@ -9,19 +9,22 @@ once, whatever the number of measures, and nothing is joined or broadcast.
 
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trackform.operators.skew import slice_groups, sort_position
+from trackform.schemas import column
 from trackform.sources.storage import stage
 
 _SLICE = "_slice"
 _POSITION = "_position"
 _COUNTED = "_counted"
+_BUNDLE = "_bundle"
 # Opening rows hold their values in _OPENING and sort by _LEAD, which is null on real rows.
 _OPENING = "_opening"
 _LEAD = "_lead"
@@ -128,6 +131,10 @@ def _all_known(columns: Sequence[str]) -> Column:
     return reduce(lambda known, name: known & F.col(name).isNotNull(), columns, F.lit(True))
 
 
+def _is_real() -> Column:
+    return F.col(_LEAD).isNull()
+
+
 def _union(tables: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
@@ -159,101 +166,126 @@ class Timeline:
         self,
         rows: DataFrame,
         *passes: Measures,
+        derived: Mapping[str, Column] | None = None,
+        passengers: Sequence[str] = (),
         counted: Column | None = None,
         sort: bool = False,
     ) -> DataFrame:
         """Add one column per measure, null where the key or a ``within`` column is null.
 
-        Measures of a later pass may use the columns of an earlier one. Rows where ``counted`` is
-        false get their measures but are nobody's earlier row. With ``sort`` the one shuffle is by
-        range, and the result comes out ordered by key and ``order``.
+        Measures of a later pass may use the columns of an earlier one. ``derived`` columns are
+        added before any measure, but after the shuffle, which then does not carry them. Naming the
+        ``passengers``, columns that no measure uses, speeds up wide tables. Rows where ``counted``
+        is false are onlookers: they get their measures but are nobody's earlier row. With ``sort``
+        the shuffle is by range, and the result is ordered by key and ``order``.
         """
-        passes = [measures for measures in passes if measures]
-        slices = slice_groups(rows, self.key, self.order)
-        rows = rows.withColumns(
-            {
-                _SLICE: slices.number,
-                _COUNTED: F.lit(True) if counted is None else counted,
-                _LEAD: F.lit(None).cast("bigint"),
-            }
-        )
-        run = partial(self._run, has_onlookers=counted is not None)
+        passes, derived = [measures for measures in passes if measures], dict(derived or {})
+        complete = rows.withColumns(derived)
+        slices = slice_groups(complete, self.key, self.order)
+        keys = () if self.key is None else (self.key,)
+        scan = _Scan(keys, self.order, derived, slices is not None, counted is not None)
+
+        marks = {_COUNTED: F.lit(True) if counted is None else counted}
+        if slices:
+            marks |= {_SLICE: slices.number, _LEAD: F.lit(None).cast("bigint")}
+        rows = complete.withColumns(marks).drop(*derived)
 
         openings: list[DataFrame] = []
-        if slices.is_split is not None:
-            split = rows.where(slices.is_split & _all_known(self._keys))
+        if slices:
+            split = rows.where(slices.is_split & _all_known(keys))
             for done, measures in enumerate(passes):
                 if _inputs(measures):
-                    source = run(split, openings, passes[:done]) if done else split
-                    openings.append(self._opening_rows(source, measures))
-
-        result = run(rows, openings, passes, by_range=sort).drop(_SLICE, _COUNTED, _LEAD, _OPENING)
+                    source = (
+                        scan.run(split, openings, passes[:done])
+                        if done
+                        else split.withColumns(derived)
+                    )
+                    openings.append(scan.opening_rows(source, measures))
+
+        # Every window copies its rows field by field, but a struct of fields in one piece.
+        bundle = [name for name in passengers if name in rows.columns]
+        if bundle:
+            scan = replace(scan, derived={**derived, _BUNDLE: F.struct(*map(column, bundle))})
+        names = dict.fromkeys([*complete.columns, *chain.from_iterable(passes)])
+        result = scan.run(rows, openings, passes, by_range=sort).select(
+            *(F.col(_BUNDLE)[name].alias(name) if name in bundle else column(name) for name in names)
+        )
         if sort:
-            return result.sortWithinPartitions(*map(F.asc_nulls_last, (*self._keys, *self.order)))
+            return result.sortWithinPartitions(*map(F.asc_nulls_last, (*keys, *self.order)))
         return result
 
+
+@dataclass(frozen=True)
+class _Scan:
+    """The steps of one :meth:`Timeline.scan`."""
+
+    keys: tuple[str, ...]
+    order: tuple[str, ...]
+    derived: Mapping[str, Column]
+    is_sliced: bool
+    has_onlookers: bool
+
     @property
-    def _keys(self) -> tuple[str, ...]:
-        return () if self.key is None else (self.key,)
+    def _partition(self) -> tuple[str, ...]:
+        return (*self.keys, _SLICE) if self.is_sliced else self.keys
 
-    def _run(
+    def run(
         self,
         rows: DataFrame,
         openings: Sequence[DataFrame],
         passes: Sequence[Measures],
-        *,
-        has_onlookers: bool,
         by_range: bool = False,
     ) -> DataFrame:
+        """Shuffle the rows together with their opening rows, and apply all windows."""
         rows = _union([rows, *openings])
-        slice_key = (*self._keys, _SLICE)
         if by_range:
-            rows = rows.repartitionByRange(*map(F.asc_nulls_last, slice_key))
+            rows = rows.repartitionByRange(*map(F.asc_nulls_last, self._partition))
         else:
-            rows = rows.repartition(*slice_key)
+            rows = rows.repartition(*self._partition)
+        # Opening rows bring their own values of the derived columns that make up their scope.
+        rows = rows.withColumns(
+            {
+                name: F.when(_is_real(), value).otherwise(F.col(name))
+                if name in rows.columns
+                else value
+                for name, value in self.derived.items()
+            }
+        )
         for measures in passes:
             for within, scope in _by_scope(measures):
-                rows = self._add_scope(rows, within, scope, bool(openings), has_onlookers)
-        return rows.where(F.col(_LEAD).isNull())
+                rows = self._add_scope(rows, within, scope)
+        return rows.where(_is_real()) if self.is_sliced else rows
 
-    def _add_scope(
-        self,
-        rows: DataFrame,
-        within: tuple[str, ...],
-        measures: Measures,
-        has_openings: bool,
-        has_onlookers: bool,
-    ) -> DataFrame:
-        group = (*self._keys, _SLICE, *within)
-        order = [F.asc_nulls_last(name) for name in (_LEAD, *self.order)]
-        window = Window.partitionBy(*group).orderBy(*order)
-        counted_only = Window.partitionBy(*group, _COUNTED).orderBy(*order)
+    def _add_scope(self, rows: DataFrame, within: tuple[str, ...], measures: Measures) -> DataFrame:
+        order = [F.asc_nulls_last(name) for name in self.order]
+        if self.is_sliced:
+            order.insert(0, F.asc_nulls_last(_LEAD))
+        window = Window.partitionBy(*self._partition, *within).orderBy(*order)
 
         working, folded = {}, {}
         for name, value, measure in _inputs(measures):
-            if has_onlookers:
+            if self.has_onlookers:
                 value = F.when(F.col(_COUNTED), value)
-            if has_openings:
-                value = F.when(F.col(_LEAD).isNull(), value).otherwise(F.col(_OPENING)[name])
+            if self.is_sliced:
+                value = F.when(_is_real(), value).otherwise(F.col(_OPENING)[name])
             combined = measure.fold.in_window(value)
-            if has_onlookers and measure.lookback:
+            if self.has_onlookers and measure.lookback:
                 # Onlookers must not use up slots: they read the state of the last counted row.
-                state = combined.over(counted_only.rowsBetween(1 - measure.lookback, 0))
+                counted = Window.partitionBy(*self._partition, *within, _COUNTED).orderBy(*order)
+                state = combined.over(counted.rowsBetween(1 - measure.lookback, 0))
                 working[name] = F.when(F.col(_COUNTED), F.struct(state.alias("state")))
                 folded[name] = _LATEST.in_window(name).over(_earlier(window))["state"]
             else:
                 folded[name] = combined.over(_earlier(window, measure.lookback))
 
-        known = _all_known((*self._keys, *within))
+        known = _all_known((*self.keys, *within))
         results = {
             name: F.when(known, measure.finish(*(folded[i.name] for i in _inputs({name: measure}))))
             for name, measure in measures.items()
         }
-        if working:
-            return rows.withColumns(working).withColumns(results).drop(*working)
-        return rows.withColumns(results)
+        return (rows.withColumns(working) if working else rows).withColumns(results)
 
-    def _opening_rows(self, rows: DataFrame, measures: Measures) -> DataFrame:
+    def opening_rows(self, rows: DataFrame, measures: Measures) -> DataFrame:
         """What each slice must know about the slices before it."""
         builders = []
         for within, scope in _by_scope(measures):
@@ -265,7 +297,7 @@ class Timeline:
                 builders.append(partial(self._opening_tail, within=within, inputs=recent))
 
         values = rows.select(
-            *self._keys,
+            *self.keys,
             *sorted({name for measure in measures.values() for name in measure.within}),
             _SLICE,
             _COUNTED,
@@ -280,7 +312,7 @@ class Timeline:
         self, values: DataFrame, within: tuple[str, ...], inputs: Sequence[_Input]
     ) -> DataFrame:
         """One row per slice and scope, with each input folded over all earlier slices."""
-        scope = (*self._keys, *within)
+        scope = (*self.keys, *within)
         per_slice = (
             values.where(_all_known(within))
             .groupBy(*scope, _SLICE)
@@ -300,7 +332,7 @@ class Timeline:
         self, values: DataFrame, within: tuple[str, ...], inputs: Sequence[_Input]
     ) -> DataFrame:
         """For each slice and scope, copies of the last counted rows before it."""
-        scope = (*self._keys, *within)
+        scope = (*self.keys, *within)
         length = max(item.measure.lookback for item in inputs)
         newest_first = Window.partitionBy(*scope, _SLICE).orderBy(
             F.desc(_COUNTED), F.desc(_POSITION)

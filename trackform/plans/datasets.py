@@ -53,18 +53,20 @@ def export_dataset(
     spark: SparkSession,
     history: str,
     output: str,
-    target: str = "est_time",
-    approved: Sequence[str] = schemas.FEATURES,
+    target: str | None = None,
+    settings: TrainSettings = TrainSettings(),
     file_format: str = "parquet",
 ) -> Outcome:
     """Split a processed history into ``features``, ``target`` and ``identifiers``.
 
-    Approved features that are absent or not numeric are left out with a warning, and the rest are
-    listed in ``feature_columns.yaml``. Every table holds every ``entry_id``.
+    The settings name the approved features and, unless ``target`` does, the target column. Features
+    that are absent or not numeric are left out with a warning, and the rest are listed in
+    ``feature_columns.yaml``. Every table holds every ``entry_id``.
     """
+    target = target or settings.label.column
     rows = read_table(spark, history, schemas.HISTORY)
     require_columns(rows, [target, "clean_position", schemas.DOG, *RACE_PIECES], "the history")
-    statuses = dataset.feature_statuses(rows, approved)
+    statuses = dataset.feature_statuses(rows, settings.features)
     kept = [name for name, status in statuses.items() if status == dataset.KEPT]
     left_out = {name: status for name, status in statuses.items() if name not in kept}
     if left_out:

@@ -53,11 +53,11 @@ def evaluate_model(
 
 
 def compare_models(
-    data: DatasetFolder, models: str, settings: TrainSettings = TrainSettings()
-) -> DataFrame:
-    """Every saved model's metrics on the same runners, ranked, beside a per-distance baseline.
+    data: DatasetFolder, models: str, output: str, settings: TrainSettings = TrainSettings()
+) -> Outcome:
+    """Rank all saved models by their error on the same runners, beside a per-distance baseline.
 
-    One pass over the runners scores all models.
+    One pass over the runners scores all models. Writes ``model_ranking``.
     """
     store = ModelStore(data.spark, models)
     loaded = {entry.model_id: store.load(entry) for entry in store.entries()}
@@ -75,7 +75,7 @@ def compare_models(
     )
     # The window holds one row per model.
     rank = F.when(F.col("mse").isNotNull(), F.rank().over(Window.orderBy("mse")))
-    return (
+    ranking = (
         labelled.withColumns(times)
         .agg(F.array(*lines).alias("lines"))
         .select(F.inline("lines"))
@@ -83,16 +83,20 @@ def compare_models(
             {"baseline_rmse": evaluation.distance_baseline(labelled).scalar(), "model_rank": rank}
         )
     )
+    ranking = write_table(ranking, output, "model_ranking")
+    best = [row.model_name for row in ranking.where("model_rank = 1").collect()]
+    return conclude("compare", output, ranking, best_models=best)
 
 
 def backtest_model(
     spark: SparkSession,
     results: str,
     models: str,
+    output: str,
     settings: ProcessSettings = ProcessSettings(),
     model_name: str | None = None,
-) -> DataFrame:
-    """Replay the newest (or named) model over raw results: its error per track and year."""
+) -> Outcome:
+    """Replay the newest (or named) model over raw results; write its error per track and year."""
     model = load_model(spark, models, model_name)
     raw = read_results(spark, results, settings.encoding, settings.columns)
     timed = (
@@ -100,6 +104,8 @@ def backtest_model(
         .dropna(subset=["track", "clean_date", "clean_est_time"])
         .withColumnRenamed("clean_est_time", LABEL)
     )
-    return evaluation.errors_by(
-        score(timed, model), "track", F.year("clean_date").alias("race_year")
+    year = F.year("clean_date").alias("race_year")
+    errors = evaluation.errors_by(score(timed, model), "track", year)
+    return conclude(
+        "backtest", output, write_table(errors, output, "backtest"), model_name=model.name
     )

@@ -20,6 +20,7 @@ def ingest_files(
     output: str,
     kind: str = "results",
     encoding: str = "latin-1",
+    *,
     columns: Mapping[str, str] | None = None,
 ) -> Outcome:
     """Load a folder, or a table, of delivered CSV files; set broken records aside.

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trackform.operators.cleaning import CLEANERS, clean
 from trackform.plans.datasets import DatasetFolder
 from trackform.schemas import CLEANED, DOG, FORM
-from trackform.sources.tables import table_path
+from trackform.sources.tables import spread, table_path
 
 # What a processed row holds besides its key and its raw text.
 PROCESSED = (DOG, "track", *CLEANED, *FORM)
@@ -37,7 +37,7 @@ def cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaned(spark: SparkSession, data_dir: str, *, legacy: bool = False) -> DataFrame:
     """The results with every cleaned column; Spark computes only those that a query uses."""
-    return clean(results(spark, data_dir), CLEANERS, legacy=legacy)
+    return clean(spread(results(spark, data_dir)), CLEANERS, legacy=legacy)
 
 
 def archive(spark: SparkSession, data_dir: str) -> DatasetFolder:

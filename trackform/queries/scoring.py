@@ -43,12 +43,14 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """All saved models ranked by their error on the archive."""
-    return evaluate.compare_models(inputs.archive(spark, data_dir), data_dir)
+    output = scratch_folder(spark, "compare")
+    return evaluate.compare_models(inputs.archive(spark, data_dir), data_dir, output).table
 
 
 def backtest_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest model's error on the raw results, per track and year."""
-    return evaluate.backtest_model(spark, inputs.results_path(data_dir), data_dir)
+    output = scratch_folder(spark, "backtest")
+    return evaluate.backtest_model(spark, inputs.results_path(data_dir), data_dir, output).table
 
 
 def boosting_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:

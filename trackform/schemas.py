@@ -2,6 +2,9 @@
 
 from collections.abc import Mapping
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 DOG = "greyhound"
 
 RESULT_FIELDS = (
@@ -88,6 +91,11 @@ FEATURES = (
 )
 
 
+def column(name: str) -> Column:
+    """The column with exactly this name, which in an input file may hold periods or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def ddl(types: Mapping[str, str]) -> str:
     """A name-to-type mapping as a Spark schema string."""
     return ", ".join(f"`{name}` {data_type}" for name, data_type in types.items())

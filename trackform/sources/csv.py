@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackform.errors import InputError
+from trackform.schemas import column
 
 # Field values that mean "missing" in delivered files: pandas' default list.
 MISSING_TOKENS = (
@@ -92,7 +93,7 @@ def read_csv(
     return rows.withColumns(
         {
             name: as_type(
-                null_if_missing(F.col(f"`{name}`"), missing), (types or {}).get(name, "string")
+                null_if_missing(column(name), missing), (types or {}).get(name, "string")
             )
             for name, data_type in rows.dtypes
             if data_type == "string"

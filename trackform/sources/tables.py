@@ -91,6 +91,15 @@ def read_cards(spark: SparkSession, path: str, encoding: str = "latin-1") -> Dat
     return rows
 
 
+def spread(stored: DataFrame, key: str = "entry_id") -> DataFrame:
+    """Deal a table that is stored in very few pieces over all cores, ahead of costly row work.
+
+    A table with enough splits of its own, as any large one has, is returned as it is.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores, key) if stored.rdd.getNumPartitions() < cores / 2 else stored
+
+
 def locate_table(spark: SparkSession, folder: str, *names: str) -> str:
     """The path of the table in ``folder`` that goes by one of ``names``, in either format."""
     candidates = [f"{folder}/{name}.{suffix}" for name in names for suffix in FORMATS]
