@@ -25,7 +25,7 @@ ARROW_TYPES = {
 NAN, INF = float("nan"), float("inf")
 FIRST_ID = 5_000_000_000
 
-DOGS = [None, "", "NA", "rex", "Rex", " Rex", "Rex\xa0 Two", "Zoé", "Zoé", "￮", "\U0001f415"]
+DOGS = [None, "", "NA", "rex", "Rex", " Rex", "Rex\xa0 Two", "Zoé", "Zoe\u0301", "\uffee", "\U0001f415"]
 CARD_DOGS = ["Debut", "REX", "rex two", "ZoÃ©", "ZOÉ", 'A "B", C']
 TEXTS = {
     "race_date": [None, " ", "TBC", "31-Feb-2023", "5-JAN-2023\xa0", "2023-1-5", "0000-01-01"]

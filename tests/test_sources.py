@@ -15,7 +15,7 @@ from trackform.sources.csv import read_csv, write_csv
 from trackform.sources.keyed_table import KeyedTable
 from trackform.sources.tables import read_table, small_table
 
-TEXT = st.none() | st.text(',"\\\r\n\t #\0﻿\x85aé') | st.text()
+TEXT = st.none() | st.text(',"\\\r\n\t #\0\ufeff\x85aé') | st.text()
 
 
 @settings(max_examples=12, deadline=None, database=None, derandomize=True)

@@ -107,8 +107,8 @@ def test_a_key_with_a_third_of_the_rows_on_one_day_is_cut_evenly(spark, tiny_sli
     key = F.when(F.col("id") < 100_000, "hot").otherwise(F.col("id").cast("string"))
     rows = spark.range(300_000).withColumns({"key": key, "day": F.lit(1)})
     slices = skew.slice_groups(rows, "key", ["day", "id"])
-    largest = rows.groupBy("key", slices.number).count().agg(F.max("count")).first()[0]
-    assert largest < 10_000
+    sizes = slices.number(rows, "slice").groupBy("key", "slice").count()
+    assert sizes.agg(F.max("count")).first()[0] < 10_000
     assert rows.where(slices.is_split).count() == 100_000
 
 

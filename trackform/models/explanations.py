@@ -16,6 +16,7 @@ from trackform.operators.skew import salted_join
 from trackform.operators.summaries import per_column
 from trackform.session import task_slots
 from trackform.sources.storage import stage
+from trackform.sources.tables import small_table
 
 _MAX_BLOCK_ROWS = 50
 _MIN_SPAN = 1e-9
@@ -127,24 +128,22 @@ class Explanation:
         def spread(name: str) -> Column:
             return F.when(F.max(name) - F.min(name) >= _MIN_SPAN, F.stddev_pop(name))
 
-        def correlation(name: str) -> Column:
-            return F.try_divide(F.covar_pop(name, effect), spread(name) * spread(effect))
-
-        blocks = (
+        block = F.floor((F.col("row_no") - 1) / block_rows).alias("block")
+        correlation = F.try_divide(F.covar_pop("value", effect), spread("value") * spread(effect))
+        strengths = (
             number_rows(rows, [feature, self.key])
-            .groupBy(F.floor((F.col("row_no") - 1) / block_rows))
-            .agg(*(F.abs(correlation(name)).alias(name) for name in partners))
+            .select(block, effect, F.posexplode(F.array(*partners)).alias("feature_no", "value"))
+            .groupBy("block", "feature_no")
+            .agg(F.abs(correlation).alias("strength"))
+            .groupBy("feature_no")
+            .agg(F.sum("strength").alias("strength"))
         )
-        strengths = per_column(
-            blocks,
-            partners,
-            "partner",
-            lambda name: {
-                "feature": F.lit(feature),
-                "feature_no": F.lit(partners.index(name)),
-                "strength": F.zeroifnull(F.sum(name)),
-            },
+        pairs = small_table(
+            rows.sparkSession,
+            [(place, partner, feature) for place, partner in enumerate(partners)],
+            "feature_no int, partner string, feature string",
         )
+        strengths = pairs.join(strengths, "feature_no", "left").fillna({"strength": 0.0})
         return _ranked(strengths, "strength", "partner_rank")
 
     def dependence(self, feature: str) -> DataFrame:

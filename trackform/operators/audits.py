@@ -12,19 +12,23 @@ from trackform.functions.identifiers import RACE_PIECES, month_of, race_id
 from trackform.functions.text import SPACE, finite, has_content
 from trackform.operators.cleaning import CLEANERS, clean
 from trackform.operators.ordering import exact_quantiles
+from trackform.operators.skew import sketch_shard
 from trackform.operators.summaries import per_column
 from trackform.schemas import CLEANED, DOG, FEATURES
+from trackform.session import concurrently
 
 _SKETCH_BITS = 14
 
 
-def replaced_places(results: DataFrame) -> DataFrame:
+def replaced_places(
+    results: DataFrame, row_key: Sequence[str] = ("entry_id",), *, legacy: bool = False
+) -> DataFrame:
     """The results whose stated place lies outside the field, with the place that replaces it."""
-    pos = F.col("pos")
-    return results.where(fields.place_is_replaced(pos)).select(
-        "entry_id",
-        pos,
-        fields.stated_place(pos).alias("parsed_position"),
+    stated = fields.legacy_digits(F.col("pos")) if legacy else F.col("pos")
+    return results.where(fields.place_is_replaced(stated)).select(
+        *row_key,
+        "pos",
+        fields.stated_place(stated).alias("parsed_position"),
         F.lit(fields.LAST_PLACE).alias("clean_position"),
     )
 
@@ -101,28 +105,16 @@ def arrival_quality(cleaned: DataFrame) -> DataFrame:
 
 def suspect_races(cleaned: DataFrame) -> DataFrame:
     """Races with too many runners, a repeated dog, other than one winner, or mixed distances."""
-    # Grouping by runner first spreads a merged race over many tasks, and makes its names countable.
-    runners = cleaned.groupBy(*RACE_PIECES, DOG).agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(F.col("clean_position") == 1).alias("n_winners"),
-        F.collect_set("clean_distance").alias("distances"),
-    )
-    once = F.zeroifnull("distance_no") == 0
-    races = (
-        runners.select("*", F.posexplode_outer("distances").alias("distance_no", "distance"))
-        .groupBy(*RACE_PIECES)
+    return (
+        cleaned.groupBy(*RACE_PIECES)
         .agg(
-            F.sum(F.when(once, F.col("n_rows"))).alias("n_rows"),
-            F.sum(F.when(once & F.col(DOG).isNotNull(), F.col("n_rows") - 1).otherwise(0)).alias(
-                "n_repeated"
-            ),
-            F.sum(F.when(once, F.col("n_winners"))).alias("n_winners"),
-            # A distance has at most four digits, which bounds this set.
-            F.size(F.collect_set("distance")).cast("bigint").alias("n_distances"),
+            F.count("*").alias("n_rows"),
+            (F.count(DOG) - F.count_distinct(DOG)).alias("n_repeated"),
+            F.count_if(F.col("clean_position") == 1).alias("n_winners"),
+            F.count_distinct("clean_distance").alias("n_distances"),
+            F.least(*map(F.count, RACE_PIECES)).alias("n_identified"),
         )
-    )
-    return (
-        races.dropna(subset=list(RACE_PIECES))
+        .where(F.col("n_identified") > 0)
         .where(
             (F.col("n_rows") > fields.LAST_PLACE)
             | (F.col("n_repeated") > 0)
@@ -219,21 +211,19 @@ def feature_drift(
     history: DataFrame, cards: DataFrame, features: Sequence[str] = FEATURES
 ) -> DataFrame:
     """Each feature's share of gaps and exact median, in the history and on the prepared cards."""
+    sides = {"history": history, "card": cards}
 
-    def profile(rows: DataFrame, side: str) -> DataFrame:
+    def profile(side: str) -> DataFrame:
         gaps = F.col("n_gaps")
-        return exact_quantiles(rows, features, [0.5]).select(
+        return exact_quantiles(sides[side], features, [0.5]).select(
             F.col("name").alias("feature"),
             F.try_divide(gaps, gaps + F.col("n_finite")).alias(f"{side}_missing_share"),
             F.col("quantiles")[0].alias(f"{side}_median"),
         )
 
-    return (
-        profile(history, "history")
-        .join(profile(cards, "card"), "feature")
-        .select(
-            "feature", "history_missing_share", "card_missing_share", "history_median", "card_median"
-        )
+    past, upcoming = concurrently(history.sparkSession, profile, sides, len(sides))
+    return past.join(upcoming, "feature").select(
+        "feature", "history_missing_share", "card_missing_share", "history_median", "card_median"
     )
 
 
@@ -249,7 +239,8 @@ def estimate_distinct(cleaned: DataFrame) -> DataFrame:
         for name, value in values.items()
     )
     return (
-        cleaned.groupBy(month_of(F.col("clean_date")).alias("month"))
+        cleaned.withColumn("shard", sketch_shard())
+        .groupBy(month_of(F.col("clean_date")).alias("month"), "shard")
         .agg(F.count("clean_date").alias("n_rows"), *sketches)
         .where(F.col("n_rows") > 0)
         .withColumn("race_month", F.explode(F.array("month", F.lit("all"))))

@@ -10,7 +10,7 @@ from pyspark.sql.types import NumericType
 
 from trackform.errors import InputError, require_columns
 from trackform.functions.text import finite, number
-from trackform.operators.ordering import exact_quantiles
+from trackform.operators.ordering import approximate_quantiles, exact_quantiles
 from trackform.operators.summaries import per_column
 from trackform.schemas import FEATURES
 from trackform.settings import LabelSettings
@@ -22,7 +22,7 @@ KEPT, ABSENT, NOT_NUMERIC = "kept", "absent", "not_numeric"
 _DEFAULT_LABEL = LabelSettings()
 _N_EXAMPLES = 5
 # Estimated medians are off by at most one part in this many, by rank.
-_MEDIAN_ACCURACY = 5_000
+_MEDIAN_ACCURACY = 2_000
 
 
 def feature_statuses(rows: DataFrame, approved: Sequence[str]) -> dict[str, str]:
@@ -187,13 +187,17 @@ def exact_medians(rows: DataFrame, names: Sequence[str] = FEATURES) -> DataFrame
 
 def approximate_medians(rows: DataFrame, names: Sequence[str] = FEATURES) -> DataFrame:
     """Like :func:`exact_medians`, from fixed-size sketches: one scan and no shuffle of values."""
-
-    def figures(name: str) -> dict[str, Column]:
-        usable = finite(F.col(name))
-        median = F.percentile_approx(usable, 0.5, _MEDIAN_ACCURACY)
-        return {"median_value": F.zeroifnull(median), "n_finite": F.count(usable)}
-
-    return per_column(rows, names, "feature", figures)
+    listed = small_table(rows.sparkSession, [(name,) for name in names], "feature string")
+    values = (
+        rows.select(*(finite(F.col(name)).alias(name) for name in names))
+        .unpivot([], list(names), "feature", "value")
+        .unionByName(listed, allowMissingColumns=True)
+    )
+    return approximate_quantiles(values, "feature", "value", [0.5], _MEDIAN_ACCURACY).select(
+        "feature",
+        F.zeroifnull(F.col("quantiles")[0]).alias("median_value"),
+        F.col("n_values").alias("n_finite"),
+    )
 
 
 def as_fillers(medians: DataFrame) -> dict[str, float]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from trackform.functions.identifiers import race_month
 from trackform.functions.text import finite
 from trackform.operators.dataset import LABEL
-from trackform.operators.ordering import exact_quantiles, rank_within
+from trackform.operators.ordering import approximate_quantiles, exact_quantiles, rank_within
 from trackform.sources.storage import stage
 from trackform.sources.tables import small_table
 
@@ -18,7 +18,7 @@ PREDICTION = "predicted_time"
 # Beyond this many bandwidths a normal density is below 1e-31 of its peak.
 _KERNEL_REACH = 12
 # Estimated quantiles are off by at most one part in this many, by rank.
-_QUANTILE_ACCURACY = 2_000
+_QUANTILE_ACCURACY = 1_000
 
 
 def residual(prediction: str = PREDICTION) -> Column:
@@ -169,8 +169,9 @@ def error_bands(
 ) -> DataFrame:
     """Per group, ``n_rows`` and estimated residual quantiles such as ``q05``, from one sketch."""
     shares = [percent / 100 for percent in percents]
-    estimates = F.percentile_approx(residual(), shares, _QUANTILE_ACCURACY)
-    return scored.groupBy(group).agg(
-        F.count("*").alias("n_rows"),
-        *(estimates[index].alias(f"q{percent:02d}") for index, percent in enumerate(percents)),
+    residuals = scored.select(group, residual().alias("residual"))
+    return approximate_quantiles(residuals, group, "residual", shares, _QUANTILE_ACCURACY).select(
+        group,
+        F.col("n_values").alias("n_rows"),
+        *(F.col("quantiles")[i].alias(f"q{percent:02d}") for i, percent in enumerate(percents)),
     )

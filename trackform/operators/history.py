@@ -25,7 +25,8 @@ def _cleaning(results: DataFrame, settings: ProcessSettings) -> dict[str, Column
     return cleaned_columns(results, settings.cleaned, legacy=settings.legacy_arithmetic)
 
 
-def _clean(results: DataFrame, settings: ProcessSettings) -> DataFrame:
+def kept_results(results: DataFrame, settings: ProcessSettings) -> DataFrame:
+    """The cleaned results that count as form: all of them, or only those with a time."""
     cleaned = results.drop(*FORM).withColumns(_cleaning(results, settings))
     if settings.timed_only:
         require_columns(cleaned, ["clean_est_time"], "the cleaned results")
@@ -95,7 +96,7 @@ def process_results(
 
     ``row_key`` orders a dog's runs of the same day. With ``sort``, rows come by dog and date.
     """
-    cleaned = _clean(results, settings)
+    cleaned = kept_results(results, settings)
     if settings.skip_empty_features:
         settings = _without_empty_families(cleaned, settings)
     features = _features(cleaned, settings)
@@ -128,9 +129,9 @@ def prepare_cards(
     """
     declared = clean_cards(cards)
     if settings.legacy_arithmetic:
-        return _prepare_legacy_cards(_clean(results, settings), declared, settings)
+        return _prepare_legacy_cards(kept_results(results, settings), declared, settings)
 
-    history = _clean(prune_to_keys(results, cards, DOG), settings)
+    history = kept_results(prune_to_keys(results, cards, DOG), settings)
     features = _features(history, settings)
     rows = declared
     if settings.preferred_distance:

@@ -1,4 +1,4 @@
-"""Row numbers, ranks and exact quantiles, without sorting a table or a group in one task."""
+"""Row numbers, ranks and quantiles, without sorting a table or a group in one task."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trackform.functions.text import finite
 from trackform.operators import timeline
+from trackform.operators.skew import sketch_shard
 from trackform.operators.timeline import Timeline
 from trackform.sources.storage import stage
 from trackform.sources.tables import small_table
@@ -78,3 +79,29 @@ def exact_quantiles(
         .groupBy("name", "n_finite", "n_gaps")
         .agg(F.array(*map(quantile, probabilities)).alias("quantiles"))
     )
+
+
+def approximate_quantiles(
+    rows: DataFrame, group: str, value: str, probabilities: Sequence[float], accuracy: int
+) -> DataFrame:
+    """Per group, ``n_values`` and the array ``quantiles``, within ``1 / accuracy`` by rank.
+
+    Each shard of a group is sketched and reduced to ``accuracy`` evenly spaced points, which then
+    stand for its rows. That takes one scan, and no value is shuffled.
+    """
+    points = F.from_json(F.lit(str([(i + 0.5) / accuracy for i in range(accuracy)])), "array<double>")
+    n_values = F.col("n_values")
+    return (
+        rows.withColumn("shard", sketch_shard())
+        .groupBy(group, "shard")
+        .agg(
+            F.count(value).alias("n_values"),
+            F.percentile_approx(value, points, 2 * accuracy).alias("points"),
+        )
+        .select(group, n_values, F.posexplode_outer("points").alias("point_no", "point"))
+        .groupBy(group)
+        .agg(
+            F.sum(F.when(F.col("point_no") == 0, n_values).otherwise(0)).alias("n_values"),
+            F.percentile("point", list(probabilities), n_values).alias("quantiles"),
+        )
+    )

@@ -10,7 +10,7 @@ one dog by the calendar and the distances raced, however many rows bear its name
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trackform.operators.skew import prune_to_keys, salted_join
@@ -114,15 +114,27 @@ def career_standing(cleaned: DataFrame, min_races: int = 3) -> DataFrame:
     return _standing(totals, DOG)
 
 
+def _per_day(cleaned: DataFrame, keys: Sequence[str], totals: Sequence[Column]) -> DataFrame:
+    """``n_runs`` and ``totals`` per known dog, known date and ``keys``."""
+    # Undated rows go after the aggregation: a filter before it would parse every date twice.
+    return (
+        cleaned.where(F.col(DOG).isNotNull())
+        .groupBy(DOG, "clean_date", *keys)
+        .agg(F.count("clean_date").alias("n_runs"), *totals)
+        .where(F.col("n_runs") > 0)
+    )
+
+
+def _earlier_days() -> WindowSpec:
+    return Window.partitionBy(DOG).orderBy("clean_date").rowsBetween(Window.unboundedPreceding, -1)
+
+
 def record_before_each_day(cleaned: DataFrame) -> DataFrame:
     """For each dog and race date: that day's runs, and its placed results from earlier dates."""
-    earlier = Window.partitionBy(DOG).orderBy("clean_date")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = _earlier_days()
     placed_on = F.when(F.col("n_placed") > 0, F.col("clean_date"))
     return (
-        cleaned.dropna(subset=[DOG, "clean_date"])
-        .groupBy(DOG, "clean_date")
-        .agg(F.count("*").alias("n_runs"), *_totals())
+        _per_day(cleaned, [], _totals())
         .withColumns(
             {
                 "last_placed_date": F.max(placed_on).over(earlier),
@@ -152,10 +164,9 @@ def daily_standing(
     # A plain key keeps the first aggregation in Spark's hash map; a struct would need a sort.
     first_key = F.col(row_key[0]) if len(row_key) == 1 else F.struct(*row_key)
     has_distance = _is_placed() & F.col("clean_distance").isNotNull()
+    first_run = F.min(F.when(has_distance, first_key)).alias("first_key")
     daily = (
-        cleaned.dropna(subset=[DOG, "clean_date"])
-        .groupBy(DOG, "clean_date", "clean_distance")
-        .agg(*_totals(credited), F.min(F.when(has_distance, first_key)).alias("first_key"))
+        _per_day(cleaned, ["clean_distance"], [*_totals(credited), first_run])
         .withColumn("own", F.struct("clean_date", "first_key", *_TOTALS))
         .withColumn(
             "days_left", F.dense_rank().over(Window.partitionBy(DOG).orderBy(F.desc("clean_date")))
@@ -184,8 +195,7 @@ def daily_standing(
         F.min_by("clean_distance", own["first_key"]).alias("first_distance"),
         F.min(F.when(F.col("day") < days_left, F.col("record"))).alias("best"),
     )
-    earlier = Window.partitionBy(DOG).orderBy("clean_date")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = _earlier_days()
     totals = days.withColumns(
         {
             "first_distance": F.first("first_distance", ignorenulls=True).over(earlier),

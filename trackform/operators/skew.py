@@ -11,7 +11,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from trackform.session import task_slots
 
@@ -24,6 +23,7 @@ _MAX_SLICES = 32_768
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_HEAVY_KEY = 200
 _SAMPLES_PER_SLICE = 20
+_SKETCH_SHARDS = 256
 
 
 def _min_slice_rows(spark: SparkSession) -> int:
@@ -78,44 +78,58 @@ def sort_position(columns: Sequence[str]) -> Column:
 class Slices:
     """A division of ordered groups into consecutive runs of bounded size.
 
-    ``number`` never falls along a group's order. ``is_split`` marks the rows of divided groups.
+    ``is_split`` marks the rows of divided groups, and ``cuts`` are the sorted values of
+    ``position``, as JSON, at which a new slice begins.
     """
 
-    number: Column
     is_split: Column
+    position: Column
+    cuts: Sequence[str]
+
+    def number(self, rows: DataFrame, name: str) -> DataFrame:
+        """Append the slice number: 0 in whole groups, and never falling along a split one."""
+        _, data_type = rows.select(self.position).dtypes[0]
+        at = F.when(self.is_split, self.position.cast(data_type))
+        rows = rows.withColumns({"_at": at, name: F.lit(0)})
+        # A binary search in generated code: each step finds one more bit of the number.
+        for step in (2**bit for bit in reversed(range(len(self.cuts).bit_length() or 1))):
+            middles = ",".join(self.cuts[step - 1 :: 2 * step])
+            middle = F.get(F.from_json(F.lit(f"[{middles}]"), f"array<{data_type}>"), F.col(name))
+            is_past = F.when(middle <= F.col("_at"), 1).otherwise(0)
+            rows = rows.withColumn(name, 2 * F.col(name) + is_past)
+        return rows.drop("_at")
 
 
 def slice_groups(rows: DataFrame, key: str | None, order: Sequence[str]) -> Slices | None:
     """Cut the heavy groups of ``key``, if any, along ``order``; without a key, the whole table."""
     if key is None:
-        slice_rows = rows.count() / _max_slices(rows.sparkSession)
-        return Slices(_range_number(rows, sort_position(order), slice_rows), F.lit(True))
-    heavy = heavy_keys(rows, F.col(key))
-    if not heavy.rows:
-        return None
-    is_heavy = heavy.include(F.col(key))
-    number = _range_number(rows.where(is_heavy), sort_position([key, *order]), heavy.slice_rows)
-    return Slices(F.when(is_heavy, number).otherwise(0), is_heavy)
-
+        is_split, position = F.lit(True), sort_position(order)
+        slice_rows = max(rows.count() / _max_slices(rows.sparkSession), 1.0)
+    else:
+        heavy = heavy_keys(rows, F.col(key))
+        if not heavy.rows:
+            return None
+        is_split, position = heavy.include(F.col(key)), sort_position([key, *order])
+        slice_rows = heavy.slice_rows
 
-def _range_number(rows: DataFrame, position: Column, slice_rows: float) -> Column:
-    """How many cut points lie at or before ``position``, for cuts ``slice_rows`` apart."""
-    slice_rows = max(slice_rows, 1.0)
     stride = min(_SAMPLES_PER_SLICE, int(slice_rows))
     sample = (
-        rows.sample(stride / slice_rows, seed=0)
+        rows.where(is_split)
+        .sample(stride / slice_rows, seed=0)
         .select(position.alias("position"))
         .withColumn("json", F.to_json("position"))
     )
     cuts = [json for _, json in sorted(sample.collect())[stride::stride]]
-    # One JSON text becomes one constant in the plan, however many cuts there are.
-    points = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(sample.schema[0].dataType))
-    steps = [2**power for power in reversed(range(len(cuts).bit_length() or 1))]
+    return Slices(is_split, position, cuts)
 
-    def bisect(passed: Column, step: Column) -> Column:
-        return F.when(F.get(points, passed + step - 1) <= position, passed + step).otherwise(passed)
 
-    return F.aggregate(F.lit(steps), F.lit(0), bisect)
+def sketch_shard() -> Column:
+    """A grouping column for merging sketches in two steps.
+
+    Every map task sends one sketch per group, and with a million tasks that is too much for the
+    one task that merges a group. Grouping by this as well shares the merging and adds no sketch.
+    """
+    return F.spark_partition_id() % _SKETCH_SHARDS
 
 
 def salted_join(

@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from trackform.operators.skew import slice_groups, sort_position
+from trackform.operators.skew import Slices, slice_groups, sort_position
 from trackform.schemas import column
 from trackform.sources.storage import stage
 
@@ -183,12 +183,14 @@ class Timeline:
         complete = rows.withColumns(derived)
         slices = slice_groups(complete, self.key, self.order)
         keys = () if self.key is None else (self.key,)
-        scan = _Scan(keys, self.order, derived, slices is not None, counted is not None)
+        scan = _Scan(keys, self.order, derived, slices, counted is not None)
 
-        marks = {_COUNTED: F.lit(True) if counted is None else counted}
+        rows = rows.withColumn(_COUNTED, F.lit(True) if counted is None else counted)
         if slices:
-            marks |= {_SLICE: slices.number, _LEAD: F.lit(None).cast("bigint")}
-        rows = complete.withColumns(marks).drop(*derived)
+            early = {name: F.when(slices.is_split, value) for name, value in derived.items()}
+            rows = slices.number(rows.withColumns(early), _SLICE)
+            rows = rows.withColumn(_LEAD, F.lit(None).cast("bigint"))
+        rows = rows.drop(*derived)
 
         openings: list[DataFrame] = []
         if slices:
@@ -222,12 +224,12 @@ class _Scan:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     derived: Mapping[str, Column]
-    is_sliced: bool
+    slices: Slices | None
     has_onlookers: bool
 
     @property
     def _partition(self) -> tuple[str, ...]:
-        return (*self.keys, _SLICE) if self.is_sliced else self.keys
+        return (*self.keys, _SLICE) if self.slices else self.keys
 
     def run(
         self,
@@ -238,7 +240,10 @@ class _Scan:
     ) -> DataFrame:
         """Shuffle the rows together with their opening rows, and apply all windows."""
         rows = _union([rows, *openings])
-        if by_range:
+        if not self.keys:
+            # Slices of a whole table are already even ranges, so each becomes one partition.
+            rows = rows.repartitionById(len(self.slices.cuts) + 1, _SLICE)
+        elif by_range:
             rows = rows.repartitionByRange(*map(F.asc_nulls_last, self._partition))
         else:
             rows = rows.repartition(*self._partition)
@@ -254,11 +259,11 @@ class _Scan:
         for measures in passes:
             for within, scope in _by_scope(measures):
                 rows = self._add_scope(rows, within, scope)
-        return rows.where(_is_real()) if self.is_sliced else rows
+        return rows.where(_is_real()) if self.slices else rows
 
     def _add_scope(self, rows: DataFrame, within: tuple[str, ...], measures: Measures) -> DataFrame:
         order = [F.asc_nulls_last(name) for name in self.order]
-        if self.is_sliced:
+        if self.slices:
             order.insert(0, F.asc_nulls_last(_LEAD))
         window = Window.partitionBy(*self._partition, *within).orderBy(*order)
 
@@ -266,7 +271,7 @@ class _Scan:
         for name, value, measure in _inputs(measures):
             if self.has_onlookers:
                 value = F.when(F.col(_COUNTED), value)
-            if self.is_sliced:
+            if self.slices:
                 value = F.when(_is_real(), value).otherwise(F.col(_OPENING)[name])
             combined = measure.fold.in_window(value)
             if self.has_onlookers and measure.lookback:

@@ -46,14 +46,12 @@ def require_per_dog_form(settings: ProcessSettings) -> None:
         )
 
 
-def form_after_updates(
-    history: DataFrame, winners: DataFrame, settings: ProcessSettings
-) -> DataFrame:
-    """The winning updates and all rows of the dogs that they touch, processed afresh."""
+def stale_results(history: DataFrame, winners: DataFrame) -> DataFrame:
+    """The raw rows to process afresh: the winning updates and all rows of the dogs they touch."""
     touched = winners.select(F.explode(F.array(DOG, "replaced_dog")).alias(DOG)).dropna().distinct()
     careers = salted_join(history.select(*RESULTS), touched, [DOG], "inner", row_key=["entry_id"])
     unchanged = careers.join(winners.select("entry_id"), "entry_id", "left_anti")
-    return process_results(stage(winners.select(*RESULTS).unionByName(unchanged), "stale"), settings)
+    return winners.select(*RESULTS).unionByName(unchanged)
 
 
 def form_after_arrivals(

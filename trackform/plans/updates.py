@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trackform.errors import require_columns
 from trackform.operators.history import process_results
-from trackform.operators.updates import form_after_updates, require_per_dog_form, winning_updates
+from trackform.operators.updates import require_per_dog_form, stale_results, winning_updates
 from trackform.plans.outcome import Outcome, conclude
 from trackform.schemas import RESULTS
 from trackform.settings import ProcessSettings
@@ -63,10 +63,10 @@ def refresh_history(
         table.replace(process_results(_read_whole_results(spark, results), settings))
     stored, changes = table.read(), _read_whole_results(spark, updates, "update_id")
     winners = stage(winning_updates(stored, changes), "winners")
-    refreshed = form_after_updates(stored, winners, settings)
-    table.upsert(refreshed)
+    stale = stage(stale_results(stored, winners), "stale")
+    table.upsert(process_results(stale, settings))
 
-    flags = refreshed.select("entry_id", F.lit(True).alias("is_refreshed"))
+    flags = stale.select("entry_id", F.lit(True).alias("is_refreshed"))
     history = table.read().join(flags, "entry_id", "left").fillna({"is_refreshed": False})
     return conclude(
         "refresh", output, history, applied_updates=winners.count(), refreshed_rows=flags.count()

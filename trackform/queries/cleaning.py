@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trackform.operators import audits
-from trackform.operators.cleaning import SHEET_COLUMNS
+from trackform.operators.cleaning import SHEET_COLUMNS, clean
 from trackform.operators.dates import parse_undeclared_dates
 from trackform.operators.ordering import number_rows
 from trackform.plans import ingest
@@ -12,6 +12,7 @@ from trackform.queries import inputs
 from trackform.schemas import DOG, HISTORY
 from trackform.sources.csv import read_csv, write_csv
 from trackform.sources.storage import scratch_folder, stage
+from trackform.sources.tables import spread
 
 _TYPED = (
     "clean_date",
@@ -91,7 +92,8 @@ def card_dogs_without_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned results after being written as CSV and read back with their declared types."""
     path = f"{scratch_folder(spark, 'handover')}/cleaned.csv"
-    cleaned = inputs.cleaned(spark, data_dir)
+    # A CSV file with quoted line breaks is read by one task, so there should be enough files.
+    cleaned = clean(spread(inputs.results(spark, data_dir)), _TYPED)
     write_csv(cleaned.select("entry_id", "track", "race_name", DOG, "prize", *_TYPED), path)
     return read_csv(spark, path, HISTORY)
 

@@ -10,7 +10,7 @@ from trackform.operators.preference import PREFERENCE, add_preferred_distance
 from trackform.plans import process
 from trackform.queries import inputs
 from trackform.queries.form import DISTANCE, RECENT_RACES
-from trackform.schemas import DOG, FORM
+from trackform.schemas import CLEANED, DOG, FORM
 from trackform.settings import ProcessSettings
 from trackform.sources.storage import scratch_folder
 
@@ -97,7 +97,9 @@ def preferred_distance_as_written(spark: SparkSession, data_dir: str) -> DataFra
 
 def form_parity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column, how many rows would change on moving off legacy arithmetic, and by how much."""
-    results = inputs.results(spark, data_dir)
-    return audits.compare_columns(
-        process_results(results), process_results(results, _LEGACY), ["clean_position", *FORM]
-    )
+
+    def history(legacy: bool) -> DataFrame:
+        cleaned = inputs.cleaned(spark, data_dir, legacy=legacy).select("entry_id", DOG, *CLEANED)
+        return process_results(cleaned, ProcessSettings(cleaned=(), legacy_arithmetic=legacy))
+
+    return audits.compare_columns(history(False), history(True), ["clean_position", *FORM])

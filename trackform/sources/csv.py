@@ -45,6 +45,8 @@ _CHARSETS = {
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset, this defaults to NUL, and the reader drops that character from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",

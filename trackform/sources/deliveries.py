@@ -21,6 +21,7 @@ BINARY_FILES = "path string, modificationTime timestamp, length bigint, content
 _QUOTED_TEXT = '[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_ENDS_INSIDE_QUOTES = rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
 
 
 def is_delivery_table(spark: SparkSession, path: str) -> bool:
@@ -46,14 +47,16 @@ def read_deliveries(spark: SparkSession, path: str, kind: str) -> DataFrame:
     return as_deliveries(files, F.lit(kind))
 
 
-def _split(record: Column) -> Column:
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+def _fields(record: Column) -> Column:
+    """A record's fields without their quoting. Most records have none and need no pattern."""
 
+    def unquote(field: Column) -> Column:
+        inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"', "$1")
+        plain = F.replace(inner, F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), plain).otherwise(field)
 
-def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.when(record.contains('"'), F.transform(quoted, unquote)).otherwise(F.split(record, ","))
 
 
 def split_records(
@@ -77,7 +80,7 @@ def split_records(
         files.select(
             "file_id", "file_name", F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("lines")
         )
-        .withColumn("header", F.transform(_split(F.get(lines, 0)), _unquote))
+        .withColumn("header", _fields(F.get(lines, 0)))
         .withColumns(
             {
                 "width": F.size("header"),
@@ -95,17 +98,17 @@ def split_records(
             F.posexplode_outer(lines).alias("record_no", "record"),
         )
         .where(F.col("record_no") > 0)
-        .withColumn("fields", _split(record))
-    )
-    reason = F.when(F.element_at(fields, -1).rlike(rf'\A"{_QUOTED_TEXT}\z'), "unclosed_quote").when(
-        F.size(fields) > F.col("width"), "surplus_fields"
+        .withColumn("fields", _fields(record))
     )
+    is_cut_off = record.contains('"') & record.rlike(_ENDS_INSIDE_QUOTES)
+    is_too_wide = F.size(fields) > F.col("width")
+    reason = F.when(is_cut_off, "unclosed_quote").when(is_too_wide, "surplus_fields")
     return records.select(
         "file_id",
         "file_name",
         F.col("record_no").cast("bigint"),
         *(
-            null_if_missing(_unquote(F.get(fields, F.col("slots")[slot]))).alias(name)
+            null_if_missing(F.get(fields, F.col("slots")[slot])).alias(name)
             for slot, name in enumerate(names)
         ),
         reason.alias("reason"),
