@@ -25,15 +25,18 @@ ARROW_TYPES = {
 NAN, INF = float("nan"), float("inf")
 FIRST_ID = 5_000_000_000
 
-DOGS = [None, "", "NA", "rex", "Rex", " Rex", "Rex\xa0 Two", "Zoé", "Zoe\u0301", "\uffee", "\U0001f415"]
+DOGS = [None, "", "NA", "rex", "Rex", " Rex", "Rex\xa0 Two"]
+DOGS += ["Zoé", "Zoe\u0301", "\uffee", "\U0001f415"]
 CARD_DOGS = ["Debut", "REX", "rex two", "ZoÃ©", "ZOÉ", 'A "B", C']
 TEXTS = {
     "race_date": [None, " ", "TBC", "31-Feb-2023", "5-JAN-2023\xa0", "2023-1-5", "0000-01-01"]
     + ["01-Jan-0001", "2023-01-07", "07/08/2022", "9999-12-31", "05-January-2023"],
     "track": [None, "", "nan", "north", "North ", "Süd_Ost", "a\rb", "a\r\nb", "#back\\slash\\"],
     "race_name": [None, "", "Race\xa07 - 12345 (Grade:  )", "race 3 99 (Grade : a1", "(Grade :)"]
-    + ['Race 99999999999 "Cup",\n2023 550 (Grade : a5/6 )', "Race 007 ٥٢٥ 325 (Grade\t:A1) (Grade:B)"],
-    "pos": [None, "", "-", "0", "-0", "-1", "10.", "1.5", "1.0", "1st", "8.", "1e1", "3e30", " 2\t"],
+    + ['Race 99999999999 "Cup",\n2023 550 (Grade : a5/6 )']
+    + ["Race 007 ٥٢٥ 325 (Grade\t:A1) (Grade:B)"],
+    "pos": [None, "", "-", "0", "-0", "-1", "10.", "1.5", "1.0", "1st"]
+    + ["8.", "1e1", "3e30", " 2\t"],
     "trap": [None, "vacant", "T3", "trap_03.gif", "99999999999"],
     "prize": [None, "\xa0", "€", "Trophy", "\x801,250", "£ 20", "$1 000"],
     "win_time": [None, "-", "28.95s"],
@@ -45,11 +48,11 @@ TEXTS = {
 
 
 def _usual(chance: random.Random) -> dict[str, str]:
-    distance = chance.choice([325, 525, 525, 550])
+    distance, grade = chance.choice([325, 525, 525, 550]), chance.randint(1, 3)
     return {
         "race_date": f"{chance.randint(1, 28):02d}-{chance.choice(['Jan', 'Feb'])}-2023",
         "track": chance.choice(["North", "South"]),
-        "race_name": f"Race {chance.randint(1, 11)} - Cup {distance} (Grade : A{chance.randint(1, 3)})",
+        "race_name": f"Race {chance.randint(1, 11)} - Cup {distance} (Grade : A{grade})",
         "pos": f"{chance.randint(1, 6)}.",
         "trap": f"Trap {chance.randint(1, 6)}",
         "prize": "€1,250",
@@ -66,7 +69,8 @@ def _result(chance: random.Random) -> dict:
         name: chance.choice(TEXTS[name]) if chance.random() < 0.25 else value
         for name, value in _usual(chance).items()
     }
-    row["greyhound"] = chance.choice(["Unnamed", f"Dog {chance.randint(1, 20)}", chance.choice(DOGS)])
+    names = ["Unnamed", f"Dog {chance.randint(1, 20)}", chance.choice(DOGS)]
+    row["greyhound"] = chance.choice(names)
     if chance.random() < 1 / 3:
         row |= {"race_date": "15-Jan-2023", "track": "North", "race_name": "Race 1 - Cup 525"}
     if row["greyhound"] in ("Dog 1", "\U0001f415") and chance.random() < 0.85:
@@ -91,7 +95,8 @@ def _archived(chance: random.Random) -> dict:
     }
     day = f"2019-{chance.randint(1, 3):02d}-{chance.randint(1, 9):02d}"
     race = chance.choice(["nan_nan_nan", f"{day}_North_1", f"{day}_Süd_Ost_nan"])
-    race = chance.choice(["2019-02-30_North_1", "", "2019-01-011"]) if chance.random() < 0.03 else race
+    if chance.random() < 0.03:
+        race = chance.choice(["2019-02-30_North_1", "", "2019-01-011"])
     time = f"{25 + chance.random() * 8:.2f}"
     return row | {
         "race_number": NAN,
@@ -118,7 +123,8 @@ def _delivery(chance: random.Random) -> dict:
         fields = [field(card.get(name, "#N/A")) for name in names]
         lines.append(chance.choice([*[fields] * 7, fields[:2], [*fields, ""], []]))
     text = chance.choice(["\n", "\r\n"]).join(",".join(line) for line in lines)
-    text = chance.choice(["", "\n" + text, text + '\n1,"cut ""off\nhere', *[text, text + "\r\n"] * 3])
+    cut_off = text + '\n1,"cut ""off\nhere'
+    text = chance.choice(["", "\n" + text, cut_off, *[text, text + "\r\n"] * 3])
     return {
         "kind": kind,
         "file_name": "feed.csv",
@@ -134,8 +140,9 @@ def _tree(chance: random.Random, features: list[str], depth: int) -> list[dict]:
     def grow(levels: int) -> dict:
         node = {"node_no": next(numbers), "is_leaf": levels == 0 or chance.random() < 0.15}
         if node["is_leaf"]:
-            node |= {"feature": "leaf", "threshold": 0, "left_node": -1, "right_node": -1, "gain": 0}
-            node |= {"leaf_value": chance.randint(-999, 999) / 1024, "cover": chance.randint(1, 50)}
+            node |= {"feature": "leaf", "threshold": 0, "left_node": -1, "right_node": -1}
+            node |= {"gain": 0, "cover": chance.randint(1, 50)}
+            node |= {"leaf_value": chance.randint(-999, 999) / 1024}
         else:
             left, right = grow(levels - 1), grow(levels - 1)
             node |= {"feature": chance.choice(features), "threshold": chance.randint(1, 15) / 4}
@@ -159,16 +166,16 @@ def _write_models(folder: Path, chance: random.Random) -> None:
     models, features, nodes = [], [], []
     for model_id, year in ((9, 2015), (7, 2016), (3, 2016)):
         model = {"model_id": model_id}
-        models.append(
-            model | {"model_name": f"m{model_id}", "saved_at": datetime(year, 1, 1), "base_score": 29}
-        )
+        saved = {"model_name": f"m{model_id}", "saved_at": datetime(year, 1, 1), "base_score": 29}
+        models.append(model | saved)
         names = chance.sample([name for name in schemas.FEATURES if name != "race_number"], 5)
         features += [
             model | {"feature_no": no, "feature": name, "stored_median": chance.choice([None, 2])}
             for no, name in enumerate(names, 1)
         ][::-1]
         for tree_no, depth in ((1, 3), (2, 0), (4, 5), (5, 2), (6, 4)):
-            nodes += [model | node | {"tree_no": tree_no} for node in _tree(chance, names[:4], depth)]
+            tree = _tree(chance, names[:4], depth)
+            nodes += [model | node | {"tree_no": tree_no} for node in tree]
     key = {"model_id": "bigint"}
     catalogue = key | {"model_name": "string", "saved_at": "timestamp_ntz", "base_score": "double"}
     listed = key | {"feature_no": "int", "feature": "string", "stored_median": "double"}
@@ -193,6 +200,7 @@ def write_tables(folder: Path, n_rows: int = 900, seed: int = 1) -> str:
     archive = rows(_archived, "entry_id", n_rows // 2)
     renamed = [row | {"unique_id": "other"} if chance.random() < 0.03 else row for row in archive]
     entry = {"entry_id": "bigint"}
+    identifiers = entry | {"unique_id": "string", "race_id": "string"}
     tables = {
         "race_results": (rows(_result, "entry_id", n_rows), schemas.RESULTS),
         "race_cards": (rows(_card, "card_id", n_rows // 4), schemas.CARDS),
@@ -200,7 +208,7 @@ def write_tables(folder: Path, n_rows: int = 900, seed: int = 1) -> str:
         "feed_files": (rows(_delivery, "file_id", n_rows // 15), schemas.DELIVERIES),
         "archive_features": (most(archive), entry | dict.fromkeys(schemas.FEATURES, "double")),
         "archive_targets": (most(archive), schemas.TARGETS),
-        "archive_identifiers": (most(renamed), entry | {"unique_id": "string", "race_id": "string"}),
+        "archive_identifiers": (most(renamed), identifiers),
     }
     for name, (content, types) in tables.items():
         write_table(folder / f"{name}.parquet", content, types)

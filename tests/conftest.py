@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests import awkward
-from trackform.operators.skew import SLICE_ROWS_SETTING
+from trackform.operators.skew import HEAVY_KEY_ROWS_SETTING
 from trackform.session import build_session
 
 
@@ -39,6 +39,6 @@ def empty_data(tmp_path_factory) -> str:
 @pytest.fixture
 def tiny_slices(spark):
     """Treat any key with more than a few dozen rows as one that has to be split."""
-    spark.conf.set(SLICE_ROWS_SETTING, "25")
+    spark.conf.set(HEAVY_KEY_ROWS_SETTING, "25")
     yield
-    spark.conf.unset(SLICE_ROWS_SETTING)
+    spark.conf.unset(HEAVY_KEY_ROWS_SETTING)

@@ -49,5 +49,5 @@ def assert_same_rows(actual: Rows, expected: Rows) -> None:
     columns = sorted(actual[0], key=inexact.__contains__) if actual else []
     for got, wanted in zip(ordered(actual), ordered(expected), strict=True):
         assert got.keys() == wanted.keys()
-        wrong = {name: (got[name], wanted[name]) for name in got if not _agree(got[name], wanted[name])}
-        assert not wrong, f"{wrong} in {got}"
+        missed = {name: value for name, value in wanted.items() if not _agree(got[name], value)}
+        assert not missed, f"Expected {missed} in {got}"

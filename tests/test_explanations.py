@@ -18,28 +18,32 @@ def expected_output(nodes, node_no, row, known):
         return node["leaf_value"]
     children = (node["left_node"], node["right_node"])
     if node["feature"] in known:
-        return expected_output(nodes, children[row[node["feature"]] >= node["threshold"]], row, known)
+        goes_right = row[node["feature"]] >= node["threshold"]
+        return expected_output(nodes, children[goes_right], row, known)
     outputs = (nodes[no]["cover"] * expected_output(nodes, no, row, known) for no in children)
     return sum(outputs) / node["cover"]
 
 
 def shapley_by_definition(model, filled, key):
     """One row per ``key`` and feature, from a long table of gap-free feature values."""
-    trees = [part.set_index("node_no").to_dict("index") for _, part in model.nodes.groupby("tree_no")]
+    by_tree = model.nodes.set_index("node_no").groupby("tree_no")
+    trees = [nodes.to_dict("index") for _, nodes in by_tree]
     size = len(model.features)
     subsets = [frozenset(s) for n in range(size + 1) for s in combinations(model.features, n)]
     wide = filled.to_pandas().pivot(index=key, columns="feature", values="feature_value")
     lines = []
     for row_id, row in wide.to_dict("index").items():
         worth = {s: sum(expected_output(tree, 0, row, s) for tree in trees) for s in subsets}
+        base_value = model.base_score + worth[frozenset()]
         for name in model.features:
             gains = (
                 (worth[s | {name}] - worth[s]) / size / comb(size - 1, len(s))
                 for s in subsets
                 if name not in s
             )
-            lines.append((row_id, name, row[name], sum(gains), model.base_score + worth[subsets[0]]))
-    return pd.DataFrame(lines, columns=[key, "feature", "feature_value", "contribution", "base_value"])
+            lines.append((row_id, name, row[name], sum(gains), base_value))
+    columns = [key, "feature", "feature_value", "contribution", "base_value"]
+    return pd.DataFrame(lines, columns=columns)
 
 
 @pytest.fixture(scope="module")
@@ -97,7 +101,8 @@ def test_dependence(spark, awkward_data, model, values, strengths):
     expected = values[values.feature == model.features[0]].drop(columns="base_value")
     partner_values = values.feature_value[values.feature == partner].to_numpy()
     expected = expected.assign(partner=partner, partner_value=partner_values)
-    assert_same_rows(explanations.shapley_dependence(spark, awkward_data), expected.to_dict("records"))
+    actual = explanations.shapley_dependence(spark, awkward_data)
+    assert_same_rows(actual, expected.to_dict("records"))
 
 
 def test_favourites(spark, awkward_data, model, tiny_slices):

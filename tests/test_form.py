@@ -31,7 +31,8 @@ def two_dogs(spark):
     ]
     names = ["greyhound", "race_date", "pos", "wt", "race_name"]
     rows = small_table(spark, runs, "entry_id bigint, " + ", ".join(f"{n} string" for n in names))
-    return rows.withColumns({n: F.lit(None).cast("string") for n in RESULT_FIELDS if n not in names})
+    others = (name for name in RESULT_FIELDS if name not in names)
+    return rows.withColumns(dict.fromkeys(others, F.lit(None).cast("string")))
 
 
 def assert_columns(history, expected):

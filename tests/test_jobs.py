@@ -107,6 +107,8 @@ def test_history_is_written_by_dog_and_date(spark, awkward_data, tmp_path, tiny_
     order = f"{form_sql.PROCESSED_HISTORY} ORDER BY greyhound, clean_date, entry_id"
     written = [int(row["entry_id"]) for row in read_csv_folder(tmp_path / "history.csv")]
     assert written == run_sql(awkward_data, order)["entry_id"].to_pylist()
+    (earlier,) = (tmp_path / "_replaced").iterdir()
+    assert read_csv_folder(earlier) == [{"entry_id": "1"}]
 
 
 def test_export_of_a_csv_history(spark, awkward_data, tmp_path, caplog):
@@ -156,7 +158,8 @@ def test_each_model_keeps_its_own_results(spark, awkward_data, tmp_path):
 
 
 def test_evaluation_writes_the_tables_behind_its_charts(spark, awkward_data, tmp_path):
-    _, report = evaluate.evaluate_model(inputs.archive(spark, awkward_data), awkward_data, str(tmp_path))
+    archive = inputs.archive(spark, awkward_data)
+    _, report = evaluate.evaluate_model(archive, awkward_data, str(tmp_path))
     for name, sql in {
         "metrics": scoring_sql.MODEL_METRICS,
         "feature_importance": scoring_sql.FEATURE_IMPORTANCE,

@@ -16,11 +16,12 @@ from trackform.sources.keyed_table import KeyedTable
 from trackform.sources.tables import read_table, small_table
 
 TEXT = st.none() | st.text(',"\\\r\n\t #\0\ufeff\x85aé') | st.text()
+TRICKY = ("", '"', '""', "\r", "\r\n", "\0", "a\0", '"\0', "\\", '\\"')
 
 
 @settings(max_examples=12, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.tuples(TEXT, st.floats(allow_nan=False), st.dates(), TEXT), min_size=25))
-@example([(text, 0.0, None, text) for text in ("", '"', '""', "\r", "\r\n", "\0", "a\0", "\\", '\\"')])
+@example([(text, 0.0, None, text) for text in TRICKY])
 def test_csv_keeps_every_character(spark, tmp_path_factory, rows):
     schema = "a string, x double, day date, b string"
     table = small_table(spark, rows, schema).coalesce(1)

@@ -74,7 +74,8 @@ def test_estimated_medians(spark, medium_data, labelled):
 
 def test_estimated_error_bands(spark, medium_data, labelled):
     rows = scoring.actual_vs_predicted(spark, medium_data).toPandas().merge(labelled)
-    residuals = dict(list(rows[np.isfinite(rows.clean_distance)].groupby("clean_distance").residual))
+    measured = rows[np.isfinite(rows.clean_distance)]
+    residuals = dict(list(measured.groupby("clean_distance").residual))
     bands = as_rows(scoring.approx_error_quantiles(spark, medium_data))
     assert {band["clean_distance"] for band in bands} == set(residuals)
     for band in bands:
@@ -98,9 +99,10 @@ def test_small_distinct_counts_are_exact(spark, awkward_data):
 
 
 def test_large_distinct_counts_are_close_and_unmoved_by_repeats(spark):
+    month = (F.col("id") / 150_000 + 1).cast("int")
     rows = spark.range(200_000).select(
         F.col("id").cast("string").alias("greyhound"),
-        F.make_date(F.lit(2023), (F.col("id") / 150_000 + 1).cast("int"), F.lit(1)).alias("clean_date"),
+        F.make_date(F.lit(2023), month, F.lit(1)).alias("clean_date"),
         F.lit("North").alias("track"),
         F.floor(F.col("id") / 2).alias("race_number"),
     )

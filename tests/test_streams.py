@@ -41,9 +41,10 @@ def interrupted(awkward_data, tmp_path, monkeypatch):
         deliver(1)
         deliver(2)
         for stop in (stop_before, stop_after):
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+            with monkeypatch.context() as patch:
                 patch.setattr(KeyedTable, "upsert", stop)
-                job(*arguments)
+                with pytest.raises(StreamingQueryException, match="stopped"):
+                    job(*arguments)
         return job(*arguments)
 
     return run
@@ -63,7 +64,9 @@ def test_current_form(spark, awkward_data, interrupted):
 
 
 def test_every_result_is_cleaned_once(spark, awkward_data, interrupted, tmp_path):
-    table = interrupted("race_results", lambda *paths: ingest.clean_results(spark, *paths, ONE_BY_ONE))
+    table = interrupted(
+        "race_results", lambda *paths: ingest.clean_results(spark, *paths, ONE_BY_ONE)
+    )
     assert_same_rows(table, run_sql(awkward_data, streams_sql.ARRIVAL_QUALITY))
     expected = cleaning.clean_results(spark, awkward_data)
     appended = spark.read.parquet(str(tmp_path / "output" / "cleaned_results"))
@@ -81,14 +84,14 @@ def test_every_file_is_loaded_once(spark, awkward_data, interrupted, tmp_path):
 
 def test_later_cards_revise_stored_ranks(spark, awkward_data, interrupted):
     def job(cards, output):
-        results = f"{awkward_data}/race_results.parquet"
-        return forecasts.card_forecasts(spark, results, cards, awkward_data, output, pace=ONE_BY_ONE)
+        paths = (f"{awkward_data}/race_results.parquet", cards, awkward_data, output)
+        return forecasts.card_forecasts(spark, *paths, pace=ONE_BY_ONE)
 
     expected = run_sql(awkward_data, scoring_sql.CARD_FORECASTS)
     assert_same_rows(interrupted("race_cards", job), expected)
 
 
-def test_errors_stay_those_of_the_first_model(spark, awkward_data, small_data, interrupted, tmp_path):
+def test_a_restart_keeps_the_first_model(spark, awkward_data, small_data, interrupted, tmp_path):
     def publish(data_dir, name):
         for path in Path(data_dir).glob("*model*.parquet"):
             (tmp_path / "models" / name).mkdir(parents=True, exist_ok=True)

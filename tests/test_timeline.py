@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import as_rows, assert_same_rows
-from trackform.operators import skew, timeline
+from trackform.operators import measures, skew
 from trackform.operators.ordering import exact_quantiles, number_rows, rank_within
 from trackform.operators.timeline import Timeline
 from trackform.sources.tables import small_table
@@ -51,23 +51,23 @@ def last_known(values):
 
 
 @pytest.mark.parametrize("with_onlookers", [False, True])
-@pytest.mark.parametrize("slice_rows", [3, 40, 10_000])
-def test_measures_do_not_depend_on_slicing(spark, tiny_slices, slice_rows, with_onlookers):
-    spark.conf.set(skew.SLICE_ROWS_SETTING, str(slice_rows))
-    table, x = random_table(spark, slice_rows), F.col("x")
+@pytest.mark.parametrize("heavy_rows", [3, 40, 10_000])
+def test_measures_do_not_depend_on_slicing(spark, tiny_slices, heavy_rows, with_onlookers):
+    spark.conf.set(skew.HEAVY_KEY_ROWS_SETTING, str(heavy_rows))
+    table, x = random_table(spark, heavy_rows), F.col("x")
     first = {
-        "n": (timeline.count(), len),
-        "n_ab": (timeline.count("ab"), len),
-        "mean_a": (timeline.mean(x, "a"), mean_of),
-        "last_2": (timeline.mean(x, lookback=2), lambda past: mean_of(past[-2:])),
-        "last_30": (timeline.mean(x, lookback=30), lambda past: mean_of(past[-30:])),
-        "last_3_b": (timeline.mean(x, "b", 3), lambda past: mean_of(past[-3:])),
-        "last_4_ab": (timeline.mean(x, "ba", 4), lambda past: mean_of(past[-4:])),
-        "before": (timeline.previous(x), lambda past: past[-1]["x"] if past else None),
+        "n": (measures.count(), len),
+        "n_ab": (measures.count("ab"), len),
+        "mean_a": (measures.mean(x, "a"), mean_of),
+        "last_2": (measures.mean(x, lookback=2), lambda past: mean_of(past[-2:])),
+        "last_30": (measures.mean(x, lookback=30), lambda past: mean_of(past[-30:])),
+        "last_3_b": (measures.mean(x, "b", 3), lambda past: mean_of(past[-3:])),
+        "last_4_ab": (measures.mean(x, "ba", 4), lambda past: mean_of(past[-4:])),
+        "before": (measures.previous(x), lambda past: past[-1]["x"] if past else None),
     }
     second = {
         "carried": (
-            timeline.latest_known(F.col("last_2")),
+            measures.latest_known(F.col("last_2")),
             lambda past: last_known(row["last_2"] for row in past),
         )
     }
@@ -98,12 +98,12 @@ def test_mean_down_the_whole_table(spark, lookback):
         row | {"mean": mean_of(rows[: place + 1][-(lookback or 0) :])}
         for place, row in enumerate(rows)
     ]
-    measures = {"mean": timeline.mean_so_far(F.col("x"), lookback)}
-    assert_same_rows(Timeline(None, ("day", "id")).scan(table, measures), expected)
+    means = {"mean": measures.mean_so_far(F.col("x"), lookback)}
+    assert_same_rows(Timeline(None, ("day", "id")).scan(table, means), expected)
 
 
 def test_a_key_with_a_third_of_the_rows_on_one_day_is_cut_evenly(spark, tiny_slices):
-    spark.conf.set(skew.SLICE_ROWS_SETTING, "5000")
+    spark.conf.set(skew.HEAVY_KEY_ROWS_SETTING, "5000")
     key = F.when(F.col("id") < 100_000, "hot").otherwise(F.col("id").cast("string"))
     rows = spark.range(300_000).withColumns({"key": key, "day": F.lit(1)})
     slices = skew.slice_groups(rows, "key", ["day", "id"])

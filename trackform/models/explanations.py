@@ -1,7 +1,8 @@
 """Why a model predicts what it does, as tables built on exact Shapley values."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from trackform.sources.tables import small_table
 
 _MAX_BLOCK_ROWS = 50
 _MIN_SPAN = 1e-9
+_SPREAD = {"min_contribution": 0, "q25": 0.25, "q50": 0.5, "q75": 0.75, "max_contribution": 1}
 
 
 def _effect(feature: str) -> str:
@@ -48,7 +50,7 @@ class Explanation:
         model: TreeModel,
         features: Sequence[str] | None = None,
         key: str = "entry_id",
-    ) -> "Explanation":
+    ) -> Self:
         """Explain ``rows`` by all of the model's features, or more cheaply by just some."""
         features = list(features or model.features)
         if unknown := set(features) - set(model.features):
@@ -59,15 +61,13 @@ class Explanation:
         explained = spread.withColumn("_effects", scoring.contributions(model, features))
         return cls(explained.withColumns(effects).drop("_effects"), model, features, key)
 
-    def scored(self) -> "Explanation":
+    def scored(self) -> Self:
         """The same with ``predicted_time``."""
-        return Explanation(
-            scoring.score(self.rows, self.model), self.model, self.explained, self.key
-        )
+        return replace(self, rows=scoring.score(self.rows, self.model))
 
-    def staged(self) -> "Explanation":
+    def staged(self) -> Self:
         """The same, computed once and stored; needed by the reports that make several passes."""
-        return Explanation(stage(self.rows, "explained"), self.model, self.explained, self.key)
+        return replace(self, rows=stage(self.rows, "explained"))
 
     def _per_feature(self, **more) -> Column:
         lines = (
@@ -82,7 +82,7 @@ class Explanation:
         return F.inline(F.array(*lines))
 
     def values(self) -> DataFrame:
-        """One row per input row and feature. ``base_value`` plus contributions is the prediction."""
+        """A row per input row and feature; ``base_value`` plus contributions is the prediction."""
         base_value = F.lit(scoring.base_value(self.model)).alias("base_value")
         return self.rows.select(self.key, self._per_feature(), base_value)
 
@@ -98,8 +98,7 @@ class Explanation:
                 "mean_abs_contribution": F.avg(F.abs(name)),
             },
         )
-        points = {"min_contribution": 0, "q25": 0.25, "q50": 0.5, "q75": 0.75, "max_contribution": 1}
-        spreads = exact_quantiles(effects, self.explained, list(points.values()))
+        spreads = exact_quantiles(effects, self.explained, list(_SPREAD.values()))
         return (
             _ranked(sizes, "mean_abs_contribution", "feature_rank")
             .join(spreads.where(F.col("n_finite") > 0), F.col("feature") == F.col("name"))
@@ -107,7 +106,7 @@ class Explanation:
                 "feature",
                 "feature_rank",
                 "mean_abs_contribution",
-                *(F.col("quantiles")[place].alias(name) for place, name in enumerate(points)),
+                *(F.col("quantiles")[place].alias(name) for place, name in enumerate(_SPREAD)),
             )
         )
 

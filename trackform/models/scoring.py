@@ -68,7 +68,7 @@ def base_value(model: TreeModel) -> float:
 
 
 def error_curve(labelled: DataFrame, model: TreeModel) -> DataFrame:
-    """``rmse`` and ``mae`` after each ``tree_no``, from one pass that sums errors batch by batch."""
+    """``rmse`` and ``mae`` after each ``tree_no``, from one pass that sums per batch."""
     trees, base_score = model.trees, model.base_score
     totals = "tree_no int, n_rows bigint, squared double, absolute double"
 

@@ -119,7 +119,7 @@ def labelled_rows(
     names: Sequence[str] = FEATURES,
     label: LabelSettings = _DEFAULT_LABEL,
 ) -> DataFrame:
-    """The entries with features and a label: ``entry_id``, ``race_id``, ``actual_time``, features."""
+    """``entry_id``, ``race_id``, ``actual_time`` and the features, where both are known."""
     require_columns(targets, ["entry_id", "race_id"], "the targets")
     labels = label_targets(targets, label).select("entry_id", "race_id", LABEL)
     return labels.where(F.col(LABEL).isNotNull()).join(select_features(features, names), "entry_id")

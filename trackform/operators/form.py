@@ -4,13 +4,14 @@ Each function describes some feature columns; :func:`add_form` computes any mix
 shuffle. Grouping columns are parameters, so the same features can be had per track, trap or grade.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackform.operators.timeline import Measures, Timeline, count, latest_known, mean, previous
+from trackform.operators.measures import Measures, count, latest_known, mean, previous
+from trackform.operators.timeline import Timeline
 from trackform.schemas import DOG
 
 CAREER = Timeline(DOG, ("clean_date", "entry_id"))
@@ -116,7 +117,7 @@ def distance_record(lookback: int | None = None, prefix: str = "") -> Feature:
     )
 
 
-def weight_change(divide=F.try_divide) -> Feature:
+def weight_change(divide: Callable[[Column, Column], Column] = F.try_divide) -> Feature:
     """The change in pounds and percent since the last race.
 
     Where a weight is missing the dog's last known change stands, and before any it is 0.

@@ -16,14 +16,8 @@ from pyspark.sql import functions as F
 
 from trackform.operators import form
 from trackform.operators.form import CAREER, Feature, grouped_name, scope
-from trackform.operators.timeline import (
-    Measures,
-    Timeline,
-    count,
-    latest_known,
-    mean_so_far,
-    previous,
-)
+from trackform.operators.measures import Measures, count, latest_known, mean_so_far, previous
+from trackform.operators.timeline import Timeline
 from trackform.schemas import DOG
 from trackform.sources.storage import stage
 

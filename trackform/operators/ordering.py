@@ -1,12 +1,13 @@
 """Row numbers, ranks and quantiles, without sorting a table or a group in one task."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackform.functions.text import finite
-from trackform.operators import timeline
+from trackform.operators import measures
 from trackform.operators.skew import sketch_shard
 from trackform.operators.timeline import Timeline
 from trackform.sources.storage import stage
@@ -15,7 +16,7 @@ from trackform.sources.tables import small_table
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str = "row_no") -> DataFrame:
     """Number all rows from 1 in ascending ``order``, nulls last. ``order`` must have no ties."""
-    numbered = Timeline(None, tuple(order)).scan(rows, {name: timeline.count()})
+    numbered = Timeline(None, tuple(order)).scan(rows, {name: measures.count()})
     return numbered.withColumn(name, F.col(name) + 1)
 
 
@@ -28,8 +29,8 @@ def rank_within(rows: DataFrame, group: str, value: str, name: str, *, row_id: s
     new_rank = F.when(starts_tie, F.col("_rows_before") + 1)
     ranked = Timeline(group, (value, row_id)).scan(
         rows,
-        {"_rows_before": timeline.count(), "_value_before": timeline.previous(F.col(value))},
-        {"_shared_rank": timeline.latest_known(new_rank)},
+        {"_rows_before": measures.count(), "_value_before": measures.previous(F.col(value))},
+        {"_shared_rank": measures.latest_known(new_rank)},
     )
     rank = F.when(F.col(value).isNotNull(), F.coalesce(new_rank, F.col("_shared_rank")))
     return ranked.select(*rows.columns, rank.cast("int").alias(name))
@@ -73,7 +74,7 @@ def exact_quantiles(
     # ``sizes`` has one row per column. Appending it keeps columns that have no rows at all.
     return (
         Timeline("name", ("value",))
-        .scan(counts, {"before": timeline.total(copies)})
+        .scan(counts, {"before": measures.total(copies)})
         .join(F.broadcast(sizes), "name")
         .unionByName(sizes, allowMissingColumns=True)
         .groupBy("name", "n_finite", "n_gaps")
@@ -89,7 +90,8 @@ def approximate_quantiles(
     Each shard of a group is sketched and reduced to ``accuracy`` evenly spaced points, which then
     stand for its rows. That takes one scan, and no value is shuffled.
     """
-    points = F.from_json(F.lit(str([(i + 0.5) / accuracy for i in range(accuracy)])), "array<double>")
+    shares = [(index + 0.5) / accuracy for index in range(accuracy)]
+    points = F.from_json(F.lit(json.dumps(shares)), "array<double>")
     n_values = F.col("n_values")
     return (
         rows.withColumn("shard", sketch_shard())

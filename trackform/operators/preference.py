@@ -13,8 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from trackform.operators.measures import latest_known
 from trackform.operators.skew import prune_to_keys, salted_join
-from trackform.operators.timeline import Timeline, latest_known
+from trackform.operators.timeline import Timeline
 from trackform.schemas import DOG
 
 INPUTS = ("clean_date", "clean_position", "clean_distance")

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from trackform.session import task_slots
 
-SLICE_ROWS_SETTING = "spark.trackform.minSliceRows"
+HEAVY_KEY_ROWS_SETTING = "spark.trackform.heavyKeyRows"
 BROADCAST_KEYS_SETTING = "spark.trackform.maxBroadcastKeys"
 
-_DEFAULT_SLICE_ROWS = 50_000
+_DEFAULT_HEAVY_KEY_ROWS = 50_000
 _DEFAULT_BROADCAST_KEYS = 2_000_000
 _MAX_SLICES = 32_768
 _SLICES_PER_TASK = 4
@@ -26,10 +26,6 @@ _SAMPLES_PER_SLICE = 20
 _SKETCH_SHARDS = 256
 
 
-def _min_slice_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
-
-
 def _max_slices(spark: SparkSession) -> int:
     return min(_SLICES_PER_TASK * task_slots(spark), _MAX_SLICES)
 
@@ -53,7 +49,8 @@ def heavy_keys(rows: DataFrame, key: Column) -> HeavyKeys:
     of the keys fetched, so any further key fits into one.
     """
     spark = rows.sparkSession
-    min_rows, max_slices = _min_slice_rows(spark), _max_slices(spark)
+    min_rows = int(spark.conf.get(HEAVY_KEY_ROWS_SETTING, str(_DEFAULT_HEAVY_KEY_ROWS)))
+    max_slices = _max_slices(spark)
     rate = min(1.0, _SAMPLES_PER_HEAVY_KEY / min_rows)
     largest = (
         rows.select(key.alias("key"))
@@ -64,7 +61,7 @@ def heavy_keys(rows: DataFrame, key: Column) -> HeavyKeys:
         .orderBy(F.desc("rows"))
         .take(max_slices)
     )
-    slice_rows = max(min_rows, sum(size for _, size in largest) / max_slices)
+    slice_rows = max(min_rows / _SLICES_PER_TASK, sum(size for _, size in largest) / max_slices, 1)
     return HeavyKeys({value: size for value, size in largest if size > slice_rows}, slice_rows)
 
 

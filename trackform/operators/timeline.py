@@ -8,7 +8,7 @@ once, whatever the number of measures, and nothing is joined or broadcast.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import chain
@@ -17,6 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from trackform.operators.measures import LATEST, Measure, Measures
 from trackform.operators.skew import Slices, slice_groups, sort_position
 from trackform.schemas import column
 from trackform.sources.storage import stage
@@ -30,79 +31,6 @@ _OPENING = "_opening"
 _LEAD = "_lead"
 
 
-class _Fold(NamedTuple):
-    """One way to combine values: along an ordered window, and over an unordered slice."""
-
-    in_window: Callable[[Column], Column]
-    in_slice: Callable[[Column], Column]
-
-
-_SUM = _Fold(F.sum, F.sum)
-_LATEST = _Fold(
-    partial(F.last, ignorenulls=True),
-    lambda value: F.max_by(value, F.when(value.isNotNull(), F.col(_POSITION))),
-)
-
-
-@dataclass(frozen=True)
-class Measure:
-    """A figure made by folding ``values`` over earlier rows and passing the results to ``finish``.
-
-    Only earlier rows that agree with the current one in the ``within`` columns take part, and of
-    those only the last ``lookback``, if one is given.
-    """
-
-    values: tuple[Column, ...]
-    fold: _Fold
-    finish: Callable[..., Column]
-    within: tuple[str, ...] = ()
-    lookback: int | None = None
-
-
-type Measures = Mapping[str, Measure]
-
-
-def total(value: Column, within: Sequence[str] = ()) -> Measure:
-    """The sum of ``value`` over earlier rows, 0 without any."""
-    return Measure((value,), _SUM, F.zeroifnull, tuple(within))
-
-
-def count(within: Sequence[str] = ()) -> Measure:
-    """The number of earlier rows."""
-    return total(F.lit(1), within)
-
-
-def mean(value: Column, within: Sequence[str] = (), lookback: int | None = None) -> Measure:
-    """The mean of the non-null earlier values. A null value still uses up a lookback slot."""
-    values = (value.cast("double"), value.isNotNull().cast("int"))
-    return Measure(values, _SUM, F.try_divide, tuple(within), lookback)
-
-
-def mean_so_far(value: Column, lookback: int | None = None) -> Measure:
-    """Like :func:`mean`, but the current row counts and takes one of the lookback slots."""
-    known = value.isNotNull().cast("int")
-
-    def finish(earlier_sum: Column, earlier_count: Column) -> Column:
-        return F.try_divide(
-            F.zeroifnull(earlier_sum) + F.zeroifnull(value), F.zeroifnull(earlier_count) + known
-        )
-
-    if lookback == 1:
-        return Measure((), _SUM, lambda: value.cast("double"))
-    return Measure((value.cast("double"), known), _SUM, finish, (), lookback and lookback - 1)
-
-
-def latest_known(value: Column, within: Sequence[str] = ()) -> Measure:
-    """The last non-null ``value`` among the earlier rows."""
-    return Measure((value,), _LATEST, lambda latest: latest, tuple(within))
-
-
-def previous(value: Column, within: Sequence[str] = ()) -> Measure:
-    """``value`` on the immediately preceding row, null or not."""
-    boxed = F.struct(value.alias("value"))
-    return Measure((boxed,), _LATEST, lambda latest: latest["value"], tuple(within))
-
-
 class _Input(NamedTuple):
     """One value that a measure folds, under the name of its working column."""
 
@@ -185,33 +113,20 @@ class Timeline:
         keys = () if self.key is None else (self.key,)
         scan = _Scan(keys, self.order, derived, slices, counted is not None)
 
-        rows = rows.withColumn(_COUNTED, F.lit(True) if counted is None else counted)
-        if slices:
-            early = {name: F.when(slices.is_split, value) for name, value in derived.items()}
-            rows = slices.number(rows.withColumns(early), _SLICE)
-            rows = rows.withColumn(_LEAD, F.lit(None).cast("bigint"))
-        rows = rows.drop(*derived)
-
+        rows = rows.withColumn(_COUNTED, F.lit(True) if counted is None else counted).drop(*derived)
         openings: list[DataFrame] = []
         if slices:
-            split = rows.where(slices.is_split & _all_known(keys))
-            for done, measures in enumerate(passes):
-                if _inputs(measures):
-                    source = (
-                        scan.run(split, openings, passes[:done])
-                        if done
-                        else split.withColumns(derived)
-                    )
-                    openings.append(scan.opening_rows(source, measures))
+            rows = scan.numbered(rows)
+            openings = scan.openings(rows, passes)
 
         # Every window copies its rows field by field, but a struct of fields in one piece.
         bundle = [name for name in passengers if name in rows.columns]
         if bundle:
             scan = replace(scan, derived={**derived, _BUNDLE: F.struct(*map(column, bundle))})
-        names = dict.fromkeys([*complete.columns, *chain.from_iterable(passes)])
-        result = scan.run(rows, openings, passes, by_range=sort).select(
-            *(F.col(_BUNDLE)[name].alias(name) if name in bundle else column(name) for name in names)
-        )
+        output = {name: column(name) for name in chain(complete.columns, *passes)}
+        output |= {name: F.col(_BUNDLE)[name].alias(name) for name in bundle}
+
+        result = scan.run(rows, openings, passes, by_range=sort).select(*output.values())
         if sort:
             return result.sortWithinPartitions(*map(F.asc_nulls_last, (*keys, *self.order)))
         return result
@@ -231,17 +146,38 @@ class _Scan:
     def _partition(self) -> tuple[str, ...]:
         return (*self.keys, _SLICE) if self.slices else self.keys
 
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """Give each row its slice. Only rows of split keys need derived columns this early."""
+        early = {name: F.when(self.slices.is_split, value) for name, value in self.derived.items()}
+        numbered = self.slices.number(rows.withColumns(early), _SLICE).drop(*early)
+        return numbered.withColumn(_LEAD, F.lit(None).cast("bigint"))
+
+    def openings(self, rows: DataFrame, passes: Sequence[Measures]) -> list[DataFrame]:
+        """The opening rows of each pass, which need the earlier passes run on the split keys."""
+        split = rows.where(self.slices.is_split & _all_known(self.keys))
+        openings: list[DataFrame] = []
+        for done, measures in enumerate(passes):
+            if done:
+                source = self.run(split, openings, passes[:done], all_split=True)
+            else:
+                source = split.withColumns(self.derived)
+            if _inputs(measures):
+                openings.append(self._opening_rows(source, measures))
+        return openings
+
     def run(
         self,
         rows: DataFrame,
         openings: Sequence[DataFrame],
         passes: Sequence[Measures],
+        *,
+        all_split: bool = False,
         by_range: bool = False,
     ) -> DataFrame:
         """Shuffle the rows together with their opening rows, and apply all windows."""
         rows = _union([rows, *openings])
-        if not self.keys:
-            # Slices of a whole table are already even ranges, so each becomes one partition.
+        if all_split or not self.keys:
+            # The slices are already even ranges of these rows, so each becomes one partition.
             rows = rows.repartitionById(len(self.slices.cuts) + 1, _SLICE)
         elif by_range:
             rows = rows.repartitionByRange(*map(F.asc_nulls_last, self._partition))
@@ -279,7 +215,7 @@ class _Scan:
                 counted = Window.partitionBy(*self._partition, *within, _COUNTED).orderBy(*order)
                 state = combined.over(counted.rowsBetween(1 - measure.lookback, 0))
                 working[name] = F.when(F.col(_COUNTED), F.struct(state.alias("state")))
-                folded[name] = _LATEST.in_window(name).over(_earlier(window))["state"]
+                folded[name] = LATEST.in_window(name).over(_earlier(window))["state"]
             else:
                 folded[name] = combined.over(_earlier(window, measure.lookback))
 
@@ -290,7 +226,7 @@ class _Scan:
         }
         return (rows.withColumns(working) if working else rows).withColumns(results)
 
-    def opening_rows(self, rows: DataFrame, measures: Measures) -> DataFrame:
+    def _opening_rows(self, rows: DataFrame, measures: Measures) -> DataFrame:
         """What each slice must know about the slices before it."""
         builders = []
         for within, scope in _by_scope(measures):
@@ -318,11 +254,11 @@ class _Scan:
     ) -> DataFrame:
         """One row per slice and scope, with each input folded over all earlier slices."""
         scope = (*self.keys, *within)
-        per_slice = (
-            values.where(_all_known(within))
-            .groupBy(*scope, _SLICE)
-            .agg(*(measure.fold.in_slice(F.col(name)).alias(name) for name, _, measure in inputs))
+        folds = (
+            measure.fold.in_group(F.col(name), F.col(_POSITION)).alias(name)
+            for name, _, measure in inputs
         )
+        per_slice = values.where(_all_known(within)).groupBy(*scope, _SLICE).agg(*folds)
         # This window holds one row per slice, and the number of slices is capped.
         earlier = _earlier(Window.partitionBy(*scope).orderBy(_SLICE))
         opening = F.struct(
@@ -354,7 +290,7 @@ class _Scan:
         # A short tail is topped up from earlier slices; each filled slice gives at least one row.
         filled = Window.partitionBy(*scope, "_filled").orderBy(_SLICE).rowsBetween(1 - length, 0)
         through = F.flatten(F.collect_list(F.col("_tail.inputs")).over(filled))
-        before = _LATEST.in_window("_tail").over(
+        before = LATEST.in_window("_tail").over(
             _earlier(Window.partitionBy(*scope).orderBy(_SLICE))
         )
         return (

@@ -69,7 +69,9 @@ def validate_rows(
     }
     is_sound = F.size("problems") == 0
     rejected = {f"rejected_{name}": rows.where(~is_sound) for name, rows in checked.items()}
-    sound = {f"valid_{name}": rows.where(is_sound).drop("problems") for name, rows in checked.items()}
+    sound = {
+        f"valid_{name}": rows.where(is_sound).drop("problems") for name, rows in checked.items()
+    }
     bad_results, bad_cards, *_ = write_tables(rejected | sound, output)
     (problems,) = write_tables({"problems": audits.list_problems(bad_results, bad_cards)}, output)
 

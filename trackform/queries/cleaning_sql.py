@@ -119,7 +119,8 @@ HAVING n_rows > 6 OR n_repeated > 0 OR n_winners <> 1 OR n_distances > 1"""
 _SPELLINGS = f"""greyhound, count(*) AS n,
     lower(trim(regexp_replace(nfc_normalize(greyhound), '{SPACE}+', ' ', 'g'), ' ')) AS plain,
     array_to_string(list_transform(
-        regexp_extract_all(hex(greyhound), '..'), lambda b: chr(('0x' || b)::INT)), '') AS misread"""
+        regexp_extract_all(hex(greyhound), '..'), lambda b: chr(('0x' || b)::INT)
+    ), '') AS misread"""
 
 UNKNOWN_CARD_DOGS = f"""
 WITH r AS (SELECT {_SPELLINGS} FROM race_results WHERE greyhound IS NOT NULL GROUP BY 1),

@@ -11,7 +11,8 @@ NEWEST = "model AS (SELECT * FROM saved_models ORDER BY saved_at DESC, model_id
 RACE_DAY = """CASE WHEN race_id NOT LIKE '0000%'
     THEN TRY_CAST(regexp_extract(race_id, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') AS DATE) END"""
 
-_DATED = f"{LABELLED}, dated AS (SELECT *, {RACE_DAY} AS race_day FROM labelled WHERE race_day NOTNULL)"
+_DATED = f"""{LABELLED},
+dated AS (SELECT *, {RACE_DAY} AS race_day FROM labelled WHERE race_day NOTNULL)"""
 
 EXPORTED_DATASET = f"""
 WITH {HISTORY}

@@ -20,8 +20,8 @@ _PREPARED_CARD = ("card_id", DOG, "track", *CARD_COLUMNS, *FORM)
 
 def _form(spark: SparkSession, data_dir: str, *features: form.Feature) -> DataFrame:
     """``entry_id`` and the columns of these features."""
-    cleaned = inputs.cleaned(spark, data_dir)
-    return form.add_form(cleaned, features).select("entry_id", *form.Feature.combine(features).names)
+    rows = form.add_form(inputs.cleaned(spark, data_dir), features)
+    return rows.select("entry_id", *form.Feature.combine(features).names)
 
 
 def _process(spark: SparkSession, data_dir: str, settings: ProcessSettings) -> DataFrame:
@@ -81,7 +81,8 @@ def previous_race_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _rates_and_places(spark: SparkSession, data_dir: str, lookback: int | None) -> DataFrame:
     means = (form.win_rate, form.average_position)
-    return _form(spark, data_dir, *(mean(by, lookback) for by in (None, DISTANCE) for mean in means))
+    features = (mean(by, lookback) for by in (None, DISTANCE) for mean in means)
+    return _form(spark, data_dir, *features)
 
 
 def career_form(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ WON_IF_PLACED = "(clean_position = 1)::INT"
 def earlier(aggregate: str, *within: str, last: int | str = "UNBOUNDED") -> str:
     """``aggregate`` over the dog's earlier rows that agree in ``within``; null on a null key."""
     keys = ["greyhound", *within]
-    return f"""CASE WHEN {" AND ".join(f"{key} IS NOT NULL" for key in keys)} THEN {aggregate} OVER (
+    known = " AND ".join(f"{key} IS NOT NULL" for key in keys)
+    return f"""CASE WHEN {known} THEN {aggregate} OVER (
         PARTITION BY {", ".join(keys)} ORDER BY clean_date, entry_id
         ROWS BETWEEN {last} PRECEDING AND 1 PRECEDING) END"""
 

@@ -25,7 +25,8 @@ def _as_of(source: str) -> str:
         FROM days JOIN placed USING (greyhound)
         WHERE clean_date < day AND clean_distance IS NOT NULL
         GROUP BY 1, 2, 3 HAVING count(place) >= 3
-        QUALIFY row_number() OVER (PARTITION BY greyhound, day ORDER BY avg_position, distance) = 1)"""
+        QUALIFY row_number() OVER (
+            PARTITION BY greyhound, day ORDER BY avg_position, distance) = 1)"""
 
 
 def preferences(source: str, key: str) -> str:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from trackform.errors import InputError
 from trackform.schemas import column
+from trackform.sources import storage
 
 # Field values that mean "missing" in delivered files: pandas' default list.
 MISSING_TOKENS = (
@@ -42,6 +43,10 @@ _CHARSETS = {
     "utf-16-le": "UTF-16LE",
 }
 
+# Fields with line breaks keep Spark from splitting a file. Turn it off for huge files with none.
+LINE_BREAKS_SETTING = "spark.trackform.csvLineBreaks"
+
+_OWN_MARKER = "_TRACKFORM"
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -90,7 +95,11 @@ def read_csv(
     infers them all, at the price of a second scan. Text equal to a ``missing`` token is null.
     """
     rows = spark.read.options(**_READER).csv(
-        path, encoding=charset(encoding), inferSchema=types is None, enforceSchema=False
+        path,
+        encoding=charset(encoding),
+        inferSchema=types is None,
+        enforceSchema=False,
+        multiLine=spark.conf.get(LINE_BREAKS_SETTING, "true"),
     )
     return rows.withColumns(
         {
@@ -104,6 +113,14 @@ def read_csv(
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as a folder of UTF-8 files, replacing earlier ones; return what it holds."""
-    rows.write.options(**_DIALECT).csv(path, mode="overwrite")
-    return rows.sparkSession.read.options(**_READER).csv(path, schema=rows.schema)
+    """Write a folder of UTF-8 files in place of any earlier one, and return what it holds."""
+    spark = rows.sparkSession
+    storage.set_aside(spark, path)
+    rows.write.options(**_DIALECT).csv(path)
+    storage.write_text(spark, f"{path}/{_OWN_MARKER}", "")
+    return spark.read.options(**_READER).csv(storage.escape_glob(path), schema=rows.schema)
+
+
+def is_own_csv(spark: SparkSession, path: str) -> bool:
+    """Whether :func:`write_csv` wrote this: it is then UTF-8, and ``NA`` in it is just text."""
+    return storage.exists(spark, f"{path}/{_OWN_MARKER}")

@@ -56,7 +56,8 @@ def _fields(record: Column) -> Column:
         return F.when(field.startswith('"'), plain).otherwise(field)
 
     quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), F.transform(quoted, unquote)).otherwise(F.split(record, ","))
+    bare = F.split(record, ",")
+    return F.when(record.contains('"'), F.transform(quoted, unquote)).otherwise(bare)
 
 
 def split_records(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from trackform.errors import InputError
 from trackform.sources import storage
 
+_KEY_FILE = "_KEY"
 _MARKER = "_COMMITTED"
 _VERSION = "_version"
 
@@ -40,10 +41,9 @@ class KeyedTable:
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "KeyedTable | None":
         """The keyed table stored at ``path``, if there is one."""
-        marker = min(storage.find(spark, path, f"*/{_MARKER}"), default=None)
-        if marker is None:
+        if not storage.exists(spark, f"{path}/{_KEY_FILE}"):
             return None
-        return cls(spark, path, storage.read_text(spark, f"{path}/_KEY"))
+        return cls(spark, path, storage.read_text(spark, f"{path}/{_KEY_FILE}"))
 
     def exists(self) -> bool:
         return bool(self._versions())
@@ -92,11 +92,11 @@ class KeyedTable:
     def _commit(self, rows: DataFrame, kind: str, tag: str) -> None:
         number = max((version.number for version in self._versions()), default=0) + 1
         if number == 1:
-            storage.write_text(self.spark, f"{self.path}/_KEY", self.key)
+            storage.write_text(self.spark, f"{self.path}/{_KEY_FILE}", self.key)
         if kind == "changes":
             rows = rows.withColumn(_VERSION, F.lit(number))
         folder = f"{self.path}/{number:08d}.{kind}.{tag}"
-        rows.write.parquet(folder, mode="overwrite")
+        storage.write_parquet(rows, folder)
         storage.write_text(self.spark, f"{folder}/{_MARKER}", "")
 
     def _versions(self) -> list[_Version]:

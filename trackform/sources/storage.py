@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,6 +73,28 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Free ``path`` for a new table by moving what is there into ``_replaced`` beside it.
+
+    Spark's overwrite mode would delete it, before the new table is safely written and whoever it
+    belonged to. Readers of the parent folder skip names that start with an underscore.
+    """
+    files, location = _locate(spark, path)
+    if files.exists(location):
+        folder = f"{location.getParent().toString() or '.'}/_replaced"
+        name = f"{datetime.now(UTC):%Y%m%d_%H%M%S_%f}_{location.getName()}"
+        _, destination = _locate(spark, f"{folder}/{name}")
+        if not (files.mkdirs(destination.getParent()) and files.rename(location, destination)):
+            raise OSError(f"Could not move {path} into {folder}")
+
+
+def write_parquet(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` in place of any earlier table at ``path``, and return the written table."""
+    set_aside(rows.sparkSession, path)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
@@ -118,9 +141,7 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     Unlike a cache it survives the loss of executors, and unlike an RDD checkpoint it lets every
     later reader prune columns.
     """
-    path = f"{scratch_folder(rows.sparkSession, label)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return write_parquet(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

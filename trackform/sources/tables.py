@@ -12,7 +12,7 @@ from trackform import schemas
 from trackform.errors import InputError, require_columns
 from trackform.session import concurrently
 from trackform.sources import storage
-from trackform.sources.csv import as_type, read_csv, write_csv
+from trackform.sources.csv import as_type, is_own_csv, read_csv, write_csv
 from trackform.sources.keyed_table import KeyedTable
 
 FORMATS = ("csv", "parquet")
@@ -38,7 +38,7 @@ def read_table(
     back as the UTF-8 it is, text for text.
     """
     from_csv = is_csv(spark, path)
-    if from_csv and any(storage.find(spark, path, "part-00000-*.csv")):
+    if from_csv and is_own_csv(spark, path):
         rows = read_csv(spark, path, types, missing=())
     elif from_csv:
         rows = read_csv(spark, path, types, encoding=encoding)
@@ -116,15 +116,12 @@ def table_path(folder: str, name: str, file_format: str = "parquet") -> str:
 def write_table(rows: DataFrame, folder: str, name: str, file_format: str = "parquet") -> DataFrame:
     """Write ``<folder>/<name>.<format>`` and return the written table.
 
-    An earlier table of that name is replaced; nothing else in ``folder`` is touched.
+    It takes the place of any earlier table of that name, which is kept under ``_replaced``.
     """
     if file_format not in FORMATS:
         raise InputError(f"Unknown format {file_format!r}; use one of {', '.join(FORMATS)}")
     path = table_path(folder, name, file_format)
-    if file_format == "csv":
-        return write_csv(rows, path)
-    rows.write.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return write_csv(rows, path) if file_format == "csv" else storage.write_parquet(rows, path)
 
 
 def write_tables(

@@ -49,7 +49,8 @@ def ingest_files(
                 F.count_if(~F.col("is_accepted")).alias("n_quarantined"),
             )
         )
-        return files.select("file_id", "kind", "file_name").join(counts, "file_id", "left").fillna(0)
+        listed = files.select("file_id", "kind", "file_name")
+        return listed.join(counts, "file_id", "left").fillna(0)
 
     files = _arriving_files(spark, source, pace).where(F.col("kind").isin(*RAW_TABLES))
     return maintain(files, KeyedTable(spark, f"{output}/ledger", "file_id"), load, pace)

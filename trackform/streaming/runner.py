@@ -57,9 +57,7 @@ class Batch:
 
     def append(self, rows: DataFrame, table: str) -> DataFrame:
         """Add ``rows`` to a Parquet table as this batch's partition, and return that partition."""
-        path = f"{table}/batch={self.number}"
-        rows.write.parquet(path, mode="overwrite")
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return storage.write_parquet(rows, f"{table}/batch={self.number}")
 
 
 def maintain(
