@@ -166,7 +166,7 @@ def _write_models(folder: Path, chance: random.Random) -> None:
     models, features, nodes = [], [], []
     for model_id, year in ((9, 2015), (7, 2016), (3, 2016)):
         model = {"model_id": model_id}
-        saved = {"model_name": f"m{model_id}", "saved_at": datetime(year, 1, 1), "base_score": 29}
+        saved = {"model_name": f"m/{model_id}", "saved_at": datetime(year, 1, 1), "base_score": 29}
         models.append(model | saved)
         names = chance.sample([name for name in schemas.FEATURES if name != "race_number"], 5)
         features += [

@@ -150,11 +150,11 @@ def test_predicting_needs_a_model_and_its_features(spark, awkward_data, tmp_path
 def test_each_model_keeps_its_own_results(spark, awkward_data, tmp_path):
     archive = inputs.archive(spark, awkward_data)
     runners = str(shutil.copyfile(archive.path("identifiers"), tmp_path / "runners.parquet"))
-    for name in ("m3", None, "m3"):
+    for name in ("m/3", None, "m/3"):
         predict.predict_dataset(spark, awkward_data, archive.path("features"), runners, None, name)
     sizes = {path.name: len(read_csv_folder(path)) for path in tmp_path.glob("*.csv")}
     n_rows = run_sql(awkward_data, scoring_sql.RANKED_RUNNERS).num_rows
-    assert sizes == {"runners_results_m3.csv": n_rows, "runners_results_m7.csv": n_rows}
+    assert sizes == {"runners_results_m%2F3.csv": n_rows, "runners_results_m%2F7.csv": n_rows}
 
 
 def test_evaluation_writes_the_tables_behind_its_charts(spark, awkward_data, tmp_path):

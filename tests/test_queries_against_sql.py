@@ -3,6 +3,7 @@
 import pytest
 
 from tests.helpers import assert_same_rows, run_sql
+from trackform.operators.skew import HEAVY_KEY_ROWS_SETTING
 from trackform.queries import (
     cleaning,
     cleaning_sql,
@@ -21,6 +22,7 @@ from trackform.queries import (
     updates,
     updates_sql,
 )
+from trackform.session import concurrently
 
 STATEMENTS = {
     cleaning.clean_results: cleaning_sql.TYPED_RESULTS,
@@ -93,24 +95,19 @@ STATEMENTS = {
     streams.stream_model_errors: streams_sql.MONTHLY_ERRORS,
 }
 
-pytestmark = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_on_ordinary_awkward_and_empty_tables(spark, query, small_data, awkward_data, empty_data):
+    splitting = spark.newSession()
+    splitting.conf.set(HEAVY_KEY_ROWS_SETTING, "25")
+    sessions = {small_data: spark, awkward_data: splitting, empty_data: spark}
 
-def compare(spark, query, data_dir):
-    actual, expected = query(spark, data_dir).toArrow(), run_sql(data_dir, STATEMENTS[query])
-    assert actual.schema.names == expected.schema.names
-    assert actual.schema.types == expected.schema.types
-    assert_same_rows(actual, expected)
-    return actual
+    def compare(data_dir):
+        actual = query(sessions[data_dir], data_dir).toArrow()
+        expected = run_sql(data_dir, STATEMENTS[query])
+        assert actual.schema.names == expected.schema.names
+        assert actual.schema.types == expected.schema.types
+        assert actual.num_rows > 0 or data_dir != awkward_data
+        assert_same_rows(actual, expected)
 
-
-def test_on_ordinary_rows(spark, query, small_data):
-    compare(spark, query, small_data)
-
-
-def test_on_awkward_rows_with_heavy_keys_split(spark, query, awkward_data, tiny_slices):
-    assert compare(spark, query, awkward_data).num_rows > 0
-
-
-def test_on_empty_tables(spark, query, empty_data):
-    compare(spark, query, empty_data)
+    concurrently(spark, compare, sessions, len(sessions))

@@ -40,14 +40,16 @@ class ModelStore:
             raise InputError(f"No saved model in {self.folder}")
         return entries
 
-    def find(self, name: str | None = None) -> Row:
-        """The catalogue row of the newest model, or of the newest one with this name."""
+    def find(self, name: str | None = None, model_id: int | None = None) -> Row:
+        """The catalogue row of the newest model, among those with this name or id if given."""
+        wanted = {"model_name": name, "model_id": model_id}
+        wanted = {column: value for column, value in wanted.items() if value is not None}
         models = self._table("saved_models")
-        if name is not None:
-            models = models.where(F.col("model_name") == name)
+        for column, value in wanted.items():
+            models = models.where(F.col(column) == value)
         entry = models.orderBy(F.desc("saved_at"), F.desc("model_id")).first()
         if entry is None:
-            raise InputError(f"No saved model {name or ''} in {self.folder}")
+            raise InputError(f"No saved model in {self.folder} matches {wanted}")
         return entry
 
     def medians(self, entry: Row) -> dict[str, float | None]:

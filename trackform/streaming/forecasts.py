@@ -7,7 +7,7 @@ from trackform.errors import InputError
 from trackform.functions.identifiers import race_month
 from trackform.models.model import TreeModel
 from trackform.models.scoring import score
-from trackform.models.store import load_model
+from trackform.models.store import ModelStore
 from trackform.operators.dataset import labelled_rows
 from trackform.operators.evaluation import errors_by, rank_runners
 from trackform.operators.history import default_absent_features, prepare_cards
@@ -23,12 +23,12 @@ from trackform.streaming.runner import Batch, Pace, maintain, read_stream
 
 def _pinned_model(table: KeyedTable, models: str) -> TreeModel:
     """The model that was newest when the table was begun, so a restart never mixes two."""
-    pin = f"{table.path}.model"
+    store, pin = ModelStore(table.spark, models), f"{table.path}.model_id"
     if table.exists():
-        return load_model(table.spark, models, storage.read_text(table.spark, pin))
-    model = load_model(table.spark, models)
-    storage.write_text(table.spark, pin, model.name)
-    return model
+        return store.load(store.find(model_id=int(storage.read_text(table.spark, pin))))
+    newest = store.find()
+    storage.write_text(table.spark, pin, str(newest.model_id))
+    return store.load(newest)
 
 
 def card_forecasts(
