@@ -88,7 +88,14 @@ def test_from_latin_1_files_to_prepared_cards(spark, tmp_path, capsys):
     (card,) = read_csv_folder(tmp_path / "prepared_cards.csv")
     expected = {"greyhound": "Zoé", "previous_race": "2", "win_rate": "1.0", "avg_weight": "0.0"}
     assert expected.items() <= card.items()
+
+
+def test_unfit_input_ends_with_a_message(spark, tmp_path, caplog):
+    (tmp_path / "results.csv").write_text("dog\nRex")
     assert run("process", tmp_path / "results.csv", tmp_path) == 1
+    assert run("process", tmp_path / "absent.csv", tmp_path) == 1
+    assert run("process", tmp_path / "results.csv", tmp_path, "--settings", "absent.yaml") == 1
+    assert all(name in caplog.text for name in ("greyhound", "absent.csv", "absent.yaml"))
 
 
 @pytest.mark.parametrize(
@@ -119,7 +126,7 @@ def test_export_of_a_csv_history(spark, awkward_data, tmp_path, caplog):
 
     assert report["left_out"] == {"track": "not_numeric", "clean_trap": "absent"}
     assert "clean_trap" in caplog.text
-    assert yaml.safe_load((tmp_path / "feature_columns.yaml").read_text()) == report["features"]
+    assert yaml.safe_load((tmp_path / "kept_features.yaml").read_text()) == report["features"]
     data = datasets.DatasetFolder(spark, str(tmp_path))
     expected = run_sql(awkward_data, dataset_sql.EXPORTED_DATASET)
     for table in (data.targets(), data.identifiers()):

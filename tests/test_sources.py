@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.helpers import as_rows
 from trackform.errors import InputError
 from trackform.sources import storage
-from trackform.sources.csv import read_csv, write_csv
+from trackform.sources.csv import LINE_BREAKS_SETTING, read_csv, write_csv
 from trackform.sources.keyed_table import KeyedTable
 from trackform.sources.tables import read_table, small_table
 
@@ -38,6 +38,16 @@ def test_csv_from_elsewhere_is_typed_by_name_and_numbered(spark, tmp_path):
         read_csv(spark, str(path), encoding="no-such-encoding")
 
 
+def test_rows_are_numbered_in_file_order_however_the_files_are_split(spark, tmp_path):
+    for name, lines in {"a": range(50), "b": range(50, 3000), "c": range(3000, 3400)}.items():
+        (tmp_path / f"{name}.csv").write_text("\n".join(["line", *map(str, lines)]))
+    splitting = spark.newSession()
+    splitting.conf.set(LINE_BREAKS_SETTING, "false")
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+    table = read_table(splitting, str(tmp_path), {"line": "bigint"})
+    assert sorted(table.collect()) == [(line, line) for line in range(3400)]
+
+
 def test_upserts_match_a_dictionary_across_snapshots(spark, tmp_path):
     table, expected = KeyedTable(spark, str(tmp_path), "key", snapshot_every=3), {}
     for step in range(6):

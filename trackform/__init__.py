@@ -1,3 +1 @@
 """Form features, finishing-time models and forecasts for dog racing, as Spark jobs."""
-
-__version__ = "0.1.0"

@@ -15,7 +15,6 @@ from trackform.operators.evaluation import PREDICTION
 from trackform.operators.ordering import exact_quantiles, number_rows
 from trackform.operators.skew import salted_join
 from trackform.operators.summaries import per_column
-from trackform.session import task_slots
 from trackform.sources.storage import stage
 from trackform.sources.tables import small_table
 
@@ -56,7 +55,7 @@ class Explanation:
         if unknown := set(features) - set(model.features):
             raise InputError(f"Model {model.name} has no feature {sorted(unknown)}")
         # Explaining a row costs far more than moving it, so the rows are first spread evenly.
-        spread = fill_gaps(rows, model.medians).repartition(task_slots(rows.sparkSession), key)
+        spread = fill_gaps(rows, model.medians).repartition(key)
         effects = {_effect(name): F.col("_effects")[place] for place, name in enumerate(features)}
         explained = spread.withColumn("_effects", scoring.contributions(model, features))
         return cls(explained.withColumns(effects).drop("_effects"), model, features, key)

@@ -12,8 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackform.session import task_slots
-
 HEAVY_KEY_ROWS_SETTING = "spark.trackform.heavyKeyRows"
 BROADCAST_KEYS_SETTING = "spark.trackform.maxBroadcastKeys"
 
@@ -26,8 +24,19 @@ _SAMPLES_PER_SLICE = 20
 _SKETCH_SHARDS = 256
 
 
+def _heavy_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HEAVY_KEY_ROWS_SETTING, str(_DEFAULT_HEAVY_KEY_ROWS)))
+
+
 def _max_slices(spark: SparkSession) -> int:
-    return min(_SLICES_PER_TASK * task_slots(spark), _MAX_SLICES)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(partitions, spark.sparkContext.defaultParallelism)
+    return min(_SLICES_PER_TASK * tasks, _MAX_SLICES)
+
+
+def _slice_rows(spark: SparkSession, n_rows: float) -> float:
+    """The slice size for splitting this many rows: a few slices per task, but no tiny ones."""
+    return max(n_rows / _max_slices(spark), _heavy_key_rows(spark) / _SLICES_PER_TASK, 1)
 
 
 @dataclass(frozen=True)
@@ -49,8 +58,7 @@ def heavy_keys(rows: DataFrame, key: Column) -> HeavyKeys:
     of the keys fetched, so any further key fits into one.
     """
     spark = rows.sparkSession
-    min_rows = int(spark.conf.get(HEAVY_KEY_ROWS_SETTING, str(_DEFAULT_HEAVY_KEY_ROWS)))
-    max_slices = _max_slices(spark)
+    min_rows = _heavy_key_rows(spark)
     rate = min(1.0, _SAMPLES_PER_HEAVY_KEY / min_rows)
     largest = (
         rows.select(key.alias("key"))
@@ -59,9 +67,9 @@ def heavy_keys(rows: DataFrame, key: Column) -> HeavyKeys:
         .agg((F.count("*") / rate).alias("rows"))
         .where(F.col("rows") > min_rows)
         .orderBy(F.desc("rows"))
-        .take(max_slices)
+        .take(_max_slices(spark))
     )
-    slice_rows = max(min_rows / _SLICES_PER_TASK, sum(size for _, size in largest) / max_slices, 1)
+    slice_rows = _slice_rows(spark, sum(size for _, size in largest))
     return HeavyKeys({value: size for value, size in largest if size > slice_rows}, slice_rows)
 
 
@@ -101,7 +109,9 @@ def slice_groups(rows: DataFrame, key: str | None, order: Sequence[str]) -> Slic
     """Cut the heavy groups of ``key``, if any, along ``order``; without a key, the whole table."""
     if key is None:
         is_split, position = F.lit(True), sort_position(order)
-        slice_rows = max(rows.count() / _max_slices(rows.sparkSession), 1.0)
+        spark, n_rows = rows.sparkSession, rows.count()
+        rows_per_core = max(n_rows / spark.sparkContext.defaultParallelism, 1)
+        slice_rows = min(_slice_rows(spark, n_rows), rows_per_core)
     else:
         heavy = heavy_keys(rows, F.col(key))
         if not heavy.rows:

@@ -1,5 +1,7 @@
 """Corrections and late results, and the stored form that they make stale."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from trackform.operators.cleaning import clean
 from trackform.operators.form import CAREER
 from trackform.operators.history import process_results
 from trackform.operators.skew import salted_join, sort_position
-from trackform.schemas import DOG, RESULTS
+from trackform.schemas import DOG, RESULT_FIELDS, RESULTS
 from trackform.settings import ProcessSettings
 from trackform.sources.storage import stage
 
@@ -59,11 +61,18 @@ def form_after_arrivals(
 ) -> DataFrame:
     """New results with their form, and the stored rows whose form they change.
 
-    A dog's whole career is read, but only its rows from the earliest arrival on are returned.
+    A dog's rows before its earliest arrival keep their form. They take part only as history, with
+    the cleaned columns already stored and without their raw text.
     """
     position = sort_position(CAREER.order)
-    earliest = clean(arrivals, ["clean_date"]).groupBy(DOG).agg(F.min(position).alias("_from"))
-    careers = salted_join(history.select(*RESULTS), earliest, [DOG], "inner", row_key=["entry_id"])
-    rows = stage(arrivals.select(*RESULTS).unionByName(careers, allowMissingColumns=True), "stale")
-    is_revised = F.col("_from").isNull() | (position > F.col("_from"))
-    return process_results(rows, settings).where(is_revised).drop("_from")
+    arrived = clean(arrivals.select(*RESULTS), settings.cleaned)
+    earliest = arrived.groupBy(DOG).agg(F.min(position).alias("_from"))
+    careers = salted_join(history, earliest, [DOG], "inner", row_key=["entry_id"])
+
+    is_stale = position > F.col("_from")
+    text = {name: F.when(is_stale, F.col(name)) for name in RESULT_FIELDS if name != DOG}
+    rows = arrived.withColumn("_is_stale", F.lit(True)).unionByName(
+        careers.withColumns(text).select(*arrived.columns, is_stale.alias("_is_stale"))
+    )
+    revised = process_results(stage(rows, "stale"), replace(settings, cleaned=()))
+    return revised.where("_is_stale").drop("_is_stale")

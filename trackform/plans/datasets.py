@@ -61,7 +61,7 @@ def export_dataset(
 
     The settings name the approved features and, unless ``target`` does, the target column. Features
     that are absent or not numeric are left out with a warning, and the rest are listed in
-    ``feature_columns.yaml``. Every table holds every ``entry_id``.
+    ``kept_features.yaml``. Every table holds every ``entry_id``.
     """
     target = target or settings.label.column
     rows = read_table(spark, history, schemas.HISTORY)
@@ -79,7 +79,7 @@ def export_dataset(
     )
     parts = {"features": ["entry_id", *kept], "target": outcome, "identifiers": identity}
     write_tables({name: exported.select(part) for name, part in parts.items()}, output, file_format)
-    storage.write_text(spark, f"{output}/feature_columns.yaml", yaml.safe_dump(kept))
+    storage.write_text(spark, f"{output}/kept_features.yaml", yaml.safe_dump(kept))
     return conclude("export", output, exported, features=kept, left_out=left_out)
 
 

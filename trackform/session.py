@@ -24,12 +24,6 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def task_slots(spark: SparkSession) -> int:
-    """How many tasks a stage needs to keep the cluster busy."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, spark.sparkContext.defaultParallelism)
-
-
 def concurrently[T, R](
     spark: SparkSession, work: Callable[[T], R], items: Iterable[T], at_once: int
 ) -> list[R]:

@@ -36,7 +36,12 @@ BY_ROW, BY_RACE, BY_DATE = "random", "random_races", "chronological"
 
 
 def _read_yaml(path: str | None) -> Mapping[str, Any]:
-    return (yaml.safe_load(Path(path).read_text(encoding="utf-8")) if path else None) or {}
+    if path is None:
+        return {}
+    try:
+        return dict(yaml.safe_load(Path(path).read_text(encoding="utf-8")) or {})
+    except (OSError, TypeError, ValueError, yaml.YAMLError) as error:
+        raise InputError(f"Cannot read the settings in {path}: {error}") from error
 
 
 def _given(section: Mapping[str, Any] | None, **keys: str) -> dict[str, Any]:

@@ -26,6 +26,7 @@ _ENDS_INSIDE_QUOTES = rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
 
 def is_delivery_table(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a Parquet table of files rather than a folder of them."""
+    storage.require_path(spark, path)
     return path.rstrip("/").endswith(".parquet") or any(storage.find(spark, path, "*.parquet"))
 
 

@@ -36,6 +36,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def require_path(spark: SparkSession, path: str) -> None:
+    """Fail unless something matches ``path``, which may be a glob pattern."""
+    files, location = _locate(spark, path)
+    if not files.globStatus(location):
+        raise InputError(f"There is nothing at {path}")
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     files, location = _locate(spark, path)
     return files.isFile(location)

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -37,6 +37,7 @@ def read_table(
     ``encoding`` is that of CSV from elsewhere: CSV that these jobs wrote is recognised, and read
     back as the UTF-8 it is, text for text.
     """
+    storage.require_path(spark, path)
     from_csv = is_csv(spark, path)
     if from_csv and is_own_csv(spark, path):
         rows = read_csv(spark, path, types, missing=())
@@ -56,12 +57,29 @@ def read_table(
         }
     )
     if key not in rows.columns:
-        # Stored at once, because generated numbers may differ from one evaluation to the next.
-        return storage.stage(rows.select(F.monotonically_increasing_id().alias(key), "*"), "input")
+        return _numbered(rows, key)
     # Jobs make several narrow passes over their input, which CSV would parse in full each time.
     return storage.stage(rows, "input") if from_csv else rows
 
 
+def _numbered(rows: DataFrame, key: str) -> DataFrame:
+    """Number scanned rows from 0 by file name and position, however Spark split the files."""
+    # Stored at once, because generated ids may differ from one evaluation to the next.
+    split = F.struct(F.input_file_name().alias("file"), F.input_file_block_start().alias("start"))
+    marks = {"_split": split, "_id": F.monotonically_increasing_id()}
+    marked = storage.stage(rows.withColumns(marks), "input")
+    # This window holds one row per split. Within a split the generated ids are consecutive.
+    rows_before = F.sum("_rows").over(Window.orderBy("_split")) - F.col("_rows")
+    shifts = (
+        marked.groupBy("_split")
+        .agg(F.count("*").alias("_rows"), F.min("_id").alias("_first"))
+        .select("_split", (rows_before - F.col("_first")).alias("_shift"))
+    )
+    number = (F.col("_id") + F.col("_shift")).alias(key)
+    numbered = marked.join(storage.stage(shifts, "splits"), "_split")
+    return numbered.select(number, *map(schemas.column, rows.columns))
+
+
 def _rename(rows: DataFrame, renames: Mapping[str, str]) -> DataFrame:
     present = {old: new for old, new in renames.items() if old in rows.columns}
     displaced = set(present.values()) - set(present)

@@ -37,6 +37,7 @@ class Pace:
 
 def read_stream(spark: SparkSession, path: str, types: Mapping[str, str], pace: Pace) -> DataFrame:
     """The Parquet files at ``path`` as they arrive, with a declared schema."""
+    storage.require_path(spark, path)
     if storage.is_file(spark, path):
         # A file source takes a folder or a pattern, so one file is given as a pattern.
         folder, slash, name = path.rpartition("/")
