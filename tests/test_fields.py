@@ -2,8 +2,9 @@
 
 import math
 import re
-from datetime import date
-from itertools import product
+from contextlib import suppress
+from datetime import date, datetime
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,6 +66,20 @@ def test_every_short_text_is_a_number_exactly_when_it_is_a_finite_decimal(spark)
     assert parse_all(spark, text.number, texts) == {value: expected(value) for value in texts}
 
 
+def test_a_date_with_two_characters_changed_is_read_only_if_it_still_is_one(spark):
+    texts = set()
+    for places in combinations(range(11), 2):
+        for changes in product("039 -+T\0é", repeat=2):
+            changed = dict(zip(places, changes, strict=True))
+            texts.add("".join(changed.get(*item) for item in enumerate("20-Feb-2000")))
+
+    def expected(value):
+        with suppress(ValueError):
+            return datetime.strptime(value.strip(" "), "%d-%b-%Y").date()
+
+    assert parse_all(spark, fields.race_date, texts) == {value: expected(value) for value in texts}
+
+
 def test_very_long_race_names_are_read_to_the_end(spark):
     name = "word " * 50_000 + "Race 4 525 (Grade : " + "A " * 50_000 + ")"
     assert parse_all(spark, fields.race_grade, [name])[name] == ("A " * 50_000).strip()

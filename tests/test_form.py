@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.helpers import as_rows, assert_same_rows
 from trackform.errors import InputError
 from trackform.operators.history import prepare_cards, process_results
+from trackform.operators.skew import HEAVY_KEY_ROWS_SETTING
 from trackform.queries import form as form_queries
 from trackform.queries import inputs
 from trackform.schemas import CLEANED, FORM, RESULT_FIELDS
@@ -137,6 +138,15 @@ def test_all_form_takes_one_shuffle_and_no_python(spark, small_data, request, ca
     assert ("_slice" in plan) == split
 
 
+def test_generated_code_stays_small_enough_for_the_jvm_to_compile(spark, small_data, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set(HEAVY_KEY_ROWS_SETTING, "25")
+    process_results(inputs.results(session, small_data)).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000, sizes
+
+
 def test_a_query_reads_only_the_fields_that_it_needs(spark, small_data, capsys):
     plan = plan_of(form_queries.weight_trends(spark, small_data), capsys)
     assert re.findall("ReadSchema: (.*)", plan) == [

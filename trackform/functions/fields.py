@@ -9,15 +9,25 @@ LAST_PLACE = 6
 YEAR = "(?!0000)[0-9]{4}"
 ISO_DATE = YEAR + "-[0-9]{2}-[0-9]{2}"
 
+_MONTHS = "-Jan-,-Feb-,-Mar-,-Apr-,-May-,-Jun-,-Jul-,-Aug-,-Sep-,-Oct-,-Nov-,-Dec-"
 # Currency signs and the thousands separator. U+0080 is a Windows euro sign read as Latin-1.
 _MONEY_MARKS = "€£$,\x80"
 # Spellings of "no grade", after upper-casing.
 _NO_GRADE = ("", "NAN", "NONE")
 
 
+def _usual_date(text: Column) -> Column:
+    """Exactly ``05-Jan-2023``, as nearly every date is, at half the cost of pattern and parser."""
+    day, year = F.substring(text, 1, 2), F.substring(text, 8, 4)
+    month = F.find_in_set(F.substring(text, 3, 5), F.lit(_MONTHS)).cast("string")
+    fits = (F.octet_length(text) == 11) & F.substring(text, 2, 1).between("0", "9") & (year > "1")
+    return F.when(fits, F.concat_ws("-", year, month, day)).try_cast("date")
+
+
 def race_date(text: Column) -> Column:
     """A date written as ``5-Jan-2023`` or ``2023-01-05``; impossible dates are null."""
     return F.coalesce(
+        _usual_date(text),
         F.try_to_date(whole_match(text, "[0-9]{1,2}-[A-Za-z]{3}-" + YEAR), "d-MMM-yyyy"),
         whole_match(text, ISO_DATE).try_cast("date"),
     )
@@ -67,7 +77,7 @@ def dog_grade(text: Column) -> Column:
     return F.when(~grade.isin(*_NO_GRADE), grade)
 
 
-def distance(race_name: Column, pattern: str = "([0-9]{3,4})") -> Column:
+def distance(race_name: Column, pattern: str = r"(\d\d\d\d?)") -> Column:
     """The distance in yards: by default the first three or four digits in a row, even a year."""
     return first_match(race_name, pattern).try_cast("int")
 
