@@ -38,7 +38,7 @@ def empty_data(tmp_path_factory) -> str:
 
 @pytest.fixture
 def tiny_slices(spark):
-    """Treat any key with more than a few dozen rows as one that has to be split."""
+    """Split keys that outweigh an average task even if they have only a few dozen rows."""
     spark.conf.set(HEAVY_KEY_ROWS_SETTING, "25")
     yield
     spark.conf.unset(HEAVY_KEY_ROWS_SETTING)

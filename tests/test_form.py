@@ -129,20 +129,20 @@ def plan_of(rows, capsys):
 
 @pytest.mark.parametrize("sort", [False, True])
 @pytest.mark.parametrize("split", [False, True])
-def test_all_form_takes_one_shuffle_and_no_python(spark, small_data, request, capsys, split, sort):
+def test_form_takes_one_shuffle_and_no_python(spark, awkward_data, request, capsys, split, sort):
     if split:
         request.getfixturevalue("tiny_slices")
-    plan = plan_of(process_results(inputs.results(spark, small_data), sort=sort), capsys)
+    plan = plan_of(process_results(inputs.results(spark, awkward_data), sort=sort), capsys)
     assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1
     assert not re.search("SinglePartition|Python|Join", plan)
     assert ("_slice" in plan) == split
 
 
-def test_generated_code_stays_small_enough_for_the_jvm_to_compile(spark, small_data, capsys):
+def test_generated_code_stays_small_enough_for_the_jvm_to_compile(spark, awkward_data, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set(HEAVY_KEY_ROWS_SETTING, "25")
-    process_results(inputs.results(session, small_data)).explain("codegen")
+    process_results(inputs.results(session, awkward_data)).explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert max(map(int, sizes)) < 8000, sizes
 

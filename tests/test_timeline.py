@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.helpers import as_rows, assert_same_rows
 from trackform.operators import measures, skew
-from trackform.operators.ordering import exact_quantiles, number_rows, rank_within
+from trackform.operators.ordering import number_rows, rank_within
+from trackform.operators.quantiles import exact_quantiles
 from trackform.operators.timeline import Timeline
 from trackform.sources.tables import small_table
 
@@ -132,14 +133,27 @@ def test_ties_share_a_rank_across_slices(spark, tiny_slices):
     assert_same_rows(ranked, [row | {"rank": rank(row)} for row in rows])
 
 
-@pytest.mark.parametrize("n_values", [1, 2, 501])
-def test_quantiles_are_exact(spark, tiny_slices, n_values):
-    values = np.random.default_rng(n_values).normal(size=n_values).round(2).tolist()
+SAMPLES = {
+    **{n: np.random.default_rng(n).normal(size=n).round(2).tolist() for n in (1, 2, 501)},
+    "crowded": np.random.default_rng(0).normal(-65, 0.01, size=5000).tolist(),
+    "extremes": [-1e300, -5e-324, -0.0, 0.0, 5e-324, 1e-323, 1.0, 1e300],
+}
+
+
+def test_quantiles_tell_neighbouring_doubles_apart(spark):
+    values = [1 + step * 2.0**-52 for step in (*range(9), 2**10, 2**25, 2**40, 2**43)]
+    table = small_table(spark, [(value,) for value in values], "x double")
+    assert exact_quantiles(table, ["x"], [0.25, 0.5]).first().quantiles == [values[3], values[6]]
+
+
+@pytest.mark.parametrize("sample", SAMPLES)
+def test_quantiles_are_exact(spark, sample):
+    values, n_values = SAMPLES[sample], len(SAMPLES[sample])
     gaps = [None, float("nan"), float("-inf")]
     table = small_table(spark, [(value, None) for value in values + gaps], "x double, y double")
     shares = [0, 0.1, 0.5, 0.75, 1]
     found = {row["name"]: row for row in as_rows(exact_quantiles(table, ["x", "y"], shares))}
-    assert found["x"]["quantiles"] == pytest.approx(np.quantile(values, shares), abs=1e-12)
+    assert found["x"]["quantiles"] == pytest.approx(np.quantile(values, shares), rel=1e-14)
     assert (found["x"]["n_finite"], found["x"]["n_gaps"]) == (n_values, 3)
     assert found["y"]["quantiles"] == [None] * 5
 

@@ -12,7 +12,8 @@ from trackform.models import scoring
 from trackform.models.model import TreeModel
 from trackform.operators.dataset import fill_gaps
 from trackform.operators.evaluation import PREDICTION
-from trackform.operators.ordering import exact_quantiles, number_rows
+from trackform.operators.ordering import number_rows
+from trackform.operators.quantiles import exact_quantiles
 from trackform.operators.skew import salted_join
 from trackform.operators.summaries import per_column
 from trackform.sources.storage import stage

@@ -11,11 +11,12 @@ from trackform.functions import fields
 from trackform.functions.identifiers import RACE_PIECES, month_of, race_id
 from trackform.functions.text import SPACE, finite, has_content
 from trackform.operators.cleaning import CLEANERS, clean
-from trackform.operators.ordering import exact_quantiles
+from trackform.operators.quantiles import exact_quantiles
 from trackform.operators.skew import sketch_shard
 from trackform.operators.summaries import per_column
 from trackform.schemas import CLEANED, DOG, FEATURES
 from trackform.session import concurrently
+from trackform.sources.storage import stage
 
 _SKETCH_BITS = 14
 
@@ -215,7 +216,8 @@ def feature_drift(
 
     def profile(side: str) -> DataFrame:
         gaps = F.col("n_gaps")
-        return exact_quantiles(sides[side], features, [0.5]).select(
+        values = stage(sides[side].select(*features), side)
+        return exact_quantiles(values, features, [0.5]).select(
             F.col("name").alias("feature"),
             F.try_divide(gaps, gaps + F.col("n_finite")).alias(f"{side}_missing_share"),
             F.col("quantiles")[0].alias(f"{side}_median"),

@@ -10,7 +10,7 @@ from pyspark.sql.types import NumericType
 
 from trackform.errors import InputError, require_columns
 from trackform.functions.text import finite, number
-from trackform.operators.ordering import approximate_quantiles, exact_quantiles
+from trackform.operators.quantiles import approximate_quantiles, exact_quantiles
 from trackform.operators.summaries import per_column
 from trackform.schemas import FEATURES
 from trackform.settings import LabelSettings
@@ -37,9 +37,8 @@ def feature_statuses(rows: DataFrame, approved: Sequence[str]) -> dict[str, str]
     return {name: status(name) for name in approved}
 
 
-def screen_features(rows: DataFrame, approved: Sequence[str]) -> DataFrame:
-    """The status of each approved feature, with the first five values of those not numeric."""
-    statuses = feature_statuses(rows, approved)
+def screen_features(rows: DataFrame, statuses: Mapping[str, str]) -> DataFrame:
+    """Feature statuses as a table, with the first five values in ``rows`` of those not numeric."""
     listed = small_table(
         rows.sparkSession,
         [(name, place, status) for place, (name, status) in enumerate(statuses.items(), 1)],

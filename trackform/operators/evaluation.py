@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from trackform.functions.identifiers import race_month
 from trackform.functions.text import finite
 from trackform.operators.dataset import LABEL
-from trackform.operators.ordering import approximate_quantiles, exact_quantiles, rank_within
+from trackform.operators.ordering import rank_within
+from trackform.operators.quantiles import approximate_quantiles, exact_quantiles
 from trackform.sources.storage import stage
 from trackform.sources.tables import small_table
 

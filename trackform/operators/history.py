@@ -157,7 +157,7 @@ def _prepare_legacy_cards(
     ``source`` and ``row_id`` tell the cards from the results of the same dates.
     """
     features = _features(history, settings)
-    shared = [name for name in history.columns if name in CLEANED or name in declared.columns]
+    shared = [name for name in (DOG, "track", *CLEANED) if name in history.columns]
     rows = declared.withColumn("race_grade", F.lit(None).cast("string")).unionByName(
         history.select("entry_id", *shared), allowMissingColumns=True
     )

@@ -1,17 +1,12 @@
-"""Row numbers, ranks and quantiles, without sorting a table or a group in one task."""
+"""Row numbers and ranks, without sorting a table or a group in one task."""
 
-import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackform.functions.text import finite
 from trackform.operators import measures
-from trackform.operators.skew import sketch_shard
 from trackform.operators.timeline import Timeline
-from trackform.sources.storage import stage
-from trackform.sources.tables import small_table
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str = "row_no") -> DataFrame:
@@ -34,76 +29,3 @@ def rank_within(rows: DataFrame, group: str, value: str, name: str, *, row_id: s
     )
     rank = F.when(F.col(value).isNotNull(), F.coalesce(new_rank, F.col("_shared_rank")))
     return ranked.select(*rows.columns, rank.cast("int").alias(name))
-
-
-def exact_quantiles(
-    rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
-) -> DataFrame:
-    """One row per column: its ``name``, ``n_finite``, ``n_gaps`` and the array ``quantiles``.
-
-    Quantile p of the finite values is interpolated linearly at sorted position ``p * (n - 1)``,
-    and null without any. Spark's ``percentile`` gathers a column's distinct values in one task;
-    here equal values are counted first, and a running count over them finds the wanted positions.
-    """
-    value, copies, before = F.col("value"), F.col("copies"), F.col("before")
-    counts = stage(
-        rows.select(*(finite(F.col(name)).alias(name) for name in columns))
-        .unpivot([], list(columns), "name", "value")
-        .groupBy("name", "value")
-        .agg(F.count("*").alias("copies")),
-        "value-counts",
-    )
-    sizes = (
-        small_table(rows.sparkSession, [(name,) for name in columns], "name string")
-        .unionByName(counts, allowMissingColumns=True)
-        .groupBy("name")
-        .agg(
-            F.zeroifnull(F.sum(F.when(value.isNotNull(), copies))).alias("n_finite"),
-            F.zeroifnull(F.sum(F.when(value.isNull(), copies))).alias("n_gaps"),
-        )
-    )
-
-    def value_at(position: Column) -> Column:
-        return F.max(F.when((before <= position) & (position < before + copies), value))
-
-    def quantile(probability: float) -> Column:
-        position = (F.col("n_finite") - 1) * probability
-        low, high = value_at(F.floor(position)), value_at(F.ceil(position))
-        return low + (high - low) * (position - F.floor(position))
-
-    # ``sizes`` has one row per column. Appending it keeps columns that have no rows at all.
-    return (
-        Timeline("name", ("value",))
-        .scan(counts, {"before": measures.total(copies)})
-        .join(F.broadcast(sizes), "name")
-        .unionByName(sizes, allowMissingColumns=True)
-        .groupBy("name", "n_finite", "n_gaps")
-        .agg(F.array(*map(quantile, probabilities)).alias("quantiles"))
-    )
-
-
-def approximate_quantiles(
-    rows: DataFrame, group: str, value: str, probabilities: Sequence[float], accuracy: int
-) -> DataFrame:
-    """Per group, ``n_values`` and the array ``quantiles``, within ``1 / accuracy`` by rank.
-
-    Each shard of a group is sketched and reduced to ``accuracy`` evenly spaced points, which then
-    stand for its rows. That takes one scan, and no value is shuffled.
-    """
-    shares = [(index + 0.5) / accuracy for index in range(accuracy)]
-    points = F.from_json(F.lit(json.dumps(shares)), "array<double>")
-    n_values = F.col("n_values")
-    return (
-        rows.withColumn("shard", sketch_shard())
-        .groupBy(group, "shard")
-        .agg(
-            F.count(value).alias("n_values"),
-            F.percentile_approx(value, points, 2 * accuracy).alias("points"),
-        )
-        .select(group, n_values, F.posexplode_outer("points").alias("point_no", "point"))
-        .groupBy(group)
-        .agg(
-            F.sum(F.when(F.col("point_no") == 0, n_values).otherwise(0)).alias("n_values"),
-            F.percentile("point", list(probabilities), n_values).alias("quantiles"),
-        )
-    )

@@ -28,10 +28,13 @@ def _heavy_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HEAVY_KEY_ROWS_SETTING, str(_DEFAULT_HEAVY_KEY_ROWS)))
 
 
-def _max_slices(spark: SparkSession) -> int:
+def _tasks(spark: SparkSession) -> int:
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(partitions, spark.sparkContext.defaultParallelism)
-    return min(_SLICES_PER_TASK * tasks, _MAX_SLICES)
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
+def _max_slices(spark: SparkSession) -> int:
+    return min(_SLICES_PER_TASK * _tasks(spark), _MAX_SLICES)
 
 
 def _slice_rows(spark: SparkSession, n_rows: float) -> float:
@@ -52,7 +55,7 @@ class HeavyKeys:
 
 
 def heavy_keys(rows: DataFrame, key: Column) -> HeavyKeys:
-    """Find the keys to split, in one pass that reads only ``key``.
+    """Find the keys that outweigh an average task, in one pass that reads only ``key``.
 
     No more keys are fetched than there are slices. That leaves none out: slices grow with the rows
     of the keys fetched, so any further key fits into one.
@@ -60,17 +63,18 @@ def heavy_keys(rows: DataFrame, key: Column) -> HeavyKeys:
     spark = rows.sparkSession
     min_rows = _heavy_key_rows(spark)
     rate = min(1.0, _SAMPLES_PER_HEAVY_KEY / min_rows)
-    largest = (
+    total_then_keys = (
         rows.select(key.alias("key"))
         .sample(rate, seed=0)
-        .groupBy("key")
-        .agg((F.count("*") / rate).alias("rows"))
-        .where(F.col("rows") > min_rows)
-        .orderBy(F.desc("rows"))
-        .take(_max_slices(spark))
+        .rollup("key")
+        .agg((F.count("*") / rate).alias("size"), F.grouping("key").alias("is_total"))
+        .where(F.col("size") > min_rows)
+        .orderBy(F.desc("is_total"), F.desc("size"))
+        .take(1 + _max_slices(spark))
     )
-    slice_rows = _slice_rows(spark, sum(size for _, size in largest))
-    return HeavyKeys({value: size for value, size in largest if size > slice_rows}, slice_rows)
+    task_rows = total_then_keys[0].size / _tasks(spark) if total_then_keys else 0
+    sizes = {row.key: row.size for row in total_then_keys[1:] if row.size > task_rows}
+    return HeavyKeys(sizes, _slice_rows(spark, sum(sizes.values())))
 
 
 def sort_position(columns: Sequence[str]) -> Column:

@@ -113,11 +113,12 @@ class Timeline:
         keys = () if self.key is None else (self.key,)
         scan = _Scan(keys, self.order, derived, slices, counted is not None)
 
-        rows = rows.withColumn(_COUNTED, F.lit(True) if counted is None else counted).drop(*derived)
+        rows = rows.withColumn(_COUNTED, F.lit(True) if counted is None else counted)
         openings: list[DataFrame] = []
         if slices:
             rows = scan.numbered(rows)
             openings = scan.openings(rows, passes)
+        rows = rows.drop(*derived)
 
         # Every window copies its rows field by field, but a struct of fields in one piece.
         bundle = [name for name in passengers if name in rows.columns]
@@ -147,20 +148,23 @@ class _Scan:
         return (*self.keys, _SLICE) if self.slices else self.keys
 
     def numbered(self, rows: DataFrame) -> DataFrame:
-        """Give each row its slice. Only rows of split keys need derived columns this early."""
-        early = {name: F.when(self.slices.is_split, value) for name, value in self.derived.items()}
-        numbered = self.slices.number(rows.withColumns(early), _SLICE).drop(*early)
+        """Give each row its slice. Only split keys need their derived order columns this early."""
+        early = {
+            name: F.when(self.slices.is_split, value)
+            for name, value in self.derived.items()
+            if name in self.order
+        }
+        numbered = self.slices.number(rows.withColumns(early), _SLICE)
         return numbered.withColumn(_LEAD, F.lit(None).cast("bigint"))
 
     def openings(self, rows: DataFrame, passes: Sequence[Measures]) -> list[DataFrame]:
         """The opening rows of each pass, which need the earlier passes run on the split keys."""
-        split = rows.where(self.slices.is_split & _all_known(self.keys))
+        others = {name: value for name, value in self.derived.items() if name not in self.order}
+        split = rows.where(self.slices.is_split & _all_known(self.keys)).withColumns(others)
+        rerun = replace(self, derived={}).run
         openings: list[DataFrame] = []
         for done, measures in enumerate(passes):
-            if done:
-                source = self.run(split, openings, passes[:done], all_split=True)
-            else:
-                source = split.withColumns(self.derived)
+            source = rerun(split, openings, passes[:done], all_split=True) if done else split
             if _inputs(measures):
                 openings.append(self._opening_rows(source, measures))
         return openings

@@ -101,7 +101,7 @@ def fit_medians(
     data: DatasetFolder, output: str, settings: TrainSettings = TrainSettings()
 ) -> Outcome:
     """Write each feature's exact median as ``medians``, and the gap-free rows as ``filled``."""
-    labelled = data.labelled(settings.features, settings.label)
+    labelled = storage.stage(data.labelled(settings.features, settings.label), "labelled")
     medians = write_table(dataset.exact_medians(labelled, settings.features), output, "medians")
     fillers = dataset.as_fillers(medians)
     filled = write_table(dataset.fill_gaps(labelled, fillers), output, "filled")

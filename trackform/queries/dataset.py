@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from trackform.models.store import ModelStore
 from trackform.operators import dataset, splits
+from trackform.operators.cleaning import clean
 from trackform.operators.history import process_results
 from trackform.plans import datasets, process
 from trackform.queries import inputs
@@ -32,8 +33,11 @@ def export_ml_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screen_approved_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which approved and proposed features the processed history can supply to a model."""
-    history = process_results(inputs.results(spark, data_dir))
-    return dataset.screen_features(history, (*FEATURES, *PROPOSED_FEATURES))
+    results = inputs.results(spark, data_dir)
+    # Form columns are numbers, so their types are enough and no form has to be computed.
+    history = process_results(results.where(F.lit(False)))
+    statuses = dataset.feature_statuses(history, (*FEATURES, *PROPOSED_FEATURES))
+    return dataset.screen_features(clean(results), statuses)
 
 
 def align_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

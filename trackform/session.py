@@ -13,6 +13,8 @@ _DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One micro-batch generates about a hundred classes, which is all the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets longer methods, and cleaning many fields at once comes close.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every column expression slows down planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
