@@ -108,6 +108,12 @@ def test_form_ignores_the_race_itself_later_races_and_other_dogs(two_dogs):
     assert_same_rows(after, before)
 
 
+def test_a_processed_history_can_be_processed_again(two_dogs):
+    later = F.col("entry_id") > 2
+    again = process_results(process_results(two_dogs, EVERYTHING).where(later), EVERYTHING)
+    assert_same_rows(again, process_results(two_dogs.where(later), EVERYTHING))
+
+
 @pytest.mark.parametrize("lookback", [None, 2])
 def test_a_card_gets_the_form_that_its_result_will_get(two_dogs, lookback):
     switch = Switch(lookback=lookback)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trackform.errors import require_columns
 from trackform.operators import form, legacy_form
 from trackform.operators.cleaning import clean_cards, cleaned_columns
-from trackform.operators.preference import add_preferred_distance
+from trackform.operators.preference import PREFERENCE, add_preferred_distance
 from trackform.operators.skew import prune_to_keys
 from trackform.operators.timeline import Timeline
 from trackform.schemas import CLEANED, DOG, FEATURES, FORM, column
@@ -19,6 +19,15 @@ from trackform.settings import ProcessSettings, Switch
 log = logging.getLogger(__name__)
 
 _DEFAULTS = ProcessSettings()
+# An input that is itself a processed history brings these columns, which are then out of date.
+_COMPUTED = (
+    *FORM,
+    *PREFERENCE,
+    "is_preferred_distance",
+    "races_at_distance",
+    "avg_position_at_distance",
+    "win_rate_at_distance",
+)
 
 
 def _cleaning(results: DataFrame, settings: ProcessSettings) -> dict[str, Column]:
@@ -27,7 +36,7 @@ def _cleaning(results: DataFrame, settings: ProcessSettings) -> dict[str, Column
 
 def kept_results(results: DataFrame, settings: ProcessSettings) -> DataFrame:
     """The cleaned results that count as form: all of them, or only those with a time."""
-    cleaned = results.drop(*FORM).withColumns(_cleaning(results, settings))
+    cleaned = results.drop(*_COMPUTED).withColumns(_cleaning(results, settings))
     if settings.timed_only:
         require_columns(cleaned, ["clean_est_time"], "the cleaned results")
         return cleaned.where(F.col("clean_est_time").isNotNull())

@@ -14,8 +14,10 @@ from trackform.sources.storage import stage
 from trackform.sources.tables import read_results
 
 
-def _read_whole_results(spark: SparkSession, path: str, *ids: str) -> DataFrame:
-    rows = read_results(spark, path)
+def _read_whole_results(
+    spark: SparkSession, path: str, *ids: str, settings: ProcessSettings = ProcessSettings()
+) -> DataFrame:
+    rows = read_results(spark, path, settings.encoding, settings.columns)
     require_columns(rows, [*ids, *RESULTS], path)
     return rows.select(*(F.col(name).cast("bigint") for name in ids), *RESULTS)
 
@@ -60,8 +62,10 @@ def refresh_history(
     require_per_dog_form(settings)
     table = KeyedTable(spark, f"{output}/history", "entry_id")
     if not table.exists():
-        table.replace(process_results(_read_whole_results(spark, results), settings))
-    stored, changes = table.read(), _read_whole_results(spark, updates, "update_id")
+        raw = _read_whole_results(spark, results, settings=settings)
+        table.replace(process_results(raw, settings))
+    stored = table.read()
+    changes = _read_whole_results(spark, updates, "update_id", settings=settings)
     winners = stage(winning_updates(stored, changes), "winners")
     stale = stage(stale_results(stored, winners), "stale")
     table.upsert(process_results(stale, settings))

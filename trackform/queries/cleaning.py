@@ -10,6 +10,7 @@ from trackform.plans import ingest
 from trackform.plans.outcome import conclude
 from trackform.queries import inputs
 from trackform.schemas import DOG, HISTORY
+from trackform.sources import deliveries
 from trackform.sources.csv import read_csv, write_csv
 from trackform.sources.storage import scratch_folder, stage
 from trackform.sources.tables import spread
@@ -36,6 +37,16 @@ def ingest_card_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_files(spark, inputs.deliveries_path(data_dir), output, "card").table
 
 
+def broken_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered record that cannot be loaded, with its text, to send back to the track."""
+
+    def broken(kind: str) -> DataFrame:
+        files = deliveries.read_deliveries(spark, inputs.deliveries_path(data_dir), kind)
+        return deliveries.quarantined(deliveries.split_records(files, kind))
+
+    return broken("results").union(broken("card"))
+
+
 def clean_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each result's date, place, weight, time, going and grade as typed values."""
     return inputs.cleaned(spark, data_dir).select("entry_id", *_TYPED)

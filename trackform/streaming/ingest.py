@@ -29,7 +29,8 @@ def ingest_files(
     """Load result and card files as they arrive, keeping a ledger of what each file gave.
 
     ``source`` is a table of deliveries, or a folder with the sub-folders ``results`` and ``card``.
-    Records are appended to ``raw_results``, ``raw_cards`` and ``quarantine``.
+    Records are appended to ``raw_results``, ``raw_cards`` and ``quarantine``. In a folder, Spark
+    does not list files of zero bytes, so only a table gives those a line in the ledger.
     """
 
     def load(batch: Batch) -> DataFrame:
