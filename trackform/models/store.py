@@ -74,7 +74,7 @@ class ModelStore:
 
     @cached_property
     def _folders(self) -> list[str]:
-        # Saving writes the catalogue last, so a model that was cut off is never listed.
+        # Saving writes the catalogue last, so a model that was cut off has no row in it.
         catalogues = [
             *storage.find(self.spark, self.folder, "saved_models.parquet"),
             *storage.find(self.spark, self.folder, "*/saved_models.parquet"),

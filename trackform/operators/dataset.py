@@ -185,7 +185,7 @@ def exact_medians(rows: DataFrame, names: Sequence[str] = FEATURES) -> DataFrame
 
 
 def approximate_medians(rows: DataFrame, names: Sequence[str] = FEATURES) -> DataFrame:
-    """Like :func:`exact_medians`, from fixed-size sketches: one scan and no shuffle of values."""
+    """Like :func:`exact_medians`, but estimated from fixed-size sketches in a single scan."""
     listed = small_table(rows.sparkSession, [(name,) for name in names], "feature string")
     values = (
         rows.select(*(finite(F.col(name)).alias(name) for name in names))

@@ -168,7 +168,7 @@ def residual_density(scored: DataFrame, n_points: int = 200) -> DataFrame:
 def error_bands(
     scored: DataFrame, group: str, percents: Sequence[int] = (5, 50, 95)
 ) -> DataFrame:
-    """Per group, ``n_rows`` and estimated residual quantiles such as ``q05``, from one sketch."""
+    """Per group, ``n_rows`` and estimated residual quantiles such as ``q05``, in one scan."""
     shares = [percent / 100 for percent in percents]
     residuals = scored.select(group, residual().alias("residual"))
     return approximate_quantiles(residuals, group, "residual", shares, _QUANTILE_ACCURACY).select(

@@ -11,6 +11,10 @@ _DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Stream state grows with the number of dogs, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # One micro-batch generates about a hundred classes, which is all the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM only interprets longer methods, and cleaning many fields at once comes close.
@@ -21,7 +25,10 @@ _DEFAULTS = {
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """The active session, or a new one. Without ``master``, ``spark-submit`` decides."""
+    """A session tuned for these jobs, which also run on any other.
+
+    Without ``master``, ``spark-submit`` decides. Only ``conf`` overrides the tuning above.
+    """
     builder = SparkSession.builder.appName("trackform").config(map={**_DEFAULTS, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
