@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 
 from trackform.errors import InputError
 from trackform.llm.documents import KEY, key_columns, with_facts
-from trackform.llm.staging import stage
-from trackform.operators.skew import salted_join
+from trackform.llm.staging import join_back, stage
 
 WILDCARD = "<*>"
 
@@ -113,7 +112,7 @@ def _recurring_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """Per document and recurring template: its ``lines``, and the template's count and first id."""
     parsed = stage(_parse(_lines(docs), tree), "parsed-lines")
     busy = parsed.groupBy("leaf").count().where(F.col("count") >= tree.min_documents).select("leaf")
-    parsed = salted_join(parsed, busy, ["leaf"], "inner", row_key=[*KEY, "line_no"])
+    parsed = join_back(parsed, busy, "leaf", [*KEY, "line_no"])
 
     def template(number: int, opened: frozenset[int]) -> Column:
         fixed = (f"zone{z}" for z in range(tree.zones) if z not in opened)
@@ -131,7 +130,7 @@ def _recurring_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     counts = F.count("*").alias("n_documents"), F.min("doc_id").alias("first_id")
     recurring = fits.groupBy("template").agg(*counts)
     recurring = recurring.where(F.col("n_documents") >= tree.min_documents)
-    return salted_join(fits, recurring, ["template"], "inner", row_key=KEY)
+    return join_back(fits, recurring, "template", KEY)
 
 
 def drop_template_lines(

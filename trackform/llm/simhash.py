@@ -23,7 +23,7 @@ from trackform.errors import InputError
 from trackform.llm.arrays import Packed, text_udf, whole_groups
 from trackform.llm.components import connected_components, unite
 from trackform.llm.documents import KEY, key_columns, lottery, one_row_each
-from trackform.llm.staging import stage
+from trackform.llm.staging import join_back, stage
 from trackform.operators.skew import salted_join
 
 _BITS = 64
@@ -181,8 +181,8 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, block_size:
     members = members.withColumn("component", F.coalesce("component", "fingerprint"))
     members = stage(members, "members")
     firsts = members.groupBy("component").agg(F.min("first").alias("first"))
-    named = salted_join(members.drop("first"), firsts, ["component"], "inner", row_key=["fingerprint"])
-    return salted_join(prints, named.drop("component"), ["fingerprint"], "inner", row_key=KEY)
+    named = join_back(members.drop("first"), firsts, "component", ["fingerprint"])
+    return join_back(prints, named.drop("component"), "fingerprint", KEY)
 
 
 def near_duplicate_groups(

@@ -1,7 +1,10 @@
 """Intermediate tables of corpus size."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+from trackform.operators.skew import salted_join
 from trackform.sources import storage
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -20,3 +23,12 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
         return storage.stage(rows, label)
     finally:
         conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def join_back(rows: DataFrame, summary: DataFrame, key: str, row_key: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose ``key`` has a row in ``summary``, with that row, however many share a key.
+
+    Very large keys are salted. Storing the summary first lets Spark split the merely large ones,
+    which it cannot do in a join that reuses the partitions of an aggregation.
+    """
+    return salted_join(rows, stage(summary, f"by-{key}"), [key], "inner", row_key=row_key)
