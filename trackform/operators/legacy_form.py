@@ -10,6 +10,7 @@ The functions mirror those of :mod:`trackform.operators.form`, with three differ
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from trackform.operators import form
 from trackform.operators.form import CAREER, Feature, grouped_name, scope
 from trackform.operators.measures import Measures, count, latest_known, mean_so_far, previous
-from trackform.operators.timeline import Timeline
+from trackform.operators.timeline import Timeline, are_plain_sums
 from trackform.schemas import DOG
 from trackform.sources.storage import stage
 
@@ -45,16 +46,20 @@ def add_form(
     sort: bool = False,
     **scan_options,
 ) -> DataFrame:
-    """Append ``features`` to cleaned rows: one shuffle by dog and one by range of the table."""
+    """Append ``features`` to cleaned rows: one shuffle, and another by range for lookbacks."""
     features = list(features)
     per_dog = Feature.combine(feature.per_dog for feature in features)
     downward = Feature.combine(feature.downward for feature in features)
     upward = Feature.combine(feature.upward for feature in features)
     table = Timeline(None, (career.key, *career.order))
 
-    rows = stage(career.scan(rows, per_dog.measures, per_dog.follow_up, **scan_options), "lagged")
-    firsts = _first_values(rows, table, [name for f in features for name in f.first_values])
-    rows = table.scan(rows, downward.measures, downward.follow_up, sort=sort)
+    by_dog = partial(career.scan, rows, per_dog.measures, per_dog.follow_up, **scan_options)
+    if are_plain_sums(downward.measures) and not downward.follow_up:
+        rows = lagged = by_dog(sort=sort, table_wide=downward.measures)
+    else:
+        lagged = stage(by_dog(), "lagged")
+        rows = table.scan(lagged, downward.measures, downward.follow_up, sort=sort)
+    firsts = _first_values(lagged, table, [name for f in features for name in f.first_values])
     if upward.measures:
         rows = stage(rows.withColumn("_row_no", -F.col("_row_no")), "table-means")
         rows = Timeline(None, ("_row_no",)).scan(rows, upward.measures)

@@ -11,18 +11,20 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
-from itertools import chain
+from itertools import accumulate, chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from trackform.operators.measures import LATEST, Measure, Measures
+from trackform.operators.measures import LATEST, SUM, Measure, Measures
 from trackform.operators.skew import Slices, slice_groups, sort_position
 from trackform.schemas import column
-from trackform.sources.storage import stage
+from trackform.sources.storage import checkpoint, stage
 
 _SLICE = "_slice"
+_PART = "_part"
 _POSITION = "_position"
 _COUNTED = "_counted"
 _BUNDLE = "_bundle"
@@ -80,6 +82,11 @@ def _lead(within: Sequence[str], age: Column) -> Column:
     return (F.lit(-len(within) << 32).cast("bigint") - age).alias(_LEAD)
 
 
+def are_plain_sums(measures: Measures) -> bool:
+    """Whether all measures only add up all earlier rows, so that parts of a table can be summed."""
+    return all(m.fold is SUM and not (m.lookback or m.within) for m in measures.values())
+
+
 @dataclass(frozen=True)
 class Timeline:
     """The rows of each ``key`` in ascending ``order``, nulls last; without a key, the whole table.
@@ -98,6 +105,7 @@ class Timeline:
         passengers: Sequence[str] = (),
         counted: Column | None = None,
         sort: bool = False,
+        table_wide: Measures | None = None,
     ) -> DataFrame:
         """Add one column per measure, null where the key or a ``within`` column is null.
 
@@ -106,6 +114,9 @@ class Timeline:
         ``passengers``, columns that no measure uses, speeds up wide tables. Rows where ``counted``
         is false are onlookers: they get their measures but are nobody's earlier row. With ``sort``
         the shuffle is by range, and the result is ordered by key and ``order``.
+
+        ``table_wide`` measures come last and run on from one key into the next. They must be plain
+        sums. They share the shuffle, which then deals out consecutive parts of the table.
         """
         passes, derived = [measures for measures in passes if measures], dict(derived or {})
         complete = rows.withColumns(derived)
@@ -127,7 +138,12 @@ class Timeline:
         output = {name: column(name) for name in chain(complete.columns, *passes)}
         output |= {name: F.col(_BUNDLE)[name].alias(name) for name in bundle}
 
-        result = scan.run(rows, openings, passes, by_range=sort).select(*output.values())
+        if table_wide:
+            scan = replace(scan, parts=slice_groups(rows, None, scan.partition))
+            result = scan.run(rows, openings, passes).select(*output.values(), _PART)
+            result = scan.add_table_wide(result, table_wide, keep_partitions=sort)
+        else:
+            result = scan.run(rows, openings, passes, by_range=sort).select(*output.values())
         if sort:
             return result.sortWithinPartitions(*map(F.asc_nulls_last, (*keys, *self.order)))
         return result
@@ -142,10 +158,12 @@ class _Scan:
     derived: Mapping[str, Column]
     slices: Slices | None
     has_onlookers: bool
+    parts: Slices | None = None
 
     @property
-    def _partition(self) -> tuple[str, ...]:
-        return (*self.keys, _SLICE) if self.slices else self.keys
+    def partition(self) -> tuple[str, ...]:
+        groups = (*self.keys, _SLICE) if self.slices else self.keys
+        return (_PART, *groups) if self.parts else groups
 
     def numbered(self, rows: DataFrame) -> DataFrame:
         """Give each row its slice. Only split keys need their derived order columns this early."""
@@ -183,10 +201,12 @@ class _Scan:
         if all_split or not self.keys:
             # The slices are already even ranges of these rows, so each becomes one partition.
             rows = rows.repartitionById(len(self.slices.cuts) + 1, _SLICE)
+        elif self.parts:
+            rows = self.parts.number(rows, _PART).repartitionById(len(self.parts.cuts) + 1, _PART)
         elif by_range:
-            rows = rows.repartitionByRange(*map(F.asc_nulls_last, self._partition))
+            rows = rows.repartitionByRange(*map(F.asc_nulls_last, self.partition))
         else:
-            rows = rows.repartition(*self._partition)
+            rows = rows.repartition(*self.partition)
         # Opening rows bring their own values of the derived columns that make up their scope.
         rows = rows.withColumns(
             {
@@ -201,11 +221,35 @@ class _Scan:
                 rows = self._add_scope(rows, within, scope)
         return rows.where(_is_real()) if self.slices else rows
 
+    def add_table_wide(self, rows: DataFrame, measures: Measures, keep_partitions: bool) -> DataFrame:
+        """Sum within each part where it already lies, then add the totals of the parts before it."""
+        inputs = _inputs(measures)
+        in_order = Window.partitionBy(_PART).orderBy(*map(F.asc_nulls_last, self.keys + self.order))
+        sums = {name: F.sum(value).over(_earlier(in_order)) for name, value, _ in inputs}
+        rows = rows.withColumns(sums)
+        rows = checkpoint(rows) if keep_partitions else stage(rows, "part-sums")
+        # One row per part, and the number of parts is capped.
+        totals = rows.groupBy(_PART).agg(F.struct(*(F.sum(item.value) for item in inputs)))
+        totals = dict(totals.collect())
+
+        folded = {}
+        for place, item in enumerate(inputs):
+            parts = range(len(self.parts.cuts))
+            of_parts = (totals[part][place] or 0 if part in totals else 0 for part in parts)
+            before = F.lit(",".join(map(repr, accumulate(of_parts, initial=0))))
+            before = F.split(before, ",").cast(ArrayType(rows.schema[item.name].dataType))
+            folded[item.name] = before[F.col(_PART)] + F.zeroifnull(item.name)
+        results = {
+            name: measure.finish(*(folded[item.name] for item in _inputs({name: measure})))
+            for name, measure in measures.items()
+        }
+        return rows.withColumns(results).drop(_PART, *sums)
+
     def _add_scope(self, rows: DataFrame, within: tuple[str, ...], measures: Measures) -> DataFrame:
         order = [F.asc_nulls_last(name) for name in self.order]
         if self.slices:
             order.insert(0, F.asc_nulls_last(_LEAD))
-        window = Window.partitionBy(*self._partition, *within).orderBy(*order)
+        window = Window.partitionBy(*self.partition, *within).orderBy(*order)
 
         working, folded = {}, {}
         for name, value, measure in _inputs(measures):
@@ -216,7 +260,7 @@ class _Scan:
             combined = measure.fold.in_window(value)
             if self.has_onlookers and measure.lookback:
                 # Onlookers must not use up slots: they read the state of the last counted row.
-                counted = Window.partitionBy(*self._partition, *within, _COUNTED).orderBy(*order)
+                counted = Window.partitionBy(*self.partition, *within, _COUNTED).orderBy(*order)
                 state = combined.over(counted.rowsBetween(1 - measure.lookback, 0))
                 working[name] = F.when(F.col(_COUNTED), F.struct(state.alias("state")))
                 folded[name] = LATEST.in_window(name).over(_earlier(window))["state"]

@@ -8,6 +8,7 @@ from trackform.operators.cleaning import clean_cards
 from trackform.operators.preference import PREFERENCE
 from trackform.queries import inputs
 from trackform.schemas import DOG
+from trackform.sources.storage import stage
 
 _OVERALL = ("first_distance", "avg_position", "win_rate")
 
@@ -42,7 +43,8 @@ def unqualified_runners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preferred_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every result, the dog's preferred distance at the time, and whether it ran over it."""
-    rows = preference.add_preferred_distance(inputs.cleaned(spark, data_dir))
+    runs = inputs.cleaned(spark, data_dir).select("entry_id", DOG, *preference.INPUTS)
+    rows = preference.add_preferred_distance(stage(runs, "cleaned"))
     return rows.select("entry_id", *PREFERENCE, "is_preferred_distance")
 
 
