@@ -12,7 +12,7 @@ from tests.helpers import as_rows, assert_same_rows, read_rows, run_sql
 from trackform import cli
 from trackform.errors import InputError
 from trackform.plans import datasets, evaluate, predict, process, updates
-from trackform.queries import dataset_sql, form_sql, inputs, scoring_sql
+from trackform.queries import dataset_sql, form_sql, inputs, legacy_sql, scoring_sql
 from trackform.settings import ProcessSettings, Switch, TrainSettings
 
 CONF = Path(__file__).parents[1] / "conf"
@@ -76,7 +76,8 @@ def test_from_latin_1_files_to_prepared_cards(spark, tmp_path, capsys):
 
     assert run("process", tmp_path / "results.csv", *options) == 0
     report = json.loads(capsys.readouterr().out)
-    assert report == {"dropped_rows": 1, "remaining_rows": 2, "replaced_places": 1}
+    counts = {"dropped_rows": 1, "remaining_rows": 2, "unreadable_dates": 0, "replaced_places": 1}
+    assert report == counts
     history = read_csv_folder(tmp_path / "history.csv")
     assert [(row["clean_date"], row["previous_race"], row["sire.name"]) for row in history] == [
         ("2023-01-02", "0", "Max"),
@@ -126,6 +127,9 @@ def test_export_of_a_csv_history(spark, awkward_data, tmp_path, caplog):
 
     assert report["left_out"] == {"track": "not_numeric", "clean_trap": "absent"}
     assert "clean_trap" in caplog.text
+    tracks = sorted(read_rows(awkward_data, "race_results"), key=lambda row: row["entry_id"])
+    tracks = dict.fromkeys(row["track"] for row in tracks if row["track"] is not None)
+    assert report["examples"] == {"track": list(tracks)[:5]}
     assert yaml.safe_load((tmp_path / "kept_features.yaml").read_text()) == report["features"]
     data = datasets.DatasetFolder(spark, str(tmp_path))
     expected = run_sql(awkward_data, dataset_sql.EXPORTED_DATASET)
@@ -188,6 +192,29 @@ def test_applying_updates_again_changes_nothing(spark, awkward_data, tmp_path, j
     assert_same_rows(job(spark, *paths).table.drop(mark), first)
 
 
+def test_models_are_compared_in_groups_of_bounded_size(spark, awkward_data, tmp_path, monkeypatch):
+    sizes, measure = [], evaluate._metrics_of
+
+    def watched(labelled, models):
+        sizes.append(len(models))
+        return measure(labelled, models)
+
+    monkeypatch.setattr(evaluate, "_metrics_of", watched)
+    archive = inputs.archive(spark, awkward_data)
+    ranking, _ = evaluate.compare_models(archive, awkward_data, str(tmp_path), max_nodes=10)
+    assert sizes == [1, 1, 1]
+    assert_same_rows(ranking, run_sql(awkward_data, scoring_sql.MODEL_RANKING))
+
+
+def test_legacy_cards_ignore_lookbacks(spark, awkward_data, tmp_path):
+    lookbacks = dict.fromkeys(["win_rate", "average_position", "weight", "distance"], Switch(True, 2))
+    paths = (inputs.results_path(awkward_data), inputs.cards_path(awkward_data), str(tmp_path))
+    settings = ProcessSettings(legacy_arithmetic=True, **lookbacks)
+    prepared, _ = process.prepare_race_cards(spark, *paths, settings)
+    expected = run_sql(awkward_data, legacy_sql.LEGACY_PREPARED_CARDS)
+    assert_same_rows(prepared.select(expected.column_names), expected)
+
+
 def test_merge_reports_each_outcome(spark, awkward_data, tmp_path):
     paths = (inputs.results_path(awkward_data), inputs.updates_path(awkward_data), str(tmp_path))
     merged, report = updates.merge_updates(spark, *paths)

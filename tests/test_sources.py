@@ -13,7 +13,7 @@ from trackform.errors import InputError
 from trackform.sources import storage
 from trackform.sources.csv import LINE_BREAKS_SETTING, read_csv, write_csv
 from trackform.sources.keyed_table import KeyedTable
-from trackform.sources.tables import read_table, small_table
+from trackform.sources.tables import read_table, small_table, write_table
 
 TEXT = st.none() | st.text(',"\\\r\n\t #\0\ufeff\x85aé') | st.text()
 TRICKY = ("", '"', '""', "\r", "\r\n", "\0", "a\0", '"\0', "\\", '\\"')
@@ -31,7 +31,7 @@ def test_csv_keeps_every_character(spark, tmp_path_factory, rows):
 def test_csv_from_elsewhere_is_typed_by_name_and_numbered(spark, tmp_path):
     path = tmp_path / "t.csv"
     path.write_bytes("est.time,place,dog\r\n29.5,1.0,Zoé\r\n30,NA,#N/A\r\n".encode("latin-1"))
-    table = read_table(spark, str(path), {"place": "int"}, encoding="latin-1")
+    table = read_table(spark, str(path), {"place": "int"}, encoding="latin-1", numbered=True)
     assert sorted(table.collect()) == [(0, "29.5", 1, "Zoé"), (1, "30", None, None)]
     assert dict(read_csv(spark, str(path), encoding="latin-1").dtypes)["est.time"] == "double"
     with pytest.raises(InputError, match="encoding"):
@@ -44,12 +44,12 @@ def test_rows_are_numbered_in_file_order_however_the_files_are_split(spark, tmp_
     splitting = spark.newSession()
     splitting.conf.set(LINE_BREAKS_SETTING, "false")
     splitting.conf.set("spark.sql.files.maxPartitionBytes", "1500")
-    table = read_table(splitting, str(tmp_path), {"line": "bigint"})
+    table = read_table(splitting, str(tmp_path), {"line": "bigint"}, numbered=True)
     assert sorted(table.collect()) == [(line, line) for line in range(3400)]
 
 
 def test_upserts_match_a_dictionary_across_snapshots(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), "key", snapshot_every=3), {}
+    table, expected = KeyedTable(spark, str(tmp_path), "key", max_folders=3), {}
     for step in range(6):
         changes = {0: step, step // 2 + 1: None, step + 2: step}
         table.upsert(small_table(spark, changes.items(), "key int, value int"))
@@ -59,13 +59,34 @@ def test_upserts_match_a_dictionary_across_snapshots(spark, tmp_path):
     assert dict(read_table(spark, str(tmp_path), {}, key="key").collect()) == expected
 
 
+def test_small_upserts_never_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id", max_folders=3)
+    table.replace(spark.range(200_000).withColumn("value", F.xxhash64("id")))
+    for step in range(5):
+        table.upsert(spark.range(step, step + 2).withColumn("value", F.lit(step).cast("long")))
+    assert not any("/00000001." in folder for folder in table.obsolete_folders())
+    assert dict(table.read().where("id < 6").collect()) == {n: min(n, 4) for n in range(6)}
+    assert table.read().count() == 200_000
+
+
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_a_failed_rerun_leaves_the_old_table_where_it_was(spark, tmp_path, file_format):
+    rows, path = spark.range(100).toDF("entry_id"), f"{tmp_path}/t.{file_format}"
+    write_table(rows.withColumn("value", F.lit("old")), str(tmp_path), "t", file_format)
+    fails_midway = F.when(F.col("entry_id") < 90, "new").otherwise(F.raise_error(F.lit("stopped")))
+    with pytest.raises(Exception, match="stopped"):
+        write_table(rows.withColumn("value", fails_midway), str(tmp_path), "t", file_format)
+    assert read_table(spark, path, {}).groupBy("value").count().collect() == [("old", 100)]
+    assert not any((tmp_path / "_drafts").glob("*/part-*"))
+
+
 def test_a_failed_upsert_leaves_the_old_table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id")
     table.replace(spark.range(100).withColumn("value", F.lit("old")))
     fails_midway = F.when(F.col("id") < 90, "new").otherwise(F.raise_error(F.lit("stopped")))
     with pytest.raises(Exception, match="stopped"):
         table.upsert(spark.range(100).withColumn("value", fails_midway), "second")
-    assert not table.has("second")
+    assert table.last_tag() == "replace"
     assert table.read().groupBy("value").count().collect() == [("old", 100)]
 
 

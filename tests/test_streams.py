@@ -1,6 +1,8 @@
 """Streams that get their rows in several batches and are stopped at the worst moments."""
 
+import json
 import shutil
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,7 +10,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.helpers import assert_same_rows, run_sql
-from trackform.queries import cleaning, form_sql, scoring_sql, streams, streams_sql
+from trackform.errors import InputError
+from trackform.operators.history import process_results
+from trackform.plans.predict import forecast_cards
+from trackform.queries import cleaning, form_sql, inputs, scoring_sql, streams, streams_sql
+from trackform.schemas import CARDS, FEATURES, RESULTS, TARGETS
+from trackform.settings import ProcessSettings, Switch
+from trackform.sources.clustering import GROUP_ROWS_SETTING
 from trackform.sources.keyed_table import KeyedTable
 from trackform.streaming import forecasts, form, ingest
 from trackform.streaming.runner import Pace
@@ -29,7 +37,9 @@ def interrupted(awkward_data, tmp_path, monkeypatch):
         def deliver(part):
             pq.write_table(rows.slice(*sizes[part]), source / f"{part}.parquet")
 
-        def stop_before(*_):
+        def stop_before(table, *given):
+            if table.path.endswith(".totals"):
+                return upsert(table, *given)
             raise RuntimeError("stopped")
 
         def stop_after(*given):
@@ -117,3 +127,112 @@ def test_files_dropped_into_folders(spark, tmp_path):
         ("card", "today.csv", 2, 0),
         ("results", "today.csv", 1, 1),
     ]
+
+
+def test_lookbacks_and_preferences_stream_too(spark, awkward_data, tmp_path):
+    settings = ProcessSettings(win_rate=Switch(lookback=2), preferred_distance=True)
+    results, cards = inputs.results(spark, awkward_data), inputs.cards_path(awkward_data)
+    source, output = str(tmp_path / "in"), str(tmp_path / "out")
+    results.repartition(2).write.parquet(source)
+    history = form.process_races(spark, source, output, settings, ONE_BY_ONE)
+    assert_same_rows(history, process_results(results, settings))
+    paths = (source, cards, awkward_data, output, settings)
+    assert_same_rows(forecasts.card_forecasts(spark, *paths), forecast_cards(spark, *paths).table)
+
+
+@pytest.mark.parametrize("mishap", ["missing", "foreign", "older", "newer", "no table"])
+def test_a_checkpoint_that_does_not_fit_its_table_is_refused(spark, awkward_data, tmp_path, mishap):
+    rows, source = pq.read_table(inputs.results_path(awkward_data)), tmp_path / "source"
+    source.mkdir()
+
+    def run(output):
+        return ingest.clean_results(spark, str(source), str(tmp_path / output), ONE_BY_ONE)
+
+    pq.write_table(rows.slice(0, 5), source / "0.parquet")
+    run("late")
+    shutil.copytree(tmp_path / "late", tmp_path / "early")
+    if mishap == "foreign":
+        run("other")
+    pq.write_table(rows.slice(5, 5), source / "1.parquet")
+    run("late")
+
+    restored = {
+        "missing": ("early", None),
+        "foreign": ("early", "other"),
+        "older": ("late", "early"),
+        "newer": ("early", "late"),
+        "no table": (None, "late"),
+    }
+    for backup, name in zip(restored[mishap], ("arrival_quality", "arrival_quality.progress")):
+        if backup:
+            shutil.copytree(tmp_path / backup / name, tmp_path / "restored" / name)
+    with pytest.raises(InputError, match="does not belong"):
+        run("restored")
+
+
+@contextmanager
+def rows_read(spark, folder: Path):
+    """Gives a list that afterwards holds each task's rows read, from Spark's event log."""
+    folder.mkdir()
+    context, jvm, counts = spark._jsc.sc(), spark._jvm, []
+    conf = context.getConf().set("spark.eventLog.compress", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "log", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), conf
+    )
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield counts
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for path in folder.rglob("events_*"):
+        tasks = (json.loads(line) for line in path.open() if '"SparkListenerTaskEnd"' in line)
+        counts += (task["Task Metrics"]["Input Metrics"]["Records Read"] for task in tasks)
+
+
+def made_up_runs(spark, start: int, stop: int):
+    """Sixty runs a day, back in time from id 0. A third are unnamed; other dogs race for ten days."""
+    return spark.range(start, stop, numPartitions=1).selectExpr(
+        "id AS entry_id",
+        "id AS card_id",
+        "date_format(DATE '2024-06-30' - int(abs(id) div 60), 'dd-MMM-yyyy') AS race_date",
+        "concat('Race ', abs(id) % 10, ' 525 (Grade : A', abs(id) % 4, ')') AS race_name",
+        "if(id % 3 = 0, 'Unnamed', concat('Dog ', abs(id) div 600, ' ', abs(id) % 20)) AS greyhound",
+        "string(abs(id) % 7) AS pos",
+        *(f"string(60 + id % 11) AS {name}" for name in ("wt", "weight", "est_time")),
+        *(f"'1' AS {name}" for name in ("track", "trap", "prize", "win_time", "going", "grade")),
+        *(f"'2024-06-30_1_1' AS {name}" for name in ("unique_id", "race_id")),
+        *(f"double(id % 5) AS {name}" for name in FEATURES),
+        "1 AS clean_position",
+        "TIMESTAMP_NTZ '2024-07-01' AS loaded_at",
+    )
+
+
+@pytest.mark.parametrize("stream", ["results", "cards", "targets"])
+def test_a_batch_reads_no_more_from_a_tenfold_history(spark, awkward_data, tmp_path, stream):
+    spark = spark.newSession()
+    spark.conf.set(GROUP_ROWS_SETTING, "64")
+
+    def second_batch(n_stored):
+        stored, source, output = (str(tmp_path / f"{name}{n_stored}") for name in ("a", "b", "c"))
+        job, types, still, first, second = {
+            "results": (form.process_races, RESULTS, (), (0, n_stored), (-135, -129)),
+            "cards": (forecasts.card_forecasts, CARDS, RESULTS, (120, 129), (129, 135)),
+            "targets": (forecasts.model_errors, TARGETS, ("entry_id", *FEATURES), (0, 9), (9, 15)),
+        }[stream]
+        paths = (stored, source, awkward_data, output) if still else (source, output)
+        if still:
+            made_up_runs(spark, 0, n_stored).select(*still).write.parquet(stored)
+        made_up_runs(spark, *first).select(*types).write.parquet(source)
+        job(spark, *paths)
+        made_up_runs(spark, *second).select(*types).write.parquet(source, mode="append")
+        with rows_read(spark, tmp_path / f"log{n_stored}") as counts:
+            job(spark, *paths)
+        return sum(counts)
+
+    short, long = second_batch(6_000), second_batch(60_000)
+    print(f"Rows read by a batch of {stream}: {short} and {long}")
+    assert 0 < long < 1.5 * short < 6_000

@@ -14,7 +14,17 @@ from dataclasses import fields
 from pyspark.sql import SparkSession
 
 from trackform.errors import InputError
-from trackform.plans import datasets, evaluate, ingest, predict, process, retrain, train, updates
+from trackform.plans import (
+    datasets,
+    evaluate,
+    ingest,
+    margins,
+    predict,
+    process,
+    retrain,
+    train,
+    updates,
+)
 from trackform.plans.datasets import DatasetFolder
 from trackform.plans.outcome import Outcome
 from trackform.session import build_session
@@ -30,10 +40,13 @@ JOBS: dict[str, Callable] = {
     "process": process.process_races,
     "process-files": process.process_files,
     "prepare-cards": process.prepare_race_cards,
+    "prepare-card-files": process.prepare_card_files,
+    "import-dataset": datasets.import_dataset,
     "export": datasets.export_dataset,
     "check-dataset": datasets.check_dataset,
     "fit-medians": datasets.fit_medians,
     "train": train.train_model,
+    "train-margins": margins.train_margin_model,
     "search": train.search_settings,
     "fit": train.fit_model,
     "cross-validate": train.cross_validate,

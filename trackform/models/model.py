@@ -36,6 +36,7 @@ class TreeModel:
     base_score: float
     medians: dict[str, float | None]
     nodes: pd.DataFrame
+    target: str = "est_time"
 
     def __post_init__(self) -> None:
         if not self.medians:

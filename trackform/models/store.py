@@ -20,7 +20,10 @@ from trackform.sources import storage
 from trackform.sources.tables import small_table, table_path, write_table
 
 _SCHEMAS = {
-    "saved_models": "model_id bigint, model_name string, saved_at timestamp_ntz, base_score double",
+    "saved_models": (
+        "model_id bigint, model_name string, saved_at timestamp_ntz, base_score double, "
+        "target string"
+    ),
     "model_features": "model_id bigint, feature_no int, feature string, stored_median double",
     "model_nodes": ddl({"model_id": "bigint", **NODE_TYPES}),
 }
@@ -52,6 +55,10 @@ class ModelStore:
             raise InputError(f"No saved model in {self.folder} matches {wanted}")
         return entry
 
+    def features(self) -> list[str]:
+        """The features that any of the models takes."""
+        return [name for (name,) in self._table("model_features").select("feature").distinct().collect()]
+
     def medians(self, entry: Row) -> dict[str, float | None]:
         """A model's features in order, each with the median stored for it, if any."""
         listed = self._table("model_features", entry).drop("model_id").collect()
@@ -62,9 +69,8 @@ class ModelStore:
     def load(self, entry: Row) -> TreeModel:
         # One node more than a model may have is enough for TreeModel to refuse an oversized one.
         nodes = self._table("model_nodes", entry).select(*NODE_TYPES).limit(MAX_NODES + 1)
-        return TreeModel(
-            entry.model_name, entry.base_score, self.medians(entry), nodes.toArrow().to_pandas()
-        )
+        nodes, target = nodes.toArrow().to_pandas(), entry.target or TreeModel.target
+        return TreeModel(entry.model_name, entry.base_score, self.medians(entry), nodes, target)
 
     def importance(self, entry: Row) -> DataFrame:
         """A saved model's :func:`feature_importance`."""
@@ -109,7 +115,9 @@ def save_model(spark: SparkSession, model: TreeModel, folder: str) -> TreeModel:
             _SCHEMAS["model_features"],
         ),
         "saved_models": small_table(
-            spark, [(model_id, model.name, saved_at, model.base_score)], _SCHEMAS["saved_models"]
+            spark,
+            [(model_id, model.name, saved_at, model.base_score, model.target)],
+            _SCHEMAS["saved_models"],
         ),
     }
     for name, rows in tables.items():

@@ -21,15 +21,22 @@ from trackform.sources.storage import stage
 _SKETCH_BITS = 14
 
 
+def _stated_place(legacy: bool) -> Column:
+    return fields.legacy_digits(F.col("pos")) if legacy else F.col("pos")
+
+
+def is_replaced_place(*, legacy: bool = False) -> Column:
+    return fields.place_is_replaced(_stated_place(legacy))
+
+
 def replaced_places(
     results: DataFrame, row_key: Sequence[str] = ("entry_id",), *, legacy: bool = False
 ) -> DataFrame:
     """The results whose stated place lies outside the field, with the place that replaces it."""
-    stated = fields.legacy_digits(F.col("pos")) if legacy else F.col("pos")
-    return results.where(fields.place_is_replaced(stated)).select(
+    return results.where(is_replaced_place(legacy=legacy)).select(
         *row_key,
         "pos",
-        fields.stated_place(stated).alias("parsed_position"),
+        fields.stated_place(_stated_place(legacy)).alias("parsed_position"),
         F.lit(fields.LAST_PLACE).alias("clean_position"),
     )
 
@@ -42,9 +49,10 @@ def _problems(checks: Mapping[str, tuple[str, Column]]) -> Column:
     return F.array_compact(F.array(*found))
 
 
-def _bad_date() -> tuple[str, Column]:
+def _bad_date(date: Column | None = None) -> tuple[str, Column]:
     text = F.col("race_date")
-    return "race_date", fields.race_date(text).isNull() & has_content(text)
+    date = fields.race_date(text) if date is None else date
+    return "race_date", date.isNull() & has_content(text)
 
 
 def result_problems() -> Column:
@@ -59,10 +67,13 @@ def result_problems() -> Column:
     )
 
 
-def card_problems() -> Column:
-    """The array of ``(problem, raw_value)`` for which a strict run rejects a card."""
+def card_problems(date: Column | None = None) -> Column:
+    """The array of ``(problem, raw_value)`` for which a strict run rejects a card.
+
+    ``date`` is the card's date, if it was read by other layouts than the standard ones.
+    """
     unnumbered = fields.race_number(F.col("race_name")).isNull()
-    return _problems({"bad_date": _bad_date(), "no_race_number": ("race_name", unnumbered)})
+    return _problems({"bad_date": _bad_date(date), "no_race_number": ("race_name", unnumbered)})
 
 
 def list_problems(results: DataFrame, cards: DataFrame) -> DataFrame:

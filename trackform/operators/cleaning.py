@@ -73,6 +73,6 @@ def clean(results: DataFrame, names: Iterable[str] = CLEANED, *, legacy: bool =
     return results.withColumns(cleaned_columns(results, names, legacy=legacy))
 
 
-def clean_cards(cards: DataFrame) -> DataFrame:
+def clean_cards(cards: DataFrame, names: Iterable[str] = CARD_COLUMNS) -> DataFrame:
     """Append the cleaned columns that are known before a race is run."""
-    return cards.withColumns(_columns(cards, CARD_CLEANERS, CARD_COLUMNS))
+    return cards.withColumns(_columns(cards, CARD_CLEANERS, names))

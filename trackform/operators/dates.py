@@ -1,12 +1,19 @@
-"""Dates from a source that does not say how it writes them."""
+"""Dates from sources that write them in layouts of their own, declared or not."""
 
+import re
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackform.functions.fields import YEAR
-from trackform.functions.text import SPACE, leading_match
+from trackform.errors import InputError, require_columns
+from trackform.functions import fields
+from trackform.functions.text import SPACE, has_content, leading_match
+from trackform.operators.skew import salted_join
+from trackform.schemas import column
+from trackform.settings import DateSettings
+from trackform.sources.storage import stage
 
 _SHAPES = {
     "d": "[0-9]{1,2}",
@@ -16,75 +23,98 @@ _SHAPES = {
     "MMM": "[A-Za-z]{3}",
     "MMMM": "[A-Za-z]{3,9}",
     "yy": "[0-9]{2}",
-    "yyyy": YEAR,
-    ".": r"\.",
+    "yyyy": fields.YEAR,
+    **{mark: re.escape(mark) for mark in " ,-./_"},
 }
 _TIME_OF_DAY = r"(?:[T ][0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?(?: ?[AaPp][Mm])?)?"
 
+# The layouts that inference tries. Those of the last two kinds look alike.
+_SELF_EVIDENT = (
+    *(f"d{mark}{month}{mark}{year}" for mark in "- " for month in ("MMM", "MMMM") for year in ("yyyy", "yy")),
+    *(f"yyyy{mark}M{mark}d" for mark in "-/."),
+    "yyyyMMdd",
+    "MMM d, yyyy",
+    "MMMM d, yyyy",
+)
+_DAY_FIRST = tuple(f"d{mark}M{mark}{year}" for mark in "/-." for year in ("yyyy", "yy"))
+_MONTH_FIRST = tuple(f"M{mark}d{mark}{year}" for mark in "/-." for year in ("yyyy", "yy"))
+
 
 class Layout(NamedTuple):
-    """A Spark date pattern, and the shape of the texts that it could apply to."""
+    """A Spark date pattern. A two-digit year lies in the hundred years from ``first_year``."""
 
     pattern: str
-    shape: str
-
-    @classmethod
-    def of(cls, *parts: str) -> "Layout":
-        return cls("".join(parts), "".join(_SHAPES.get(part, part) for part in parts))
+    first_year: int
 
     def parse(self, text: Column) -> Column:
-        day = leading_match(text, self.shape, rf"{_TIME_OF_DAY}{SPACE}*+\z")
-        return F.try_to_date(day, self.pattern)
-
-
-# Of two layouts with the same shape, the first wins when the column gives no reason to differ.
-LAYOUTS = (
-    *(
-        Layout.of("d", mark, month, mark, year)
-        for mark in "- "
-        for month, year in (("MMM", "yyyy"), ("MMMM", "yyyy"), ("MMM", "yy"))
-    ),
-    *(Layout.of("yyyy", mark, "M", mark, "d") for mark in "-/."),
-    Layout.of("yyyy", "MM", "dd"),
-    *(
-        Layout.of(first, mark, second, mark, year)
-        for mark in "/-."
-        for year in ("yyyy", "yy")
-        for first, second in ("dM", "Md")
-    ),
-    *(Layout.of(month, " ", "d", ", ", "yyyy") for month in ("MMM", "MMMM")),
-)
+        parts = re.findall("d+|M+|y+|.", self.pattern)
+        if not set(parts) <= set(_SHAPES) or not set("dMy") <= set(self.pattern):
+            raise InputError(f"{self.pattern!r} is not a layout of day, month and year like d/M/yyyy")
+        shape = "".join(_SHAPES[part] for part in parts)
+        day = F.try_to_date(leading_match(text, shape, rf"{_TIME_OF_DAY}{SPACE}*+\z"), self.pattern)
+        if "yy" not in parts:
+            return day
+        return F.add_months(day, -1200 * F.floor((F.year(day) - self.first_year) / 100).cast("int"))
+
+
+def declared_date(text: Column, settings: DateSettings) -> Column:
+    """``text`` by the first of the listed layouts that reads it; by the standard ones if none is."""
+    if not settings.layouts:
+        return fields.race_date(text)
+    return F.coalesce(*(Layout(each, settings.first_year).parse(text) for each in settings.layouts))
+
+
+def _first_reading(text: Column, patterns: Iterable[str], first_year: int) -> Column:
+    days = {pattern: Layout(pattern, first_year).parse(text) for pattern in patterns}
+    return F.coalesce(
+        *(
+            F.when(day.isNotNull(), F.struct(F.lit(pattern).alias("date_layout"), day.alias("clean_date")))
+            for pattern, day in days.items()
+        )
+    )
 
 
-def infer_layouts(rows: DataFrame, column: str) -> list[Layout]:
-    """The layouts that the whole column uses, the commonest first.
+def parse_undeclared_dates(rows: DataFrame, settings: DateSettings = DateSettings()) -> DataFrame:
+    """Append the ``date_layout`` that reads ``race_date``, and ``clean_date``; null where none does.
 
-    Day-first and month-first layouts look alike. Only the one that reads more rows is kept, so
-    ``07/08/2022`` means the same throughout a column and a single ``25/08/2022`` settles it.
+    A text that is a date in only one way is read that way. For one like ``07/08/2022`` each source
+    decides: it is month first if more of the source's rows can only be that than only day first.
+    The ``source`` setting names the column that tells sources apart; without it all rows are one.
+    Each distinct text of a source is parsed once.
     """
-    texts = rows.groupBy(column).agg(F.count("*").alias("_copies"))
-    support = texts.agg(
-        *(
-            F.sum(F.when(layout.parse(F.col(column)).isNotNull(), F.col("_copies")))
-            for layout in LAYOUTS
-        )
-    ).first()
-    used = {layout: n_rows for layout, n_rows in zip(LAYOUTS, support, strict=True) if n_rows}
-    by_shape: dict[str, Layout] = {}
-    for layout in sorted(used, key=used.get, reverse=True):
-        by_shape.setdefault(layout.shape, layout)
-    return list(by_shape.values())
-
-
-def parse_undeclared_dates(rows: DataFrame, column: str = "race_date") -> DataFrame:
-    """Append ``clean_date`` and the ``date_layout`` that read it; null where none does."""
-    parsed = {
-        layout.pattern: layout.parse(F.col(column)) for layout in infer_layouts(rows, column)
+    require_columns(rows, filter(None, ["race_date", settings.source]), "the rows to date")
+    source = F.struct(column(settings.source) if settings.source else F.lit(0))
+    keyed = rows.drop("date_layout", "clean_date")
+    keyed = keyed.withColumn("_written", F.struct(source.alias("source"), "race_date"))
+    texts = stage(keyed.groupBy("_written").count(), "date-texts")
+    texts = texts.withColumn("text", F.regexp_replace("_written.race_date", f"{SPACE}++", " "))
+    kinds = {"evident": _SELF_EVIDENT, "day_first": _DAY_FIRST, "month_first": _MONTH_FIRST}
+    readings = {
+        kind: _first_reading(F.col("text"), patterns, settings.first_year)
+        for kind, patterns in kinds.items()
     }
-    patterns = (F.when(day.isNotNull(), pattern) for pattern, day in parsed.items())
-    return rows.withColumns(
-        {
-            "date_layout": F.coalesce(*patterns, F.lit(None).cast("string")),
-            "clean_date": F.coalesce(*parsed.values(), F.lit(None).cast("date")),
-        }
-    )
+    texts = stage(texts.withColumns({"source": F.col("_written.source"), **readings}), "readings")
+    texts = texts.dropna("all", subset=list(kinds))
+
+    vote = F.nvl2("month_first", "count", F.lit(0)) - F.nvl2("day_first", "count", F.lit(0))
+    habits = texts.groupBy("source").agg((F.sum(vote) > 0).alias("is_month_first"))
+    habitual = F.when(F.col("is_month_first"), F.col("month_first"))
+    reading = F.coalesce("evident", habitual, "day_first", "month_first").alias("reading")
+    read = texts.join(habits, "source").select("_written", reading).select("_written", "reading.*")
+    spread_by = [name for name in ("entry_id", "card_id", "record_no", "_written") if name in keyed.columns]
+    return salted_join(keyed, stage(read, "dates"), ["_written"], "left", row_key=spread_by).drop("_written")
+
+
+def with_dates(rows: DataFrame, settings: DateSettings) -> DataFrame:
+    """Append ``clean_date``. Rows that have one keep it if layouts would have to be inferred."""
+    if not settings.is_inferred:
+        require_columns(rows, ["race_date"], "the rows to date")
+        return rows.withColumn("clean_date", declared_date(F.col("race_date"), settings))
+    if "clean_date" in rows.columns:
+        return rows
+    return parse_undeclared_dates(rows, settings).drop("date_layout")
+
+
+def is_unreadable() -> Column:
+    """Whether a row's ``race_date`` is neither null nor blank, yet gave no ``clean_date``."""
+    return F.col("clean_date").isNull() & has_content(F.col("race_date"))

@@ -42,7 +42,7 @@ def fit_metrics(prediction: str = PREDICTION) -> list[Column]:
 
 
 def errors_by(scored: DataFrame, *groups: Column | str) -> DataFrame:
-    """``n_rows``, ``bias``, ``mae`` and ``rmse`` per group; also runs as a stream."""
+    """``n_rows``, ``bias``, ``mae`` and ``rmse`` per group."""
     error = residual()
     return scored.groupBy(*groups).agg(
         F.count(error).alias("n_rows"),
@@ -52,6 +52,20 @@ def errors_by(scored: DataFrame, *groups: Column | str) -> DataFrame:
     )
 
 
+def merge_errors(parts: DataFrame, *groups: str) -> DataFrame:
+    """:func:`errors_by` for all rows, from its results for parts of them."""
+
+    def mean(value: Column) -> Column:
+        return F.sum(F.col("n_rows") * value) / F.sum("n_rows")
+
+    return parts.groupBy(*groups).agg(
+        F.sum("n_rows").alias("n_rows"),
+        mean(F.col("bias")).alias("bias"),
+        mean(F.col("mae")).alias("mae"),
+        F.sqrt(mean(F.col("rmse") ** 2)).alias("rmse"),
+    )
+
+
 def distance_baseline(labelled: DataFrame) -> DataFrame:
     """``baseline_rmse``: the error of predicting every run by the mean time over its distance."""
     return (

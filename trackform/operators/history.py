@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackform.errors import require_columns
-from trackform.operators import form, legacy_form
-from trackform.operators.cleaning import clean_cards, cleaned_columns
+from trackform.operators import dates, form, legacy_form
+from trackform.operators.cleaning import CARD_COLUMNS, clean_cards, cleaned_columns
 from trackform.operators.preference import PREFERENCE, add_preferred_distance
 from trackform.operators.skew import prune_to_keys
 from trackform.operators.timeline import Timeline
@@ -18,6 +18,9 @@ from trackform.settings import ProcessSettings, Switch
 
 log = logging.getLogger(__name__)
 
+# A card has no entry_id, which sorts it after the results of its date.
+CAREER_WITH_CARDS = Timeline(DOG, ("clean_date", "entry_id", "card_id"))
+
 _DEFAULTS = ProcessSettings()
 # An input that is itself a processed history brings these columns, which are then out of date.
 _COMPUTED = (
@@ -31,16 +34,40 @@ _COMPUTED = (
 
 
 def _cleaning(results: DataFrame, settings: ProcessSettings) -> dict[str, Column]:
-    return cleaned_columns(results, settings.cleaned, legacy=settings.legacy_arithmetic)
+    """The cleaned columns that follow from a row alone, which an inferred date does not."""
+    columns = cleaned_columns(results, settings.cleaned, legacy=settings.legacy_arithmetic)
+    if settings.dates.is_inferred:
+        columns.pop("clean_date", None)
+    elif "clean_date" in columns and settings.dates.layouts:
+        columns["clean_date"] = dates.declared_date(F.col("race_date"), settings.dates)
+    return columns
+
+
+def cleaned_results(results: DataFrame, settings: ProcessSettings) -> DataFrame:
+    """All results with the cleaned columns that ``settings`` ask for."""
+    if settings.dates.is_inferred and "clean_date" in settings.cleaned:
+        results = dates.with_dates(results, settings.dates)
+    return results.drop(*_COMPUTED).withColumns(_cleaning(results, settings))
+
+
+def declared_runners(cards: DataFrame, settings: ProcessSettings) -> DataFrame:
+    """Cards with the cleaned columns that are known before a race is run."""
+    others = (name for name in CARD_COLUMNS if name != "clean_date")
+    return clean_cards(dates.with_dates(cards, settings.card_dates), others)
+
+
+def is_kept(cleaned: DataFrame, settings: ProcessSettings) -> Column:
+    """Whether a result counts as form: every one does, or only one with a time."""
+    if not settings.timed_only:
+        return F.lit(True)
+    require_columns(cleaned, ["clean_est_time"], "the cleaned results")
+    return F.col("clean_est_time").isNotNull()
 
 
 def kept_results(results: DataFrame, settings: ProcessSettings) -> DataFrame:
-    """The cleaned results that count as form: all of them, or only those with a time."""
-    cleaned = results.drop(*_COMPUTED).withColumns(_cleaning(results, settings))
-    if settings.timed_only:
-        require_columns(cleaned, ["clean_est_time"], "the cleaned results")
-        return cleaned.where(F.col("clean_est_time").isNotNull())
-    return cleaned
+    """The cleaned results that count as form."""
+    cleaned = cleaned_results(results, settings)
+    return cleaned.where(is_kept(cleaned, settings))
 
 
 def _without_empty_families(cleaned: DataFrame, settings: ProcessSettings) -> ProcessSettings:
@@ -51,7 +78,7 @@ def _without_empty_families(cleaned: DataFrame, settings: ProcessSettings) -> Pr
     return settings
 
 
-def _features(cleaned: DataFrame, settings: ProcessSettings) -> list:
+def features_of(cleaned: DataFrame, settings: ProcessSettings) -> list:
     """The features that ``settings`` ask for, having checked that their inputs are there."""
     kind = legacy_form if settings.legacy_arithmetic else form
     place, distance = "clean_position", "clean_distance"
@@ -89,7 +116,8 @@ def _features(cleaned: DataFrame, settings: ProcessSettings) -> list:
     return features
 
 
-def _in_standard_order(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
+def in_standard_order(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """The ``inputs`` columns first, then the usual form columns, then any others."""
     leading = [*inputs, *(name for name in FORM if name in rows.columns)]
     return rows.select(*map(column, dict.fromkeys([*leading, *rows.columns])))
 
@@ -108,7 +136,7 @@ def process_results(
     cleaned = kept_results(results, settings)
     if settings.skip_empty_features:
         settings = _without_empty_families(cleaned, settings)
-    features = _features(cleaned, settings)
+    features = features_of(cleaned, settings)
     career = Timeline(DOG, ("clean_date", *row_key))
     rows = cleaned
     if settings.preferred_distance:
@@ -125,7 +153,7 @@ def process_results(
         passengers=[name for name in results.columns if name not in (DOG, *row_key, *CLEANED)],
         sort=sort,
     )
-    return _in_standard_order(history, cleaned.columns)
+    return in_standard_order(history, cleaned.columns)
 
 
 def prepare_cards(
@@ -136,12 +164,12 @@ def prepare_cards(
     A card sees its dog's results up to and including its own date. Cards never count as history,
     so they do not affect each other. For legacy arithmetic see :func:`_prepare_legacy_cards`.
     """
-    declared = clean_cards(cards)
+    declared = declared_runners(cards, settings)
     if settings.legacy_arithmetic:
         return _prepare_legacy_cards(kept_results(results, settings), declared, settings)
 
-    history = kept_results(prune_to_keys(results, cards, DOG), settings)
-    features = _features(history, settings)
+    history = prune_to_keys(kept_results(results, settings), cards, DOG)
+    features = features_of(history, settings)
     rows = declared
     if settings.preferred_distance:
         rows = add_preferred_distance(declared, history, min_races=settings.min_races)
@@ -149,13 +177,12 @@ def prepare_cards(
     prepared = form.add_form(
         rows.unionByName(past.where(F.col(DOG).isNotNull()), allowMissingColumns=True),
         features,
-        # A card has no entry_id, which sorts it after the results of its date.
-        Timeline(DOG, ("clean_date", "entry_id", "card_id")),
+        CAREER_WITH_CARDS,
         counted=F.col("card_id").isNull(),
     )
     history_only = set(past.columns) - set(rows.columns)
     prepared = prepared.where(F.col("card_id").isNotNull()).drop(*history_only)
-    return _in_standard_order(prepared, declared.columns)
+    return in_standard_order(prepared, declared.columns)
 
 
 def _prepare_legacy_cards(
@@ -163,9 +190,12 @@ def _prepare_legacy_cards(
 ) -> DataFrame:
     """Append cards to the history as lost, ungraded races; return every row on a card's date.
 
-    ``source`` and ``row_id`` tell the cards from the results of the same dates.
+    ``source`` and ``row_id`` tell the cards from the results of the same dates. Legacy cards take
+    their means over everything before them, whatever lookbacks the history was processed with.
     """
-    features = _features(history, settings)
+    families = ("win_rate", "average_position", "weight", "distance")
+    unlimited = {family: Switch(getattr(settings, family).enabled) for family in families}
+    features = features_of(history, replace(settings, **unlimited))
     shared = [name for name in (DOG, "track", *CLEANED) if name in history.columns]
     rows = declared.withColumn("race_grade", F.lit(None).cast("string")).unionByName(
         history.select("entry_id", *shared), allowMissingColumns=True
@@ -173,13 +203,11 @@ def _prepare_legacy_cards(
     inputs = rows.columns
     if settings.preferred_distance:
         rows = add_preferred_distance(rows, history, min_races=settings.min_races, legacy=True)
-    prepared = legacy_form.add_form(
-        rows, features, Timeline(DOG, ("clean_date", "entry_id", "card_id"))
-    )
+    prepared = legacy_form.add_form(rows, features, CAREER_WITH_CARDS)
     # Four-digit years allow fewer than four million dates, so this broadcast is bounded.
     card_dates = F.broadcast(declared.select(F.col("clean_date").alias("_card_date")).distinct())
     kept = prepared.join(card_dates, F.col("clean_date").eqNullSafe(F.col("_card_date")), "semi")
-    return _in_standard_order(kept, inputs).select(
+    return in_standard_order(kept, inputs).select(
         F.when(F.col("card_id").isNull(), "result").otherwise("card").alias("source"),
         F.coalesce("card_id", "entry_id").alias("row_id"),
         "*",

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackform.errors import InputError
-from trackform.operators.cleaning import clean
 from trackform.operators.form import CAREER
-from trackform.operators.history import process_results
+from trackform.operators.history import cleaned_results, process_results
 from trackform.operators.skew import salted_join, sort_position
 from trackform.schemas import DOG, RESULT_FIELDS, RESULTS
 from trackform.settings import ProcessSettings
@@ -41,11 +40,15 @@ def winning_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
 def require_per_dog_form(settings: ProcessSettings) -> None:
     """Form can be redone dog by dog only if dogs are independent and every row is stored."""
-    if settings.legacy_arithmetic or settings.timed_only or settings.skip_empty_features:
-        raise InputError(
-            "legacy_arithmetic, remove_invalid_positions and skip_empty_features "
-            "need a full run of the processing job"
-        )
+    whole_table = {
+        "legacy_arithmetic": settings.legacy_arithmetic,
+        "remove_invalid_positions": settings.timed_only,
+        "skip_empty_features": settings.skip_empty_features,
+        "date_layouts: infer": settings.dates.is_inferred,
+        "strict": settings.strict,
+    }
+    if chosen := [name for name, is_on in whole_table.items() if is_on]:
+        raise InputError(f"Only a full run of the processing job offers {', '.join(chosen)}")
 
 
 def stale_results(history: DataFrame, winners: DataFrame) -> DataFrame:
@@ -65,7 +68,7 @@ def form_after_arrivals(
     the cleaned columns already stored and without their raw text.
     """
     position = sort_position(CAREER.order)
-    arrived = clean(arrivals.select(*RESULTS), settings.cleaned)
+    arrived = cleaned_results(arrivals.select(*RESULTS), settings)
     earliest = arrived.groupBy(DOG).agg(F.min(position).alias("_from"))
     careers = salted_join(history, earliest, [DOG], "inner", row_key=["entry_id"])
 

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import yaml
 from pyspark.sql import DataFrame, SparkSession
@@ -15,16 +16,26 @@ from trackform.operators import dataset
 from trackform.plans.outcome import Outcome, conclude
 from trackform.settings import LabelSettings, TrainSettings
 from trackform.sources import storage
-from trackform.sources.tables import locate_table, read_table, write_table, write_tables
+from trackform.sources.tables import (
+    locate_table,
+    read_aligned,
+    read_table,
+    write_table,
+    write_tables,
+)
 
 log = logging.getLogger(__name__)
 
+_KEY = {"entry_id": "bigint"}
+_IDENTITY = ("entry_id", "unique_id", "race_id")
+
 
 @dataclass(frozen=True)
 class DatasetFolder:
     """The tables ``features``, ``target`` and ``identifiers`` in a folder, in either format.
 
     ``prefix`` is for folders that hold several data sets, as in ``archive_features.parquet``.
+    Tables without ``entry_id`` are paired by position, and must be equally long.
     """
 
     spark: SparkSession
@@ -34,14 +45,22 @@ class DatasetFolder:
     def path(self, *names: str) -> str:
         return locate_table(self.spark, self.folder, *(self.prefix + name for name in names))
 
+    def _beside_features(self, *names: str) -> list[DataFrame]:
+        tables = [(self.path("features"), _KEY), (self.path(*names), schemas.TARGETS)]
+        return read_aligned(self.spark, tables)
+
+    @cached_property
+    def _features_and_targets(self) -> list[DataFrame]:
+        return self._beside_features("target", "targets")
+
     def features(self) -> DataFrame:
-        return read_table(self.spark, self.path("features"), {"entry_id": "bigint"})
+        return self._features_and_targets[0]
 
     def targets(self) -> DataFrame:
-        return read_table(self.spark, self.path("target", "targets"), schemas.TARGETS)
+        return self._features_and_targets[1]
 
     def identifiers(self) -> DataFrame:
-        return read_table(self.spark, self.path("identifiers"), schemas.TARGETS)
+        return self._beside_features("identifiers")[1]
 
     def labelled(
         self, names: Sequence[str] = schemas.FEATURES, label: LabelSettings = LabelSettings()
@@ -60,27 +79,58 @@ def export_dataset(
     """Split a processed history into ``features``, ``target`` and ``identifiers``.
 
     The settings name the approved features and, unless ``target`` does, the target column. Features
-    that are absent or not numeric are left out with a warning, and the rest are listed in
-    ``kept_features.yaml``. Every table holds every ``entry_id``.
+    that are absent or not numeric are left out with a warning, the latter with their first five
+    values, and the rest are listed in ``kept_features.yaml``. Every table holds every ``entry_id``.
     """
     target = target or settings.label.column
-    rows = read_table(spark, history, schemas.HISTORY)
+    rows = read_table(spark, history, schemas.HISTORY, numbered=True)
     require_columns(rows, [target, "clean_position", schemas.DOG, *RACE_PIECES], "the history")
     statuses = dataset.feature_statuses(rows, settings.features)
     kept = [name for name, status in statuses.items() if status == dataset.KEPT]
     left_out = {name: status for name, status in statuses.items() if name not in kept}
+    examples = {}
     if left_out:
-        log.warning("Approved features left out of the export: %s", left_out)
+        screened = dataset.screen_features(rows, left_out).select("feature", "examples")
+        examples = dict(sorted(screened.dropna().collect()))
+        log.warning("Approved features left out of the export: %s; values: %s", left_out, examples)
 
-    identity = ["entry_id", "unique_id", "race_id"]
-    outcome = list(dict.fromkeys([*identity, "clean_position", target]))
+    outcome = list(dict.fromkeys([*_IDENTITY, "clean_position", target]))
     exported = rows.withColumns(identifiers()).select(
         *outcome, *(F.col(name).cast("double") for name in kept if name not in outcome)
     )
-    parts = {"features": ["entry_id", *kept], "target": outcome, "identifiers": identity}
+    parts = {"features": ["entry_id", *kept], "target": outcome, "identifiers": list(_IDENTITY)}
     write_tables({name: exported.select(part) for name, part in parts.items()}, output, file_format)
     storage.write_text(spark, f"{output}/kept_features.yaml", yaml.safe_dump(kept))
-    return conclude("export", output, exported, features=kept, left_out=left_out)
+    return conclude("export", output, exported, features=kept, left_out=left_out, examples=examples)
+
+
+def import_dataset(
+    spark: SparkSession, features: str, targets: str, identifier_table: str, output: str
+) -> Outcome:
+    """Take over a data set whose three tables have no key, pairing their records by position.
+
+    A table may be several files, which count in name order. Unequal lengths fail before anything is
+    written. ``features``, ``target`` and ``identifiers`` get the position, from 1, as ``entry_id``.
+    """
+    sources = [(features, {}), (targets, schemas.TARGETS), (identifier_table, schemas.TARGETS)]
+    inputs, outcomes, runners = (
+        rows.select((F.col("_position") + 1).alias("entry_id"), "*").drop("_position")
+        for rows in map(_without_key, read_aligned(spark, sources, "_position"))
+    )
+    require_columns(runners, _IDENTITY, identifier_table)
+    inputs = dataset.select_features(inputs, inputs.columns[1:]).replace(float("nan"), None)
+    tables = {"identifiers": runners, "target": outcomes, "features": inputs}
+    paired, *others = write_tables(tables, output)
+    n_rows = paired.count()
+    for rows in others:
+        paired = paired.join(rows.drop(*paired.columns[1:]), "entry_id")
+    return conclude("import", output, paired, rows=n_rows)
+
+
+def _without_key(rows: DataFrame) -> DataFrame:
+    if "entry_id" in rows.columns:
+        raise InputError("A table that has an entry_id needs no import; use it as it is")
+    return rows
 
 
 def check_dataset(

@@ -1,9 +1,13 @@
 """Judging saved models on labelled runners."""
 
+from collections.abc import Iterator, Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackform.models.explanations import Explanation
+from trackform.models.model import MAX_NODES, TreeModel
 from trackform.models.scoring import prediction, score
 from trackform.models.store import ModelStore, load_model, model_importance
 from trackform.operators import evaluation
@@ -11,9 +15,13 @@ from trackform.operators.dataset import LABEL
 from trackform.operators.history import process_results
 from trackform.plans.datasets import DatasetFolder
 from trackform.plans.outcome import Outcome, conclude
+from trackform.plans.process import read_history
 from trackform.session import concurrently
 from trackform.settings import ProcessSettings, TrainSettings
-from trackform.sources.tables import read_results, write_table
+from trackform.sources.storage import stage
+from trackform.sources.tables import write_table
+
+_MAX_MODELS_AT_ONCE = 32
 
 
 def evaluate_model(
@@ -52,36 +60,55 @@ def evaluate_model(
     return conclude("evaluate", output, metrics, **metrics.first().asDict())
 
 
-def compare_models(
-    data: DatasetFolder, models: str, output: str, settings: TrainSettings = TrainSettings()
-) -> Outcome:
-    """Rank all saved models by their error on the same runners, beside a per-distance baseline.
+def _model_groups(store: ModelStore, max_nodes: int) -> Iterator[dict[int, TreeModel]]:
+    """All saved models by id, loaded a group at a time. Only a lone model exceeds ``max_nodes``."""
+    group: dict[int, TreeModel] = {}
+    for entry in store.entries():
+        model = store.load(entry)
+        n_nodes = sum(len(each.nodes) for each in (model, *group.values()))
+        if group and (n_nodes > max_nodes or len(group) == _MAX_MODELS_AT_ONCE):
+            yield group
+            group = {}
+        group[entry.model_id] = model
+    yield group
 
-    One pass over the runners scores all models. Writes ``model_ranking``.
-    """
-    store = ModelStore(data.spark, models)
-    loaded = {entry.model_id: store.load(entry) for entry in store.entries()}
-    needed = {"clean_distance", *(name for model in loaded.values() for name in model.features)}
-    labelled = data.labelled(sorted(needed), settings.label)
 
-    times = {f"time_{place}": prediction(model) for place, model in enumerate(loaded.values())}
+def _metrics_of(labelled: DataFrame, models: Mapping[int, TreeModel]) -> DataFrame:
+    """A stored row of metrics for each of ``models``, from one pass over the runners."""
+    times = {f"time_{place}": prediction(model) for place, model in enumerate(models.values())}
     lines = (
         F.struct(
             F.lit(model_id).cast("bigint").alias("model_id"),
             F.lit(model.name).alias("model_name"),
             *evaluation.fit_metrics(column),
         )
-        for column, (model_id, model) in zip(times, loaded.items(), strict=True)
+        for column, (model_id, model) in zip(times, models.items(), strict=True)
     )
+    metrics = labelled.withColumns(times).agg(F.array(*lines).alias("lines"))
+    return stage(metrics.select(F.inline("lines")), "metrics")
+
+
+def compare_models(
+    data: DatasetFolder,
+    models: str,
+    output: str,
+    settings: TrainSettings = TrainSettings(),
+    *,
+    max_nodes: int = MAX_NODES,
+) -> Outcome:
+    """Rank all saved models by their error on the same runners, beside a per-distance baseline.
+
+    Writes ``model_ranking``. Models are scored in groups no larger than the largest single model may
+    be, so a store of any size can be compared.
+    """
+    store = ModelStore(data.spark, models)
+    needed = sorted({"clean_distance", *store.features()})
+    labelled = stage(data.labelled(needed, settings.label).drop("race_id"), "labelled")
+    metrics = (_metrics_of(labelled, group) for group in _model_groups(store, max_nodes))
     # The window holds one row per model.
     rank = F.when(F.col("mse").isNotNull(), F.rank().over(Window.orderBy("mse")))
-    ranking = (
-        labelled.withColumns(times)
-        .agg(F.array(*lines).alias("lines"))
-        .select(F.inline("lines"))
-        .withColumns(
-            {"baseline_rmse": evaluation.distance_baseline(labelled).scalar(), "model_rank": rank}
-        )
+    ranking = reduce(DataFrame.union, metrics).withColumns(
+        {"baseline_rmse": evaluation.distance_baseline(labelled).scalar(), "model_rank": rank}
     )
     ranking = write_table(ranking, output, "model_ranking")
     best = [row.model_name for row in ranking.where("model_rank = 1").collect()]
@@ -98,7 +125,7 @@ def backtest_model(
 ) -> Outcome:
     """Replay the newest (or named) model over raw results; write its error per track and year."""
     model = load_model(spark, models, model_name)
-    raw = read_results(spark, results, settings.encoding, settings.columns)
+    raw = read_history(spark, results, settings)
     timed = (
         process_results(raw, settings)
         .dropna(subset=["track", "clean_date", "clean_est_time"])

@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trackform.errors import InputError, require_columns
 from trackform.operators import audits
 from trackform.plans.outcome import Outcome, conclude
 from trackform.sources import deliveries
+from trackform.sources.storage import stage
 from trackform.sources.tables import read_cards, read_results, write_tables
 
 RAW_TABLES = {"results": "raw_results", "card": "raw_cards"}
@@ -32,18 +33,15 @@ def ingest_files(
         raise InputError(f"Unknown kind of file {kind!r}; use {' or '.join(RAW_TABLES)}")
     name = RAW_TABLES[kind]
     files = deliveries.read_deliveries(spark, source, kind)
-    records = deliveries.split_records(files, kind, encoding, columns)
-    accepted, quarantined = write_tables(
+    records, counts = deliveries.split_records(files, kind, encoding, columns), Observation()
+    n_accepted = F.count_if(F.col("reason").isNull()).alias("accepted_records")
+    observed = records.observe(counts, n_accepted, F.count("reason").alias("quarantined_records"))
+    records = stage(observed, "records")
+    accepted, _ = write_tables(
         {name: deliveries.accepted(records), f"{name}_quarantine": deliveries.quarantined(records)},
         output,
     )
-    return conclude(
-        f"ingest_{kind}",
-        output,
-        accepted,
-        accepted_records=accepted.count(),
-        quarantined_records=quarantined.count(),
-    )
+    return conclude(f"ingest_{kind}", output, accepted, **counts.get)
 
 
 def validate_rows(
@@ -59,7 +57,7 @@ def validate_rows(
     Writes the list of ``problems``, the rejected rows with their problems, and the sound rows
     unchanged. A ``strict`` run then fails if there was any problem.
     """
-    raw_results = read_results(spark, results, encoding)
+    raw_results = read_results(spark, results, encoding, numbered=True)
     raw_cards = read_cards(spark, cards, encoding)
     require_columns(raw_results, ["race_date", "trap", "prize"], "the results")
 

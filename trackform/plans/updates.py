@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackform.errors import require_columns
+from trackform.errors import InputError, require_columns
 from trackform.operators.history import process_results
 from trackform.operators.updates import require_per_dog_form, stale_results, winning_updates
 from trackform.plans.outcome import Outcome, conclude
 from trackform.schemas import RESULTS
 from trackform.settings import ProcessSettings
 from trackform.sources.keyed_table import KeyedTable
-from trackform.sources.storage import stage
+from trackform.sources.storage import exists, stage
 from trackform.sources.tables import read_results
 
 
@@ -61,6 +61,8 @@ def refresh_history(
     """
     require_per_dog_form(settings)
     table = KeyedTable(spark, f"{output}/history", "entry_id")
+    if exists(spark, f"{table.path}.progress"):
+        raise InputError(f"{table.path} is kept by a stream, which must stay its only writer")
     if not table.exists():
         raw = _read_whole_results(spark, results, settings=settings)
         table.replace(process_results(raw, settings))

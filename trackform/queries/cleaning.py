@@ -68,6 +68,13 @@ def guess_date_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_undeclared_dates(inputs.results(spark, data_dir).select("entry_id", "race_date"))
 
 
+def guess_sheet_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each partner result's date, with day and month in the order that its own sheet uses."""
+    rows = spark.read.parquet(inputs.partner_results_path(data_dir))
+    rows = rows.select("entry_id", "sheet_id", "race_date")
+    return parse_undeclared_dates(rows, inputs.SHEET_DATES)
+
+
 def audit_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results whose place is outside 1 to 6 and counts as last; reports how many."""
     replaced = audits.replaced_places(inputs.results(spark, data_dir))

@@ -7,15 +7,16 @@ from trackform.operators.cleaning import CARD_COLUMNS
 from trackform.operators.history import prepare_cards, process_results
 from trackform.plans import process
 from trackform.queries import inputs
-from trackform.schemas import DOG, FORM
+from trackform.schemas import DOG, FORM, RECORD_KEY
 from trackform.settings import ProcessSettings, Switch
 from trackform.sources.storage import scratch_folder
+from trackform.sources.tables import table_path
 
 RECENT_RACES = 5
 DISTANCE = "clean_distance"
 
 _RECENT = Switch(lookback=RECENT_RACES)
-_PREPARED_CARD = ("card_id", DOG, "track", *CARD_COLUMNS, *FORM)
+_PREPARED_CARD = (DOG, "track", *CARD_COLUMNS, *FORM)
 
 
 def _form(spark: SparkSession, data_dir: str, *features: form.Feature) -> DataFrame:
@@ -34,7 +35,7 @@ def _prepare(spark: SparkSession, data_dir: str, settings: ProcessSettings) -> D
     results, cards = inputs.results_path(data_dir), inputs.cards_path(data_dir)
     output = scratch_folder(spark, "cards")
     prepared = process.prepare_race_cards(spark, results, cards, output, settings).table
-    return prepared.select(*_PREPARED_CARD)
+    return prepared.select("card_id", *_PREPARED_CARD)
 
 
 def process_races(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +55,22 @@ def process_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.select("file_id", "record_no", *inputs.PROCESSED)
 
 
+def process_partner_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One processed history of all partners' sheets, each read by the date layouts that it uses."""
+    source, output = inputs.partner_results_path(data_dir), scratch_folder(spark, "process")
+    history = process.process_races(spark, source, output, ProcessSettings(dates=inputs.SHEET_DATES))
+    return history.table.select("entry_id", "sheet_id", *inputs.PROCESSED)
+
+
+def prepare_card_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runners of every faultless card file, with form from the delivered result files."""
+    source, output = inputs.deliveries_path(data_dir), scratch_folder(spark, "cards")
+    process.process_files(spark, source, output)
+    history = table_path(output, process.HISTORY, "csv")
+    prepared = process.prepare_card_files(spark, history, source, output).table
+    return prepared.select(*RECORD_KEY, *_PREPARED_CARD)
+
+
 def future_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every declared runner with the form that its dog's results give it."""
     return _prepare(spark, data_dir, ProcessSettings())

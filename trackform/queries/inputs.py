@@ -5,10 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from trackform.operators.cleaning import CLEANERS, clean
 from trackform.plans.datasets import DatasetFolder
 from trackform.schemas import CLEANED, DOG, FORM
+from trackform.settings import INFER, DateSettings
 from trackform.sources.tables import table_path
 
 # What a processed row holds besides its key and its raw text.
 PROCESSED = (DOG, "track", *CLEANED, *FORM)
+# No partner's sheet says how it writes dates.
+SHEET_DATES = DateSettings(INFER, source="sheet_id")
 
 
 def results_path(data_dir: str) -> str:
@@ -19,6 +22,10 @@ def cards_path(data_dir: str) -> str:
     return table_path(data_dir, "race_cards")
 
 
+def partner_results_path(data_dir: str) -> str:
+    return table_path(data_dir, "partner_results")
+
+
 def updates_path(data_dir: str) -> str:
     return table_path(data_dir, "result_updates")
 

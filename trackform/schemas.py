@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DOG = "greyhound"
+FILE = "file_name"
+RECORD_KEY = ("file_id", "record_no")
 
 RESULT_FIELDS = (
     "race_date",
@@ -69,7 +71,7 @@ FORM = {
     "avg_weight": "double",
     "weight_dev_from_avg": "double",
 }
-HISTORY = {**RESULTS, **CLEANED, **FORM}
+HISTORY = {**RESULTS, **dict.fromkeys(RECORD_KEY, "bigint"), **CLEANED, **FORM}
 
 # The approved model inputs, in the order in which models take them.
 FEATURES = (

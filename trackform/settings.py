@@ -33,6 +33,7 @@ _HYPERPARAMETERS = {
 WHOLE_TREE_SETTINGS = ("n_trees", "max_depth", "min_leaf_rows")
 
 BY_ROW, BY_RACE, BY_DATE = "random", "random_races", "chronological"
+INFER = "infer"
 
 
 def _read_yaml(path: str | None) -> Mapping[str, Any]:
@@ -67,6 +68,35 @@ class Switch:
         return cls(section.get("enabled", True), section.get("lookback") or None)
 
 
+@dataclass(frozen=True)
+class DateSettings:
+    """How dates are read: by the standard layouts, by listed ones in order, or by ``"infer"``.
+
+    Inference settles the order of day and month for each value of the column ``source``. A two-digit
+    year lies in the hundred years from ``first_year``.
+    """
+
+    layouts: tuple[str, ...] | str = ()
+    source: str | None = None
+    first_year: int = 1970
+
+    def __post_init__(self) -> None:
+        if isinstance(self.layouts, str) and not self.is_inferred:
+            raise InputError(f"Date layouts are a list or {INFER}, not {self.layouts!r}")
+
+    @property
+    def is_inferred(self) -> bool:
+        return self.layouts == INFER
+
+    @classmethod
+    def parse(cls, content: Mapping[str, Any], prefix: str = "") -> Self:
+        layouts = content.get(f"{prefix}date_layouts") or ()
+        return cls(
+            layouts if isinstance(layouts, str) else tuple(layouts),
+            **_given(content, source=f"{prefix}date_source", first_year="first_year"),
+        )
+
+
 @dataclass(frozen=True)
 class ProcessSettings:
     """How raw results become a processed history; ``conf/processing.yaml`` explains each one."""
@@ -85,6 +115,9 @@ class ProcessSettings:
     timed_only: bool = False
     skip_empty_features: bool = False
     legacy_arithmetic: bool = False
+    strict: bool = False
+    dates: DateSettings = DateSettings()
+    card_dates: DateSettings = DateSettings()
     encoding: str = "latin-1"
     card_encoding: str = "latin-1"
     columns: Mapping[str, str] = field(default_factory=dict)
@@ -109,6 +142,8 @@ class ProcessSettings:
         )
         return cls(
             cleaned=tuple(name for name in CLEANED if switches.get(name, True)),
+            dates=DateSettings.parse(content),
+            card_dates=DateSettings.parse(content, "card_"),
             columns={
                 _COLUMN_ROLES.get(role, role): name
                 for role, name in (content.get("columns") or {}).items()
@@ -128,6 +163,7 @@ class ProcessSettings:
                 timed_only="remove_invalid_positions",
                 skip_empty_features="skip_empty_features",
                 legacy_arithmetic="legacy_arithmetic",
+                strict="strict",
                 encoding="encoding",
                 card_encoding="card_encoding",
             ),
@@ -148,6 +184,7 @@ class TreeSettings:
     row_share: float = 1.0
     feature_share: float = 1.0
     min_leaf_rows: int = 1
+    max_bins: int = 256
     seed: int = 42
 
 
@@ -209,6 +246,7 @@ class TrainSettings:
     label: LabelSettings = LabelSettings()
     space: SearchSpace = SearchSpace()
     n_candidates: int = 100
+    max_bins: int = TreeSettings.max_bins
     parallel_fits: int = 4
     fold_strategy: str = BY_RACE
     n_folds: int = 5
@@ -237,7 +275,12 @@ class TrainSettings:
             features=tuple(content.get("features", FEATURES) or ()),
             label=LabelSettings.parse(content.get("target") or {}),
             space=SearchSpace.parse(content.get("hyperparameters") or {}),
-            **_given(content.get("search"), n_candidates="n_iter", parallel_fits="n_jobs"),
+            **_given(
+                content.get("search"),
+                n_candidates="n_iter",
+                parallel_fits="n_jobs",
+                max_bins="max_bins",
+            ),
             **_given(
                 content.get("training"),
                 fold_strategy="cv_strategy",

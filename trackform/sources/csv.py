@@ -46,8 +46,16 @@ _CHARSETS = {
 # Fields with line breaks keep Spark from splitting a file. Turn it off for huge files with none.
 LINE_BREAKS_SETTING = "spark.trackform.csvLineBreaks"
 
+# What lies between the quotes of a field. Possessive repeats keep matching linear.
+QUOTED_TEXT = '[^"]*+(?:""[^"]*+)*+'
+# Text may follow a closing quote only on the line where it opened. Otherwise that quote was really
+# the start of a later record's field, and the records in between have been swallowed.
+_WHOLE_FIELD = (
+    rf'(?>"{QUOTED_TEXT}"(?=,|\z)|"[^"\n]*+(?:""[^"\n]*+)*+"[^,\n]*+|(?!")[^,\n]*+)'
+)
+
 _OWN_MARKER = "_TRACKFORM"
-_DIALECT = {
+WRITER_OPTIONS = {
     "header": True,
     "escape": '"',
     # Left unset, this defaults to NUL, and the reader drops that character from quoted fields.
@@ -58,7 +66,7 @@ _DIALECT = {
 }
 # Spark reads a bare empty field as null whatever nullValue is. Setting that to a text that is
 # never data, Unicode noncharacters, keeps a quoted empty field apart from null.
-_READER = {**_DIALECT, "multiLine": True, "nullValue": "\ufdd0null\ufdd0"}
+_READER = {**WRITER_OPTIONS, "multiLine": True, "nullValue": "\ufdd0null\ufdd0"}
 
 
 def charset(encoding: str) -> str:
@@ -81,6 +89,46 @@ def as_type(value: Column, data_type: str) -> Column:
     return value.cast(data_type)
 
 
+def require_whole_records(spark: SparkSession, path: str, width: int, encoding: str) -> None:
+    """Fail, naming the file, on an unclosed quote, more than ``width`` fields or undecodable bytes.
+
+    Spark's reader would merge, shift or garble such records without a word. One more scan has it
+    hand over the text of every record, by asking for a schema that no record fits.
+    """
+    records = spark.read.options(**_READER).csv(
+        path,
+        "never boolean, _corrupt_record string",
+        encoding=charset(encoding),
+        header=False,
+        columnNameOfCorruptRecord="_corrupt_record",
+        multiLine=spark.conf.get(LINE_BREAKS_SETTING, "true"),
+    )
+    text = F.btrim(F.coalesce("_corrupt_record", F.col("never").cast("string")), F.lit("\ufeff\r\n"))
+    problem = F.when(
+        ~text.rlike(rf"\A{_WHOLE_FIELD}(?:,{_WHOLE_FIELD}){{0,{max(width - 1, 0)}}}+\z"),
+        F.when(text.rlike(rf"\A(?:{_WHOLE_FIELD},){{{width}}}"), "surplus fields").otherwise(
+            "an unclosed quote"
+        ),
+    )
+    undecodable = f"bytes that are not {encoding}"
+    if charset(encoding) == "UTF-8":
+        lines = spark.read.text(path).where(~F.is_valid_utf8("value"))
+        _refuse(lines, F.make_valid_utf8("value"), F.lit(undecodable))
+    else:
+        problem = problem.when(text.contains("\ufffd"), undecodable)
+    _refuse(records.where(problem.isNotNull()), text, problem)
+
+
+def _refuse(broken: DataFrame, text: Column, problem: Column) -> None:
+    described = F.struct("_metadata.file_path", problem, F.substring(text, 1, 100))
+    count, first = broken.agg(F.count("*"), F.min(described)).first()
+    if count:
+        raise InputError(
+            "{} has a record with {}: {!r}. ".format(*first)
+            + f"Broken records: {count}. The ingest job loads files and sets such records aside."
+        )
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -115,9 +163,9 @@ def read_csv(
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write a folder of UTF-8 files in place of any earlier one, and return what it holds."""
     spark = rows.sparkSession
-    storage.set_aside(spark, path)
-    rows.write.options(**_DIALECT).csv(path)
-    storage.write_text(spark, f"{path}/{_OWN_MARKER}", "")
+    with storage.replacing(spark, path) as draft:
+        rows.write.options(**WRITER_OPTIONS).csv(draft)
+        storage.write_text(spark, f"{draft}/{_OWN_MARKER}", "")
     return spark.read.options(**_READER).csv(storage.escape_glob(path), schema=rows.schema)
 
 

@@ -11,17 +11,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackform import schemas
+from trackform.operators.ordering import number_rows
 from trackform.sources import storage
-from trackform.sources.csv import charset, null_if_missing
+from trackform.sources.csv import QUOTED_TEXT, charset, null_if_missing
 
 FIELDS = {"results": schemas.RESULT_FIELDS, "card": schemas.CARD_FIELDS}
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
-# A quote counts only at the start of a field. Possessive repeats keep matching linear.
-_QUOTED_TEXT = '[^"]*+(?:""[^"]*+)*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
+# A quote counts only at the start of a field.
+_FIELD = rf'(?:"{QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-_ENDS_INSIDE_QUOTES = rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
+_ENDS_INSIDE_QUOTES = rf'\A(?:{_FIELD},)*+"{QUOTED_TEXT}\z'
 
 
 def is_delivery_table(spark: SparkSession, path: str) -> bool:
@@ -30,10 +30,17 @@ def is_delivery_table(spark: SparkSession, path: str) -> bool:
     return path.rstrip("/").endswith(".parquet") or any(storage.find(spark, path, "*.parquet"))
 
 
-def as_deliveries(binary_files: DataFrame, kind: Column) -> DataFrame:
-    """Rows of Spark's ``binaryFile`` source as deliveries. A path always gets the same id."""
+def relative_path(spark: SparkSession, folder: str) -> Column:
+    """The ``path`` of a file below ``folder``, which stays the same wherever that is moved."""
+    start = F.lit(storage.qualified(spark, folder) + "/")
+    below = F.substr("path", F.length(start) + 1)
+    return F.when(F.col("path").startswith(start), below).otherwise(F.col("path"))
+
+
+def as_deliveries(binary_files: DataFrame, file_id: Column, kind: Column) -> DataFrame:
+    """Rows of Spark's ``binaryFile`` source as deliveries."""
     return binary_files.select(
-        F.xxhash64("path").alias("file_id"),
+        file_id.alias("file_id"),
         kind.alias("kind"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("content").alias("file_bytes"),
@@ -41,18 +48,32 @@ def as_deliveries(binary_files: DataFrame, kind: Column) -> DataFrame:
 
 
 def read_deliveries(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """The files of one kind, from a table of deliveries or a folder that holds only that kind."""
+    """The files of one kind, from a table of deliveries or a folder that holds only that kind.
+
+    A folder's files are numbered from 1 in the order of their paths within it.
+    """
     if is_delivery_table(spark, path):
         return spark.read.parquet(path).where(F.col("kind") == kind)
     files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
-    return as_deliveries(files, F.lit(kind))
+    numbers = storage.stage(number_rows(files.select("path"), ["path"], "file_id"), "file-ids")
+    return as_deliveries(files.join(numbers, "path"), F.col("file_id"), F.lit(kind))
+
+
+def _decode(content: Column, encoding: str) -> tuple[Column, Column]:
+    """A file's text, with U+FFFD for bytes that the encoding lacks, and whether it has any such."""
+    as_utf8 = content.cast("string")
+    if charset(encoding) == "UTF-8":
+        return F.make_valid_utf8(as_utf8), ~F.is_valid_utf8(as_utf8)
+    if charset(encoding) == "US-ASCII":
+        return F.regexp_replace(F.decode(content, "ISO-8859-1"), r"\P{ASCII}", "\ufffd"), F.lit(True)
+    return F.decode(content, charset(encoding)), F.lit(False)
 
 
 def _fields(record: Column) -> Column:
     """A record's fields without their quoting. Most records have none and need no pattern."""
 
     def unquote(field: Column) -> Column:
-        inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"', "$1")
+        inner = F.regexp_replace(field, rf'\A"({QUOTED_TEXT})"', "$1")
         plain = F.replace(inner, F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"'), plain).otherwise(field)
 
@@ -71,21 +92,22 @@ def split_records(
 
     Fields are found by header name (``columns`` maps ours to the files'), stay untrimmed text and
     are null when absent or a missing-value token. A broken record has a ``reason`` and its
-    ``raw_record``; see :func:`accepted` and :func:`quarantined`.
+    ``raw_record``; see :func:`accepted` and :func:`quarantined`. Undecodable bytes break their
+    record, and in a header every record.
     """
     names = FIELDS[kind]
     headings = {"race_date": "date", **(columns or {})}
-    text = F.ltrim(F.decode("file_bytes", charset(encoding)), F.lit("\ufeff"))
+    text, is_patched = _decode(F.col("file_bytes"), encoding)
+    all_lines = F.regexp_extract_all(F.ltrim(text, F.lit("\ufeff")), F.lit(_RECORD), 0)
     lines, fields, record = F.col("lines"), F.col("fields"), F.col("record")
 
     records = (
-        files.select(
-            "file_id", "file_name", F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("lines")
-        )
+        files.select("file_id", "file_name", is_patched.alias("is_patched"), all_lines.alias("lines"))
         .withColumn("header", _fields(F.get(lines, 0)))
         .withColumns(
             {
                 "width": F.size("header"),
+                "is_header_garbled": F.get(lines, 0).contains("\ufffd"),
                 "slots": F.array(
                     *(F.array_position("header", headings.get(name, name)) - 1 for name in names)
                 ).cast("array<int>"),
@@ -94,6 +116,8 @@ def split_records(
         .select(
             "file_id",
             "file_name",
+            "is_patched",
+            "is_header_garbled",
             "width",
             "slots",
             # The outer form stops Spark from adding a filter that would split every file twice.
@@ -104,7 +128,9 @@ def split_records(
     )
     is_cut_off = record.contains('"') & record.rlike(_ENDS_INSIDE_QUOTES)
     is_too_wide = F.size(fields) > F.col("width")
+    is_garbled = F.col("is_patched") & (F.col("is_header_garbled") | record.contains("\ufffd"))
     reason = F.when(is_cut_off, "unclosed_quote").when(is_too_wide, "surplus_fields")
+    reason = reason.when(is_garbled, "undecodable_bytes")
     return records.select(
         "file_id",
         "file_name",

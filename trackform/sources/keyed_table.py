@@ -2,17 +2,19 @@
 
 Each write goes to a new numbered folder and counts once its marker file exists, so a job that
 stops midway leaves the previous table. An upsert writes only the changed rows; readers lay them
-over the last snapshot. A table has one writer at a time, and old folders are never removed.
+over the older ones. A table has one writer at a time, and old folders are never removed.
 """
 
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackform.errors import InputError
 from trackform.sources import storage
+from trackform.sources.clustering import DAY, HASH, Clustering
 
 _KEY_FILE = "_KEY"
 _MARKER = "_COMMITTED"
@@ -20,8 +22,10 @@ _VERSION = "_version"
 
 
 class _Version(NamedTuple):
+    """A folder that holds the outcome of the writes from number ``since`` to ``number``."""
+
     number: int
-    kind: str
+    since: int
     tag: str
     path: str
 
@@ -30,84 +34,121 @@ class _Version(NamedTuple):
 class KeyedTable:
     """The table at ``path``, with one row per ``key``.
 
-    Every ``snapshot_every`` writes the table is stored whole, which bounds the work of reading.
+    It never lies in more than ``max_folders`` folders, which bounds the work of reading. With a
+    ``clustering`` it can be searched by :meth:`lookup`.
     """
 
     spark: SparkSession
     path: str
     key: str
-    snapshot_every: int = 16
+    clustering: Clustering | None = None
+    max_folders: int = 16
+    ignored_tag: str | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "KeyedTable | None":
-        """The keyed table stored at ``path``, if there is one."""
+        """The keyed table stored at ``path``, if there is one, for reading."""
         if not storage.exists(spark, f"{path}/{_KEY_FILE}"):
             return None
         return cls(spark, path, storage.read_text(spark, f"{path}/{_KEY_FILE}"))
 
     def exists(self) -> bool:
-        return bool(self._versions())
+        return self.last_tag() is not None
+
+    def last_tag(self) -> str | None:
+        """The tag of the last write that was completed."""
+        live = self._live_versions()
+        return live[-1].tag if live else None
 
-    def has(self, tag: str) -> bool:
-        """Whether a write with this tag was completed."""
-        return any(version.tag == tag for version in self._versions())
+    def before(self, tag: str) -> Self:
+        """The table as it was before its last write, if that has this tag."""
+        return replace(self, ignored_tag=tag)
 
     def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned rows."""
-        live = self._live_versions()
-        if not live:
-            raise InputError(f"No complete table at {self.path}")
-        snapshot = self.spark.read.parquet(live[0].path)
-        if len(live) == 1:
-            return snapshot
-        changes = self.spark.read.parquet(*(version.path for version in live[1:]))
-        untouched = snapshot.join(changes.select(self.key), self.key, "left_anti")
-        if len(live) > 2:
-            newest_first = Window.partitionBy(self.key).orderBy(F.desc(_VERSION))
-            changes = changes.withColumn("_age", F.row_number().over(newest_first)).where(
-                F.col("_age") == 1
-            )
-        return untouched.select(snapshot.columns).union(changes.select(snapshot.columns))
+        """The table as it is now, without its working columns, whose names start with ``_``.
+
+        Later writes do not change the returned rows.
+        """
+        rows = self._overlay(self._live_versions(), F.lit(True))
+        return rows.drop(*(name for name in rows.columns if name.startswith("_")))
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """All columns of the rows that are :meth:`Clustering.near` those of ``wanted``.
+
+        The clustered columns of a key must never change.
+        """
+        return self._overlay(self._live_versions(), self.clustering.near(wanted))
 
     def replace(self, rows: DataFrame, tag: str = "replace") -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows, "snapshot", tag)
+        live = self._live_versions()
+        self._commit(rows, live[-1].number + 1 if live else 1, 1, tag)
 
     def upsert(self, rows: DataFrame, tag: str = "upsert") -> None:
         """Insert ``rows``, one per key, in place of any stored rows with the same keys."""
-        depth = len(self._live_versions())
-        if depth == 0:
-            self.replace(rows, tag)
-        elif depth >= self.snapshot_every:
-            untouched = self.read().join(rows.select(self.key), self.key, "left_anti")
-            self.replace(rows.unionByName(untouched), tag)
-        else:
-            self._commit(rows, "changes", tag)
+        live = self._live_versions()
+        since = number = live[-1].number + 1 if live else 1
+        if len(live) >= self.max_folders:
+            merged = self._worth_merging(live)
+            older = self._overlay(merged, F.lit(True))
+            rows = rows.unionByName(older.join(rows.select(self.key), self.key, "left_anti"))
+            since = merged[0].since
+        self._commit(rows, number, since, tag)
 
     def obsolete_folders(self) -> list[str]:
-        """Folders from before the last snapshot, for a retention policy to clear."""
+        """Folders that no new reader needs, for a retention policy to clear."""
         live = self._live_versions()
-        return [version.path for version in self._versions() if version not in live]
-
-    def _commit(self, rows: DataFrame, kind: str, tag: str) -> None:
-        number = max((version.number for version in self._versions()), default=0) + 1
+        last = live[-1].number if live else 0
+        return [old.path for old in self._folders() if old.number < last and old not in live]
+
+    def _worth_merging(self, live: Sequence[_Version]) -> Sequence[_Version]:
+        """The newest folders, up to one that dwarfs them: few changes never rewrite many rows."""
+        size = 0
+        for place in reversed(range(len(live))):
+            own = storage.size(self.spark, live[place].path)
+            if own > max(2 * size, 1 << 20) and size:
+                return live[place + 1 :]
+            size += own
+        return live
+
+    def _overlay(self, versions: Sequence[_Version], condition: Column) -> DataFrame:
+        if not versions:
+            raise InputError(f"No complete table at {self.path}")
+        oldest, *newer = (storage.escape_glob(version.path) for version in versions)
+        rows = self.spark.read.parquet(oldest).where(condition)
+        if newer:
+            changes = self.spark.read.schema(rows.schema).parquet(*newer).where(condition)
+            rows = rows.join(changes.select(self.key), self.key, "left_anti").select(rows.columns)
+            if len(newer) > 1:
+                age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc(_VERSION)))
+                changes = changes.withColumn("_age", age).where("_age = 1").drop("_age")
+            rows = rows.union(changes)
+        return rows.drop(_VERSION, HASH, DAY)
+
+    def _commit(self, rows: DataFrame, number: int, since: int, tag: str) -> None:
         if number == 1:
             storage.write_text(self.spark, f"{self.path}/{_KEY_FILE}", self.key)
-        if kind == "changes":
-            rows = rows.withColumn(_VERSION, F.lit(number))
-        folder = f"{self.path}/{number:08d}.{kind}.{tag}"
-        storage.write_parquet(rows, folder)
+        rows, options = rows.withColumn(_VERSION, F.lit(number)), {}
+        if self.clustering:
+            rows = self.clustering.arrange(rows, self.key)
+            options = self.clustering.write_options(self.spark)
+        folder = f"{self.path}/{number:08d}.{since:08d}.{tag}"
+        storage.write_parquet(rows, folder, options)
         storage.write_text(self.spark, f"{folder}/{_MARKER}", "")
 
-    def _versions(self) -> list[_Version]:
+    def _folders(self) -> list[_Version]:
+        """Every write that was begun, the newest first."""
         versions = []
-        for marker in storage.find(self.spark, self.path, f"*/{_MARKER}"):
-            folder = marker.removesuffix(f"/{_MARKER}")
-            number, kind, tag = folder.rpartition("/")[2].split(".", 2)
-            versions.append(_Version(int(number), kind, tag, folder))
-        return sorted(versions)
+        for folder in storage.find(self.spark, self.path, "[0-9]*"):
+            number, since, tag = folder.rpartition("/")[2].split(".", 2)
+            versions.append(_Version(int(number), int(since), tag, folder))
+        return sorted(versions, reverse=True)
 
     def _live_versions(self) -> list[_Version]:
-        versions = self._versions()
-        snapshots = [index for index, version in enumerate(versions) if version.kind == "snapshot"]
-        return versions[max(snapshots, default=0) :]
+        """The completed writes that make up the table, the oldest first."""
+        live: list[_Version] = []
+        for version in self._folders():
+            is_needed = version.number < live[0].since if live else version.tag != self.ignored_tag
+            if is_needed and storage.exists(self.spark, f"{version.path}/{_MARKER}"):
+                live.insert(0, version)
+        return live

@@ -4,10 +4,10 @@ Intermediate tables are written below ``spark.checkpoint.dir``, so they outlive
 computed them.
 """
 
+import os
 import re
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from datetime import UTC, datetime
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trackform.errors import InputError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SCRATCH_VARIABLE = "TRACKFORM_SCRATCH_DIR"
 
 _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
 
@@ -54,6 +55,17 @@ def find(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     return (status.getPath().toString() for status in files.globStatus(location) or ())
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, as Spark's file sources spell it."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
+def size(spark: SparkSession, path: str) -> int:
+    files, location = _locate(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
 def signature(spark: SparkSession, path: str) -> str:
     """Text that changes when files at ``path`` are added, removed or rewritten."""
     files, location = _locate(spark, path)
@@ -80,36 +92,56 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def set_aside(spark: SparkSession, path: str) -> None:
-    """Free ``path`` for a new table by moving what is there into ``_replaced`` beside it.
+def _move(spark: SparkSession, path: str, new_path: str) -> None:
+    (files, source), (_, destination) = _locate(spark, path), _locate(spark, new_path)
+    if not (files.mkdirs(destination.getParent()) and files.rename(source, destination)):
+        raise OSError(f"Could not move {path} to {new_path}")
+
 
-    Spark's overwrite mode would delete it, before the new table is safely written and whoever it
-    belonged to. Readers of the parent folder skip names that start with an underscore.
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A free path to write to, whose content ends up at ``path`` if the block succeeds.
+
+    An earlier table stays readable until the new one is whole, and then moves into ``_replaced``
+    beside it. Spark's overwrite mode would delete it first, whoever it belonged to. Readers of the
+    parent folder skip names that start with an underscore.
     """
-    files, location = _locate(spark, path)
-    if files.exists(location):
-        folder = f"{location.getParent().toString() or '.'}/_replaced"
-        name = f"{datetime.now(UTC):%Y%m%d_%H%M%S_%f}_{location.getName()}"
-        _, destination = _locate(spark, f"{folder}/{name}")
-        if not (files.mkdirs(destination.getParent()) and files.rename(location, destination)):
-            raise OSError(f"Could not move {path} into {folder}")
+    if not exists(spark, path):
+        yield path
+        return
+    folder, _, name = qualified(spark, path).rpartition("/")
+    dated_name = f"{datetime.now(UTC):%Y%m%d_%H%M%S_%f}_{name}"
+    draft = f"{folder}/_drafts/{uuid.uuid4().hex}"
+    try:
+        yield draft
+    except BaseException:
+        files, location = _locate(spark, draft)
+        files.delete(location, True)
+        raise
+    _move(spark, path, f"{folder}/_replaced/{dated_name}")
+    _move(spark, draft, f"{folder}/{name}")
 
 
-def write_parquet(rows: DataFrame, path: str) -> DataFrame:
+def write_parquet(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write ``rows`` in place of any earlier table at ``path``, and return the written table."""
-    set_aside(rows.sparkSession, path)
-    rows.write.parquet(path)
+    with replacing(rows.sparkSession, path) as draft:
+        rows.write.options(**(options or {})).parquet(draft)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may leave it unset."""
+    """The folder that all executors can reach.
+
+    Only a local session may leave it unset. It then uses ``$TRACKFORM_SCRATCH_DIR``, or else a
+    folder in its own warehouse.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
         if not context.master.startswith("local"):
             raise InputError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="trackform-")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        folder = os.environ.get(SCRATCH_VARIABLE) or f"{warehouse}/trackform-scratch"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

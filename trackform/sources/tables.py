@@ -10,9 +10,10 @@ from pyspark.sql.types import StructType
 
 from trackform import schemas
 from trackform.errors import InputError, require_columns
+from trackform.operators.ordering import number_rows
 from trackform.session import concurrently
 from trackform.sources import storage
-from trackform.sources.csv import as_type, is_own_csv, read_csv, write_csv
+from trackform.sources.csv import as_type, is_own_csv, read_csv, require_whole_records, write_csv
 from trackform.sources.keyed_table import KeyedTable
 
 FORMATS = ("csv", "parquet")
@@ -22,44 +23,90 @@ def is_csv(spark: SparkSession, path: str) -> bool:
     return path.rstrip("/").lower().endswith(".csv") or any(storage.find(spark, path, "*.csv"))
 
 
-def read_table(
+def _scan(
     spark: SparkSession,
     path: str,
     types: Mapping[str, str],
-    *,
-    key: str = "entry_id",
     encoding: str = "utf-8",
     renames: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read Parquet, CSV or a keyed table, giving the columns named in ``types`` those types.
-
-    ``renames`` maps input names to ours. Rows that come without ``key`` are numbered in file order.
-    ``encoding`` is that of CSV from elsewhere: CSV that these jobs wrote is recognised, and read
-    back as the UTF-8 it is, text for text.
-    """
     storage.require_path(spark, path)
     from_csv = is_csv(spark, path)
     if from_csv and is_own_csv(spark, path):
         rows = read_csv(spark, path, types, missing=())
     elif from_csv:
         rows = read_csv(spark, path, types, encoding=encoding)
+        require_whole_records(spark, path, len(rows.columns), encoding)
     elif keyed := KeyedTable.open(spark, path):
         rows = keyed.read()
     else:
         rows = spark.read.parquet(path)
 
     rows = _rename(rows, renames or {})
-    rows = rows.withColumns(
+    return rows.withColumns(
         {
             name: as_type(F.col(name), types[name])
             for name, found in rows.dtypes
             if types.get(name, found) != found
         }
     )
-    if key not in rows.columns:
-        return _numbered(rows, key)
-    # Jobs make several narrow passes over their input, which CSV would parse in full each time.
-    return storage.stage(rows, "input") if from_csv else rows
+
+
+def _settled(rows: DataFrame, path: str) -> DataFrame:
+    """Jobs make several narrow passes over their input, which CSV would parse in full each time."""
+    return storage.stage(rows, "input") if is_csv(rows.sparkSession, path) else rows
+
+
+def read_table(
+    spark: SparkSession,
+    path: str,
+    types: Mapping[str, str],
+    *,
+    key: str = "entry_id",
+    encoding: str = "utf-8",
+    renames: Mapping[str, str] | None = None,
+    numbered: bool = False,
+    with_file: bool = False,
+) -> DataFrame:
+    """Read Parquet, CSV or a keyed table, giving the columns named in ``types`` those types.
+
+    ``renames`` maps input names to ours, and ``with_file`` adds each row's ``file_name``. A table
+    without ``key`` is refused, unless it may be ``numbered`` in file order. Such numbers order its own
+    rows and mean nothing in any other table. ``encoding`` is that of CSV from elsewhere, which must
+    have no broken record. CSV that these jobs wrote is recognised, and read back text for text.
+    """
+    rows = _scan(spark, path, types, encoding, renames)
+    if with_file and schemas.FILE not in rows.columns:
+        rows = rows.withColumn(schemas.FILE, F.input_file_name())
+    if key in rows.columns or not numbered:
+        require_columns(rows, [key], path)
+        return _settled(rows, path)
+    if set(schemas.RECORD_KEY) <= set(rows.columns):
+        # Rows that were ingested from delivered files say themselves where they stood.
+        return storage.stage(number_rows(_settled(rows, path), schemas.RECORD_KEY, key), "input")
+    return _numbered(rows, key)
+
+
+def read_aligned(
+    spark: SparkSession, tables: Sequence[tuple[str, Mapping[str, str]]], key: str = "entry_id"
+) -> list[DataFrame]:
+    """Read ``(path, types)`` tables that describe the same rows, so that ``key`` joins them.
+
+    Either all have the key, or none has and the n-th records belong together. One missing record
+    would then shift every later one, so tables of unequal length are refused.
+    """
+    paths = [path for path, _ in tables]
+    scans = concurrently(spark, lambda table: _scan(spark, *table), tables, len(tables))
+    keyless = [path for path, rows in zip(paths, scans, strict=True) if key not in rows.columns]
+    if not keyless:
+        return list(map(_settled, scans, paths))
+    if len(keyless) < len(paths):
+        raise InputError(f"{keyless[0]} has no {key}, so it cannot be paired with tables that do")
+    numbered = concurrently(spark, lambda rows: _numbered(rows, key), scans, len(scans))
+    lengths = {path: rows.count() for path, rows in zip(paths, numbered, strict=True)}
+    if len(set(lengths.values())) > 1:
+        raise InputError(f"Tables without {key} pair by position, but differ in length: {lengths}")
+    return numbered
 
 
 def _numbered(rows: DataFrame, key: str) -> DataFrame:
@@ -92,19 +139,24 @@ def read_results(
     path: str,
     encoding: str = "latin-1",
     columns: Mapping[str, str] | None = None,
+    **options: bool,
 ) -> DataFrame:
-    """Raw results or a processed history. ``columns`` maps our field names to the input's."""
+    """Raw results or a processed history, read with the ``options`` of :func:`read_table`.
+
+    ``columns`` maps our field names to the input's.
+    """
     renames = {theirs: ours for ours, theirs in {"race_date": "date", **(columns or {})}.items()}
-    rows = read_table(spark, path, schemas.HISTORY, encoding=encoding, renames=renames)
+    rows = read_table(spark, path, schemas.HISTORY, encoding=encoding, renames=renames, **options)
     require_columns(rows, [schemas.DOG], "the results")
     return rows
 
 
-def read_cards(spark: SparkSession, path: str, encoding: str = "latin-1") -> DataFrame:
-    """The declared runners of upcoming races, as text."""
-    rows = read_table(
-        spark, path, schemas.CARDS, key="card_id", encoding=encoding, renames={"date": "race_date"}
-    )
+def read_cards(
+    spark: SparkSession, path: str, encoding: str = "latin-1", *, with_file: bool = False
+) -> DataFrame:
+    """The declared runners of upcoming races, as text; numbered if they have no ``card_id``."""
+    options = {"encoding": encoding, "renames": {"date": "race_date"}, "with_file": with_file}
+    rows = read_table(spark, path, schemas.CARDS, key="card_id", numbered=True, **options)
     require_columns(rows, schemas.CARD_FIELDS, "the cards")
     return rows
 

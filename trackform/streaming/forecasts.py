@@ -1,4 +1,8 @@
-"""Scoring cards as they are declared, and watching a model's error as races are run."""
+"""Scoring cards as they are declared, and watching a model's error as races are run.
+
+Both jobs work through the side that stands still once, when they begin, and store it clustered.
+Each micro-batch then looks up only its own dogs, races or entries.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,27 +11,31 @@ from trackform.errors import InputError
 from trackform.functions.identifiers import race_month
 from trackform.models.model import TreeModel
 from trackform.models.scoring import score
-from trackform.models.store import ModelStore
-from trackform.operators.dataset import labelled_rows
-from trackform.operators.evaluation import errors_by, rank_runners
-from trackform.operators.history import default_absent_features, prepare_cards
+from trackform.models.store import ModelStore, load_model
+from trackform.operators.dataset import labelled_rows, select_features
+from trackform.operators.evaluation import PREDICTION, errors_by, merge_errors, rank_runners
+from trackform.operators.history import default_absent_features
 from trackform.operators.skew import salted_join
 from trackform.plans.predict import score_cards
+from trackform.plans.process import read_history
 from trackform.schemas import CARDS, TARGETS
 from trackform.settings import ProcessSettings
 from trackform.sources import storage
+from trackform.sources.clustering import Clustering
 from trackform.sources.keyed_table import KeyedTable
-from trackform.sources.tables import read_results, read_table
+from trackform.sources.tables import read_table
+from trackform.streaming.careers import Careers
 from trackform.streaming.runner import Batch, Pace, maintain, read_stream
 
 
 def _pinned_model(table: KeyedTable, models: str) -> TreeModel:
     """The model that was newest when the table was begun, so a restart never mixes two."""
-    store, pin = ModelStore(table.spark, models), f"{table.path}.model_id"
+    spark, pin = table.spark, f"{table.path}.model_id"
+    store = ModelStore(spark, models)
     if table.exists():
-        return store.load(store.find(model_id=int(storage.read_text(table.spark, pin))))
+        return store.load(store.find(model_id=int(storage.read_text(spark, pin))))
     newest = store.find()
-    storage.write_text(table.spark, pin, str(newest.model_id))
+    storage.write_text(spark, pin, str(newest.model_id))
     return store.load(newest)
 
 
@@ -40,21 +48,28 @@ def card_forecasts(
     settings: ProcessSettings = ProcessSettings(),
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Score declared runners as their cards arrive, and keep each race's ranks in ``forecasts``."""
-    if settings.legacy_arithmetic:
-        raise InputError("Under legacy arithmetic cards affect each other, so they cannot stream")
-    forecasts = KeyedTable(spark, f"{output}/forecasts", "card_id")
+    """Score declared runners as their cards arrive, and keep each race's ranks in ``forecasts``.
+
+    The results and the model are those of the job's first start; newer ones need a new ``output``.
+    """
+    if settings.legacy_arithmetic or settings.card_dates.is_inferred or settings.strict:
+        raise InputError("Cards cannot stream under legacy arithmetic, inferred layouts or strict")
+    forecasts = KeyedTable(spark, f"{output}/forecasts", "card_id", Clustering("race_id"))
     model = _pinned_model(forecasts, models)
-    history = read_results(spark, results, settings.encoding, settings.columns)
+    careers = Careers(spark, f"{forecasts.path}.careers", settings)
+    if not careers.results.exists():
+        with storage.scratch_scope(spark):
+            careers.results.replace(careers.add(read_history(spark, results, settings), "results"))
 
     def rank_touched_races(batch: Batch) -> DataFrame:
-        prepared = prepare_cards(history, batch.staged(), settings)
+        prepared = careers.prepare(batch.staged())
         scored = score_cards(default_absent_features(prepared, model.features), model)
         if not forecasts.exists():
             return rank_runners(scored, "card_id")
         scored = storage.stage(scored, "arrived")
         races = scored.select("race_id").distinct()
-        rivals = salted_join(forecasts.read(), races, ["race_id"], "inner", row_key=["card_id"])
+        near = forecasts.lookup(scored)
+        rivals = salted_join(near, races, ["race_id"], "inner", row_key=["card_id"])
         field = scored.unionByName(
             rivals.withColumnRenamed("predicted_rank", "stored_rank"), allowMissingColumns=True
         )
@@ -72,13 +87,23 @@ def model_errors(
     output: str,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Keep the newest model's ``monthly_errors`` current as actual times arrive."""
+    """Keep the newest model's ``monthly_errors`` current as actual times arrive.
+
+    The features and the model are those of the job's first start; newer ones need a new ``output``.
+    """
     table = KeyedTable(spark, f"{output}/monthly_errors", "race_month")
-    model = _pinned_model(table, models)
-    labelled = labelled_rows(
-        read_table(spark, features, {"entry_id": "bigint"}),
-        read_stream(spark, targets, TARGETS, pace),
-        model.features,
-    )
-    months = errors_by(score(labelled, model), race_month(F.col("race_id")).alias("race_month"))
-    return maintain(months, table, lambda batch: batch.rows, pace, "update")
+    predictions = KeyedTable(spark, f"{table.path}.predictions", "entry_id", Clustering("entry_id"))
+    if not predictions.exists():
+        model = load_model(spark, models)
+        inputs = select_features(read_table(spark, features, {"entry_id": "bigint"}), model.features)
+        with storage.scratch_scope(spark):
+            scored = score(inputs, model).select("entry_id", PREDICTION)
+            predictions.replace(storage.stage(scored, "scored"))
+
+    def touched_months(batch: Batch) -> DataFrame:
+        arrived = batch.staged()
+        scored = labelled_rows(predictions.lookup(arrived), arrived, [PREDICTION])
+        months = errors_by(scored, race_month(F.col("race_id")).alias("race_month"))
+        return merge_errors(months.union(table.read()), "race_month") if table.exists() else months
+
+    return maintain(read_stream(spark, targets, TARGETS, pace), table, touched_months, pace)

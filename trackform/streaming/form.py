@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackform.operators.cleaning import clean
 from trackform.operators.form import current_form
-from trackform.operators.history import process_results
-from trackform.operators.updates import form_after_arrivals, require_per_dog_form
+from trackform.operators.updates import require_per_dog_form
 from trackform.schemas import DOG, RESULTS
 from trackform.settings import ProcessSettings
 from trackform.sources.keyed_table import KeyedTable
-from trackform.streaming.runner import Batch, Pace, maintain, read_stream
+from trackform.streaming.careers import Careers
+from trackform.streaming.runner import Pace, maintain, read_stream
 
 
 def process_races(
@@ -21,19 +21,12 @@ def process_races(
 ) -> DataFrame:
     """Keep the processed ``history`` current, revising later form when an earlier race comes late.
 
-    Careers are read back from the table and not held as stream state, where one dog's rows would
-    have to fit into one task.
+    A micro-batch reads its own dogs' rows from their earliest arrival on, however long the history.
     """
     require_per_dog_form(settings)
-    history = KeyedTable(spark, f"{output}/history", "entry_id")
-
-    def new_and_revised(batch: Batch) -> DataFrame:
-        arrivals = batch.staged()
-        if not history.exists():
-            return process_results(arrivals, settings)
-        return form_after_arrivals(history.read(), arrivals, settings)
-
-    return maintain(read_stream(spark, results, RESULTS, pace), history, new_and_revised, pace)
+    careers = Careers(spark, f"{output}/history", settings)
+    stream = read_stream(spark, results, RESULTS, pace)
+    return maintain(stream, careers.results, lambda new: careers.add(new.staged(), new.tag), pace)
 
 
 def dog_form(spark: SparkSession, results: str, output: str, pace: Pace = Pace()) -> DataFrame:

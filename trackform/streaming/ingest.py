@@ -11,6 +11,7 @@ from trackform.operators.cleaning import clean
 from trackform.plans.ingest import RAW_TABLES
 from trackform.sources import deliveries
 from trackform.sources.keyed_table import KeyedTable
+from trackform.sources.storage import stage
 from trackform.streaming.runner import Batch, Pace, maintain, read_stream
 
 
@@ -20,7 +21,8 @@ def _arriving_files(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
     files = pace.reader(spark).load(
         source, format="binaryFile", schema=deliveries.BINARY_FILES, recursiveFileLookup=True
     )
-    return deliveries.as_deliveries(files, F.element_at(F.split("path", "/"), -2))
+    file_id = F.xxhash64(deliveries.relative_path(spark, source))
+    return deliveries.as_deliveries(files, file_id, F.element_at(F.split("path", "/"), -2))
 
 
 def ingest_files(
@@ -37,11 +39,11 @@ def ingest_files(
         files, tallies, broken = batch.rows, [], []
         for kind, table in RAW_TABLES.items():
             records = deliveries.split_records(files.where(F.col("kind") == kind), kind, encoding)
-            written = batch.append(deliveries.accepted(records), f"{output}/{table}")
-            tallies.append(written.select("file_id", F.lit(True).alias("is_accepted")))
+            records = stage(records, "records")
+            batch.append(deliveries.accepted(records), f"{output}/{table}")
+            tallies.append(records.select("file_id", F.col("reason").isNull().alias("is_accepted")))
             broken.append(deliveries.quarantined(records))
-        written = batch.append(reduce(DataFrame.union, broken), f"{output}/quarantine")
-        tallies.append(written.select("file_id", F.lit(False)))
+        batch.append(reduce(DataFrame.union, broken), f"{output}/quarantine")
         counts = (
             reduce(DataFrame.union, tallies)
             .groupBy("file_id")

@@ -1,15 +1,17 @@
 """What all streaming jobs share: file sources, triggers and exactly-once micro-batches.
 
-Spark replays the last micro-batch after a stop. Every write here is tied to its batch number, so
-a replay rewrites the same folder or finds its upsert already made, and no row counts twice.
+Spark replays the last micro-batch after a stop. Every write here is tied to its stream and batch
+number, so a replay rewrites the same folder or finds its upsert already made, and no row counts twice.
 """
 
+import json
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from trackform.errors import InputError
 from trackform.schemas import ddl
 from trackform.sources import storage
 from trackform.sources.keyed_table import KeyedTable
@@ -51,6 +53,11 @@ class Batch:
 
     rows: DataFrame
     number: int
+    stream_id: str | None
+
+    @property
+    def tag(self) -> str:
+        return f"{self.stream_id}_{self.number}"
 
     def staged(self) -> DataFrame:
         """The rows as a stored table, for steps that read a few columns of them at a time."""
@@ -61,6 +68,34 @@ class Batch:
         return storage.write_parquet(rows, f"{table}/batch={self.number}")
 
 
+def _stream_id(spark: SparkSession, progress: str) -> str | None:
+    """The id that Spark gave a stream when it made the checkpoint folder ``progress``."""
+    path = f"{progress}/metadata"
+    return json.loads(storage.read_text(spark, path))["id"] if storage.exists(spark, path) else None
+
+
+def _require_own_progress(table: KeyedTable, progress: str) -> None:
+    """Fail unless the checkpoint will go on exactly where the table stands.
+
+    A lost, foreign, older or newer one would have Spark skip some rows or deliver them again.
+    """
+    spark, tag = table.spark, table.last_tag()
+    if tag is None:
+        agree = not any(storage.find(spark, progress, "commits/[0-9]*"))
+    else:
+        writer, _, number = tag.rpartition("_")
+        agree = (
+            writer == _stream_id(spark, progress)
+            and storage.exists(spark, f"{progress}/offsets/{number}")
+            and not storage.exists(spark, f"{progress}/commits/{int(number) + 1}")
+        )
+    if not agree:
+        raise InputError(
+            f"The checkpoint {progress} does not belong to the table beside it. "
+            "Restore both from the same moment, or start again with a new output folder."
+        )
+
+
 def maintain(
     stream: DataFrame,
     table: KeyedTable,
@@ -73,12 +108,14 @@ def maintain(
     The upsert is a batch's last write. Its progress is kept beside the table, so starting the job
     again with the same output goes on from where it stopped.
     """
+    progress = f"{table.path}.progress"
+    _require_own_progress(table, progress)
 
     def apply(rows: DataFrame, number: int) -> None:
-        tag = f"batch-{number}"
-        if not table.has(tag):
+        batch = Batch(rows, number, _stream_id(table.spark, progress))
+        if table.last_tag() != batch.tag:
             with storage.scratch_scope(table.spark):
-                table.upsert(changes(Batch(rows, number)), tag)
+                table.upsert(changes(batch), batch.tag)
         elif mode == "update":
             # Spark commits a stateful batch only if its rows were consumed.
             rows.write.save(format="noop", mode="append")
@@ -86,7 +123,7 @@ def maintain(
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
         stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{table.path}.progress")
+        .option("checkpointLocation", progress)
         .trigger(**trigger)
         .foreachBatch(apply)
         .start()
@@ -97,5 +134,5 @@ def maintain(
         query.stop()
     if not table.exists():
         nothing = small_table(table.spark, [], stream.schema.toDDL())
-        return changes(Batch(nothing, 0))
+        return changes(Batch(nothing, 0, None))
     return table.read()
