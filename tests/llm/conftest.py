@@ -25,7 +25,9 @@ def vocabulary():
 
 @pytest.fixture(scope="session")
 def toy_vocabulary():
-    pieces, scores = [None, None, *TOY_SCORES, *range(256)], [0, 0, *TOY_SCORES.values(), *[0] * 256]
+    pieces, scores = [None, None, *TOY_SCORES, *range(256)], [
+        0, 0, *TOY_SCORES.values(), *[0] * 256
+    ]
     return build_vocabulary(pieces, scores, end_id=1)
 
 

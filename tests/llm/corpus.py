@@ -2,6 +2,7 @@
 
 import random
 
+from tests.helpers import read_rows
 from trackform.sources.tables import small_table
 
 # Null, empty, blank, unusual and very long texts.
@@ -18,7 +19,7 @@ ODD_TEXTS = [
 
 
 def documents(spark, rows, extra=()):
-    """``(doc_id, text)`` rows in three partitions, with a constant column for each ``extra`` name."""
+    """``(doc_id, text)`` rows in three partitions, and a constant column per ``extra`` name."""
     table = small_table(spark, rows, "doc_id long, text string").repartition(3)
     return table.selectExpr("*", *(f"'mine' AS `{name}`" for name in extra))
 
@@ -43,3 +44,8 @@ def segmentations(text: str, pieces: dict[str, int], byte_ids) -> list[tuple[int
     if text[0] not in pieces:
         heads.append((1, tuple(int(byte_ids[byte]) for byte in text[0].encode())))
     return [ids + rest for n, ids in heads for rest in segmentations(text[n:], pieces, byte_ids)]
+
+
+def stored(data_dir: str, column: str = "text") -> dict:
+    """One column of a data folder's documents, by ``doc_id``."""
+    return {row["doc_id"]: row[column] for row in read_rows(data_dir, "documents")}

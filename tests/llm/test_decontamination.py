@@ -30,7 +30,9 @@ def compare_everywhere(text, items, window):
     for item_id, theirs in ((item_id, split(item)) for item_id, item in items):
         for start, item_start in np.ndindex(len(ours), len(theirs)):
             n = 0
-            while item_start + n < len(theirs) and ours[start + n :][:1] == [theirs[item_start + n]]:
+            while item_start + n < len(theirs) and ours[start + n :][:1] == [
+                theirs[item_start + n]
+            ]:
                 n += 1
             extends = start and item_start and ours[start - 1] == theirs[item_start - 1]
             if n >= min(window, len(theirs)) and not extends:
@@ -40,7 +42,9 @@ def compare_everywhere(text, items, window):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([0, *[1] * 12, *[2] * 4, 70_000]), max_size=120), st.integers(1, 60))
+@given(
+    st.lists(st.sampled_from([0, *[1] * 12, *[2] * 4, 70_000]), max_size=120), st.integers(1, 60)
+)
 def test_suffixes_are_sorted(numbers, depth):
     numbers = [*numbers, 0]
     order = sort_suffixes(np.array(numbers), depth).tolist()
@@ -53,10 +57,14 @@ def test_matches_equal_those_of_direct_comparison(spark, sizes):
     rng = random.Random(1)
 
     def text(n_words):
-        return "".join(rng.choice(["a", "B", "b", "é"]) + rng.choice(" ,_\n") for _ in range(n_words))
+        return "".join(
+            rng.choice(["a", "B", "b", "é"]) + rng.choice(" ,_\n") for _ in range(n_words)
+        )
 
     items = [(n, text(rng.randint(3, 14))) for n in range(10)]
-    items += [items[0], (20, None), (21, "?!"), (None, "X"), (22, "and again " * 4), (1, "two spaces")]
+    items += [
+        items[0], (20, None), (21, "?!"), (None, "X"), (22, "and again " * 4), (1, "two spaces")
+    ]
     rows = [(n, text(rng.randint(0, 120))) for n in range(40)]
     rows += [*enumerate([*ODD_TEXTS[:-1], "again and " * 40], 50), rows[1], (None, items[2][1])]
     docs = documents(spark, rows, extra=("matches", "item_id", "_spare0"))

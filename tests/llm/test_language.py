@@ -3,7 +3,7 @@ import zlib
 
 import pytest
 
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents, prose, stored
 from trackform.errors import InputError
 from trackform.llm import queries
 from trackform.llm.language import fit_languages, identify_languages
@@ -56,7 +56,9 @@ def test_unknown_languages_are_rejected(spark, model):
 
 def test_odd_rows(spark, model):
     rows = [*enumerate(ODD_TEXTS), (None, "12 + 3 ½ 😀"), (3, "x")]
-    found = identify_languages(documents(spark, rows, extra=("Score", "size_class")), model).collect()
+    found = identify_languages(
+        documents(spark, rows, extra=("Score", "size_class")), model
+    ).collect()
     assert len(found) == len(rows)
     for row in found:
         has_letter = any(sign.isalpha() for sign in row.text or "")
@@ -74,13 +76,17 @@ def test_the_model_does_not_depend_on_the_layout(spark):
 def test_a_language_of_copies(spark):
     docs = labelled(spark, [(1, "one text", "aa")] * 30)
     found = identify_languages(docs, fit_languages(docs, sample_per_language=1)).collect()
-    assert {(row.lang_pred, round(row.score, 5), row.rejected) for row in found} == {("aa", 1, False)}
+    assert {
+        (row.lang_pred, round(row.score, 5), row.rejected) for row in found
+    } == {("aa", 1, False)}
 
 
 def test_nothing_to_learn_from(spark):
     model = fit_languages(labelled(spark, []))
     assert identify_languages(documents(spark, []), model).collect() == []
-    assert identify_languages(documents(spark, [(1, "abc")]), model).first()[2:] == ("und", 0, False)
+    assert identify_languages(
+        documents(spark, [(1, "abc")]), model
+    ).first()[2:] == ("und", 0, False)
 
 
 def test_too_many_languages_are_refused(spark):
@@ -89,7 +95,7 @@ def test_too_many_languages_are_refused(spark):
 
 
 def test_held_out_accuracy_on_the_given_documents(spark, medium_data):
-    truth = dict(spark.read.parquet(f"{medium_data}/documents.parquet").select("doc_id", "lang").collect())
+    truth = stored(medium_data, "lang")
     found = queries.document_languages(spark, medium_data).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in found)
     right = [row.lang_pred == truth[row.doc_id] for row in found if row.held_out]

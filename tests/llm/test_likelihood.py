@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.llm.corpus import ODD_TEXTS, documents, prose, segmentations
+from tests.llm.corpus import ODD_TEXTS, documents, prose, segmentations, stored
 from trackform.llm import queries
 from trackform.llm.likelihood import adapt_probabilities, count_tokens, lattice_scores, word_scores
 
@@ -75,9 +75,11 @@ def test_empty_tables(spark, toy_vocabulary):
 
 
 def test_query_on_the_given_documents(spark, small_data):
-    texts = dict(spark.read.parquet(f"{small_data}/documents.parquet").select("doc_id", "text").collect())
+    texts = stored(small_data)
     held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in texts}
-    counts = Counter(token for n, text in texts.items() if not held_out[n] for token in tokens(text))
+    counts = Counter(
+        token for n, text in texts.items() if not held_out[n] for token in tokens(text)
+    )
     found = queries.text_likelihoods(spark, small_data).collect()
     assert {row.doc_id: row.held_out for row in found} == held_out
     assert all(row[2:6] == add_one_figures(texts[row.doc_id], counts) for row in found)

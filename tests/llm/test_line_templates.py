@@ -32,7 +32,9 @@ def by_plain_counting(rows, tree, keep_first=False):
                 holders[template].add(tuple(row))
 
     def goes(doc_id, line):
-        recurring = [holders[t] for t in templates_of(line, tree) if len(holders[t]) >= tree.min_documents]
+        recurring = [
+            holders[t] for t in templates_of(line, tree) if len(holders[t]) >= tree.min_documents
+        ]
         firsts = [min({other for other, _ in docs} - {None}, default=None) for docs in recurring]
         return any(first != doc_id or not keep_first for first in firsts)
 
@@ -54,7 +56,9 @@ def test_dropped_lines_equal_those_of_plain_counting(spark, tree, keep_first):
     rng = random.Random(1)
 
     def line():
-        return " ".join(rng.choices(["a", "b", "é", "7", "x9"], [9, 5, 1, 1, 1], k=rng.randint(0, 16)))
+        return " ".join(
+            rng.choices(["a", "b", "é", "7", "x9"], [9, 5, 1, 1, 1], k=rng.randint(0, 16))
+        )
 
     rows = [(n, "\n".join(line() for _ in range(rng.randint(1, 12)))) for n in range(120)]
     rows += [*enumerate(ODD_TEXTS, 200), rows[5], (None, rows[6][1]), (7, rows[8][1] + "\r\n")]
@@ -82,7 +86,9 @@ def test_variable_fields_are_generalised(spark):
 
 def test_repeats_within_one_document_do_not_count(spark):
     rows = [(1, "the same line\n" * 50)] * 20
-    assert {row.text for row in drop_template_lines(documents(spark, rows)).collect()} == {rows[0][1]}
+    assert {
+        row.text for row in drop_template_lines(documents(spark, rows)).collect()
+    } == {rows[0][1]}
 
 
 def test_a_document_of_very_many_lines(spark):

@@ -87,6 +87,7 @@ def test_recall_on_the_given_embeddings(spark, medium_data):
     table = spark.read.parquet(f"{medium_data}/embeddings.parquet")
     rows = table.select("vec_id", "embedding").collect()
     found = queries.nearest_vectors(spark, medium_data)
-    assert found.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
+    columns = ", ".join(map(" ".join, found.dtypes))
+    assert columns == "query_id bigint, rank int, vec_id bigint, score double"
     expected = by_brute_force(rows, [vec_id for vec_id, _ in rows if vec_id % 100 == 0])
     assert recall_of(found.collect(), expected) >= 0.9

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from tests.llm.corpus import ODD_TEXTS, documents, in_order, segmentations
+from tests.llm.corpus import ODD_TEXTS, documents, in_order, segmentations, stored
 from trackform.errors import InputError
 from trackform.llm import queries
 from trackform.llm.arrays import Packed
@@ -81,7 +81,9 @@ def test_empty_table(spark, vocabulary):
 
 
 def test_the_sentencepiece_library_decodes_the_query(spark, small_data):
-    texts = dict(spark.read.parquet(f"{small_data}/documents.parquet").select("doc_id", "text").collect())
-    model = SentencePieceProcessor(model_file=f"{os.environ[FOLDER_VARIABLE]}/{queries.PIECE_MODEL}")
+    texts = stored(small_data)
+    model = SentencePieceProcessor(
+        model_file=f"{os.environ[FOLDER_VARIABLE]}/{queries.PIECE_MODEL}"
+    )
     encoded = queries.sampled_pieces(spark, small_data).collect()
     assert {row.doc_id: model.decode(row.piece_ids) for row in encoded} == texts

@@ -32,8 +32,11 @@ def all_pairs_groups(rows, max_distance=4):
     prints = [simhash(text) for _, text in rows]
     pairs = combinations(range(len(rows)), 2)
     links = ((a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= max_distance)
-    ids = [{rows[n][0] for n in group} - {None} for group in reachable(range(len(rows)), links).values()]
-    return [(row[0], value, min(group, default=None)) for row, value, group in zip(rows, prints, ids)]
+    groups = reachable(range(len(rows)), links).values()
+    ids = [{rows[n][0] for n in group} - {None} for group in groups]
+    return [
+        (row[0], value, min(group, default=None)) for row, value, group in zip(rows, prints, ids)
+    ]
 
 
 def drifting_copies(seed):
@@ -51,7 +54,9 @@ def drifting_copies(seed):
 @pytest.mark.parametrize(("max_distance", "block_size"), [(4, 1024), (4, 2), (7, 16), (0, 1024)])
 def test_groups_equal_those_of_all_pairs(spark, max_distance, block_size):
     rows = drifting_copies(1) + list(enumerate(ODD_TEXTS, -20))
-    rows += [rows[3], (None, rows[4][1]), (None, "only under a null id"), (5, "same id, other text")]
+    rows += [
+        rows[3], (None, rows[4][1]), (None, "only under a null id"), (5, "same id, other text")
+    ]
     docs = documents(spark, rows, extra=("fingerprint", "first", "text_hash"))
     found = near_duplicate_groups(docs, max_distance=max_distance, block_size=block_size).collect()
     unsigned = [(doc_id, value % 2**64, component) for doc_id, value, component in found]
@@ -93,7 +98,9 @@ def test_components_span_many_blocks(spark):
 
 def test_one_row_of_each_group_stays(spark):
     one, other = (prose(random.Random(seed), 80) for seed in (3, 4))
-    rows = [(9, one), (2, one), (2, one), (None, one), (None, other), (None, other), (7, None), (8, "")]
+    rows = [
+        (9, one), (2, one), (2, one), (None, one), (None, other), (None, other), (7, None), (8, "")
+    ]
     kept = drop_near_duplicates(documents(spark, rows, extra=("_spare0", "a.b")))
     expected = [(2, one), (None, other), (7, None)]
     assert in_order(kept.collect()) == in_order(row + ("mine", "mine") for row in expected)

@@ -18,14 +18,18 @@ def assert_cut_like_plain_windows(spark, rows, window, **settings):
     for doc_id, text in sorted((row for row in rows if row[0] is not None), key=lambda row: row[0]):
         for run in windows((text or "").encode().split(), window):
             first.setdefault(run, doc_id)
-    docs = documents(spark, rows, extra=("spans", "start", "anchor")).selectExpr("*", "text AS copy")
+    docs = documents(
+        spark, rows, extra=("spans", "start", "anchor")
+    ).selectExpr("*", "text AS copy")
     found = drop_repeated_passages(docs, window=window, **settings).collect()
     assert in_order((row.doc_id, row.copy) for row in found) == in_order(rows)
     for row in found:
         before = (row.copy or "").encode().split()
         runs = enumerate(windows(before, window) if row.doc_id is not None else ())
         gone = {i + n for i, run in runs if first[run] < row.doc_id for n in range(window)}
-        assert (row.text or "").encode().split() == [w for n, w in enumerate(before) if n not in gone]
+        assert (row.text or "").encode().split() == [
+            w for n, w in enumerate(before) if n not in gone
+        ]
         assert [n for span in row.spans for n in range(*span)] == sorted(gone)
         assert (row.n_words, row.n_removed, row.anchor) == (len(before), len(gone), "mine")
         assert gone or row.text == row.copy
@@ -33,13 +37,17 @@ def assert_cut_like_plain_windows(spark, rows, window, **settings):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text("ab", max_size=14), max_size=4), st.text("abc", max_size=30), st.integers(1, 6))
+@given(
+    st.lists(st.text("ab", max_size=14), max_size=4), st.text("abc", max_size=30), st.integers(1, 6)
+)
 def test_factors_and_their_boundaries_cover_every_known_window(block, passage, size):
     reference = Reference()
     for known in block:
         reference.add(known)
     runs = enumerate(map("".join, windows(passage, size)))
-    expected = {i + n for i, run in runs if any(run in known for known in block) for n in range(size)}
+    expected = {
+        i + n for i, run in runs if any(run in known for known in block) for n in range(size)
+    }
     assert {n for span in reference.repeats(passage, size) for n in range(*span)} == expected
 
 
@@ -56,7 +64,9 @@ def test_texts_of_very_few_different_words(spark, window, block_passages):
     rng = random.Random(1)
 
     def text():
-        parts = (rng.choice("aAé") + rng.choice([" ", "\n", " \t"]) for _ in range(rng.randint(0, 90)))
+        parts = (
+            rng.choice("aAé") + rng.choice([" ", "\n", " \t"]) for _ in range(rng.randint(0, 90))
+        )
         return "".join(parts) + prose(rng, 1)
 
     rows = [(rng.randrange(-50, 50), text()) for _ in range(80)]

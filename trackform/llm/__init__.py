@@ -1,8 +1,9 @@
 """Operators that prepare a text corpus for training language models.
 
-They take a DataFrame of documents with an integer ``doc_id`` and a ``text``. Unless an operator says
-otherwise it returns one row per input row: other columns pass through, and a column that has the
-name of a result is replaced by that result. Nothing else in the library depends on this package.
+They take a DataFrame of documents with an integer ``doc_id`` and a ``text``. Unless an operator
+says otherwise it returns one row per input row: other columns pass through, and a column that has
+the name of a result is replaced by that result. Nothing else in the library depends on this
+package.
 """
 
 import sys

@@ -135,8 +135,8 @@ def mark_contamination(
 ) -> DataFrame:
     """Append ``n_words``, ``matches``, ``n_hit`` (words under a match) and ``contaminated``.
 
-    ``benchmark`` has ``item_id`` and ``text``. ``matches`` lists every verbatim match that cannot be
-    made longer: its first word and length in the document, its item, and its first word there.
+    ``benchmark`` has ``item_id`` and ``text``. ``matches`` lists every verbatim match that cannot
+    be made longer: its first word and length in the document, its item, and its first word there.
     Null and empty texts have no words and match nothing, on either side. Repeated documents each
     get their row; repeated items count once, and an item without an id matches under a null id.
     """
@@ -158,7 +158,7 @@ def longest_matches(marked: DataFrame) -> DataFrame:
     Of equally long ones, the first by ``doc_id`` and position. ``n_matches`` counts them all.
     """
     matches = marked.select("doc_id", F.inline("matches"))
-    best = F.min(F.struct(-F.col("length"), "doc_id", "start", "item_start", "length")).alias("best")
-    items = matches.groupBy("item_id").agg(best, F.count("*").alias("n_matches"))
+    best = F.min(F.struct(-F.col("length"), "doc_id", "start", "item_start", "length"))
+    items = matches.groupBy("item_id").agg(best.alias("best"), F.count("*").alias("n_matches"))
     where = ("best.doc_id", "best.start", "best.item_start", "best.length")
     return items.select("item_id", *where, "n_matches")

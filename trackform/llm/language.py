@@ -129,8 +129,8 @@ def _cluster_languages(sample: DataFrame, idf: np.ndarray, n_means: int, seed: i
         centroids = lists(numbers * _N_FEATURES, centroids.ravel())
         return pa.table({"lang": rows["lang"][: len(means)], "n": numbers[1:], "mean": centroids})
 
-    clustered = sample.groupBy("lang").applyInArrow(cluster, "lang string, n long, mean array<float>")
-    return clustered.toArrow().sort_by([("lang", "ascending"), ("n", "ascending")])
+    table = sample.groupBy("lang").applyInArrow(cluster, "lang string, n long, mean array<float>")
+    return table.toArrow().sort_by([("lang", "ascending"), ("n", "ascending")])
 
 
 def _max_distances(labelled: DataFrame, model: LanguageModel, tolerance: float) -> np.ndarray:
@@ -156,8 +156,8 @@ def fit_languages(
 
     Centroids are clustered from at most ``sample_per_language`` whole texts of each language. The
     document frequencies and the usual distances come from all the rows. A text is later rejected if
-    it lies more than ``tolerance`` of the way from the usual distance, for its language and size, to
-    the greatest possible one.
+    it lies more than ``tolerance`` of the way from the usual distance, for its language and size,
+    to the greatest possible one.
     """
     labelled = docs.select("doc_id", "text", F.col("lang").cast("string").alias("lang"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -184,7 +184,7 @@ def fit_languages(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Append ``lang_pred``, its cosine ``score`` from 0 to 1, and ``rejected``, from the text alone.
+    """Append ``lang_pred``, its cosine ``score`` from 0 to 1, and ``rejected``, by text alone.
 
     A rejected text still names its nearest language; of equally near ones, the first by name. A
     text that is null or has no letter is ``und``, scores 0 and is rejected. A model that learned no

@@ -58,7 +58,7 @@ class Lattice:
         """Number the nodes, and list each node's incoming edges, longest piece first."""
         symbols = np.insert(units.data.astype(np.uint16), units.offsets[1:], BOUNDARY)
         sizes = np.diff(units.offsets) + 1
-        depths = ranges(np.zeros_like(sizes), sizes).astype(np.min_scalar_type(sizes.max(initial=0)))
+        depths = ranges(0 * sizes, sizes).astype(np.min_scalar_type(sizes.max(initial=0)))
         order = np.argsort(depths, kind="stable")
         node_at = np.empty_like(order)
         node_at[order] = np.arange(len(order))

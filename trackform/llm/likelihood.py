@@ -47,8 +47,8 @@ def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def count_tokens(docs: DataFrame) -> DataFrame:
     """``(token, n)`` over all of ``docs``, as a stored table. Repeated rows count each time."""
     counted = docs.select("text").mapInArrow(_count_tokens, "token binary, n long")
-    totals = counted.groupBy(F.col("token").cast("string").alias("token")).agg(F.sum("n").alias("n"))
-    return stage(totals, "token-counts")
+    by_token = counted.groupBy(F.col("token").cast("string").alias("token"))
+    return stage(by_token.agg(F.sum("n").alias("n")), "token-counts")
 
 
 def _expect_pieces(

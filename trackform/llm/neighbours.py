@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by Euclidean distance, over learned partitions.
 
-Tables have an integer ``vec_id`` and an array ``embedding``. A row takes no part if its id is null, or
-if its vector is null, zero or has a null or non-finite component. Nor does a vector whose length is
-not the most common one of the indexed table. Of rows that share an id, the smallest vector counts.
+Tables have an integer ``vec_id`` and an array ``embedding``. A row takes no part if its id is null,
+or if its vector is null, zero or has a null or non-finite component. Nor does a vector whose length
+is not the most common one of the indexed table. Of rows that share an id, the smallest vector
+counts.
 """
 
 import math
@@ -169,8 +170,8 @@ def build_index(
     """Learn up to ``n_partitions`` from at most ``sample_rows`` vectors, and index every vector.
 
     At most ``trial_rows`` vectors are then searched by brute force among all rows. The index probes
-    as many partitions as it takes to find ``target_recall`` of their ``k`` nearest: few if the vectors
-    form clusters, and most if they are spread evenly. An empty table gives an empty index.
+    as many partitions as it takes to find ``target_recall`` of their ``k`` nearest: few if the
+    vectors form clusters, and most if they are spread evenly. An empty table gives an empty index.
     """
     rows = stage(_usable(vectors), "vectors")
     lengths = rows.groupBy(F.size("embedding").alias("n_dims")).count()
@@ -188,12 +189,14 @@ def build_index(
     return _calibrate(index, _draw(rows, n_rows, trial_rows, seed + 1), k, target_recall)
 
 
-def search(index: VectorIndex, queries: DataFrame, k: int = 10, block_rows: int = 8192) -> DataFrame:
+def search(
+    index: VectorIndex, queries: DataFrame, k: int = 10, block_rows: int = 8192
+) -> DataFrame:
     """``(query_id, rank, vec_id, score)`` for each query's ``k`` nearest rows in its partitions.
 
-    ``score`` is the exact distance, in double precision, and ties go to the smaller id. The row with
-    the query's own id is no candidate. A query whose partitions hold fewer than ``k`` candidates is
-    compared with all rows, so it gets fewer only if the index has no more.
+    ``score`` is the exact distance, in double precision, and ties go to the smaller id. The row
+    with the query's own id is no candidate. A query whose partitions hold fewer than ``k``
+    candidates is compared with all rows, so it gets fewer only if the index has no more.
     """
     queries = stage(_usable(queries).where(F.size("embedding") == index.n_dims), "queries")
     found = stage(_rerank(index, queries, k, block_rows), "neighbours")
@@ -206,7 +209,7 @@ def search(index: VectorIndex, queries: DataFrame, k: int = 10, block_rows: int
 
 
 def measure_recall(index: VectorIndex, queries: DataFrame, k: int = 10) -> float:
-    """The share of the queries' true ``k`` nearest rows, by brute force, that :func:`search` finds."""
+    """The share of the queries' ``k`` nearest rows, by brute force, that :func:`search` finds."""
     usable = _usable(queries).where(F.size("embedding") == index.n_dims)
     truth = _brute_force(index.rows, sum(index.sizes), usable, k).select("query_id", "vec_id")
     both = truth.join(search(index, queries, k), ["query_id", "vec_id"], "left")

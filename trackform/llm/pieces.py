@@ -40,9 +40,9 @@ def encode(
 
     A segmentation is drawn in proportion to its probability to the power ``sharpness``: 0 makes all
     alike, and large values pick the best. The draw follows from ``seed``, the row's ``key`` and its
-    text alone, so retries and other layouts repeat it, as do repeated rows; a null key is a key like
-    any other. Text is not normalised, and unknown characters become byte pieces. A null text has
-    null ids, and an empty text has none.
+    text alone, so retries and other layouts repeat it, as do repeated rows; a null key is a key
+    like any other. Text is not normalised, and unknown characters become byte pieces. A null text
+    has null ids, and an empty text has none.
     """
     if not vocabulary.is_lossless:
         raise InputError("Lossless encoding needs a vocabulary with byte fallback")

@@ -49,7 +49,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each document's words are benchmark text, and a digest of the items they match."""
+    """How many of each document's words are benchmark text, and a digest of their items."""
     marked = mark_contamination(_documents(spark, data_dir), _table(spark, data_dir, "benchmark"))
     items = F.sort_array(F.array_distinct(F.array_compact("matches.item_id")))
     return marked.select(
@@ -69,7 +69,7 @@ def without_template_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the fixed kinds."""
+    """Each document's secrets as ``kind:start:end``, and the fixed kinds' counts and digest."""
     docs = _documents(spark, data_dir)
     model = secret_scan.fit_randomness(secret_scan.label_samples(docs))
 
@@ -89,11 +89,14 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def text_likelihoods(spark: SparkSession, data_dir: str, model_file: str = PIECE_MODEL) -> DataFrame:
+def text_likelihoods(
+    spark: SparkSession, data_dir: str, model_file: str = PIECE_MODEL
+) -> DataFrame:
     """Each document's log10 probability, by models that did not see the held-out seventh of them.
 
-    ``vocabulary_score`` weights the subword lattice by the vocabulary's own scores, and ``score`` by
-    those scores adapted to the corpus. ``base_score`` is that of an add-one model of whole words.
+    ``vocabulary_score`` weights the subword lattice by the vocabulary's own scores, and ``score``
+    by those scores adapted to the corpus. ``base_score`` is that of an add-one model of whole
+    words.
     """
     docs = _documents(spark, data_dir).withColumn("held_out", _is_held_out(7))
     vocabulary = load_vocabulary(model_file)

@@ -14,7 +14,8 @@ windows AS (
 ),
 runs AS (
     SELECT doc_id, n, unnest(range(1, len(words) - n + 2)) AS start,
-        unnest([array_to_string(words[i:i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)]) AS run
+        unnest([array_to_string(words[i:i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)])
+            AS run
     FROM docs, (SELECT DISTINCT n FROM windows)
 ),
 hits AS (
@@ -38,13 +39,17 @@ WITH docs AS (
 ),
 words AS (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM docs),
 windows AS (
-    SELECT doc_id, place, word, count(*) OVER ahead AS n, sha256(string_agg(word, ' ') OVER ahead) AS run
+    SELECT doc_id, place, word, count(*) OVER ahead AS n,
+        sha256(string_agg(word, ' ') OVER ahead) AS run
     FROM words
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
 ),
-judged AS (SELECT *, n = 50 AND doc_id > min(doc_id) OVER (PARTITION BY run) AS repeats FROM windows),
+judged AS (
+    SELECT *, n = 50 AND doc_id > min(doc_id) OVER (PARTITION BY run) AS repeats FROM windows
+),
 covered AS (
-    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS removed
+    SELECT *,
+        bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS removed
     FROM judged
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,

@@ -40,7 +40,7 @@ class Reference:
                     state = links[state]
 
     def match_end(self, words: Sequence[Hashable], start: int) -> int:
-        """Where the longest run of ``words`` from ``start`` that the block holds comes to an end."""
+        """The end of the longest run of ``words`` from ``start`` that the block holds."""
         steps, state = self._steps, 0
         for at in range(start, len(words)):
             if (state := steps[state].get(words[at])) is None:

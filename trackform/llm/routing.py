@@ -17,7 +17,9 @@ _LEARNING_RATE = 0.01
 _WEIGHT_DECAY = 0.1
 
 
-def _bisect(n_nodes: int, edges: np.ndarray, n_left: int, random: np.random.Generator) -> np.ndarray:
+def _bisect(
+    n_nodes: int, edges: np.ndarray, n_left: int, random: np.random.Generator
+) -> np.ndarray:
     """Mark ``n_left`` nodes that few edges leave: a spectral cut, improved by swapping nodes."""
     sources, targets = np.concatenate([edges, edges[:, ::-1]]).T
     degrees = np.bincount(sources, minlength=n_nodes) + 1

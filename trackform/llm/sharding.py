@@ -30,7 +30,7 @@ def _preferences(shard: str, n_slots: int) -> Iterator[int]:
 def lookup_table(
     spark: SparkSession, shards: Iterable[str], n_slots: int = DEFAULT_SLOTS
 ) -> DataFrame:
-    """``(slot, shard)``: shards take turns, by name, to claim the free slot that each likes best."""
+    """``(slot, shard)``: shards take turns, by name, to claim their favourite free slot."""
     names = sorted(set(shards))
     if not 2 <= n_slots <= MAX_SLOTS or any(
         n_slots % divisor == 0 for divisor in range(2, math.isqrt(n_slots) + 1)

@@ -190,10 +190,11 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` for every row of ``docs``.
 
-    Fingerprints that differ in at most ``max_distance`` bits are linked, and ``component_id`` is the
-    smallest id that links reach. Null and empty texts have fingerprint zero and link like any other.
-    Repeated rows each get a row. A null id names no component, so a component that has only such
-    rows has a null name. No task compares more than about two ``block_size`` fingerprints at once.
+    Fingerprints that differ in at most ``max_distance`` bits are linked, and ``component_id`` is
+    the smallest id that links reach. Null and empty texts have fingerprint zero and link like any
+    other. Repeated rows each get a row. A null id names no component, so a component that has only
+    such rows has a null name. No task compares more than about two ``block_size`` fingerprints at
+    once.
     """
     grouped = _grouped(docs, shingle_words, max_distance, block_size)
     return grouped.select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))

@@ -43,6 +43,7 @@ from trackform.operators.skew import salted_join
 
 _ROLLING_BASE = 0xD1342543DE82EF95
 _SPANS = "doc_id long, text_hash long, start long, end long"
+_CUT = "text binary, spans array<struct<start: long, end: long>>, n_words long, n_removed long"
 
 
 def _anchors(words: Words, window: int, anchor_words: int) -> np.ndarray:
@@ -118,7 +119,8 @@ def _shared_passages(texts: DataFrame, window: int, anchor_words: int) -> DataFr
     is_shared = (F.min("doc_id") < F.max("doc_id")).alias("is_shared")
     shared = places.groupBy("anchor").agg(is_shared).where("is_shared").select("anchor")
     wanted = salted_join(places, shared, ["anchor"], "inner", row_key=[*KEY, "start"])
-    wanted = wanted.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end", "anchor")).alias("places"))
+    place = F.struct("start", "end", "anchor")
+    wanted = wanted.groupBy(*KEY).agg(F.collect_set(place).alias("places"))
     holders = texts.join(stage(wanted, "shared-anchors"), list(KEY))
     passages = holders.mapInArrow(_cut_passages, f"{_SPANS}, anchor long, text binary")
     names = {"digest": F.unhex(F.sha2("text", 256)), "passage_hash": F.xxhash64("text")}
@@ -175,9 +177,10 @@ def _remove_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     ends = starts + np.diff(firsts, append=len(removed))
 
     # A span takes the white space after it along, up to the next word or the end of its text.
-    byte_ends = np.minimum(np.append(words.starts, len(packed.data))[ends], packed.offsets[owners + 1])
+    data, offsets = packed.data, packed.offsets
+    byte_ends = np.minimum(np.append(words.starts, len(data))[ends], offsets[owners + 1])
     cut = ranges(words.starts[starts], byte_ends - words.starts[starts])
-    kept = Packed(np.delete(packed.data, cut), packed.offsets - np.searchsorted(cut, packed.offsets))
+    kept = Packed(np.delete(data, cut), offsets - np.searchsorted(cut, offsets))
     merged = structs(start=starts - words.offsets[owners], end=ends - words.offsets[owners])
     return structs(
         text=kept.to_arrow().cast(pa.binary()),
@@ -194,11 +197,11 @@ def drop_repeated_passages(
 
     Words are split at ASCII white space and compared as they are. Runs are judged on the input, and
     the rest of a text keeps its layout. Appends ``spans`` (first word and end of each cut, counted
-    from 0), ``n_words`` and ``n_removed``. ``block_passages`` bounds what a task indexes at once, and
-    does not change the result.
+    from 0), ``n_words`` and ``n_removed``. ``block_passages`` bounds what a task indexes at once,
+    and does not change the result.
 
-    A null text stays null and has no words. Rows with the same id do not cut each other, and each is
-    returned. A row with a null id is neither earlier nor later than another, so it stays whole.
+    A null text stays null and has no words. Rows with the same id do not cut each other, and each
+    is returned. A row with a null id is neither earlier nor later than another, so it stays whole.
     """
     if window < 1:
         raise InputError("A window needs at least one word")
@@ -207,7 +210,6 @@ def drop_repeated_passages(
     spans = _repeated_spans(texts, window, anchor_sizes, block_passages)
     spans = spans.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
-    returns = "text binary, spans array<struct<start: long, end: long>>, n_words long, n_removed long"
-    cut = text_udf(_remove_spans, returns)("text", "spans")
+    cut = text_udf(_remove_spans, _CUT)("text", "spans")
     cut = cut.withField("text", F.when(F.col("text").isNotNull(), cut["text"].cast("string")))
     return with_fields(with_facts(docs, stage(spans, "repeated-spans")), cut)

@@ -60,9 +60,9 @@ def maximal_matches(
 ) -> Iterator[np.ndarray]:
     """Rows ``(position in words, position in tests, length)`` of the matches that cannot grow.
 
-    Every suffix of ``tests`` narrows its range of the suffix array ``order`` word by word. What drops
-    out of the range has matched as far as it can, and is reported if that is at least ``least``
-    words, which is given per position of ``tests``.
+    Every suffix of ``tests`` narrows its range of the suffix array ``order`` word by word. What
+    drops out of the range has matched as far as it can, and is reported if that is at least
+    ``least`` words, which is given per position of ``tests``.
     """
     suffixes = np.flatnonzero(tests)
     low, high = np.zeros_like(suffixes), np.full_like(suffixes, len(order))

@@ -24,9 +24,9 @@ _SPACE_MARK = "▁"
 class Vocabulary:
     """Pieces with natural-log probabilities, and a trie over their UTF-8 bytes.
 
-    State 0 of the trie is its root, and ``state * N_SYMBOLS + byte`` leads to the state whose number
-    is its place in ``steps``, plus one. ``inner_pairs`` marks the byte pairs that occur within a
-    piece. ``byte_ids`` are the pieces for bytes of unknown characters.
+    State 0 of the trie is its root, and ``state * N_SYMBOLS + byte`` leads to the state whose
+    number is its place in ``steps``, plus one. ``inner_pairs`` marks the byte pairs that occur
+    within a piece. ``byte_ids`` are the pieces for bytes of unknown characters.
     """
 
     spellings: pa.Array
@@ -64,8 +64,8 @@ def build_vocabulary(
 ) -> Vocabulary:
     """A vocabulary of ``pieces``: text, the value of a fallback byte, or None for a control piece.
 
-    The scores of a unigram model are log probabilities and are only normalised. Those of a BPE model
-    are whole numbers that rank its merges, and become probabilities by Zipf's law: 1 / rank.
+    The scores of a unigram model are log probabilities and are only normalised. Those of a BPE
+    model are whole numbers that rank its merges, and become probabilities by Zipf's law: 1 / rank.
     """
     is_ordinary = np.array([isinstance(piece, str) for piece in pieces])
     if not is_ordinary.any() or len(pieces) > MAX_PIECES:
@@ -87,7 +87,7 @@ def build_vocabulary(
         spellings=pa.array(spellings, pa.large_binary()),
         log_probs=_log_probs(np.array(scores, float), is_ordinary),
         steps=pd.Index(list(steps), "int64"),
-        piece_at_state=np.array([piece_at_state.get(n, -1) for n in range(len(steps) + 1)], "int32"),
+        piece_at_state=np.int32([piece_at_state.get(state, -1) for state in range(len(steps) + 1)]),
         is_character=np.array([isinstance(piece, str) and len(piece) == 1 for piece in pieces]),
         inner_pairs=inner_pairs.ravel(),
         byte_ids=byte_ids,
