@@ -1,8 +1,8 @@
 """From raw documents to training tokens, in five stages.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all that
-the stage before it kept. All but the last return the columns of a documents table; other columns of
-their input are ignored. An empty table passes through every stage as an empty table.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all
+that the stage before it kept. All but the last return the columns of a documents table; other
+columns of their input are ignored. An empty table passes through every stage as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,7 +58,7 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by sampled pieces, null for a null text, and check that they decode to it."""
+    """Replace each text by sampled pieces, null for null, and check that they decode to it."""
     return encode(docs.select(*COLUMNS), load_vocabulary(PIECE_MODEL)).drop("text")
 
 
