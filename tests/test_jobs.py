@@ -207,7 +207,9 @@ def test_models_are_compared_in_groups_of_bounded_size(spark, awkward_data, tmp_
 
 
 def test_legacy_cards_ignore_lookbacks(spark, awkward_data, tmp_path):
-    lookbacks = dict.fromkeys(["win_rate", "average_position", "weight", "distance"], Switch(True, 2))
+    lookbacks = dict.fromkeys(
+        ["win_rate", "average_position", "weight", "distance"], Switch(True, 2)
+    )
     paths = (inputs.results_path(awkward_data), inputs.cards_path(awkward_data), str(tmp_path))
     settings = ProcessSettings(legacy_arithmetic=True, **lookbacks)
     prepared, _ = process.prepare_race_cards(spark, *paths, settings)

@@ -194,13 +194,13 @@ def rows_read(spark, folder: Path):
 
 
 def made_up_runs(spark, start: int, stop: int):
-    """Sixty runs a day, back in time from id 0. A third are unnamed; other dogs race for ten days."""
+    """Sixty runs a day, back in time from id 0. A third are unnamed; others race for ten days."""
     return spark.range(start, stop, numPartitions=1).selectExpr(
         "id AS entry_id",
         "id AS card_id",
         "date_format(DATE '2024-06-30' - int(abs(id) div 60), 'dd-MMM-yyyy') AS race_date",
         "concat('Race ', abs(id) % 10, ' 525 (Grade : A', abs(id) % 4, ')') AS race_name",
-        "if(id % 3 = 0, 'Unnamed', concat('Dog ', abs(id) div 600, ' ', abs(id) % 20)) AS greyhound",
+        "if(id % 3 = 0, 'Unnamed', concat(abs(id) div 600, ' ', abs(id) % 20)) AS greyhound",
         "string(abs(id) % 7) AS pos",
         *(f"string(60 + id % 11) AS {name}" for name in ("wt", "weight", "est_time")),
         *(f"'1' AS {name}" for name in ("track", "trap", "prize", "win_time", "going", "grade")),

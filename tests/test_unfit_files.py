@@ -88,7 +88,9 @@ def unkeyed_dataset(folder, n_features, n_others=50):
     runners = [(f"r{n // 5}_{n}", f"r{n // 5}") for n in range(n_others)]
     return (
         write_rows(folder / "features.csv", FEATURES, [[n] * 15 for n in range(n_features)]),
-        write_rows(folder / "target.csv", ["unique_id", "race_id", "est_time"], [(*r, 29) for r in runners]),
+        write_rows(
+            folder / "target.csv", ["unique_id", "race_id", "est_time"], [(*r, 29) for r in runners]
+        ),
         write_rows(folder / "identifiers.csv", ["unique_id", "race_id"], runners),
     )
 
@@ -120,7 +122,9 @@ def test_an_import_pairs_records_however_they_are_divided_into_files(spark, tmp_
     values = [(1, "inf"), ("", ""), ("", ""), ("NaN", -2)]
     runners = [("a\nb", "r1"), ("Zoé", "r1"), ("Zoé", "r1"), ("NA", "r2")]
     for name, (start, stop) in {"10": (0, 1), "11": (1, 1), "9": (1, 4)}.items():
-        write_rows(tmp_path / "X" / f"{name}.csv", ["win_rate", "weight_change"], values[start:stop])
+        write_rows(
+            tmp_path / "X" / f"{name}.csv", ["win_rate", "weight_change"], values[start:stop]
+        )
     targets = write_rows(tmp_path / "y.csv", ["race_id", "est_time"], [("x", n) for n in "12-4"])
     identifiers = write_rows(tmp_path / "ids.csv", ["unique_id", "race_id"], runners)
     paths = (str(tmp_path / "X"), targets, identifiers, str(tmp_path / "out"))

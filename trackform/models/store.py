@@ -57,7 +57,8 @@ class ModelStore:
 
     def features(self) -> list[str]:
         """The features that any of the models takes."""
-        return [name for (name,) in self._table("model_features").select("feature").distinct().collect()]
+        names = self._table("model_features").select("feature").distinct()
+        return [row.feature for row in names.collect()]
 
     def medians(self, entry: Row) -> dict[str, float | None]:
         """A model's features in order, each with the median stored for it, if any."""

@@ -11,7 +11,7 @@ from trackform.errors import InputError, require_columns
 from trackform.functions import fields
 from trackform.functions.text import SPACE, has_content, leading_match
 from trackform.operators.skew import salted_join
-from trackform.schemas import column
+from trackform.schemas import RECORD_KEY, column
 from trackform.settings import DateSettings
 from trackform.sources.storage import stage
 
@@ -30,7 +30,12 @@ _TIME_OF_DAY = r"(?:[T ][0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?(?: ?[AaPp
 
 # The layouts that inference tries. Those of the last two kinds look alike.
 _SELF_EVIDENT = (
-    *(f"d{mark}{month}{mark}{year}" for mark in "- " for month in ("MMM", "MMMM") for year in ("yyyy", "yy")),
+    *(
+        f"d{mark}{month}{mark}{year}"
+        for mark in "- "
+        for month in ("MMM", "MMMM")
+        for year in ("yyyy", "yy")
+    ),
     *(f"yyyy{mark}M{mark}d" for mark in "-/."),
     "yyyyMMdd",
     "MMM d, yyyy",
@@ -49,7 +54,7 @@ class Layout(NamedTuple):
     def parse(self, text: Column) -> Column:
         parts = re.findall("d+|M+|y+|.", self.pattern)
         if not set(parts) <= set(_SHAPES) or not set("dMy") <= set(self.pattern):
-            raise InputError(f"{self.pattern!r} is not a layout of day, month and year like d/M/yyyy")
+            raise InputError(f"{self.pattern!r} is not a date layout such as d/M/yyyy")
         shape = "".join(_SHAPES[part] for part in parts)
         day = F.try_to_date(leading_match(text, shape, rf"{_TIME_OF_DAY}{SPACE}*+\z"), self.pattern)
         if "yy" not in parts:
@@ -58,24 +63,23 @@ class Layout(NamedTuple):
 
 
 def declared_date(text: Column, settings: DateSettings) -> Column:
-    """``text`` by the first of the listed layouts that reads it; by the standard ones if none is."""
+    """``text`` by the first listed layout that reads it. An empty list means the usual two."""
     if not settings.layouts:
         return fields.race_date(text)
     return F.coalesce(*(Layout(each, settings.first_year).parse(text) for each in settings.layouts))
 
 
 def _first_reading(text: Column, patterns: Iterable[str], first_year: int) -> Column:
-    days = {pattern: Layout(pattern, first_year).parse(text) for pattern in patterns}
-    return F.coalesce(
-        *(
-            F.when(day.isNotNull(), F.struct(F.lit(pattern).alias("date_layout"), day.alias("clean_date")))
-            for pattern, day in days.items()
-        )
-    )
+    def reading(pattern: str) -> Column:
+        day = Layout(pattern, first_year).parse(text)
+        found = F.struct(F.lit(pattern).alias("date_layout"), day.alias("clean_date"))
+        return F.when(day.isNotNull(), found)
+
+    return F.coalesce(*map(reading, patterns))
 
 
 def parse_undeclared_dates(rows: DataFrame, settings: DateSettings = DateSettings()) -> DataFrame:
-    """Append the ``date_layout`` that reads ``race_date``, and ``clean_date``; null where none does.
+    """Append the ``date_layout`` that reads ``race_date``, and ``clean_date``; else nulls.
 
     A text that is a date in only one way is read that way. For one like ``07/08/2022`` each source
     decides: it is month first if more of the source's rows can only be that than only day first.
@@ -101,8 +105,9 @@ def parse_undeclared_dates(rows: DataFrame, settings: DateSettings = DateSetting
     habitual = F.when(F.col("is_month_first"), F.col("month_first"))
     reading = F.coalesce("evident", habitual, "day_first", "month_first").alias("reading")
     read = texts.join(habits, "source").select("_written", reading).select("_written", "reading.*")
-    spread_by = [name for name in ("entry_id", "card_id", "record_no", "_written") if name in keyed.columns]
-    return salted_join(keyed, stage(read, "dates"), ["_written"], "left", row_key=spread_by).drop("_written")
+    row_key = sorted({"entry_id", "card_id", *RECORD_KEY, "_written"} & set(keyed.columns))
+    dated = salted_join(keyed, stage(read, "dates"), ["_written"], "left", row_key=row_key)
+    return dated.drop("_written")
 
 
 def with_dates(rows: DataFrame, settings: DateSettings) -> DataFrame:

@@ -1,9 +1,9 @@
 """Form that can be continued from any point of a career, without reading the races before it.
 
 Every measured row keeps, in ``_carried``, the sums and latest values that it was measured from. A
-*closing row* keeps them after the dog's last race, for each scope: the dog as a whole, and each of its
-grades and distances. So the first stored row of a scope after some point says all that is needed
-about the races before that point. It becomes an *opening row*, from which the windows go on.
+*closing row* keeps them after the dog's last race, for each scope: the dog as a whole, and each of
+its grades and distances. So the first stored row of a scope after some point says all that is
+needed about the races before that point. It becomes an *opening row*, from which the windows go on.
 """
 
 from dataclasses import replace
@@ -67,8 +67,8 @@ def _continued(measures: Measures, form: Feature, has_openings: bool) -> dict[st
     for name, measure in measures.items():
         values = [F.when(F.col(_ROLE) == _RUNS, value) for value in measure.values]
         if has_openings:
-            opens = (F.col(_ROLE) == _OPENS) & (F.col(_SCOPE) == _scopes(form).index(measure.within))
-            carried = F.col(CARRIED)[name]
+            scope, carried = _scopes(form).index(measure.within), F.col(CARRIED)[name]
+            opens = (F.col(_ROLE) == _OPENS) & (F.col(_SCOPE) == scope)
             values = [value.when(opens, carried[f"col{n}"]) for n, value in enumerate(values, 1)]
         continued[name] = replace(measure, values=tuple(values))
         continued[f"{CARRIED}_{name}"] = replace(continued[name], finish=F.struct)
@@ -93,10 +93,11 @@ def continue_form(
     if closings is not None:
         closed = closings.select(*scope_key, CARRIED, F.lit(_CLOSES).alias(_ROLE))
         known = runs.unionByName(closed, allowMissingColumns=True)
-    framed = stage(runs.unionByName(_ends(known, form, career), allowMissingColumns=True), "careers")
+    framed = runs.unionByName(_ends(known, form, career), allowMissingColumns=True)
 
-    passes = (_continued(each, form, closings is not None) for each in (form.measures, form.follow_up))
-    measured = form.finish(career.scan(framed, *passes, counted=counted))
+    has_openings = closings is not None
+    passes = (_continued(each, form, has_openings) for each in (form.measures, form.follow_up))
+    measured = form.finish(career.scan(stage(framed, "careers"), *passes, counted=counted))
     carried = F.struct(*(F.col(f"{CARRIED}_{name}").alias(name) for name in _measures(form)))
     measured = measured.select(*inputs, *form.names, carried.alias(CARRIED), _ROLE, _SCOPE)
     measured = stage(measured, "form")

@@ -141,7 +141,7 @@ class Timeline:
         if table_wide:
             scan = replace(scan, parts=slice_groups(rows, None, scan.partition))
             result = scan.run(rows, openings, passes).select(*output.values(), _PART)
-            result = scan.add_table_wide(result, table_wide, keep_partitions=sort)
+            result = scan.add_table_wide(result, table_wide, keep_order=sort)
         else:
             result = scan.run(rows, openings, passes, by_range=sort).select(*output.values())
         if sort:
@@ -221,13 +221,13 @@ class _Scan:
                 rows = self._add_scope(rows, within, scope)
         return rows.where(_is_real()) if self.slices else rows
 
-    def add_table_wide(self, rows: DataFrame, measures: Measures, keep_partitions: bool) -> DataFrame:
-        """Sum within each part where it already lies, then add the totals of the parts before it."""
+    def add_table_wide(self, rows: DataFrame, measures: Measures, keep_order: bool) -> DataFrame:
+        """Sum within each part where it lies, then add the totals of the parts before it."""
         inputs = _inputs(measures)
         in_order = Window.partitionBy(_PART).orderBy(*map(F.asc_nulls_last, self.keys + self.order))
         sums = {name: F.sum(value).over(_earlier(in_order)) for name, value, _ in inputs}
         rows = rows.withColumns(sums)
-        rows = checkpoint(rows) if keep_partitions else stage(rows, "part-sums")
+        rows = checkpoint(rows) if keep_order else stage(rows, "part-sums")
         # One row per part, and the number of parts is capped.
         totals = rows.groupBy(_PART).agg(F.struct(*(F.sum(item.value) for item in inputs)))
         totals = dict(totals.collect())

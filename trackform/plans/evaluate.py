@@ -98,8 +98,8 @@ def compare_models(
 ) -> Outcome:
     """Rank all saved models by their error on the same runners, beside a per-distance baseline.
 
-    Writes ``model_ranking``. Models are scored in groups no larger than the largest single model may
-    be, so a store of any size can be compared.
+    Writes ``model_ranking``. Models are scored in groups no larger than the largest single model
+    may be, so a store of any size can be compared.
     """
     store = ModelStore(data.spark, models)
     needed = sorted({"clean_distance", *store.features()})

@@ -1,7 +1,7 @@
 """Learning how far each runner finishes behind its own field, which is what decides a race.
 
-A model of finishing time spends most of its trees on distance and going, which all runners of a race
-share. Subtracting the field's mean time leaves only the differences between the dogs.
+A model of finishing time spends most of its trees on distance and going, which all runners of a
+race share. Subtracting the field's mean time leaves only the differences between the dogs.
 """
 
 from dataclasses import replace
@@ -25,7 +25,7 @@ MARGIN = "margin"
 
 
 def with_margins(history: DataFrame) -> DataFrame:
-    """The timed runners of known races with two or more, and their seconds behind the field's mean."""
+    """The timed runners of known races with two or more, and their seconds behind the mean."""
     timed = history.dropna(subset=[*RACE_PIECES, "clean_est_time"]).withColumn("race_id", race_id())
     mean_time = F.avg("clean_est_time").alias("_mean_time")
     fields = timed.groupBy("race_id").agg(mean_time, F.count("*").alias("_size")).where("_size > 1")
@@ -44,8 +44,8 @@ def train_margin_model(
 ) -> Outcome:
     """Learn each runner's seconds behind its field's mean, and test that on the latest race days.
 
-    Exports a ``dataset`` with ``margin`` as its target, of those approved features that are numeric.
-    The model goes to ``margin_models``, with its ranked ``predictions`` for all runners.
+    Exports a ``dataset`` with ``margin`` as its target, of those approved features that are
+    numeric. The model goes to ``margin_models``, with its ranked ``predictions`` for all runners.
     """
     history = process_races(spark, results, output, processing, "parquet").table
     write_table(with_margins(history), output, "margins")
@@ -65,6 +65,5 @@ def train_margin_model(
     written = write_table(named, folder, "predictions")
     tested = written.where("is_test").withColumnRenamed(MARGIN, LABEL)
     held_out = tested.agg(*fit_metrics("predicted_margin")).first().asDict()
-    return conclude(
-        "train_margins", folder, written, model_name=model.name, held_out=held_out, **exported.report
-    )
+    report = {"model_name": model.name, "held_out": held_out, **exported.report}
+    return conclude("train_margins", folder, written, **report)

@@ -58,8 +58,9 @@ def process_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def process_partner_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """One processed history of all partners' sheets, each read by the date layouts that it uses."""
     source, output = inputs.partner_results_path(data_dir), scratch_folder(spark, "process")
-    history = process.process_races(spark, source, output, ProcessSettings(dates=inputs.SHEET_DATES))
-    return history.table.select("entry_id", "sheet_id", *inputs.PROCESSED)
+    settings = ProcessSettings(dates=inputs.SHEET_DATES)
+    history = process.process_races(spark, source, output, settings).table
+    return history.select("entry_id", "sheet_id", *inputs.PROCESSED)
 
 
 def prepare_card_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,8 +72,8 @@ class Switch:
 class DateSettings:
     """How dates are read: by the standard layouts, by listed ones in order, or by ``"infer"``.
 
-    Inference settles the order of day and month for each value of the column ``source``. A two-digit
-    year lies in the hundred years from ``first_year``.
+    Inference settles the order of day and month for each value of the column ``source``. A
+    two-digit year lies in the hundred years from ``first_year``.
     """
 
     layouts: tuple[str, ...] | str = ()

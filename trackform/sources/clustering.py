@@ -1,7 +1,8 @@
 """Storing rows so that those of a few groups can be read without scanning the rest.
 
-Rows are sorted by a hash of their group, and then by date, into small Parquet row groups. A filter on
-those two columns is pushed down, and Parquet's statistics and Bloom filters skip all other row groups.
+Rows are sorted by a hash of their group, and then by date, into small Parquet row groups. A filter
+on those two columns is pushed down, and Parquet's statistics and Bloom filters skip all other row
+groups.
 """
 
 from dataclasses import dataclass
@@ -43,7 +44,7 @@ class Clustering:
         }
 
     def near(self, wanted: DataFrame) -> Column:
-        """A condition that at least the groups in ``wanted`` meet, from its earliest date if it has any.
+        """A condition that keeps at least the groups in ``wanted``, from its first date if any.
 
         Too many groups to list would leave little to skip, so then only the date narrows the scan.
         """

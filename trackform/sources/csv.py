@@ -103,7 +103,8 @@ def require_whole_records(spark: SparkSession, path: str, width: int, encoding:
         columnNameOfCorruptRecord="_corrupt_record",
         multiLine=spark.conf.get(LINE_BREAKS_SETTING, "true"),
     )
-    text = F.btrim(F.coalesce("_corrupt_record", F.col("never").cast("string")), F.lit("\ufeff\r\n"))
+    text = F.coalesce("_corrupt_record", F.col("never").cast("string"))
+    text = F.btrim(text, F.lit("\ufeff\r\n"))
     problem = F.when(
         ~text.rlike(rf"\A{_WHOLE_FIELD}(?:,{_WHOLE_FIELD}){{0,{max(width - 1, 0)}}}+\z"),
         F.when(text.rlike(rf"\A(?:{_WHOLE_FIELD},){{{width}}}"), "surplus fields").otherwise(

@@ -65,7 +65,8 @@ def _decode(content: Column, encoding: str) -> tuple[Column, Column]:
     if charset(encoding) == "UTF-8":
         return F.make_valid_utf8(as_utf8), ~F.is_valid_utf8(as_utf8)
     if charset(encoding) == "US-ASCII":
-        return F.regexp_replace(F.decode(content, "ISO-8859-1"), r"\P{ASCII}", "\ufffd"), F.lit(True)
+        as_latin_1 = F.decode(content, "ISO-8859-1")
+        return F.regexp_replace(as_latin_1, r"\P{ASCII}", "\ufffd"), F.lit(True)
     return F.decode(content, charset(encoding)), F.lit(False)
 
 
@@ -102,7 +103,7 @@ def split_records(
     lines, fields, record = F.col("lines"), F.col("fields"), F.col("record")
 
     records = (
-        files.select("file_id", "file_name", is_patched.alias("is_patched"), all_lines.alias("lines"))
+        files.withColumns({"is_patched": is_patched, "lines": all_lines})
         .withColumn("header", _fields(F.get(lines, 0)))
         .withColumns(
             {

@@ -122,7 +122,9 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     _move(spark, draft, f"{folder}/{name}")
 
 
-def write_parquet(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
+def write_parquet(
+    rows: DataFrame, path: str, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Write ``rows`` in place of any earlier table at ``path``, and return the written table."""
     with replacing(rows.sparkSession, path) as draft:
         rows.write.options(**(options or {})).parquet(draft)

@@ -71,9 +71,10 @@ def read_table(
     """Read Parquet, CSV or a keyed table, giving the columns named in ``types`` those types.
 
     ``renames`` maps input names to ours, and ``with_file`` adds each row's ``file_name``. A table
-    without ``key`` is refused, unless it may be ``numbered`` in file order. Such numbers order its own
-    rows and mean nothing in any other table. ``encoding`` is that of CSV from elsewhere, which must
-    have no broken record. CSV that these jobs wrote is recognised, and read back text for text.
+    without ``key`` is refused, unless it may be ``numbered`` in file order. Such numbers order its
+    own rows and mean nothing in any other table. ``encoding`` is that of CSV from elsewhere, which
+    must have no broken record. CSV that these jobs wrote is recognised, and read back text for
+    text.
     """
     rows = _scan(spark, path, types, encoding, renames)
     if with_file and schemas.FILE not in rows.columns:

@@ -52,7 +52,7 @@ class Careers:
         return history.in_standard_order(measured, arrived.columns)
 
     def prepare(self, cards: DataFrame) -> DataFrame:
-        """Raw ``cards`` with their cleaned columns and the form that the stored results give them."""
+        """Raw ``cards`` cleaned, with the form that the stored results give them."""
         declared = history.declared_runners(cards, self._settings)
         stored = self.results.read()
         form = self._resumable_form(stored)
@@ -74,7 +74,7 @@ class Careers:
         return stage(self.results.lookup(rows.select(DOG).dropna()), "stored")
 
     def _with_stored(self, new: DataFrame, tag: str = "") -> tuple[DataFrame, DataFrame]:
-        """``new`` rows with the stored ones after each dog's first, and those dogs' closing rows."""
+        """``new`` rows with the stored ones after each dog's first, and the closing rows."""
         named, position = new.where(F.col(DOG).isNotNull()), sort_position(CAREER.order)
         firsts = named.groupBy(DOG).agg(F.min(position).alias("_from"))
         near = self.results.lookup(named)

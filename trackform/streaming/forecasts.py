@@ -95,10 +95,10 @@ def model_errors(
     predictions = KeyedTable(spark, f"{table.path}.predictions", "entry_id", Clustering("entry_id"))
     if not predictions.exists():
         model = load_model(spark, models)
-        inputs = select_features(read_table(spark, features, {"entry_id": "bigint"}), model.features)
         with storage.scratch_scope(spark):
-            scored = score(inputs, model).select("entry_id", PREDICTION)
-            predictions.replace(storage.stage(scored, "scored"))
+            inputs = read_table(spark, features, {"entry_id": "bigint"})
+            scored = score(select_features(inputs, model.features), model)
+            predictions.replace(storage.stage(scored.select("entry_id", PREDICTION), "scored"))
 
     def touched_months(batch: Batch) -> DataFrame:
         arrived = batch.staged()

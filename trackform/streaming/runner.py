@@ -1,7 +1,8 @@
 """What all streaming jobs share: file sources, triggers and exactly-once micro-batches.
 
 Spark replays the last micro-batch after a stop. Every write here is tied to its stream and batch
-number, so a replay rewrites the same folder or finds its upsert already made, and no row counts twice.
+number, so a replay rewrites the same folder or finds its upsert already made, and no row counts
+twice.
 """
 
 import json
