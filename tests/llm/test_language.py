@@ -66,6 +66,14 @@ def test_odd_rows(spark, model):
         assert (has_letter or row.rejected) and row.size_class == "mine"
 
 
+def test_a_long_text_counts_to_its_end(spark, model):
+    rng = random.Random(7)
+    parts = [prose(rng, 30_000, SCRIPTS[0][1]), prose(rng, 90_000, SCRIPTS[2][1])]
+    rows = [(1, " ".join(parts)), (2, " ".join(parts[::-1]))]
+    first, second = identify_languages(documents(spark, rows), model).drop("text").collect()
+    assert first[1:] == second[1:] and first.lang_pred == "cc"
+
+
 def test_the_model_does_not_depend_on_the_layout(spark):
     docs = labelled(spark, samples(5, 20))
     first, second = (fit_languages(docs.repartition(n), sample_per_language=15) for n in (1, 5))

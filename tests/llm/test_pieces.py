@@ -65,6 +65,15 @@ def test_a_draw_depends_on_seed_key_and_text_alone(spark, vocabulary):
     assert drawn(documents(spark, rows), seed=1) != first
 
 
+def test_sections_change_no_result(vocabulary):
+    texts, seeds = Packed.of(pa.array(ODD_TEXTS)), np.arange(len(ODD_TEXTS))
+    whole, cut = (Lattice(texts, vocabulary, size) for size in (10**9, 900))
+    for ours, theirs in zip(*(each.sample(vocabulary.log_probs, seeds) for each in (cut, whole))):
+        assert ours.tolist() == theirs.tolist()
+    expected = whole.log_likelihoods(vocabulary.log_probs)
+    assert cut.log_likelihoods(vocabulary.log_probs) == pytest.approx(expected)
+
+
 def test_bad_ids_decode_to_replacement_characters(spark, vocabulary):
     lone_byte = int(vocabulary.byte_ids[0xC3])
     rows = small_table(spark, [([1, None, -5, 10**6, lone_byte, 2],)], "piece_ids array<int>")

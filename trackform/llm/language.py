@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackform.errors import InputError
-from trackform.llm.arrays import changes, lists, owners_of, strings, structs, text_chunks, text_udf
+from trackform.llm.arrays import lists, owners_of, strings, structs, text_chunks, text_udf
 from trackform.llm.documents import lottery, with_fields
 
 UNDETERMINED = "und"
@@ -28,25 +28,33 @@ _CHUNK_BYTES = 1 << 17
 _PREDICTION = "lang_pred string, score double, rejected boolean, size_class long"
 
 
-def _count_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sparse rows: where each text's entries begin, their features and their counts."""
-    padded = [f" {text} " for text in strings(texts)]
-    points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
+def _gram_keys(signs: str, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The grams around the letters of ``signs[1:-1]``, as ``row | feature``, with their counts."""
+    points = np.frombuffer(signs.encode("utf-32-le"), np.uint32)
     present = np.flatnonzero(np.bincount(points))
     folded = np.zeros(present[-1] + 1, np.uint32)
     folded[present] = [ord(sign.lower()[0]) * sign.isalpha() for sign in map(chr, present)]
     letters = folded[points]
-    at = np.flatnonzero(letters)
-    rows = np.arange(len(padded) + 1, dtype=np.uint32) << _FEATURE_BITS
-    owners = np.repeat(rows[:-1], list(map(len, padded)))[at]
+    at = np.flatnonzero(letters[1:-1]) + 1
 
-    keys, gram = np.empty((3, len(at)), np.uint32), np.zeros(len(at), np.uint32)
+    keys, gram, rows = np.empty((3, len(at)), np.uint32), np.zeros(len(at), np.uint32), rows[at]
     for order, shift in enumerate((0, -1, 1)):
         gram = ((gram ^ gram >> 15) + letters[at + shift]) * np.uint32(0x9E3779B1)
-        keys[order] = owners | gram >> (32 - _FEATURE_BITS)
-    keys = np.sort(keys, axis=None)
-    firsts = np.flatnonzero(changes(keys))
-    counts, keys = np.diff(firsts, append=len(keys)), keys[firsts]
+        keys[order] = rows | gram >> (32 - _FEATURE_BITS)
+    return np.unique(keys, return_counts=True)
+
+
+def _count_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sparse rows: where each text's entries begin, their features and their counts."""
+    padded = [f" {text} " for text in strings(texts)]
+    rows = np.arange(len(padded) + 1, dtype=np.uint32) << _FEATURE_BITS
+    signs, owners = "".join(padded), np.repeat(rows[:-1], list(map(len, padded)))
+    # A long text is counted a stretch at a time.
+    stretches = (slice(at, at + _CHUNK_BYTES + 2) for at in range(0, len(signs), _CHUNK_BYTES))
+    (keys, counts), *more = (_gram_keys(signs[stretch], owners[stretch]) for stretch in stretches)
+    for more_keys, more_counts in more:
+        keys, places = np.unique(np.append(keys, more_keys), return_inverse=True)
+        counts = np.bincount(places, np.append(counts, more_counts))
     return np.searchsorted(keys, rows), (keys & (_N_FEATURES - 1)).astype(np.intp), counts
 
 

@@ -7,6 +7,7 @@ advances all units by a byte.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import count, pairwise
 
 import numpy as np
@@ -39,20 +40,14 @@ def _find_pieces(
     yield left + 1, 1, vocabulary.byte_ids[symbols[left]]
 
 
-class Lattice:
-    """Every segmentation of every text of a chunk."""
+class _Section:
+    """The lattice of the units between consecutive ``cuts``, which lie in the given ``texts``."""
 
-    def __init__(self, texts: Packed, vocabulary: Vocabulary):
-        self._text_offsets, data = texts.offsets, texts.data
-        is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = ~vocabulary.inner_pairs[data[:-1].astype(np.uint16) << 8 | data[1:]]
-        is_cut[texts.offsets] = True
-        cuts = np.flatnonzero(is_cut)
+    def __init__(self, data: np.ndarray, cuts: np.ndarray, texts: np.ndarray, pieces: Vocabulary):
         encoded = Packed(data, cuts).to_arrow().dictionary_encode()
-        # Per occurrence of a unit: which unit it is, where it ends, and which text it lies in.
-        self._units, self._ends = encoded.indices.to_numpy(), cuts[1:]
-        self._texts = owners_of(np.searchsorted(cuts, texts.offsets))
-        self._connect(Packed.of(encoded.dictionary), vocabulary)
+        # Per occurrence of a unit: which unit it is, where it starts, and which text it lies in.
+        self._units, self._starts, self.texts = encoded.indices.to_numpy(), cuts[:-1], texts
+        self._connect(Packed.of(encoded.dictionary), pieces)
 
     def _connect(self, units: Packed, vocabulary: Vocabulary) -> None:
         """Number the nodes, and list each node's incoming edges, longest piece first."""
@@ -99,33 +94,24 @@ class Lattice:
         return np.exp(by_edges, out=by_edges)
 
     def log_likelihoods(self, log_probs: np.ndarray) -> np.ndarray:
-        """For each text, the natural log of the summed probability of its segmentations."""
-        of_units = self._forward(log_probs)[0][self._last_nodes]
-        return np.bincount(self._texts, of_units[self._units], len(self._text_offsets) - 1)
+        return self._forward(log_probs)[0][self._last_nodes][self._units]
 
     def expected_counts(self, log_probs: np.ndarray, text_weights: np.ndarray) -> np.ndarray:
-        """How often each piece is used, on average over all segmentations of the weighted texts."""
         flows, visits = self._chances(log_probs), np.zeros(len(self._degrees))
-        visits[self._last_nodes] = np.bincount(self._units, text_weights[self._texts])
+        visits[self._last_nodes] = np.bincount(self._units, text_weights[self.texts])
         for low, high in reversed(self._levels):
             edges = slice(self._first_edges[low], self._first_edges[high])
             flows[edges] *= np.repeat(visits[low:high], self._degrees[low:high])
             visits[self._sources[edges]] += flows[edges]
         return np.bincount(self._pieces, flows, len(log_probs))
 
-    def sample(self, log_weights: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """One segmentation per text, drawn backwards in proportion to its weight.
-
-        Returns where each text's pieces begin, and the pieces. A draw depends only on the text's
-        seed and the position in it, never on the other texts of the chunk.
-        """
+    def sample(self, log_weights: np.ndarray, seeds: np.ndarray, piece_at: np.ndarray) -> None:
+        """Walk back through every unit, and note each drawn piece at the byte where it starts."""
         chances = self._chances(log_weights)
         # A node's last edge takes whatever rounding leaves over.
         chances[self._first_edges[1:][self._degrees > 0] - 1] = np.inf
-        nodes = self._last_nodes[self._units]
-        starts = self._ends - self._depths[nodes]
-        counters = ((seeds - self._text_offsets[:-1])[self._texts] + starts).view(np.uint64)
-        piece_at = np.full(self._text_offsets[-1], -1, np.int32)
+        nodes, starts = self._last_nodes[self._units], self._starts
+        counters = (seeds[self.texts] + starts).view(np.uint64)
         while len(nodes):
             edges = self._first_edges[nodes]
             draws = (scramble(counters + self._depths[nodes]) >> 11) * 2.0**-53 - chances[edges]
@@ -139,5 +125,51 @@ class Lattice:
             piece_at[starts + depths] = self._pieces[edges]
             going = np.flatnonzero(depths)
             nodes, starts, counters = nodes[going], starts[going], counters[going]
+
+
+@dataclass(frozen=True)
+class Lattice:
+    """Every segmentation of every text of a chunk.
+
+    It is built ``section_bytes`` at a time, which bounds its memory and changes no result.
+    """
+
+    texts: Packed
+    vocabulary: Vocabulary
+    section_bytes: int = LATTICE_CHUNK_BYTES
+
+    def _sections(self) -> Iterator[_Section]:
+        data, offsets = self.texts.data, self.texts.offsets
+        is_cut = np.ones(len(data) + 1, bool)
+        is_cut[1:-1] = ~self.vocabulary.inner_pairs[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        owners = owners_of(np.searchsorted(cuts, offsets))
+        bounds = np.searchsorted(cuts, [*range(0, len(data), self.section_bytes), len(data)])
+        for first, stop in pairwise(np.unique(bounds)):
+            yield _Section(data, cuts[first : stop + 1], owners[first:stop], self.vocabulary)
+
+    def log_likelihoods(self, *models: np.ndarray) -> np.ndarray:
+        """Per model and text, the natural log of the summed probability of all segmentations."""
+        totals = np.zeros((len(models), len(self.texts.offsets) - 1))
+        for section in self._sections():
+            for total, log_probs in zip(totals, models):
+                total += np.bincount(section.texts, section.log_likelihoods(log_probs), len(total))
+        return totals
+
+    def expected_counts(self, log_probs: np.ndarray, text_weights: np.ndarray) -> np.ndarray:
+        """How often each piece is used, on average over all segmentations of the weighted texts."""
+        counts = (section.expected_counts(log_probs, text_weights) for section in self._sections())
+        return sum(counts, np.zeros(len(log_probs)))
+
+    def sample(self, log_weights: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One segmentation per text, drawn in proportion to its weight.
+
+        Returns where each text's pieces begin, and the pieces. A draw depends only on the text's
+        seed and the position in it, never on the other texts of the chunk.
+        """
+        piece_at = np.full(len(self.texts.data), -1, np.int32)
+        for section in self._sections():
+            section.sample(log_weights, seeds - self.texts.offsets[:-1], piece_at)
         places = np.flatnonzero(piece_at >= 0)
-        return np.searchsorted(places, self._text_offsets), piece_at[places]
+        return np.searchsorted(places, self.texts.offsets), piece_at[places]

@@ -99,11 +99,9 @@ def lattice_scores(
         words = Packed.of(texts).lower().words()
         spaced = Packed.of(words.values).indented()
         lattice = Lattice(Packed(spaced.data, spaced.offsets[words.offsets]), vocabulary)
-        scores = {
-            name: (lattice.log_likelihoods(log_probs) + log_probs[vocabulary.end_id]) / math.log(10)
-            for name, log_probs in models.items()
-        }
-        return structs(**scores)
+        ends = [[log_probs[vocabulary.end_id]] for log_probs in models.values()]
+        scores = (lattice.log_likelihoods(*models.values()) + ends) / math.log(10)
+        return structs(**dict(zip(models, scores)))
 
     returns = ", ".join(f"`{name}` double" for name in models)
     return with_fields(docs, text_udf(compute, returns, LATTICE_CHUNK_BYTES)("text"))
