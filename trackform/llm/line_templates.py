@@ -11,9 +11,8 @@ lines are similar if they differ only within some of the zones. So a line can na
 templates by itself, and Spark counts them: the result is the same in any order and at any size.
 """
 
-import operator
+from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -69,58 +68,61 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _parse(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Per line its leaf, a hash of each zone, and a bit for each widest choice of open zones."""
-    zones, choices = range(tree.zones), tree.choices()
+    """Per line its leaf, and each zone's hash, number of tokens and number of unmasked ones."""
     n_after = F.greatest(F.size("tokens") - tree.leading_tokens, F.lit(0))
-    edges = [F.floor(n_after * zone / tree.zones).cast("int") for zone in range(tree.zones + 1)]
-    parts = {"lead": F.slice("tokens", 1, tree.leading_tokens)} | {
-        f"zone{z}": F.slice("tokens", edges[z] + tree.leading_tokens + 1, edges[z + 1] - edges[z])
-        for z in zones
-    }
-    lines = lines.withColumns(parts | {"is_masked": F.array_contains("tokens", WILDCARD)})
 
-    def n_fixed(part: str) -> Column:
-        unmasked = F.size(F.array_remove(part, WILDCARD))
-        return F.when(F.col("is_masked"), unmasked).otherwise(F.size(part))
+    def zone(number: Column) -> Column:
+        start, end = (F.floor(n_after * n / tree.zones).cast("int") for n in (number, number + 1))
+        return F.slice("tokens", tree.leading_tokens + start + 1, end - start)
+
+    def n_fixed(tokens: Column) -> Column:
+        unmasked = F.array_remove(tokens, WILDCARD)
+        return F.size(F.when(F.array_contains(tokens, WILDCARD), unmasked).otherwise(tokens))
+
+    def summary(tokens: Column) -> Column:
+        figures = {"hash": F.xxhash64(tokens), "size": F.size(tokens), "n_fixed": n_fixed(tokens)}
+        return F.struct(*(figure.alias(name) for name, figure in figures.items()))
+
+    lead = F.slice("tokens", 1, tree.leading_tokens)
+    return lines.select(
+        *KEY,
+        "line_no",
+        F.xxhash64(F.size("tokens"), lead).alias("leaf"),
+        n_fixed(lead).alias("n_fixed"),
+        F.transform(F.transform(F.lit(list(range(tree.zones))), zone), summary).alias("zones"),
+    )
+
+
+def _templates(parsed: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Per line, hashes of its widest templates. Whatever fits a narrower one fits those too."""
+    choices = tree.choices()
+
+    def of_zones(name: str, numbers: Iterable[int]) -> list[Column]:
+        return [F.col("zones")[number][name] for number in sorted(numbers)]
 
     def is_allowed(opened: frozenset[int]) -> Column:
         if not opened:
             return F.lit(True)
-        after_lead = sum(F.col(f"fixed_zone{z}") for z in zones if z not in opened)
-        fixed, n_open = after_lead + F.col("fixed_lead"), sum(F.size(f"zone{z}") for z in opened)
+        after_lead = sum(of_zones("n_fixed", set(range(tree.zones)) - opened))
+        fixed, n_open = after_lead + F.col("n_fixed"), sum(of_zones("size", opened))
         return (after_lead > 0) & (fixed >= tree.similarity * (fixed + n_open))
 
-    def bits(flags: list[Column]) -> Column:
-        return reduce(operator.add, (flag.cast("long") * (1 << n) for n, flag in enumerate(flags)))
-
-    # Whatever fits a template fits every wider one too, so only the widest need counting.
-    def is_widest(opened: frozenset[int]) -> Column:
+    def template(number: int, opened: frozenset[int]) -> Column:
         this_or_wider = sum(1 << n for n, other in enumerate(choices) if opened <= other)
-        return F.col("allowed").bitwiseAND(this_or_wider) == 1 << choices.index(opened)
+        is_widest = F.col("allowed").bitwiseAND(this_or_wider) == 1 << number
+        fixed = of_zones("hash", set(range(tree.zones)) - opened)
+        return F.when(is_widest, F.xxhash64("leaf", F.lit(number), *fixed))
 
-    lines = lines.withColumns({f"fixed_{part}": n_fixed(part) for part in parts})
-    return lines.withColumn("allowed", bits(list(map(is_allowed, choices)))).select(
-        *KEY,
-        "line_no",
-        F.xxhash64(F.size("tokens"), "lead").alias("leaf"),
-        *(F.xxhash64(f"zone{z}").alias(f"zone{z}") for z in zones),
-        bits(list(map(is_widest, choices))).alias("choices"),
-    )
+    allowed = sum(is_allowed(opened).cast("long") * (1 << n) for n, opened in enumerate(choices))
+    templates = F.array_compact(F.array(*(template(*choice) for choice in enumerate(choices))))
+    return parsed.withColumn("allowed", allowed).select(*KEY, "line_no", templates.alias("templates"))
 
 
 def _recurring_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """Per document and recurring template: its ``lines``, and the template's count and first id."""
     parsed = stage(_parse(_lines(docs), tree), "parsed-lines")
     busy = parsed.groupBy("leaf").count().where(F.col("count") >= tree.min_documents).select("leaf")
-    parsed = join_back(parsed, busy, "leaf", [*KEY, "line_no"])
-
-    def template(number: int, opened: frozenset[int]) -> Column:
-        fixed = (f"zone{z}" for z in range(tree.zones) if z not in opened)
-        is_chosen = F.col("choices").bitwiseAND(1 << number) != 0
-        return F.when(is_chosen, F.xxhash64("leaf", F.lit(number), *fixed))
-
-    templates = F.array(*(template(*choice) for choice in enumerate(tree.choices())))
-    fits = parsed.select(*KEY, "line_no", F.array_compact(templates).alias("templates"))
+    fits = _templates(join_back(parsed, busy, "leaf", [*KEY, "line_no"]), tree)
     # Gathered by document before the templates fan out, so that a document counts once in each.
     fits = fits.groupBy(*KEY).agg(F.collect_set(F.struct("line_no", "templates")).alias("fits"))
     fits = fits.select(*KEY, F.inline("fits")).withColumn("template", F.explode("templates"))
