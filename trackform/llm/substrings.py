@@ -38,8 +38,7 @@ from trackform.llm.arrays import (
 )
 from trackform.llm.documents import KEY, key_columns, with_facts, with_fields
 from trackform.llm.relative_lz import Reference
-from trackform.llm.staging import stage
-from trackform.operators.skew import salted_join
+from trackform.llm.staging import join_back, stage
 
 _ROLLING_BASE = 0xD1342543DE82EF95
 _SPANS = "doc_id long, text_hash long, start long, end long"
@@ -118,7 +117,7 @@ def _shared_passages(texts: DataFrame, window: int, anchor_words: int) -> DataFr
     places = stage(texts.mapInArrow(locate, f"{_SPANS}, anchor long"), "anchors")
     is_shared = (F.min("doc_id") < F.max("doc_id")).alias("is_shared")
     shared = places.groupBy("anchor").agg(is_shared).where("is_shared").select("anchor")
-    wanted = salted_join(places, shared, ["anchor"], "inner", row_key=[*KEY, "start"])
+    wanted = join_back(places, shared, "anchor", [*KEY, "start"])
     place = F.struct("start", "end", "anchor")
     wanted = wanted.groupBy(*KEY).agg(F.collect_set(place).alias("places"))
     holders = texts.join(stage(wanted, "shared-anchors"), list(KEY))
@@ -137,7 +136,7 @@ def _repeated_spans(
     distinct = passages.groupBy("digest", "anchor", "text").agg(F.min("doc_id").alias("doc_id"))
     distinct = stage(distinct.withColumn("text_hash", F.xxhash64("text")), "distinct-passages")
     sizes = distinct.groupBy("anchor").count().where(F.col("count") > 1)
-    blocks = stage(salted_join(distinct, sizes, ["anchor"], "inner", row_key=KEY), "blocks")
+    blocks = stage(join_back(distinct, sizes, "anchor", KEY), "blocks")
 
     is_crowded = (F.col("count") > block_passages) & F.lit(bool(longer))
     factors = (
@@ -157,7 +156,7 @@ def _repeated_spans(
     in_first_copies = in_first_copies.select(*KEY, start.alias("start"), end.alias("end"))
     # For a later copy the block holds the passage itself, which so parses as one factor.
     firsts = distinct.select("digest", F.col("doc_id").alias("first_id"))
-    copies = salted_join(passages, firsts, ["digest"], "inner", row_key=[*KEY, "start"])
+    copies = join_back(passages, firsts, "digest", [*KEY, "start"])
     later_copies = copies.where(F.col("doc_id") > F.col("first_id")).select(*KEY, "start", "end")
     return in_first_copies.union(later_copies)
 
