@@ -72,10 +72,8 @@ def test_dropped_lines_equal_those_of_plain_counting(spark, tree, keep_first):
 def test_variable_fields_are_generalised(spark):
     rng = random.Random(2)
     bodies = {n: f"{prose(rng, 12)}\n\n{n} {n + 1} {n + 2}" for n in range(12)}
-    rows = [
-        (n, f"Page {n} of 12\n{body}\nPosted by {prose(rng, 1)} in {prose(rng, 1)} at 9:{n} with thanks")
-        for n, body in bodies.items()
-    ]
+    page = "Page {0} of 12\n{1}\nPosted by {2} in {3} at 9:{0} with thanks"
+    rows = [(n, page.format(n, body, prose(rng, 1), prose(rng, 1))) for n, body in bodies.items()]
     docs = documents(spark, rows)
     assert dict(drop_template_lines(docs).select("doc_id", "text").collect()) == bodies
     assert dict(recurring_templates(docs).collect()) == {

@@ -1,9 +1,9 @@
 """Dropping lines whose template recurs across documents, such as footers and log lines.
 
 Lines are parsed with a tree of fixed depth, as in Drain (He et al., "Drain: An Online Log Parsing
-Approach with Fixed Depth Tree", 2017). Tokens that hold a digit are masked. A line's number of tokens
-and its leading tokens lead to a leaf, and similar lines of a leaf share a template, whose variable
-fields are the places where they differ.
+Approach with Fixed Depth Tree", 2017). Tokens that hold a digit are masked. A line's number of
+tokens and its leading tokens lead to a leaf, and similar lines of a leaf share a template, whose
+variable fields are the places where they differ.
 
 Drain compares each line with the leaf's earlier templates, which depends on the order of the lines
 and puts a whole leaf into one task. Here the tokens after the leading ones form a few zones, and
@@ -32,9 +32,9 @@ _MAX_CHOICES = 63
 class TemplateTree:
     """How lines become templates, and when a template recurs.
 
-    A template leaves up to ``variable_zones`` of the ``zones`` open. Its unmasked tokens must make up
-    ``similarity`` of those and the open ones together, and must go beyond the ``leading_tokens``. It
-    recurs if at least ``min_documents`` documents have a line that fits it.
+    A template leaves up to ``variable_zones`` of the ``zones`` open. Its unmasked tokens must make
+    up ``similarity`` of those and the open ones together, and must go beyond the
+    ``leading_tokens``. It recurs if at least ``min_documents`` documents have a line that fits it.
     """
 
     leading_tokens: int = 2
@@ -115,7 +115,8 @@ def _templates(parsed: DataFrame, tree: TemplateTree) -> DataFrame:
 
     allowed = sum(is_allowed(opened).cast("long") * (1 << n) for n, opened in enumerate(choices))
     templates = F.array_compact(F.array(*(template(*choice) for choice in enumerate(choices))))
-    return parsed.withColumn("allowed", allowed).select(*KEY, "line_no", templates.alias("templates"))
+    parsed = parsed.withColumn("allowed", allowed)
+    return parsed.select(*KEY, "line_no", templates.alias("templates"))
 
 
 def _recurring_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -140,27 +141,26 @@ def drop_template_lines(
 ) -> DataFrame:
     """Remove from ``text`` the lines of recurring templates, and append ``dropped_lines``.
 
-    Lines end at line feeds and are numbered from 0. Blank lines always stay, and a line that repeats
-    only within one document does too. With ``keep_first``, a template stays in the document of the
-    smallest id that has it (nulls last), so that a much-copied text survives once. A null text stays
-    null. Rows with equal id and text count as one document, and each of them is returned.
+    Lines end at line feeds and are numbered from 0. Blank lines always stay, and a line that
+    repeats only within one document does too. With ``keep_first``, a template stays in the document
+    of the smallest id that has it (nulls last), so that a much-copied text survives once. A null
+    text stays null. Rows with equal id and text count as one document, and each of them is
+    returned.
     """
     found = _recurring_lines(docs, tree)
     if keep_first:
         found = found.where(~F.col("doc_id").eqNullSafe(F.col("first_id")))
-    numbers = found.select(*KEY, F.explode("lines").alias("line_no"))
-    dropped = numbers.groupBy(*KEY).agg(F.sort_array(F.collect_set("line_no")).alias("dropped_lines"))
-
-    lines = F.transform(F.split("text", "\n"), lambda line, n: F.struct(n.alias("n"), line.alias("s")))
-    marks = F.transform("dropped_lines", lambda n: F.struct(n, F.lit(True)))
-    kept = F.map_zip_with(
-        F.map_from_entries(lines),
-        F.map_from_entries(marks),
-        lambda _, line, is_dropped: F.when(is_dropped.isNull(), line),
-    )
-    is_whole = F.col("dropped_lines").isNull()
+    numbers = found.select(*KEY, F.explode("lines").alias("line_no")).groupBy(*KEY)
+    dropped = numbers.agg(F.sort_array(F.collect_set("line_no")).alias("dropped_lines"))
+
+    def without_dropped(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped_lines")
+        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+
+    # Passed through a one-element array, the text is split once and not once per kept line.
+    shortened = F.transform(F.array(F.split("text", "\n")), without_dropped)[0]
     results = {
-        "text": F.when(is_whole, F.col("text")).otherwise(F.array_join(F.map_values(kept), "\n")),
+        "text": F.when(F.col("dropped_lines").isNull(), F.col("text")).otherwise(shortened),
         "dropped_lines": F.coalesce("dropped_lines", F.array().cast("array<int>")),
     }
     return with_facts(docs, dropped).withColumns(results)
@@ -173,7 +173,8 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     template differ, or hold a digit, read ``<*>``.
     """
     fits = _recurring_lines(docs, tree).withColumn("line_no", F.explode("lines"))
-    best = fits.groupBy(*KEY, "line_no").agg(F.max(F.struct("n_documents", "template")).alias("best"))
+    most_frequent = F.max(F.struct("n_documents", "template")).alias("best")
+    best = fits.groupBy(*KEY, "line_no").agg(most_frequent)
     lines = _lines(docs).select(F.struct(*KEY, "line_no").alias("line"), "tokens")
     lines = lines.join(best.select(F.struct(*KEY, "line_no").alias("line"), "best"), "line")
     tokens = lines.select("best", F.posexplode("tokens").alias("place", "token"))
