@@ -84,6 +84,12 @@ def test_files_count_in_the_order_of_their_names_wherever_they_lie(spark, tmp_pa
     assert sorted(found) == [(n, n, n - 1) for n in range(1, 5)]
 
 
+def test_an_empty_folder_gives_empty_tables(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    history, report = process.process_files(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert history.count() == 0 and set(report.values()) == {0} and "accepted_records" in report
+
+
 def unkeyed_dataset(folder, n_features, n_others=50):
     runners = [(f"r{n // 5}_{n}", f"r{n // 5}") for n in range(n_others)]
     return (

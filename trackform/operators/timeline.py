@@ -128,7 +128,7 @@ class Timeline:
         openings: list[DataFrame] = []
         if slices:
             rows = scan.numbered(rows)
-            openings = scan.openings(rows, passes)
+            openings = scan.openings(rows, passes, passengers)
         rows = rows.drop(*derived)
 
         # Every window copies its rows field by field, but a struct of fields in one piece.
@@ -175,10 +175,15 @@ class _Scan:
         numbered = self.slices.number(rows.withColumns(early), _SLICE)
         return numbered.withColumn(_LEAD, F.lit(None).cast("bigint"))
 
-    def openings(self, rows: DataFrame, passes: Sequence[Measures]) -> list[DataFrame]:
+    def openings(
+        self, rows: DataFrame, passes: Sequence[Measures], passengers: Sequence[str]
+    ) -> list[DataFrame]:
         """The opening rows of each pass, which need the earlier passes run on the split keys."""
         others = {name: value for name, value in self.derived.items() if name not in self.order}
         split = rows.where(self.slices.is_split & _all_known(self.keys)).withColumns(others)
+        if len(passes) > 1 and passengers:
+            # What is left without the passengers is narrow, so all passes can share one scan.
+            split = stage(split.drop(*passengers), "split-keys")
         rerun = replace(self, derived={}).run
         openings: list[DataFrame] = []
         for done, measures in enumerate(passes):
