@@ -14,7 +14,7 @@ _HIDDEN_UNITS = 128
 _TRAINING_STEPS = 1200
 _BATCH_ROWS = 256
 _LEARNING_RATE = 0.01
-_WEIGHT_DECAY = 0.1
+_WEIGHT_DECAY = 1.0
 
 
 def _bisect(
