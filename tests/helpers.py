@@ -1,6 +1,8 @@
 """Comparing Spark results with DuckDB's and with rows worked out in plain Python."""
 
+import json
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -51,3 +53,26 @@ def assert_same_rows(actual: Rows, expected: Rows) -> None:
         assert got.keys() == wanted.keys()
         missed = {name: value for name, value in wanted.items() if not _agree(got[name], value)}
         assert not missed, f"Expected {missed} in {got}"
+
+
+@contextmanager
+def task_metrics(spark, folder: Path):
+    """Gives a list that afterwards holds each task's metrics, from Spark's event log."""
+    folder.mkdir()
+    context, jvm, metrics = spark._jsc.sc(), spark._jvm, []
+    conf = context.getConf().set("spark.eventLog.compress", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "log", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), conf
+    )
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield metrics
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for path in folder.rglob("events_*"):
+        tasks = (json.loads(line) for line in path.open() if '"SparkListenerTaskEnd"' in line)
+        metrics += (task["Task Metrics"] for task in tasks)

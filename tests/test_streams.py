@@ -1,15 +1,13 @@
 """Streams that get their rows in several batches and are stopped at the worst moments."""
 
-import json
 import shutil
-from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import assert_same_rows, run_sql, task_metrics
 from trackform.errors import InputError
 from trackform.operators.history import process_results
 from trackform.plans.predict import forecast_cards
@@ -170,29 +168,6 @@ def test_a_checkpoint_that_does_not_fit_its_table_is_refused(spark, awkward_data
         run("restored")
 
 
-@contextmanager
-def rows_read(spark, folder: Path):
-    """Gives a list that afterwards holds each task's rows read, from Spark's event log."""
-    folder.mkdir()
-    context, jvm, counts = spark._jsc.sc(), spark._jvm, []
-    conf = context.getConf().set("spark.eventLog.compress", "false")
-    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
-        "log", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), conf
-    )
-    context.listenerBus().waitUntilEmpty()
-    log.start()
-    context.addSparkListener(log)
-    try:
-        yield counts
-    finally:
-        context.listenerBus().waitUntilEmpty()
-        context.removeSparkListener(log)
-        log.stop()
-    for path in folder.rglob("events_*"):
-        tasks = (json.loads(line) for line in path.open() if '"SparkListenerTaskEnd"' in line)
-        counts += (task["Task Metrics"]["Input Metrics"]["Records Read"] for task in tasks)
-
-
 def made_up_runs(spark, start: int, stop: int):
     """Sixty runs a day, back in time from id 0. A third are unnamed; others race for ten days."""
     return spark.range(start, stop, numPartitions=1).selectExpr(
@@ -229,10 +204,9 @@ def test_a_batch_reads_no_more_from_a_tenfold_history(spark, awkward_data, tmp_p
         made_up_runs(spark, *first).select(*types).write.parquet(source)
         job(spark, *paths)
         made_up_runs(spark, *second).select(*types).write.parquet(source, mode="append")
-        with rows_read(spark, tmp_path / f"log{n_stored}") as counts:
+        with task_metrics(spark, tmp_path / f"log{n_stored}") as tasks:
             job(spark, *paths)
-        return sum(counts)
+        return sum(task["Input Metrics"]["Records Read"] for task in tasks)
 
     short, long = second_batch(6_000), second_batch(60_000)
-    print(f"Rows read by a batch of {stream}: {short} and {long}")
     assert 0 < long < 1.5 * short < 6_000
