@@ -1,4 +1,4 @@
-"""Connected components of a table of links, by contracting bounded blocks of it."""
+"""Connected components of a table of links, by shrinking bounded blocks of it."""
 
 import math
 from collections.abc import Iterable, Iterator
@@ -23,7 +23,7 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
             roots[:] = above
 
 
-def _contract(batches: Iterable[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+def _shrink(batches: Iterable[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
     """Every node of one block of links, with the node of lowest priority that it reaches there."""
     if not (batches := list(batches)):
         return
@@ -52,9 +52,9 @@ def connected_components(links: DataFrame, block_links: int = 500_000) -> DataFr
     links, levels = _distinct_links(links, "a", "b"), []
     while True:
         n_blocks = max(math.ceil(links.count() / block_links), 1)
-        contract = partial(_contract, seed=len(levels))
+        shrink = partial(_shrink, seed=len(levels))
         blocks = links.repartition(n_blocks)
-        stars = stage(blocks.mapInArrow(contract, "node long, root long, priority long"), "stars")
+        stars = stage(blocks.mapInArrow(shrink, "node long, root long, priority long"), "stars")
         if n_blocks == 1:
             break
         parents = stars.groupBy("node").agg(F.min_by("root", "priority").alias("parent"))
