@@ -15,16 +15,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackform.errors import InputError
 from trackform.llm.arrays import lists
 from trackform.llm.documents import lottery
 from trackform.llm.routing import Router, fit_router
 from trackform.llm.staging import stage
 
+MAX_PARTITIONS = 4096
 MAX_SAMPLE_VALUES = 1 << 25
 
 _QUERIES_AT_ONCE = 256
-_MIN_PARTITION_SAMPLE = 32
+_MIN_PARTITION_SAMPLE, _PARTITION_SAMPLE = 32, 100
 _GRAPH_NEIGHBOURS = 10
 
 
@@ -61,8 +61,8 @@ def _likeliest_partitions(router: Router | None, count: int) -> Column:
         return F.array(F.lit(0))
 
     def route(vectors: pa.Array) -> pa.Array:
-        best = router.rank(_matrix(vectors))[:, :count].astype(np.int32)
-        return lists(np.arange(len(best) + 1) * best.shape[1], best.ravel())
+        best = router.likeliest(_matrix(vectors), count)
+        return lists(np.arange(len(best) + 1) * count, best.ravel())
 
     return F.arrow_udf(route, "array<int>")("embedding")
 
@@ -129,7 +129,7 @@ def _brute_force(rows: DataFrame, n_rows: int, queries: DataFrame, k: int) -> Da
 
 def _draw(rows: DataFrame, n_rows: int, most: int, seed: int) -> DataFrame:
     ticket = lottery(seed, "vec_id")
-    drawn = rows.where(ticket < 1.2 * most / n_rows).orderBy(ticket, "vec_id").limit(most)
+    drawn = rows.where(ticket < (1.2 * most + 20) / n_rows).orderBy(ticket, "vec_id").limit(most)
     return stage(drawn.select("vec_id", "embedding"), "vector-sample")
 
 
@@ -137,9 +137,10 @@ def _learn_router(sample: DataFrame, n_partitions: int, seed: int) -> Router:
     nodes = sample.toArrow().sort_by("vec_id")
     graph = _brute_force(sample, len(nodes), sample, _GRAPH_NEIGHBOURS).toArrow()
     graph = graph.sort_by([("query_id", "ascending"), ("rank", "ascending")])
-    edges = np.searchsorted(nodes["vec_id"], np.column_stack([graph["query_id"], graph["vec_id"]]))
+    nearest = np.searchsorted(nodes["vec_id"], graph["vec_id"])
+    nearest = nearest.reshape(len(nodes), len(graph) // len(nodes))
     n_partitions = max(min(n_partitions, len(nodes) // _MIN_PARTITION_SAMPLE), 1)
-    return fit_router(_matrix(nodes["embedding"]), edges, n_partitions, seed)
+    return fit_router(_matrix(nodes["embedding"]), nearest, n_partitions, seed)
 
 
 def _calibrate(index: VectorIndex, trials: DataFrame, k: int, target_recall: float) -> VectorIndex:
@@ -160,8 +161,8 @@ def _calibrate(index: VectorIndex, trials: DataFrame, k: int, target_recall: flo
 def build_index(
     vectors: DataFrame,
     *,
-    n_partitions: int = 128,
-    sample_rows: int = 10_000,
+    n_partitions: int | None = None,
+    sample_rows: int = 250_000,
     trial_rows: int = 500,
     k: int = 10,
     target_recall: float = 0.97,
@@ -169,6 +170,10 @@ def build_index(
 ) -> VectorIndex:
     """Learn up to ``n_partitions`` from at most ``sample_rows`` vectors, and index every vector.
 
+    By default the partitions grow with the square root of the table, up to :data:`MAX_PARTITIONS`.
+    The sample has a hundred vectors for each, and never more than :data:`MAX_SAMPLE_VALUES`
+    numbers.
+
     At most ``trial_rows`` vectors are then searched by brute force among all rows. The index probes
     as many partitions as it takes to find ``target_recall`` of their ``k`` nearest: few if the
     vectors form clusters, and most if they are spread evenly. An empty table gives an empty index.
@@ -178,8 +183,8 @@ def build_index(
     n_dims, n_rows = lengths.orderBy(F.desc("count"), "n_dims").first() or (0, 0)
     if not n_rows:
         return VectorIndex(rows.withColumn("partition", F.lit(0)), 0, [0], None)
-    if min(sample_rows, n_rows) * max(n_dims, n_partitions) > MAX_SAMPLE_VALUES:
-        raise InputError(f"The sample would exceed {MAX_SAMPLE_VALUES} values; lower sample_rows")
+    n_partitions = min(n_partitions or math.isqrt(n_rows) // 2 + 1, MAX_PARTITIONS)
+    sample_rows = min(sample_rows, _PARTITION_SAMPLE * n_partitions, MAX_SAMPLE_VALUES // n_dims)
 
     rows = rows.where(F.size("embedding") == n_dims)
     router = _learn_router(_draw(rows, n_rows, sample_rows, seed), n_partitions, seed)

@@ -11,7 +11,7 @@ import numpy as np
 _SMOOTHING_STEPS = 60
 _SWAP_STEPS = 30
 _HIDDEN_UNITS = 128
-_TRAINING_STEPS = 1200
+_EPOCHS, _MIN_STEPS = 30, 300
 _BATCH_ROWS = 256
 _LEARNING_RATE = 0.01
 _WEIGHT_DECAY = 1.0
@@ -72,22 +72,27 @@ class Router:
         hidden = np.maximum(inputs @ into_hidden + hidden_bias, 0)
         return inputs, hidden, hidden @ into_output + output_bias
 
-    def rank(self, vectors: np.ndarray) -> np.ndarray:
-        """For each vector all partitions, the most probable first."""
-        return np.argsort(-self.layers(vectors)[2], axis=1, kind="stable")
+    def likeliest(self, vectors: np.ndarray, count: int) -> np.ndarray:
+        """For each vector its ``count`` most probable partitions, the most probable first."""
+        best = np.empty((len(vectors), count), np.int32)
+        for start in range(0, len(vectors), _BATCH_ROWS):
+            costs = -self.layers(vectors[start : start + _BATCH_ROWS])[2]
+            some = np.argpartition(costs, count - 1)[:, :count]
+            order = np.take_along_axis(costs, some, 1).argsort()
+            best[start : start + _BATCH_ROWS] = np.take_along_axis(some, order, 1)
+        return best
 
 
-def fit_router(vectors: np.ndarray, edges: np.ndarray, n_partitions: int, seed: int) -> Router:
-    """Partition the graph ``edges`` over ``vectors``, and learn each vector's share of the parts.
+def fit_router(vectors: np.ndarray, nearest: np.ndarray, n_partitions: int, seed: int) -> Router:
+    """Partition the graph of each vector's ``nearest`` rows, and learn to route to the parts.
 
     The target is where a vector and its neighbours lie. Training is by Adam with weight decay.
     """
     random = np.random.default_rng(seed)
     n_rows, n_dims = vectors.shape
+    edges = np.column_stack([np.repeat(np.arange(n_rows), nearest.shape[1]), nearest.ravel()])
     parts = balanced_parts(n_rows, edges, n_partitions, random)
-    targets = np.eye(n_partitions, dtype=np.float32)[parts]
-    np.add.at(targets, (edges[:, 0], parts[edges[:, 1]]), 1)
-    targets /= targets.sum(1, keepdims=True)
+    targets = np.column_stack([parts, parts[nearest]])
 
     centre = np.median(vectors, 0)
     scale = np.median(np.linalg.norm(vectors - centre, axis=1)) / n_dims**0.5 or vectors.std() or 1
@@ -99,14 +104,16 @@ def fit_router(vectors: np.ndarray, edges: np.ndarray, n_partitions: int, seed:
     )
     router = Router(centre, float(scale), weights)
     moments = [(np.zeros_like(weight), np.zeros_like(weight)) for weight in weights]
-    for step in range(1, _TRAINING_STEPS + 1):
+    n_steps = max(_EPOCHS * n_rows // _BATCH_ROWS, _MIN_STEPS)
+    for step in range(1, n_steps + 1):
         rows = random.integers(n_rows, size=min(_BATCH_ROWS, n_rows))
         inputs, hidden, scores = router.layers(vectors[rows])
         odds = np.exp(scores - scores.max(1, keepdims=True))
-        error = (odds / odds.sum(1, keepdims=True) - targets[rows]) / len(rows)
+        error = odds / odds.sum(1, keepdims=True)
+        np.subtract.at(error, (np.arange(len(rows))[:, None], targets[rows]), 1 / targets.shape[1])
         hidden_error = error @ weights[2].T * (hidden > 0)
         slopes = inputs.T @ hidden_error, hidden_error.sum(0), hidden.T @ error, error.sum(0)
-        rate = _LEARNING_RATE * (1 - step / _TRAINING_STEPS)
+        rate = _LEARNING_RATE * (1 - step / n_steps)
         for weight, slope, (mean, square) in zip(weights, slopes, moments):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
