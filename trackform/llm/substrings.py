@@ -148,7 +148,8 @@ def _repeated_spans(
     )
     crowded = blocks.where(is_crowded).select(*KEY, "text")
     if not crowded.isEmpty():
-        factors = factors.union(_repeated_spans(crowded, window, longer, block_passages))
+        reindexed = _repeated_spans(crowded, window, longer, block_passages)
+        factors = factors.union(stage(reindexed, "crowded-factors"))
 
     factors = factors.toDF("doc_id", "passage_hash", "first", "stop")
     start, end = (F.col("start") + F.col(name) for name in ("first", "stop"))
