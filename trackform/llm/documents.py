@@ -13,6 +13,11 @@ def key_columns() -> list[Column]:
     return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")]
 
 
+def _key() -> Column:
+    # With the type that a stored key has, so that a join adds no cast and keeps the partitioning.
+    return F.struct(*key_columns()).cast("struct<doc_id: long, text_hash: long>")
+
+
 def spare_name(*tables: DataFrame) -> str:
     """A column name that none of ``tables`` uses."""
     taken = {name.lower() for rows in tables for name in rows.columns}
@@ -31,14 +36,14 @@ def with_facts(docs: DataFrame, facts: DataFrame) -> DataFrame:
     """Append the columns of ``facts``, which has at most one row per :data:`KEY`; null if none."""
     key = spare_name(docs, facts)
     names = [name for name in facts.columns if name not in KEY]
-    keyed = docs.withColumn(key, F.struct(*key_columns())).drop(*names)
+    keyed = docs.withColumn(key, _key()).drop(*names)
     return keyed.join(facts.select(F.struct(*KEY).alias(key), *names), key, "left").drop(key)
 
 
 def one_row_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of ``docs`` for every :data:`KEY` in ``keys``."""
     key = spare_name(docs)
-    distinct = docs.withColumn(key, F.struct(*key_columns())).dropDuplicates([key])
+    distinct = docs.withColumn(key, _key()).dropDuplicates([key])
     return distinct.join(keys.select(F.struct(*KEY).alias(key)), key).drop(key)
 
 
