@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 GROUP_ROWS_SETTING = "spark.trackform.lookupGroupRows"
 HASH, DAY = "_group_hash", "_day"
 
-_DEFAULT_GROUP_ROWS = 4096
+_DEFAULT_GROUP_ROWS = 512
 _MAX_LISTED_GROUPS = 50_000
 _UNDATED = 2**31 - 1
 
