@@ -47,6 +47,12 @@ def test_a_language_has_centroids_for_each_script(spark, model):
     assert two_scripts_against_one(model) > 0.95 > 0.8 > two_scripts_against_one(single)
 
 
+def test_a_very_long_sample_text_is_learned_to_its_end(spark):
+    rng = random.Random(5)
+    docs = labelled(spark, [(1, f"{prose(rng, 100_000, 'abcd')} {prose(rng, 500, 'wxyz')}", "aa")])
+    assert identify_languages(docs, fit_languages(docs)).first().score == pytest.approx(1)
+
+
 def test_unknown_languages_are_rejected(spark, model):
     rng = random.Random(4)
     rows = [(size, prose(rng, size, s)) for size in (10, 100, 900) for s in ("wxyqfghj", "あいうえお")]

@@ -7,10 +7,12 @@ registers. A text is rejected if it lies much further from its nearest centroid
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ _FEATURE_BITS = 15
 _N_FEATURES = 1 << _FEATURE_BITS
 _N_SIZE_CLASSES = 2 * _FEATURE_BITS + 1
 _CHUNK_BYTES = 1 << 17
+_VECTOR = "features array<short>, weights array<float>"
 _PREDICTION = "lang_pred string, score double, rejected boolean, size_class long"
 
 
@@ -122,14 +125,21 @@ def _spherical_means(vectors: np.ndarray, n_means: int, seed: int) -> np.ndarray
     return means
 
 
-def _cluster_languages(sample: DataFrame, idf: np.ndarray, n_means: int, seed: int) -> pa.Table:
+def _sparse_vectors(texts: pa.Array, idf: np.ndarray) -> pa.Array:
+    offsets, features, weights = _unit_vectors(texts, idf)
+    return structs(
+        features=lists(offsets, features.astype(np.int16)),
+        weights=lists(offsets, weights.astype(np.float32)),
+    )
+
+
+def _cluster_languages(sample: DataFrame, n_means: int, seed: int) -> pa.Table:
     def cluster(rows: pa.Table) -> pa.Table:
-        chunks = text_chunks(rows.sort_by("ticket").to_batches(), _CHUNK_BYTES)
-        offsets, features, weights = zip(*(_unit_vectors(chunk["text"], idf) for chunk in chunks))
-        owners = np.repeat(np.arange(len(rows)), np.concatenate(list(map(np.diff, offsets))))
-        used, columns = np.unique(np.concatenate(features), return_inverse=True)
+        rows = rows.sort_by("ticket")
+        used = np.unique(pc.list_flatten(rows["features"]))
         vectors = np.zeros((len(rows), len(used)), np.float32)
-        vectors[owners, columns] = np.concatenate(weights)
+        for vector, features, weights in zip(vectors, rows["features"], rows["weights"]):
+            vector[np.searchsorted(used, features.values)] = weights.values.to_numpy()
         means = _spherical_means(vectors, n_means, seed)
         centroids = np.zeros((len(means), _N_FEATURES), np.float32)
         centroids[:, used] = means
@@ -181,9 +191,11 @@ def fit_languages(
     rates = {lang: max(sample_per_language / size, lowest) for lang, size, lowest in census}
     rate = F.map_from_arrays(F.lit(list(rates)), F.lit(list(rates.values())))[F.col("lang")]
     place = F.row_number().over(Window.partitionBy("lang").orderBy("ticket"))
-    sample = drawn.where(F.col("ticket") <= rate).withColumn("place", place)
-    sample = sample.where(F.col("place") <= sample_per_language)
-    means = _cluster_languages(sample, idf, centroids_per_language, seed)
+    # Texts become vectors before a language's sample meets in one task: a vector's size is bounded.
+    vector = text_udf(partial(_sparse_vectors, idf=idf), _VECTOR, _CHUNK_BYTES)("text")
+    sample = with_fields(drawn.where(F.col("ticket") <= rate), vector).drop("doc_id", "text")
+    sample = sample.withColumn("place", place).where(F.col("place") <= sample_per_language)
+    means = _cluster_languages(sample, centroids_per_language, seed)
 
     centroids = means["mean"].combine_chunks().flatten().to_numpy().reshape(-1, _N_FEATURES)
     languages, no_limits = tuple(means["lang"].to_pylist()), np.ones((len(means), _N_SIZE_CLASSES))
