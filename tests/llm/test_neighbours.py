@@ -61,6 +61,17 @@ def test_copies_tie_towards_the_smaller_id(spark):
     assert sorted(found.collect()) == list(by_brute_force(rows, [0, 300]))
 
 
+def test_a_much_copied_vector_is_indexed_whole_and_found_for_any_k(spark):
+    random = np.random.default_rng(4)
+    rows = [(n, [9.0, 9.0] if n % 2 else random.normal(size=2).tolist()) for n in range(3000)]
+    rows.append((3000, [9.0, 9.01]))
+    vectors = embeddings(spark, rows)
+    index = build_index(vectors)
+    assert index.rows.count() == len(rows) and max(index.sizes) >= 1500
+    found = search(index, vectors.where("vec_id IN (1, 51, 2999, 3000)"), k=25)
+    assert sorted(found.collect()) == list(by_brute_force(rows, [1, 51, 2999, 3000], 25))
+
+
 def test_odd_rows_take_no_part_and_all_others_are_returned(spark):
     usable = [(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [0.0, -1.0]), (-3, [3e38, 1e-30])]
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 2.0, 3.0]]

@@ -26,6 +26,8 @@ MAX_SAMPLE_VALUES = 1 << 25
 _QUERIES_AT_ONCE = 256
 _MIN_PARTITION_SAMPLE, _PARTITION_SAMPLE = 32, 100
 _GRAPH_NEIGHBOURS = 10
+# A partition of more than this many times the average size is searched for copies.
+_CROWDED = 3
 
 
 @dataclass(frozen=True)
@@ -97,8 +99,9 @@ def _rerank(index: VectorIndex, queries: DataFrame, k: int, block_rows: int) ->
     rows_per_block = max(min(block_rows, 1.5 * sum(index.sizes) / len(index.sizes)), 1)
     n_blocks = F.lit([max(math.ceil(size / rows_per_block), 1) for size in index.sizes])
     n_blocks = n_blocks[F.col("partition")]
-    probed = F.explode(_likeliest_partitions(index.router, index.probes)).alias("partition")
+    probed = _likeliest_partitions(index.router, index.probes).alias("probed")
     routed = stage(queries.select("vec_id", "embedding", probed), "routed-queries")
+    routed = routed.select("vec_id", "embedding", F.explode("probed").alias("partition"))
     visits = dict(routed.groupBy("partition").count().collect())
     n_groups = F.lit([math.ceil(visits.get(n, 0) / block_rows) for n in range(len(index.sizes))])
     n_groups = n_groups[F.col("partition")]
@@ -127,9 +130,30 @@ def _brute_force(rows: DataFrame, n_rows: int, queries: DataFrame, k: int) -> Da
     return _rerank(flat, queries, k, block_rows=4096)
 
 
+def _without_spare_copies(index: VectorIndex, k: int) -> VectorIndex:
+    """The index for one search, less the copies in crowded partitions that no query could get.
+
+    Ties go to the smaller id, so only a vector's first ``k`` copies and one more, in place of the
+    query's own row, can be returned. Spark keeps these in each task, before the shuffle.
+    """
+    most = _CROWDED * sum(index.sizes) / len(index.sizes)
+    crowded = [number for number, size in enumerate(index.sizes) if size > most]
+    if not crowded:
+        return index
+    is_crowded = F.col("partition").isin(crowded)
+    copy = F.row_number().over(Window.partitionBy("partition", "embedding").orderBy("vec_id"))
+    needed = index.rows.where(is_crowded).withColumn("copy", copy).where(F.col("copy") <= k + 1)
+    needed = stage(needed.drop("copy"), "needed-copies")
+    left = dict(needed.groupBy("partition").count().collect())
+    sizes = [left.get(number, size) for number, size in enumerate(index.sizes)]
+    return replace(index, rows=index.rows.where(~is_crowded).unionByName(needed), sizes=sizes)
+
+
 def _draw(rows: DataFrame, n_rows: int, most: int, seed: int) -> DataFrame:
+    """At most ``most`` distinct vectors, so that a much-copied one counts like any other."""
     ticket = lottery(seed, "vec_id")
-    drawn = rows.where(ticket < (1.2 * most + 20) / n_rows).orderBy(ticket, "vec_id").limit(most)
+    drawn = rows.where(ticket < (1.2 * most + 20) / n_rows).groupBy("embedding")
+    drawn = drawn.agg(F.min("vec_id").alias("vec_id")).orderBy(ticket, "vec_id").limit(most)
     return stage(drawn.select("vec_id", "embedding"), "vector-sample")
 
 
@@ -145,7 +169,8 @@ def _learn_router(sample: DataFrame, n_partitions: int, seed: int) -> Router:
 
 def _calibrate(index: VectorIndex, trials: DataFrame, k: int, target_recall: float) -> VectorIndex:
     """Choose the fewest probes that reach ``target_recall`` of the trials' true neighbours."""
-    truth = _brute_force(index.rows, sum(index.sizes), trials, k)
+    searched = _without_spare_copies(index, k)
+    truth = _brute_force(searched.rows, sum(searched.sizes), trials, k)
     order = _likeliest_partitions(index.router, len(index.sizes)).alias("order")
     truth = truth.join(trials.select(F.col("vec_id").alias("query_id"), order), "query_id")
     truth = index.rows.select("vec_id", "partition").join(F.broadcast(truth), "vec_id")
@@ -203,6 +228,7 @@ def search(
     with the query's own id is no candidate. A query whose partitions hold fewer than ``k``
     candidates is compared with all rows, so it gets fewer only if the index has no more.
     """
+    index = _without_spare_copies(index, k)
     queries = stage(_usable(queries).where(F.size("embedding") == index.n_dims), "queries")
     found = stage(_rerank(index, queries, k, block_rows), "neighbours")
     served = found.where(F.col("rank") == k).select("query_id")
