@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from trackform.errors import InputError
 from trackform.llm.arrays import Packed, lists, offsets_of, strings, structs, text_udf
 from trackform.llm.documents import with_fields
-from trackform.llm.lattice import LATTICE_CHUNK_BYTES, Lattice
+from trackform.llm.lattice import Lattice
 from trackform.llm.vocabulary import Vocabulary
 
+# Sampling needs about eighty bytes of memory for each byte of text.
+_CHUNK_BYTES = 1 << 20
+
 
 def _spell(piece_ids: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     ids = piece_ids.flatten().fill_null(-1).to_numpy()
@@ -56,7 +59,7 @@ def encode(
         return structs(piece_ids=piece_ids, n_pieces=np.diff(offsets), round_trip=same)
 
     returns = "piece_ids array<int>, n_pieces long, round_trip boolean"
-    sample = text_udf(compute, returns, LATTICE_CHUNK_BYTES)
+    sample = text_udf(compute, returns, _CHUNK_BYTES)
     return with_fields(docs, sample("text", F.xxhash64(F.lit(seed), F.col(key).cast("string"))))
 
 
