@@ -41,10 +41,14 @@ def with_facts(docs: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def one_row_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of ``docs`` for every :data:`KEY` in ``keys``."""
-    key = spare_name(docs)
-    distinct = docs.withColumn(key, _key()).dropDuplicates([key])
-    return distinct.join(keys.select(F.struct(*KEY).alias(key)), key).drop(key)
+    """One row of ``docs`` for every :data:`KEY` in ``keys``, the same in every run and layout.
+
+    Of rows that share a key, it is the one whose other columns come first as JSON text.
+    """
+    rows = docs.select(_key().alias("key"), F.struct("*").alias("row"))
+    others = F.to_json(F.col("row").dropFields("text"), {"ignoreNullFields": "false"})
+    distinct = rows.groupBy("key").agg(F.min_by("row", others).alias("row"))
+    return distinct.join(keys.select(F.struct(*KEY).alias("key")), "key").select("row.*")
 
 
 def lottery(seed: int, *columns: str) -> Column:

@@ -203,6 +203,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, *, shingle_words: int = 4, max_distance: int = 4, block_size: int = 1024
 ) -> DataFrame:
-    """Exactly one row of each of :func:`near_duplicate_groups`: the smallest id, nulls last."""
+    """Exactly one row of each of :func:`near_duplicate_groups`: the smallest id, nulls last.
+
+    Of rows that share that id, the text with the smallest XXH64 stays, and of equal texts the row
+    whose other columns come first as JSON text. So a retry or another layout keeps the same row.
+    """
     grouped = _grouped(docs, shingle_words, max_distance, block_size)
     return one_row_each(docs, grouped.select("first.doc_id", "first.text_hash").distinct())
