@@ -75,6 +75,24 @@ def test_ingest_sets_undecodable_records_aside(spark, tmp_path, encoding):
     ]
 
 
+@pytest.mark.parametrize("written_as", ["utf-16-le", "utf-16-be"])
+@pytest.mark.parametrize("mark", ["", "\ufeff"])
+def test_ingest_sets_broken_utf_16_records_aside(spark, tmp_path, written_as, mark):
+    names = ["Øre 😀" * 5000, "Rex\ud83d", "Ü\u0100", "\ude00\ud83dRex", "Rex"]
+    text = mark + HEADER.decode() + "".join(SOUND.decode().replace("Rex", name) for name in names)
+    write(tmp_path / "in" / "a.csv", text.encode(written_as, "surrogatepass")[:-1])
+    sound = mark + (HEADER + SOUND).decode().replace("Rex", "\ufffd")
+    write(tmp_path / "in" / "b.csv", sound.encode(written_as))
+    encoding = "utf-16" if mark else written_as
+    ingest.ingest_files(spark, str(tmp_path / "in"), str(tmp_path), "results", encoding)
+    kept = read_rows(str(tmp_path), "raw_results")
+    assert sorted(row["greyhound"] for row in kept) == [names[0], names[2], "\ufffd"]
+    broken = read_rows(str(tmp_path), "raw_results_quarantine")
+    assert sorted((row["file_name"], row["record_no"], row["reason"]) for row in broken) == [
+        ("a.csv", number, "undecodable_bytes") for number in (2, 4, 5)
+    ]
+
+
 @pytest.mark.parametrize("folder", ["north", "a b/2023"])
 def test_files_count_in_the_order_of_their_names_wherever_they_lie(spark, tmp_path, folder):
     for place, name in enumerate(["a.csv", "b.csv", "late/a.csv", "m.csv"], 1):

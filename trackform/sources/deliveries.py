@@ -5,6 +5,7 @@ file from a whole one. Here a file is a row, and its records are split off by ex
 narrow stage, no shuffle and no Python.
 """
 
+import codecs
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,6 +60,16 @@ def read_deliveries(spark: SparkSession, path: str, kind: str) -> DataFrame:
     return as_deliveries(files.join(numbers, "path"), F.col("file_id"), F.lit(kind))
 
 
+def _valid_utf16(content: Column, *, little_endian: bool) -> Column:
+    """UTF-16 bytes with U+FFFD for each lone surrogate, and for a last byte without a partner."""
+    unit, mark = (".[{}]", "\xfd\xff") if little_endian else ("[{}].", "\xff\xfd")
+    plain, high, low = map(unit.format, (r"^\xD8-\xDF", r"\xD8-\xDB", r"\xDC-\xDF"))
+    # Latin-1 has a character per byte. Each match starts where the last ended, so units stay whole.
+    broken = rf"(?s)\G((?:{plain}|{high}{low})*+)..?"
+    mended = F.regexp_replace(F.decode(content, "ISO-8859-1"), broken, f"$1{mark}")
+    return F.encode(mended, "ISO-8859-1")
+
+
 def _decode(content: Column, encoding: str) -> tuple[Column, Column]:
     """A file's text, with U+FFFD for bytes that the encoding lacks, and whether it has any such."""
     as_utf8 = content.cast("string")
@@ -67,6 +78,13 @@ def _decode(content: Column, encoding: str) -> tuple[Column, Column]:
     if charset(encoding) == "US-ASCII":
         as_latin_1 = F.decode(content, "ISO-8859-1")
         return F.regexp_replace(as_latin_1, r"\P{ASCII}", "\ufffd"), F.lit(True)
+    if charset(encoding).startswith("UTF-16"):
+        valid = _valid_utf16(content, little_endian=charset(encoding) == "UTF-16LE")
+        if charset(encoding) == "UTF-16":
+            is_little_endian = F.startswith(content, F.lit(codecs.BOM_UTF16_LE))
+            little_endian = _valid_utf16(content, little_endian=True)
+            valid = F.when(is_little_endian, little_endian).otherwise(valid)
+        return F.decode(valid, charset(encoding)), valid != content
     return F.decode(content, charset(encoding)), F.lit(False)
 
 
