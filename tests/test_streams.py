@@ -210,3 +210,17 @@ def test_a_batch_reads_no_more_from_a_tenfold_history(spark, awkward_data, tmp_p
 
     short, long = second_batch(6_000), second_batch(60_000)
     assert 0 < long < 1.5 * short < 6_000
+
+
+def shuffled_rows(tasks) -> int:
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
+def test_results_of_dogs_without_a_card_are_shuffled_once(spark, awkward_data, tmp_path):
+    results, cards, output = (str(tmp_path / name) for name in ("results", "cards", "output"))
+    named = made_up_runs(spark, 0, 6_000).where("greyhound != 'Unnamed'")
+    named.select(*RESULTS).write.parquet(results)
+    made_up_runs(spark, 120, 129).select(*CARDS).write.parquet(cards)
+    with task_metrics(spark, tmp_path / "log") as tasks:
+        table = forecasts.card_forecasts(spark, results, cards, awkward_data, output)
+    assert table.count() == 9 and shuffled_rows(tasks) < 1.2 * named.count()

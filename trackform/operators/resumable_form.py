@@ -75,29 +75,50 @@ def _continued(measures: Measures, form: Feature, has_openings: bool) -> dict[st
     return continued
 
 
+def _as_runs(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({_ROLE: F.lit(_RUNS), _SCOPE: F.lit(None).cast("int")})
+
+
+def _with_closings(runs: DataFrame, closings: DataFrame, scope_key: list[str]) -> DataFrame:
+    closed = closings.select(*scope_key, CARRIED, F.lit(_CLOSES).alias(_ROLE))
+    return runs.unionByName(closed, allowMissingColumns=True)
+
+
+def onlooker_form(
+    rows: DataFrame, closings: DataFrame, form: Feature, career: Timeline, counted: Column
+) -> DataFrame:
+    """The ``rows`` that are not ``counted``, with their ``form``. Nothing is carried on from them.
+
+    ``rows`` and ``closings`` are as for :func:`continue_form`.
+    """
+    career, runs = replace(career, order=(_ROLE, *career.order)), _as_runs(rows)
+    known = _with_closings(runs, closings, _scope_key(form, career.key))
+    ends = _ends(known.where(F.col(CARRIED).isNotNull()), form, career)
+    openings = stage(ends.where(F.col(_ROLE) == _OPENS), "openings")
+    framed = runs.drop(CARRIED).unionByName(openings, allowMissingColumns=True)
+    passes = (_continued(each, form, True) for each in (form.measures, form.follow_up))
+    measured = form.finish(career.scan(framed, *passes, counted=counted))
+    return measured.where(~counted).select(*rows.drop(CARRIED).columns, *form.names)
+
+
 def continue_form(
-    rows: DataFrame,
-    closings: DataFrame | None,
-    form: Feature,
-    career: Timeline,
-    counted: Column | None = None,
+    rows: DataFrame, closings: DataFrame | None, form: Feature, career: Timeline
 ) -> tuple[DataFrame, DataFrame]:
     """``rows`` with their ``form`` and ``_carried``, and the new closing rows of their dogs.
 
     Without ``closings``, ``rows`` are whole careers. Otherwise they are new rows together with all
     stored rows after a dog's first new one, and ``closings`` are those stored for the same dogs.
+    A dog that has none must come with its whole career.
     """
     inputs = [name for name in rows.columns if name != CARRIED]
     career, scope_key = replace(career, order=(_ROLE, *career.order)), _scope_key(form, career.key)
-    known = runs = rows.withColumns({_ROLE: F.lit(_RUNS), _SCOPE: F.lit(None).cast("int")})
-    if closings is not None:
-        closed = closings.select(*scope_key, CARRIED, F.lit(_CLOSES).alias(_ROLE))
-        known = runs.unionByName(closed, allowMissingColumns=True)
+    runs = _as_runs(rows)
+    known = runs if closings is None else _with_closings(runs, closings, scope_key)
     framed = runs.unionByName(_ends(known, form, career), allowMissingColumns=True)
 
     has_openings = closings is not None
     passes = (_continued(each, form, has_openings) for each in (form.measures, form.follow_up))
-    measured = form.finish(career.scan(stage(framed, "careers"), *passes, counted=counted))
+    measured = form.finish(career.scan(stage(framed, "careers"), *passes))
     carried = F.struct(*(F.col(f"{CARRIED}_{name}").alias(name) for name in _measures(form)))
     measured = measured.select(*inputs, *form.names, carried.alias(CARRIED), _ROLE, _SCOPE)
     measured = stage(measured, "form")

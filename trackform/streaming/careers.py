@@ -5,13 +5,19 @@ They are tables and not stream state, where all rows of one dog would have to fi
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackform.operators import history
 from trackform.operators.form import CAREER, Feature
-from trackform.operators.resumable_form import CARRIED, CLOSING_KEY, continue_form, is_resumable
-from trackform.operators.skew import salted_join, sort_position
+from trackform.operators.resumable_form import (
+    CARRIED,
+    CLOSING_KEY,
+    continue_form,
+    is_resumable,
+    onlooker_form,
+)
+from trackform.operators.skew import deal_by_place, salted_join, sort_position
 from trackform.operators.updates import form_after_arrivals
 from trackform.schemas import CLEANED, DOG
 from trackform.settings import ProcessSettings
@@ -19,16 +25,29 @@ from trackform.sources.clustering import Clustering
 from trackform.sources.keyed_table import KeyedTable
 from trackform.sources.storage import stage
 
+# Reading a career of up to this many races costs no more than reading its totals.
+_SHORT_CAREER = 256
+_MAX_LONG_CAREERS = 1_000
+
+
+def _has_long_career(raw: DataFrame) -> Column:
+    """Marks nameless rows and the dogs worth totals from the start. No form depends on it."""
+    sizes = raw.select(DOG).dropna().groupBy(DOG).count().where(F.col("count") > _SHORT_CAREER)
+    longest = sizes.orderBy(F.desc("count"), DOG).take(_MAX_LONG_CAREERS)
+    return F.col(DOG).isNull() | F.col(DOG).isin([name for name, _ in longest])
+
 
 class Careers:
-    """The processed results at ``path``, clustered by dog and date, and each dog's closing totals.
+    """The processed results at ``path``, clustered by dog and date, and dogs' closing totals.
 
-    Form goes on from those totals, so a dog's races before the rows at hand are never read. Only
-    lookbacks and preferred distances need them, and then just the dogs at hand are read in full.
+    Form goes on from those totals, so a dog's races before the rows at hand are not read. A short
+    career starts without totals, and is read in full until a later result gives it some. Lookbacks
+    and preferred distances need the races themselves, and then the dogs at hand are read in full.
     """
 
     def __init__(self, spark: SparkSession, path: str, settings: ProcessSettings) -> None:
-        self.results = KeyedTable(spark, path, "entry_id", Clustering(DOG, "clean_date"))
+        by_dog = Clustering(DOG, "clean_date", starts_grouped=True)
+        self.results = KeyedTable(spark, path, "entry_id", by_dog)
         self._totals = KeyedTable(spark, f"{path}.totals", CLOSING_KEY, Clustering(DOG))
         self._settings = settings
 
@@ -51,6 +70,21 @@ class Careers:
             (self._totals.replace if is_first else self._totals.upsert)(closings, tag)
         return history.in_standard_order(measured, arrived.columns)
 
+    def store_for_cards(self, raw: DataFrame) -> None:
+        """Store what :meth:`prepare` needs of ``raw`` results: neither their text nor own form."""
+        kept = history.kept_results(raw, self._settings).where(F.col(DOG).isNotNull())
+        runs = kept.select("entry_id", DOG, *(name for name in CLEANED if name in kept.columns))
+        form, is_long = self._resumable_form(runs), _has_long_career(raw)
+        if form is None:
+            long = runs.where(is_long).repartitionByRange(DOG, *CAREER.order)
+        else:
+            long, closings = continue_form(stage(runs.where(is_long), "long"), None, form, CAREER)
+            long = long.drop(*form.names)
+            self._totals.replace(closings)
+        place = self.results.clustering.place
+        short = deal_by_place(runs.where(~is_long), raw.count(), place, "_range").drop("_range")
+        self.results.replace(long.unionByName(short, allowMissingColumns=True))
+
     def prepare(self, cards: DataFrame) -> DataFrame:
         """Raw ``cards`` cleaned, with the form that the stored results give them."""
         declared = history.declared_runners(cards, self._settings)
@@ -63,8 +97,7 @@ class Careers:
         declared = declared.unionByName(past.where(F.lit(False)), allowMissingColumns=True)
         rows, closings = self._with_stored(declared)
         is_result = F.col("card_id").isNull()
-        measured, _ = continue_form(rows, closings, form, history.CAREER_WITH_CARDS, is_result)
-        return measured.where(~is_result).drop(CARRIED)
+        return onlooker_form(rows, closings, form, history.CAREER_WITH_CARDS, is_result)
 
     def _resumable_form(self, cleaned: DataFrame) -> Feature | None:
         form = Feature.combine(history.features_of(cleaned, self._settings))
@@ -74,12 +107,17 @@ class Careers:
         return stage(self.results.lookup(rows.select(DOG).dropna()), "stored")
 
     def _with_stored(self, new: DataFrame, tag: str = "") -> tuple[DataFrame, DataFrame]:
-        """``new`` rows with the stored ones after each dog's first, and the closing rows."""
+        """``new`` rows with the stored ones after each dog's first, and the closing rows.
+
+        A dog without closing rows comes with all its stored rows, none of which carries anything.
+        """
         named, position = new.where(F.col(DOG).isNotNull()), sort_position(CAREER.order)
         firsts = named.groupBy(DOG).agg(F.min(position).alias("_from"))
-        near = self.results.lookup(named)
+        dogs = named.groupBy(DOG).agg(F.min("clean_date").alias("clean_date"))
+        closings = stage(self._totals.before(tag).lookup(dogs).join(dogs, DOG, "semi"), "closings")
+        resumed, whole = (dogs.join(closings, DOG, how) for how in ("semi", "anti"))
+        near = self.results.lookup(resumed, whole.select(DOG))
         later = salted_join(near, firsts, [DOG], "inner", row_key=["entry_id"])
-        later = later.where(position > F.col("_from"))
+        later = later.where((position > F.col("_from")) | F.col(CARRIED).isNull())
         later = later.select(*(name for name in new.columns if name in near.columns), CARRIED)
-        closings = self._totals.before(tag).lookup(named).join(firsts, DOG, "left_semi")
         return stage(new.unionByName(later, allowMissingColumns=True), "touched"), closings

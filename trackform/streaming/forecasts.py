@@ -59,7 +59,7 @@ def card_forecasts(
     careers = Careers(spark, f"{forecasts.path}.careers", settings)
     if not careers.results.exists():
         with storage.scratch_scope(spark):
-            careers.results.replace(careers.add(read_history(spark, results, settings), "results"))
+            careers.store_for_cards(read_history(spark, results, settings))
 
     def rank_touched_races(batch: Batch) -> DataFrame:
         prepared = careers.prepare(batch.staged())
