@@ -224,3 +224,18 @@ def test_results_of_dogs_without_a_card_are_shuffled_once(spark, awkward_data, t
     with task_metrics(spark, tmp_path / "log") as tasks:
         table = forecasts.card_forecasts(spark, results, cards, awkward_data, output)
     assert table.count() == 9 and shuffled_rows(tasks) < 1.2 * named.count()
+
+
+def test_short_careers_are_shuffled_once_and_get_totals_later(spark, tmp_path):
+    source, output = str(tmp_path / "source"), str(tmp_path / "output")
+    runs = made_up_runs(spark, 0, 6_000).where("greyhound != 'Unnamed' OR entry_id < 900")
+    runs = runs.select(*RESULTS)
+    runs.where("entry_id % 400 > 1").write.parquet(source)
+    with task_metrics(spark, tmp_path / "log") as tasks:
+        form.process_races(spark, source, output)
+    assert shuffled_rows(tasks) < 1.2 * runs.count()
+
+    for late in ("entry_id % 800 IN (0, 1)", "entry_id % 800 IN (400, 401)"):
+        runs.where(late).write.parquet(source, mode="append")
+    history = form.process_races(spark, source, output, pace=ONE_BY_ONE)
+    assert_same_rows(history, process_results(spark.read.parquet(source)))

@@ -17,7 +17,7 @@ from trackform.operators.resumable_form import (
     is_resumable,
     onlooker_form,
 )
-from trackform.operators.skew import deal_by_place, salted_join, sort_position
+from trackform.operators.skew import deal, deal_by_place, salted_join, sort_position
 from trackform.operators.updates import form_after_arrivals
 from trackform.schemas import CLEANED, DOG
 from trackform.settings import ProcessSettings
@@ -59,13 +59,20 @@ class Careers:
         """
         arrived = history.kept_results(raw, self._settings)
         form, is_first = self._resumable_form(arrived), not self.results.exists()
+        place = self.results.clustering.place
         if form is None and is_first:
-            return history.process_results(raw, self._settings)
+            processed = history.process_results(raw, self._settings)
+            return deal(processed, raw.count(), place, *CAREER.order, by_range=True)
         if form is None:
             return form_after_arrivals(self._whole_careers(raw), raw, self._settings)
 
-        rows, closings = (arrived, None) if is_first else self._with_stored(arrived, tag)
-        measured, closings = continue_form(rows, closings, form, CAREER)
+        if is_first:
+            is_long = _has_long_career(raw)
+            measured, closings = continue_form(arrived.where(is_long), None, form, CAREER)
+            short = history.process_results(raw.where(~is_long), self._settings, place=place)
+            measured = measured.unionByName(short, allowMissingColumns=True)
+        else:
+            measured, closings = continue_form(*self._with_stored(arrived, tag), form, CAREER)
         if self._totals.last_tag() != tag:
             (self._totals.replace if is_first else self._totals.upsert)(closings, tag)
         return history.in_standard_order(measured, arrived.columns)
