@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
-from trackform.operators import measures
+from trackform.operators import measures, preference
 from trackform.operators.timeline import Timeline
 
 N_ROWS, TASK_ROWS = 20_000, 1_000
@@ -41,3 +41,9 @@ def test_running_measures(runs, key, sort):
     counted = Timeline(key, ("entry_id",)).scan(runs, {"n": measures.count()}, sort=sort)
     number = F.expr(f"row_number() OVER (PARTITION BY {key or 0} ORDER BY entry_id) - 1")
     assert_same_rows(in_small_tasks(counted), runs.withColumn("n", number))
+
+
+def test_daily_standing(runs):
+    standing = in_small_tasks(preference.daily_standing(runs))
+    runs.sparkSession.conf.unset("spark.trackform.taskRows")
+    assert_same_rows(standing, preference.daily_standing(runs))
