@@ -5,8 +5,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows
-from trackform.operators import measures, preference
+from tests.helpers import assert_same_rows, task_metrics
+from trackform.operators import audits, measures, preference
 from trackform.operators.timeline import Timeline
 
 N_ROWS, TASK_ROWS = 20_000, 1_000
@@ -47,3 +47,12 @@ def test_daily_standing(runs):
     standing = in_small_tasks(preference.daily_standing(runs))
     runs.sparkSession.conf.unset("spark.trackform.taskRows")
     assert_same_rows(standing, preference.daily_standing(runs))
+
+
+def test_comparing_columns(runs, tmp_path):
+    shifted = runs.withColumn("clean_position", F.col("clean_position") + 1)
+    with task_metrics(runs.sparkSession, tmp_path / "log") as tasks:
+        (report,) = audits.compare_columns(runs, shifted, ["clean_position"]).collect()
+    assert (report.n_value_differs, report.max_difference) == (N_ROWS, 1)
+    of_both_sides = max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+    assert of_both_sides < 3 * TASK_ROWS

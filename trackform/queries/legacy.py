@@ -102,4 +102,5 @@ def form_parity_report(spark: SparkSession, data_dir: str) -> DataFrame:
         cleaned = inputs.cleaned(spark, data_dir, legacy=legacy).select("entry_id", DOG, *CLEANED)
         return process_results(cleaned, ProcessSettings(cleaned=(), legacy_arithmetic=legacy))
 
-    return audits.compare_columns(history(False), history(True), ["clean_position", *FORM])
+    names, n_rows = ["clean_position", *FORM], inputs.results(spark, data_dir).count()
+    return audits.compare_columns(history(False), history(True), names, n_rows=n_rows)
