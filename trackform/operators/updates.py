@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trackform.errors import InputError
 from trackform.operators.form import CAREER
 from trackform.operators.history import cleaned_results, process_results
-from trackform.operators.skew import salted_join, sort_position
+from trackform.operators.skew import deal, salted_join, sort_position, split_by_keys
 from trackform.schemas import DOG, RESULT_FIELDS, RESULTS
 from trackform.settings import ProcessSettings
 from trackform.sources.storage import stage
@@ -51,12 +51,26 @@ def require_per_dog_form(settings: ProcessSettings) -> None:
         raise InputError(f"Only a full run of the processing job offers {', '.join(chosen)}")
 
 
-def stale_results(history: DataFrame, winners: DataFrame) -> DataFrame:
-    """The raw rows to process afresh: the winning updates and all rows of the dogs they touch."""
+def split_stale(history: DataFrame, winners: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The raw rows to process afresh, and the rows of ``history`` that stay as they are.
+
+    The former are the winning updates and all rows of the dogs they touch.
+    """
     touched = winners.select(F.explode(F.array(DOG, "replaced_dog")).alias(DOG)).dropna().distinct()
-    careers = salted_join(history.select(*RESULTS), touched, [DOG], "inner", row_key=["entry_id"])
-    unchanged = careers.join(winners.select("entry_id"), "entry_id", "left_anti")
-    return winners.select(*RESULTS).unionByName(unchanged)
+    careers, others = split_by_keys(history, stage(touched, "touched"), row_key=["entry_id"])
+    replaced = winners.select("entry_id")
+    unchanged = careers.select(*RESULTS).join(replaced, "entry_id", "left_anti")
+    # Replacing a row touches its dog, so only nameless rows can be replaced among the others.
+    nameless = history.where(F.col(DOG).isNull()).join(replaced, "entry_id", "left_anti")
+    kept = nameless.unionByName(others.where(F.col(DOG).isNotNull()))
+    return winners.select(*RESULTS).unionByName(unchanged), kept
+
+
+def has_distinct_ids(history: DataFrame, winners: DataFrame) -> bool:
+    """Whether every row has an ``entry_id``, and no two rows of ``history`` have the same."""
+    ids = history.select("entry_id").union(winners.select("entry_id").where("entry_id IS NULL"))
+    counts = deal(ids, history.count(), "entry_id").groupBy("entry_id").count()
+    return counts.where("count > 1 OR entry_id IS NULL").count() == 0
 
 
 def form_after_arrivals(

@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from trackform.errors import InputError, require_columns
 from trackform.operators.history import process_results
-from trackform.operators.updates import require_per_dog_form, stale_results, winning_updates
+from trackform.operators.updates import (
+    has_distinct_ids,
+    require_per_dog_form,
+    split_stale,
+    winning_updates,
+)
 from trackform.plans.outcome import Outcome, conclude
 from trackform.schemas import RESULTS
 from trackform.settings import ProcessSettings
@@ -69,11 +74,17 @@ def refresh_history(
     stored = table.read()
     changes = _read_whole_results(spark, updates, "update_id", settings=settings)
     winners = stage(winning_updates(stored, changes), "winners")
-    stale = stage(stale_results(stored, winners), "stale")
+    stale, kept = split_stale(stored, winners)
+    stale = stage(stale, "stale")
     table.upsert(process_results(stale, settings))
 
-    flags = stale.select("entry_id", F.lit(True).alias("is_refreshed"))
-    history = table.read().join(flags, "entry_id", "left").fillna({"is_refreshed": False})
+    refreshed, flag = table.last_upsert(), F.lit(True).alias("is_refreshed")
+    if refreshed is not None and has_distinct_ids(stored, winners):
+        # These are the rows of table.read(), which would shuffle them all by entry_id.
+        history = kept.unionByName(refreshed.select("*", flag), allowMissingColumns=True)
+    else:
+        history = table.read().join(stale.select("entry_id", flag), "entry_id", "left")
+    history = history.fillna({"is_refreshed": False})
     return conclude(
-        "refresh", output, history, applied_updates=winners.count(), refreshed_rows=flags.count()
+        "refresh", output, history, applied_updates=winners.count(), refreshed_rows=stale.count()
     )
