@@ -56,3 +56,12 @@ def test_comparing_columns(runs, tmp_path):
     assert (report.n_value_differs, report.max_difference) == (N_ROWS, 1)
     of_both_sides = max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
     assert of_both_sides < 3 * TASK_ROWS
+
+
+def test_daily_totals(runs, tmp_path):
+    standing = preference.daily_standing(runs)
+    with task_metrics(runs.sparkSession, tmp_path / "log") as tasks:
+        rows = standing.toArrow()
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 2 * TASK_ROWS
+    runs.sparkSession.conf.unset("spark.trackform.heavyKeyRows")
+    assert_same_rows(rows, preference.daily_standing(runs))
