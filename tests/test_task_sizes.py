@@ -65,3 +65,11 @@ def test_daily_totals(runs, tmp_path):
     assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 2 * TASK_ROWS
     runs.sparkSession.conf.unset("spark.trackform.heavyKeyRows")
     assert_same_rows(rows, preference.daily_standing(runs))
+
+
+def test_joining_preferences(runs, tmp_path):
+    preferred = preference.add_preferred_distance(runs, legacy=True)
+    with task_metrics(runs.sparkSession, tmp_path / "log") as tasks:
+        assert len(in_small_tasks(preferred)) == N_ROWS
+    of_both_sides = max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+    assert of_both_sides < 3 * TASK_ROWS
