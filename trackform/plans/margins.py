@@ -18,10 +18,12 @@ from trackform.plans.datasets import DatasetFolder, export_dataset
 from trackform.plans.outcome import Outcome, conclude
 from trackform.plans.process import process_races
 from trackform.plans.train import fit_and_save
+from trackform.schemas import DOG, column
 from trackform.settings import BY_DATE, LabelSettings, ProcessSettings, TrainSettings, TreeSettings
 from trackform.sources.tables import table_path, write_table
 
 MARGIN = "margin"
+_EXPORT_SOURCES = ("entry_id", DOG, *RACE_PIECES, "clean_position", "clean_est_time")
 
 
 def with_margins(history: DataFrame) -> DataFrame:
@@ -29,7 +31,8 @@ def with_margins(history: DataFrame) -> DataFrame:
     timed = history.dropna(subset=[*RACE_PIECES, "clean_est_time"]).withColumn("race_id", race_id())
     mean_time = F.avg("clean_est_time").alias("_mean_time")
     fields = timed.groupBy("race_id").agg(mean_time, F.count("*").alias("_size")).where("_size > 1")
-    runners = salted_join(timed, fields.drop("_size"), ["race_id"], "inner", row_key=["entry_id"])
+    means = fields.drop("_size")
+    runners = salted_join(timed, means, ["race_id"], "inner", row_key=["entry_id"], sized=True)
     margin = F.col("clean_est_time") - F.col("_mean_time")
     return runners.withColumn(MARGIN, margin).drop("_mean_time")
 
@@ -48,6 +51,8 @@ def train_margin_model(
     numeric. The model goes to ``margin_models``, with its ranked ``predictions`` for all runners.
     """
     history = process_races(spark, results, output, processing, "parquet").table
+    needed = {*_EXPORT_SOURCES, *training.features}
+    history = history.select(*(column(name) for name in history.columns if name in needed))
     write_table(with_margins(history), output, "margins")
     data, models = DatasetFolder(spark, f"{output}/dataset"), f"{output}/margin_models"
     exported = export_dataset(spark, table_path(output, "margins"), data.folder, MARGIN, training)
