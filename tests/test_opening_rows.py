@@ -47,3 +47,10 @@ def test_a_lookback_down_the_table(runs, scan):
     mean = F.expr("avg(place) OVER (ORDER BY id ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)")
     found = scan(None, measures.mean_so_far(F.col("place"), 5))
     assert_same_rows(found, runs.withColumn("found", mean))
+
+
+def test_a_lookback_for_onlookers_of_a_long_career(runs, scan):
+    recent, counted = measures.mean(F.col("place"), lookback=5), F.col("id") % 5 > 0
+    found = scan("dog", recent, counted=counted).toArrow()
+    runs.sparkSession.conf.unset("spark.trackform.heavyKeyRows")
+    assert_same_rows(found, Timeline("dog", ("id",)).scan(runs, {"found": recent}, counted=counted))
