@@ -49,6 +49,12 @@ def test_a_lookback_down_the_table(runs, scan):
     assert_same_rows(found, runs.withColumn("found", mean))
 
 
+def test_latest_values_of_a_long_career(runs, scan):
+    found = scan("dog", measures.previous(F.col("place")))
+    before = F.expr("lag(place) OVER (PARTITION BY dog ORDER BY id)")
+    assert_same_rows(found, runs.withColumn("found", before))
+
+
 def test_a_lookback_for_onlookers_of_a_long_career(runs, scan):
     recent, counted = measures.mean(F.col("place"), lookback=5), F.col("id") % 5 > 0
     found = scan("dog", recent, counted=counted).toArrow()
