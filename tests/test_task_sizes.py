@@ -1,12 +1,13 @@
 """The rows that one task sorts do not grow with the table, even in a session of one partition."""
 
 from collections import Counter
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, task_metrics
-from trackform.operators import audits, measures, preference
+from trackform.operators import audits, measures, preference, skew
 from trackform.operators.timeline import Timeline
 
 N_ROWS, TASK_ROWS = 20_000, 1_000
@@ -43,6 +44,40 @@ def test_running_measures(runs, key, sort):
     assert_same_rows(in_small_tasks(counted), runs.withColumn("n", number))
 
 
+def test_slices_of_a_long_career_do_not_pile_up(runs):
+    runs = runs.withColumn("greyhound", F.expr("if(entry_id % 4 = 0, 'Unnamed', greyhound)"))
+    counted = Timeline("greyhound", ("entry_id",)).scan(runs, {"n": measures.count()})
+    made = counted.withColumn("task", F.spark_partition_id()).toArrow().sort_by("entry_id")
+    career = (row["task"] for row in made.to_pylist() if row["greyhound"] == "Unnamed")
+    # The first slice lies where the dog would lie unsplit.
+    _, *later_slices = (task for task, _ in groupby(career))
+    n_tasks = len(made["task"].unique())
+    assert len(set(later_slices)) == min(len(later_slices), n_tasks) > 10
+
+
+def test_tasks_that_sort_often_take_fewer_rows(runs):
+    runs = runs.withColumns({"trap": F.col("entry_id") % 6, "grade": F.col("entry_id") % 3})
+    recent = {
+        f"recent_{number}": measures.mean(F.col("clean_position"), within, lookback=5)
+        for number, within in enumerate([[], ["trap"], ["grade"], ["trap", "grade"]])
+    }
+    career, is_result = Timeline("greyhound", ("entry_id",)), F.col("entry_id") % 7 > 0
+    found = career.scan(runs, recent, counted=is_result)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 8)
+    made = found.withColumn("task", F.spark_partition_id()).toArrow()
+    assert max(Counter(made["task"].to_pylist()).values()) < TASK_ROWS
+    runs.sparkSession.conf.unset("spark.trackform.taskRows")
+    runs.sparkSession.conf.unset("spark.trackform.heavyKeyRows")
+    assert_same_rows(made.drop_columns("task"), career.scan(runs, recent, counted=is_result))
+
+
+def test_many_cards_of_few_dogs_still_shed_other_dogs(runs):
+    runs.sparkSession.conf.set(skew.BROADCAST_KEYS_SETTING, "2")
+    cards = runs.where(F.col("greyhound").isin("1", "2"))
+    assert_same_rows(skew.prune_to_keys(runs, cards, "greyhound"), cards)
+
+
 def test_daily_standing(runs):
     standing = in_small_tasks(preference.daily_standing(runs))
     runs.sparkSession.conf.unset("spark.trackform.taskRows")
